@@ -1,0 +1,49 @@
+"""Turning columns into model inputs."""
+
+from collections.abc import Sequence
+
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from calima.functions.columns import ColumnLike, as_column
+
+
+def clamp(value: ColumnLike, low: float, high: float) -> Column:
+    """The value moved into a range. Null stays null."""
+    value = as_column(value)
+    return F.when(value < low, low).when(value > high, high).otherwise(value)
+
+
+def log_level(value: ColumnLike) -> Column:
+    """A concentration or speed on a log scale, where effects that multiply add up and outliers weigh little."""
+    value = as_column(value)
+    return F.log1p(F.when(value < 0, 0.0).otherwise(value))
+
+
+def or_zero(value: Column) -> Column:
+    return F.coalesce(value, F.lit(0.0))
+
+
+def with_absence_flag(value: Column) -> list[Column]:
+    """Two inputs for a value that may be missing, so that the model learns what its absence means."""
+    return [or_zero(value), value.isNull().cast("double")]
+
+
+def training_rows(examples: DataFrame, inputs: Sequence[Column], label: Column) -> DataFrame:
+    return examples.select(array_to_vector(F.array(*inputs)).alias("features"), label.cast("double").alias("label"))
+
+
+def linear_score(model, inputs: Sequence[Column]) -> Column:
+    """A fitted linear model as a plain expression, which stays inside whole-stage code generation."""
+    terms = (float(weight) * value for weight, value in zip(model.coefficients, inputs, strict=True))
+    return sum(terms, F.lit(model.intercept))
+
+
+def fit_ridge(examples: DataFrame, inputs: Sequence[Column], label: Column, penalty: float = 1e-3) -> Column:
+    """Fit a ridge regression in one pass and return its prediction; null if there is nothing to learn from."""
+    if examples.isEmpty():
+        return F.lit(None).cast("double")
+    model = LinearRegression(solver="normal", regParam=penalty).fit(training_rows(examples, inputs, label))
+    return linear_score(model, inputs)

@@ -1,0 +1,54 @@
+"""Windows along a time axis: chaining neighbouring rows, and cutting long series into blocks."""
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from calima.functions.times import HOURS_PER_DAY, SECONDS_PER_HOUR, second_number
+from calima.operators.frames import Keys
+
+_BLOCK_SECONDS = 32 * HOURS_PER_DAY * SECONDS_PER_HOUR
+
+
+def with_chain(rows: DataFrame, keys: Keys, start: Column, max_step: int, end: Column | None = None) -> DataFrame:
+    """Number, in ``chain``, the stretches in which each row is at most ``max_step`` after the one before.
+
+    Rows are points at ``start``, or disjoint spans from ``start`` to ``end``. Pass at most one row per
+    key and time, which bounds a key's rows by the calendar. Grouping by the keys and ``chain``
+    afterwards needs no further shuffle.
+    """
+    in_order = Window.partitionBy(*keys).orderBy("_start")
+    spans = rows.withColumns({"_start": start, "_end": start if end is None else end})
+    breaks = spans.withColumn("_break", F.col("_start") - F.lag("_end").over(in_order) > max_step)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return breaks.withColumn("chain", F.count_if("_break").over(so_far)).drop("_start", "_end", "_break")
+
+
+class Lookback:
+    """Window functions over the last ``hours`` of each city's series, computed in blocks of 32 days.
+
+    Rows near the end of a block are copied into the next as context. The result equals that of one
+    window per city, but a long or densely sampled series is shared among many tasks.
+    """
+
+    def __init__(self, hours: int):
+        self.seconds = hours * SECONDS_PER_HOUR
+        self._block_seconds = max(_BLOCK_SECONDS, self.seconds)
+        self._in_order = Window.partitionBy("city", "_block").orderBy("_second")
+
+    @property
+    def trailing(self) -> WindowSpec:
+        """The rows less than ``hours`` before the current one, and the current one."""
+        return self._in_order.rangeBetween(1 - self.seconds, Window.currentRow)
+
+    @property
+    def running(self) -> WindowSpec:
+        """A cheaper frame that ends at the current row and reaches back ``hours`` or further."""
+        return self._in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def with_columns(self, hourly: DataFrame, columns: dict[str, Column]) -> DataFrame:
+        """Add ``columns``, which use :attr:`trailing` or :attr:`running`, to rows with ``city`` and ``ts``."""
+        home = F.floor(F.col("_second") / self._block_seconds)
+        reach = F.floor((F.col("_second") + self.seconds) / self._block_seconds)
+        timed = hourly.withColumn("_second", second_number("ts"))
+        blocks = timed.withColumn("_block", F.explode(F.sequence(home, reach)))
+        return blocks.withColumns(columns).where(F.col("_block") == home).drop("_second", "_block")

@@ -1,0 +1,143 @@
+"""Pollution in space: hotspots, a map surface, and events that span cities and days."""
+
+import math
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from calima.functions.columns import row_count
+from calima.functions.decimals import MILLION, millionths
+from calima.functions.geo import EARTH_RADIUS_KM, axes_km, cell_of, chord_km, distance_km, place_of
+from calima.operators.components import connected_components
+from calima.operators.frames import with_group_values
+from calima.operators.histograms import value_at, with_positions
+from calima.operators.neighbours import NEARBY_KM, located, with_cells_around, within_radius
+from calima.runtime import checkpoint
+
+# Geometric shortcuts leave this much room for floating-point error.
+_MARGIN_KM = 1e-6
+
+
+def hotspots(
+    daily: DataFrame, cities: DataFrame, radius_km: float = NEARBY_KM, factor: float = 1.5, min_neighbours: int = 3
+) -> DataFrame:
+    """The city-days whose PM10 is more than ``factor`` times the median of the other cities nearby.
+
+    Cities at one place share a histogram of their surroundings, themselves included. Leaving one city
+    out moves the median by at most one position, so three values around the middle serve them all.
+    """
+    places = located(cities)
+    readings = checkpoint(daily.select("city", "day", "pm10").dropna().join(places, "city"))
+    counts = readings.groupBy(F.col("place").alias("other_place"), "day", millionths("pm10").alias("value")).count()
+    spots = places.select("place").distinct()
+    histograms = (
+        within_radius(spots, spots.toDF("other_place"), radius_km)
+        .join(counts, "other_place")
+        .groupBy("place", "day", "value")
+        .agg(F.sum("count").alias("weight"))
+    )
+    lower_middle = F.floor(F.col("total") / 2) - 1
+    middles = (
+        with_positions(histograms, ["place", "day"])
+        .groupBy("place", "day")
+        .agg((F.max("total") - 1).alias("neighbours"), F.array(*[value_at(lower_middle + i) for i in range(3)]).alias("at"))
+        .where(F.col("neighbours") >= min_neighbours)
+    )
+    own, at = millionths("pm10"), F.col("at")
+    lower, upper = (F.when(at[i] < own, at[i]).otherwise(at[i + 1]) for i in range(2))
+    median = F.when(F.col("neighbours") % 2 == 1, lower).otherwise((lower + upper) / 2)
+    dirty = readings.join(middles, ["place", "day"]).where(own > factor * median)
+    return dirty.select("city", "day", "pm10", "neighbours", (median / MILLION).alias("neighbour_median"))
+
+
+def map_grid(daily: DataFrame, cities: DataFrame, radius_km: float = NEARBY_KM, per_degree: int = 4) -> DataFrame:
+    """Daily PM10 on a regular grid, weighting the cities within the radius by inverse squared distance.
+
+    Each city lists the few grid points around it, so the empty part of the grid is never generated.
+    """
+    lat_span, lon_span = _grid_spans(radius_km, per_degree)
+    half_turn = 180 * per_degree
+    reach = (
+        located(cities)
+        .withColumn("lat_index", F.explode(lat_span))
+        .withColumn("lon_index", F.explode(lon_span))
+        .withColumn("lon_index", F.pmod(F.col("lon_index") + half_turn, F.lit(2 * half_turn)) - half_turn)
+        .withColumn("km", distance_km("place", place_of(F.col("lat_index") / per_degree, F.col("lon_index") / per_degree)))
+        .where(F.col("km") <= radius_km)
+        .withColumn("weight", F.greatest("km", F.lit(1.0)) ** -2)
+    )
+    return (
+        daily.dropna(subset="pm10")
+        .join(reach, "city")
+        .groupBy("day", "lat_index", "lon_index")
+        .agg(row_count().alias("city_count"), (F.sum(F.col("weight") * F.col("pm10")) / F.sum("weight")).alias("pm10"))
+    )
+
+
+def exceedance_events(daily: DataFrame, cities: DataFrame, radius_km: float = NEARBY_KM) -> DataFrame:
+    """Assign each city-day over the PM10 limit to its event: all those linked to it by chains of neighbours.
+
+    Neighbours are at most ``radius_km`` and one day apart. Cells are so small that everything inside one
+    is linked, so the graph has one node per cell and day, however many cities crowd into it.
+    """
+    size_km = (chord_km(radius_km) - _MARGIN_KM) / math.sqrt(3)
+    in_cells = located(cities).withColumn("cell", cell_of("place", size_km))
+    over = checkpoint(daily.where("pm10_over_who").select("city", "day").join(in_cells, "city"))
+    components = connected_components(_cell_links(over, _cells_in_reach(in_cells, radius_km, size_km), radius_km))
+    members = over.select("city", "day", _node("cell", "day").alias("node")).join(components, "node")
+    first = F.min(F.struct("day", "city"))
+    event = [
+        first["day"].alias("event_day"),
+        first["city"].alias("event_city"),
+        row_count().alias("event_nodes"),
+        F.count_distinct("city").alias("event_cities"),
+        F.max("day").alias("event_last_day"),
+    ]
+    return with_group_values(members, ["component"], event, ["city", "day"]).drop("node", "component")
+
+
+def _grid_spans(radius_km: float, per_degree: int) -> tuple[Column, Column]:
+    """The latitude and longitude indexes of a box around the circle about ``place``."""
+
+    def indexes(low: Column, high: Column) -> Column:
+        return F.sequence(F.floor(low * per_degree).cast("int"), F.ceil(high * per_degree).cast("int"))
+
+    lat, lon, angle = F.col("place.lat"), F.col("place.lon"), radius_km / EARTH_RADIUS_KM
+    height = math.degrees(angle)
+    width = F.degrees(F.asin(F.least(math.sin(angle) / F.cos(F.radians(lat)), F.lit(1.0))))
+    all_around = F.sequence(F.lit(0), F.lit(360 * per_degree - 1))
+    return (
+        indexes(F.greatest(lat - height, F.lit(-90.0)), F.least(lat + height, F.lit(90.0))),
+        F.when(F.abs(lat) + height >= 90, all_around).otherwise(indexes(lon - width, lon + width)),
+    )
+
+
+def _cells_in_reach(in_cells: DataFrame, radius_km: float, size_km: float) -> DataFrame:
+    """For each city, the cells whose cities' bounding box is within the radius. Links need one direction only."""
+    axes = axes_km("place")
+    boxes = in_cells.groupBy("cell").agg(F.array(*map(F.min, axes)).alias("low"), F.array(*map(F.max, axes)).alias("high"))
+    gaps = [F.greatest(F.col("low")[i] - axis, axis - F.col("high")[i], F.lit(0.0)) for i, axis in enumerate(axes)]
+    return (
+        with_cells_around(in_cells.withColumnRenamed("cell", "home"), radius_km, size_km)
+        .where(F.col("home") <= F.col("cell"))
+        .join(boxes, "cell")
+        .where(F.sqrt(sum(gap**2 for gap in gaps)) <= chord_km(radius_km) + _MARGIN_KM)
+        .select("city", F.col("cell").alias("other_cell"))
+    )
+
+
+def _cell_links(over: DataFrame, reach: DataFrame, radius_km: float) -> DataFrame:
+    """The edges between cell-days. The semi join stops at the first close city, so no pair of cities is emitted."""
+    probes = (
+        over.join(reach, "city")
+        .withColumn("other_day", F.explode(F.array(*[F.date_add("day", step) for step in (-1, 0, 1)])))
+        .withColumn("dst", _node("other_cell", "other_day"))
+        .select(_node("cell", "day").alias("src"), "dst", "place")
+    )
+    targets = over.select(_node("cell", "day").alias("node"), F.col("place").alias("other_place"))
+    close = (F.col("dst") == F.col("node")) & (distance_km("place", "other_place") <= radius_km)
+    return probes.join(targets, close, "left_semi").select("src", "dst").distinct()
+
+
+def _node(cell: str, day: str) -> Column:
+    return F.concat(F.col(cell).cast("string"), F.col(day).cast("string"))

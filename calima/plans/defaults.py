@@ -1,0 +1,10 @@
+"""Defaults for the arguments of report and quality jobs."""
+
+from datetime import date
+
+# The city whose NO2 the headline quotes.
+FOCUS_CITY = "Velthamora"
+
+# The day on which the raw history was loaded. Freshness is measured from a stated day and not from the
+# clock, so that a rerun gives the same verdict; pass ``today`` for newer data.
+LOAD_DATE = date(2024, 4, 10)
