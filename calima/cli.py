@@ -41,7 +41,8 @@ def _run_job(arguments: argparse.Namespace) -> None:
     spark, job = _session(arguments), all_jobs()[arguments.job]
     offered = {"out_dir": arguments.out, "today": arguments.today, "focus_city": arguments.focus_city, "strict": True}
     accepted = inspect.signature(job).parameters
-    result = job(spark, arguments.data, **{name: value for name, value in offered.items() if value and name in accepted})
+    options = {name: value for name, value in offered.items() if value and name in accepted}
+    result = job(spark, arguments.data, **options)
     if arguments.out:
         result = Warehouse(spark, arguments.out).folder("results").replace(arguments.job, result)
     result.show(truncate=40)
@@ -52,8 +53,10 @@ def _refresh_download(arguments: argparse.Namespace) -> None:
     refresh = refresh_download(
         _session(arguments), files, arguments.cities, arguments.out, arguments.started_at, arguments.focus_city
     )
-    refresh.models.read("response_log").select("source", "expected", "got", "reason").show()
+    refresh.outcomes().show()
     refresh.models.read("rule_results").orderBy("position").drop("run_id").show()
+    for failure in refresh.failure_reasons().collect():
+        logger.error("%s: %s", failure.source or "quality gate", failure.reason)
     refresh.signal_failures(strict=True)
 
 
@@ -79,7 +82,10 @@ def _parser() -> argparse.ArgumentParser:
     download.add_argument("--cities", required=True, help="JSON file with the cities, in request order")
     download.add_argument("--out", required=True, help="folder for the model tables and the published report")
     download.add_argument(
-        "--started-at", type=datetime.fromisoformat, default=datetime.now(), help="local time of the download; default now"
+        "--started-at",
+        type=datetime.fromisoformat,
+        default=datetime.now(),
+        help="local time of the download; default now",
     )
     download.set_defaults(command=_refresh_download)
 

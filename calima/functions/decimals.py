@@ -23,6 +23,10 @@ def finite(value: ColumnLike) -> Column:
     return F.when(F.abs(value) < float("inf"), as_column(value))
 
 
+def without_negative_zero(value: ColumnLike) -> Column:
+    return as_column(value) + 0.0
+
+
 def millionths(value: ColumnLike) -> Column:
     return F.rint(as_column(value) * MILLION)
 

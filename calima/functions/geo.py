@@ -41,6 +41,19 @@ def cell_of(place: ColumnLike, size_km: Column | float) -> Column:
     return F.array(*[F.floor(axis / size_km) for axis in axes_km(place)])
 
 
+def bounding_box(place: ColumnLike) -> Column:
+    """An aggregate: the ``low`` and ``high`` end of a group's places on each axis."""
+    return F.array(*[F.struct(F.min(axis).alias("low"), F.max(axis).alias("high")) for axis in axes_km(place)])
+
+
+def chords_to_box_km(place: ColumnLike, box: ColumnLike) -> tuple[Column, Column]:
+    """The straight distances from a place to the nearest and to the farthest point of a bounding box."""
+    box = as_column(box)
+    offsets = [(box[index]["low"] - axis, axis - box[index]["high"]) for index, axis in enumerate(axes_km(place))]
+    nearest = F.sqrt(sum(F.greatest(below, above, F.lit(0.0)) ** 2 for below, above in offsets))
+    return nearest, F.sqrt(sum(F.least(below, above) ** 2 for below, above in offsets))
+
+
 def _radians(place: ColumnLike) -> tuple[Column, Column]:
     place = as_column(place)
     return F.radians(place["lat"]), F.radians(place["lon"])

@@ -63,3 +63,8 @@ def plus_hours(ts: ColumnLike, hours: ColumnLike) -> Column:
 def hour_start(number: ColumnLike) -> Column:
     """The inverse of :func:`hour_number`."""
     return plus_hours(F.expr(_EPOCH), number)
+
+
+def day_chain(day: ColumnLike, max_step_days: int) -> Column:
+    """A grouping key that joins days while each is at most ``max_step_days`` after the one before."""
+    return F.session_window(as_column(day).cast("timestamp_ntz"), f"{max_step_days} days").alias("chain")

@@ -1,7 +1,7 @@
 """Finding jobs by name, and the SQL that states their results."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from importlib import resources
 
 from pyspark.sql import DataFrame
@@ -40,7 +40,11 @@ def cross_check_sql(job: Job) -> str | None:
     query = file.read_text(encoding="utf-8")
     if not query.startswith(_USES):
         return query
+    return with_shared_tables(query, query.splitlines()[0].removeprefix(_USES).split(", "))
+
+
+def with_shared_tables(query: str, names: Sequence[str]) -> str:
+    """Put the named files of common table expressions in front of a DuckDB query."""
     shared = resources.files("calima.plans") / "sql" / "shared"
-    names = query.splitlines()[0].removeprefix(_USES).split(", ")
     common = ",\n".join((shared / f"{name}.sql").read_text(encoding="utf-8").rstrip() for name in names)
     return f"WITH\n{common}\nSELECT * FROM (\n{query})"

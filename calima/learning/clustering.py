@@ -29,7 +29,8 @@ def weekday_profiles(hourly: DataFrame) -> DataFrame:
         )
     )
     whole = curves.where((F.size("curve") == HOURS_PER_DAY) & (F.col("no2_level") > 0))
-    return whole.select("city", "no2_level", F.transform("curve", lambda median: median / F.col("no2_level")).alias("profile"))
+    profile = F.transform("curve", lambda median: median / F.col("no2_level"))
+    return whole.select("city", "no2_level", profile.alias("profile"))
 
 
 def cluster_profiles(profiles: DataFrame, groups: int = 4, starts: int = 3) -> DataFrame:
@@ -42,11 +43,13 @@ def cluster_profiles(profiles: DataFrame, groups: int = 4, starts: int = 3) -> D
     if possible < 2:
         return points.select("city", "no2_level", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
     settings = {"k": possible, "initSteps": possible, "maxIter": 500, "tol": 1e-6, "predictionCol": "cluster"}
-    fits = concurrently(points.sparkSession, [partial(KMeans(seed=seed, **settings).fit, points) for seed in range(starts)])
+    attempts = [partial(KMeans(seed=seed, **settings).fit, points) for seed in range(starts)]
+    fits = concurrently(points.sparkSession, attempts)
     best = min(fits, key=lambda fit: (-sum(map(bool, fit.summary.clusterSizes)), fit.summary.trainingCost))
     assigned, hours = best.transform(points), range(HOURS_PER_DAY)
     means = assigned.groupBy("cluster").agg(F.array(*[F.avg(F.col("profile")[hour]) for hour in hours]).alias("mean"))
     squares = F.zip_with("profile", "mean", lambda value, mean: (value - mean) ** 2)
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
     # There is one mean per cluster, so the broadcast has at most ``groups`` rows.
-    return assigned.join(F.broadcast(means), "cluster").select("city", "no2_level", "cluster", distance.alias("distance"))
+    with_mean = assigned.join(F.broadcast(means), "cluster")
+    return with_mean.select("city", "no2_level", "cluster", distance.alias("distance"))

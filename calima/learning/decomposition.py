@@ -30,23 +30,32 @@ def day_and_city_effects(daily: DataFrame) -> DataFrame:
         .dropna()
         .withColumns({"share": 1 / row_count().over(of_city), "excess": pm10 - F.avg(pm10).over(of_city)})
     )
-    per_day = cells.groupBy("day").agg(row_count(), F.sum("share"), F.sum(pm10 * F.col("share")), F.sum("excess")).collect()
-    counts, weights, weighted_values, excess = np.array([row[1:] for row in per_day], dtype=float).reshape(-1, 4).T
-    days = small_frame(daily.sparkSession, [(row.day, index) for index, row in enumerate(per_day)], "day date, index int")
-    indexed = cells.join(F.broadcast(days), "day")
-    patterns = checkpoint(indexed.groupBy("city").agg(F.sort_array(F.collect_list("index")).alias("days")).groupBy("days").count())
-
-    start = weighted_values / weights
-    scale = np.abs(start).max(initial=0) + np.abs(excess / counts).max(initial=0)
-    levels = _conjugate_gradients(
-        lambda vector: counts * vector - _spread_city_means(patterns, vector), excess, start, weights, _TOLERANCE * scale * counts
-    )
+    sums = [row_count(), F.sum("share"), F.sum(pm10 * F.col("share")), F.sum("excess")]
+    per_day = cells.groupBy("day").agg(*sums).collect()
+    indexes = small_frame(daily.sparkSession, enumerate(row.day for row in per_day), "index int, day date")
+    indexed = cells.join(F.broadcast(indexes), "day")
+    levels = _day_levels(indexed, np.array([row[1:] for row in per_day], dtype=float).reshape(-1, len(sums)))
     level = F.col("day_level")
     return indexed.withColumn("day_level", _literal(levels)[F.col("index")]).select(
         "city", "day", "pm10", level, (level + F.avg(pm10 - level).over(of_city)).alias("expected_pm10")
     )
 
 
+def _day_levels(cells: DataFrame, day_sums: np.ndarray) -> np.ndarray:
+    counts, weights, weighted_values, excess = day_sums.T
+    covered = cells.groupBy("city").agg(F.sort_array(F.collect_list("index")).alias("days"))
+    patterns = checkpoint(covered.groupBy("days").count())
+    start = weighted_values / weights
+    scale = np.abs(start).max(initial=0) + np.abs(excess / counts).max(initial=0)
+    return _conjugate_gradients(
+        multiply=lambda vector: counts * vector - _spread_city_means(patterns, vector),
+        target=excess,
+        start=start,
+        preconditioner=weights,
+        tolerance=_TOLERANCE * scale * counts,
+    )
+
+
 def _spread_city_means(patterns: DataFrame, vector: np.ndarray) -> np.ndarray:
     """For each day, the sum over its cities of the mean of ``vector`` on that city's days."""
     values = _literal(vector)

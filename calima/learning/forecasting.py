@@ -4,11 +4,10 @@ One model serves all cities. Each city's own recent levels are among the inputs,
 forecasts from its second day on.
 """
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from calima.learning.features import clamp, fit_ridge, linear_score, log_level, or_zero, training_rows, with_absence_flag
+from calima.learning.linear import clamp, fit_logistic, fit_ridge, log_level, or_zero, with_absence_flag
 from calima.measures import DUST, PM10, RAIN, WIND
 from calima.operators.rollups import daily_figures
 from calima.runtime import checkpoint
@@ -32,10 +31,12 @@ def next_day_examples(hourly: DataFrame, held_out_days: int = 7) -> DataFrame:
         F.avg(F.when(in_evening, pm10)).alias("evening_pm10"),
         F.avg(F.when(in_evening, F.col("dust"))).alias("evening_dust"),
     ]
-    daily = daily_figures(hourly, FORECAST_MEASURES, further=further).withColumn("level", F.coalesce("plausible_pm10", "pm10"))
+    daily = daily_figures(hourly, FORECAST_MEASURES, further=further).withColumns(
+        {"level": F.coalesce("plausible_pm10", "pm10"), "day_number": F.unix_date("day")}
+    )
     in_order = Window.partitionBy("city").orderBy("day_number")
     lately = in_order.rangeBetween(1 - _USUAL_LEVEL_DAYS, Window.currentRow)
-    known = daily.withColumn("day_number", F.unix_date("day")).withColumns(
+    known = daily.withColumns(
         {
             "usual_log": F.avg(log_level("level")).over(lately),
             "usual_dust_free_log": F.avg(log_level(F.col("level") - F.col("dust"))).over(lately),
@@ -44,7 +45,8 @@ def next_day_examples(hourly: DataFrame, held_out_days: int = 7) -> DataFrame:
     before = F.lag(F.struct(known.drop("city").columns)).over(in_order)
     days = checkpoint(known.select("city", "day", "pm10", "pm10_over_who", before.alias("before")))
     follows = (F.datediff("day", "before.day") == 1) & F.col("pm10").isNotNull() & F.col("before.pm10").isNotNull()
-    return days.where(follows).withColumn("held_out", F.datediff(days.agg(F.max("day")).scalar(), "day") < held_out_days)
+    age = F.datediff(days.agg(F.max("day")).scalar(), "day")
+    return days.where(follows).withColumn("held_out", age < held_out_days)
 
 
 def forecast_pm10(examples: DataFrame) -> DataFrame:
@@ -60,17 +62,10 @@ def forecast_pm10(examples: DataFrame) -> DataFrame:
     )
 
 
-def breach_probabilities(examples: DataFrame, penalty: float = 2e-3) -> DataFrame:
-    """Give each held-out day its chance of being over the limit, by logistic regression.
-
-    Until both outcomes have been seen, the chance is the smoothed share of breaches so far.
-    """
-    training, over, inputs = examples.where(~F.col("held_out")), F.col("pm10_over_who"), _inputs()
-    days, breaches = training.agg(F.count(over), F.count_if(over)).first()
-    probability = F.lit((breaches + 1) / (days + 2))
-    if 0 < breaches < days:
-        model = LogisticRegression(regParam=penalty, tol=1e-4).fit(training_rows(training, inputs, over))
-        probability = 1 / (1 + F.exp(-linear_score(model, inputs)))
+def breach_probabilities(examples: DataFrame) -> DataFrame:
+    """Give each held-out day its chance of being over the limit, by logistic regression."""
+    over = F.col("pm10_over_who")
+    probability = fit_logistic(examples.where(~F.col("held_out")), _inputs(), over)
     return examples.where("held_out").select("city", "day", over.alias("over_limit"), probability.alias("probability"))
 
 

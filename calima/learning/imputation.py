@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from calima.functions.columns import row_count
-from calima.learning.features import clamp, fit_ridge, log_level, or_zero, with_absence_flag
+from calima.learning.linear import clamp, fit_ridge, log_level, or_zero, with_absence_flag
 from calima.measures import DUST, NO2, PM2_5, PM10, WIND
 from calima.runtime import checkpoint
 
@@ -32,9 +32,11 @@ def impute_pm2_5(hourly: DataFrame, held_out_every: int = 5) -> DataFrame:
     )
     trains, target = F.col("role") == "training", log_level("pm2_5")
     shared = fit_ridge(hours.where(trains), _inputs(), target)
-    corrections = hours.where(trains).groupBy("city").agg((F.sum(target - shared) / (row_count() + _PRIOR_HOURS)).alias("own"))
+    correction = F.sum(target - shared) / (row_count() + _PRIOR_HOURS)
+    corrections = hours.where(trains).groupBy("city").agg(correction.alias("own"))
     estimate = clamp(F.expm1(shared + or_zero(F.col("own"))), PM2_5.min_valid, PM2_5.max_valid)
-    return hours.where(~trains).join(corrections, "city", "left").select("city", "ts", "role", "pm2_5", estimate.alias("estimate"))
+    asked = hours.where(~trains).join(corrections, "city", "left")
+    return asked.select("city", "ts", "role", "pm2_5", estimate.alias("estimate"))
 
 
 def _inputs() -> list[Column]:

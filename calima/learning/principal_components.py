@@ -30,7 +30,8 @@ def principal_components(daily: DataFrame, columns: Mapping[str, str]) -> DataFr
     matrix[np.triu_indices(size)] = values
     eigenvalues, eigenvectors = np.linalg.eigh(matrix, UPLO="U")
     rows = []
-    for component, (eigenvalue, vector) in enumerate(zip(eigenvalues[::-1], eigenvectors.T[::-1], strict=True), start=1):
+    for component in range(1, size + 1):
+        eigenvalue, vector = eigenvalues[-component], eigenvectors[:, -component]
         loadings = vector * np.sign(vector[np.abs(vector).argmax()])
         rows += [
             (component, variable, count, eigenvalue, eigenvalue / size, loading)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from calima.functions.columns import row_count
 from calima.functions.times import is_weekend
-from calima.learning.features import log_level, or_zero
+from calima.learning.linear import log_level, or_zero
 from calima.measures import NO2, WEATHER_MEASURES
 from calima.runtime import checkpoint
 
@@ -31,11 +31,15 @@ def normalize_no2(hourly: DataFrame, max_no2: float = 1000.0) -> DataFrame:
     Values outside 0 to ``max_no2`` are faults and left out. An hour without weather stays as it is;
     ``weather_hours`` counts those that were adjusted.
     """
-    has_weather = F.col("wind_kmh").isNotNull() & F.col("temp_c").isNotNull() & F.col("rain_mm").isNotNull()
-    weather = (log_level("wind_kmh"), F.col("temp_c") / 10, (F.col("rain_mm") > 0).cast("double"))
     hours = checkpoint(
         hourly.where(F.col("no2").between(0, max_no2)).select(
-            "city", "ts", "day", "no2", *[F.when(has_weather, x).alias(name) for name, x in zip(_WEATHER, weather, strict=True)]
+            "city",
+            "ts",
+            "day",
+            "no2",
+            log_level("wind_kmh").alias("wind"),
+            (F.col("temp_c") / 10).alias("warmth"),
+            (F.col("rain_mm") > 0).cast("double").alias("wet"),
         )
     )
     effect = sum(F.col(f"{name}_effect") * (F.col(name) - F.col(f"{name}_usual")) for name in _WEATHER)
@@ -50,7 +54,9 @@ def normalize_no2(hourly: DataFrame, max_no2: float = 1000.0) -> DataFrame:
         )
     )
     slope = F.regr_slope("no2_normalized", F.unix_date("day")).over(Window.partitionBy("city"))
-    return days.withColumns({"weather_effect": F.col("no2") - F.col("no2_normalized"), "trend_per_30_days": slope * _TREND_DAYS})
+    return days.withColumns(
+        {"weather_effect": F.col("no2") - F.col("no2_normalized"), "trend_per_30_days": slope * _TREND_DAYS}
+    )
 
 
 def weather_effects(hours: DataFrame) -> DataFrame:

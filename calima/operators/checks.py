@@ -8,11 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from calima.functions.columns import any_of, row_count
-from calima.functions.decimals import finite
 from calima.functions.times import HOURS_PER_DAY, day_literal, day_of
-from calima.measures import POLLUTANTS, Measure
-from calima.operators.frames import Keys, stack, with_scope_values
-from calima.operators.staging import READING_KEY, drop_latest_day, readable_rows
+from calima.measures import AIR, POLLUTANTS, Measure
+from calima.operators.frames import Keys, broadcast_if_small, stack, with_scope_values
+from calima.operators.staging import READING_KEY, aggregate_variables, drop_latest_day, readable_rows, typed_rows
 from calima.runtime import checkpoint
 
 MIN_COMPLETENESS = 0.9
@@ -43,16 +42,24 @@ def repeated_keys(rows: DataFrame, keys: Keys) -> DataFrame:
     return rows.groupBy(*keys).agg(row_count().alias("copies")).where(F.col("copies") > 1)
 
 
-def duplicate_readings(raw: DataFrame, by: Keys = ()) -> DataFrame:
-    """The readings delivered more than once, with the spread of their finite values."""
-    per_value = readable_rows(raw).groupBy(*by, *READING_KEY, finite("value").alias("value")).count()
-    readings = per_value.groupBy(*by, *READING_KEY).agg(
-        F.sum("count").alias("copies"),
-        F.count("value").alias("distinct_values"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
+def duplicate_readings(raw: DataFrame, source: str = AIR) -> DataFrame:
+    """The readings delivered more than once, with the spread of their finite values.
+
+    Copies nearly always agree, and then the extremes tell the number of distinct values. Only readings with
+    three or more copies that disagree are looked up in the raw rows again to count them.
+    """
+
+    def extremes(value: Column) -> list[Column]:
+        return [F.min(value).alias("min_value"), F.max(value).alias("max_value")]
+
+    rows, key, least, greatest = typed_rows(raw), list(READING_KEY), F.col("min_value"), F.col("max_value")
+    repeated = checkpoint(aggregate_variables(rows, ["city", "ts"], extremes, source).where(F.col("copies") > 1))
+    unsettled = broadcast_if_small(repeated.where((F.col("copies") > 2) & (least < greatest)).select(key))
+    counted = rows.join(unsettled, key, "left_semi").groupBy(key).agg(F.count_distinct("value").alias("counted"))
+    evident = F.when(least < greatest, 2).when(least == greatest, 1).otherwise(0)
+    return repeated.join(counted, key, "left").select(
+        *key, "copies", F.coalesce("counted", evident).alias("distinct_values"), least, greatest
     )
-    return readings.where(F.col("copies") > 1)
 
 
 def is_implausible(measures: Sequence[Measure] = POLLUTANTS) -> Column:

@@ -44,9 +44,9 @@ def newest_listings(runs: DataFrame, run_cities: DataFrame) -> DataFrame:
 def merge_cities(cities: DataFrame, listings: DataFrame) -> DataFrame:
     """Insert new cities and take over edited details. No city changes network, and none is deleted."""
     old, new = F.col("old"), F.col("new")
-    both = cities.select("city", F.struct(*_DETAILS).alias("old"), "network_id").join(
-        listings.select("city", F.struct(*_DETAILS).alias("new"), F.col("network_id").alias("listed_by")), "city", "full"
-    )
+    stored = cities.select("city", F.struct(*_DETAILS).alias("old"), "network_id")
+    offered = listings.select("city", F.struct(*_DETAILS).alias("new"), F.col("network_id").alias("listed_by"))
+    both = stored.join(offered, "city", "full")
     return both.withColumn("details", F.coalesce(new, old)).select(
         "city",
         "details.*",

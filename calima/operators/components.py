@@ -23,7 +23,8 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = 500_000) -> Da
     """
     merges = []
     while True:
-        reached = edges.mapInPandas(_first_reached(len(merges), edges_per_chunk), "node string, first string, turn long")
+        task = _first_reached(seed=len(merges), edges_per_chunk=edges_per_chunk)
+        reached = edges.mapInPandas(task, "node string, first string, turn bigint")
         merge = checkpoint(reached.groupBy("node").agg(F.min(F.struct("turn", "first"))["first"].alias("component")))
         merges.append(merge)
         edges = checkpoint(_contract(edges, merge))

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from calima.functions.aggregates import arg_max
 from calima.functions.columns import row_count
 from calima.functions.decimals import MILLION, exact, millionths
+from calima.functions.times import day_chain
 from calima.measures import PM10
-from calima.operators.chains import with_chain
 from calima.operators.frames import Keys
 
 # A mean of ratios is settled at this many decimals before it is compared or rounded, so that a true
@@ -58,9 +58,8 @@ def episode_ranges(
 
     A scope has at most one input row per calendar day, however many cities it holds.
     """
-    chained = with_chain(episodes, by, F.unix_date("day"), rule.max_step_days)
     bounds = [F.min("day").alias("start_day"), F.max("day").alias("end_day"), row_count().alias("episode_days")]
-    return chained.groupBy(*by, "chain").agg(*bounds, *figures).drop("chain")
+    return episodes.groupBy(*by, day_chain("day", rule.max_step_days)).agg(*bounds, *figures).drop("chain")
 
 
 def with_episode_range(daily: DataFrame, ranges: DataFrame, by: Keys = ()) -> DataFrame:

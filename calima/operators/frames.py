@@ -10,6 +10,7 @@ Keys = Sequence[str]
 
 # A large group is joined back in up to this many pieces.
 _SALTS = 1024
+_MAX_BROADCAST_BYTES = 32 * 2**20
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -47,6 +48,15 @@ def with_group_values(rows: DataFrame, keys: Keys, aggregates: Sequence[Column],
     return salted.join(groups.withColumn("_salt", F.explode("_salt")), ["_group", "_salt"]).drop("_group", "_salt")
 
 
+def broadcast_if_small(rows: DataFrame, max_bytes: int = _MAX_BROADCAST_BYTES) -> DataFrame:
+    """Mark a stored or cached join side for broadcast if it measures small enough, else for a shuffle join.
+
+    Adaptive execution would make the same choice, but only after starting to shuffle the other side.
+    """
+    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct(rows.columns))))).first()[0] or 0
+    return rows.hint("broadcast" if size <= max_bytes else "merge")
+
+
 def use_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a scan with no more splits than there are cores, ahead of costly work on each row.
 

@@ -1,28 +1,13 @@
-"""Windows along a time axis: chaining neighbouring rows, and cutting long series into blocks."""
+"""Window functions that look a fixed time back, without putting a whole series into one task."""
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from calima.functions.times import HOURS_PER_DAY, SECONDS_PER_HOUR, second_number
-from calima.operators.frames import Keys
 
 _BLOCK_SECONDS = 32 * HOURS_PER_DAY * SECONDS_PER_HOUR
 
 
-def with_chain(rows: DataFrame, keys: Keys, start: Column, max_step: int, end: Column | None = None) -> DataFrame:
-    """Number, in ``chain``, the stretches in which each row is at most ``max_step`` after the one before.
-
-    Rows are points at ``start``, or disjoint spans from ``start`` to ``end``. Pass at most one row per
-    key and time, which bounds a key's rows by the calendar. Grouping by the keys and ``chain``
-    afterwards needs no further shuffle.
-    """
-    in_order = Window.partitionBy(*keys).orderBy("_start")
-    spans = rows.withColumns({"_start": start, "_end": start if end is None else end})
-    breaks = spans.withColumn("_break", F.col("_start") - F.lag("_end").over(in_order) > max_step)
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return breaks.withColumn("chain", F.count_if("_break").over(so_far)).drop("_start", "_end", "_break")
-
-
 class Lookback:
     """Window functions over the last ``hours`` of each city's series, computed in blocks of 32 days.
 

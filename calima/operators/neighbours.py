@@ -25,12 +25,14 @@ def located(cities: DataFrame) -> DataFrame:
 
 def with_cells_around(places: DataFrame, radius_km: Column | float, size_km: Column | float) -> DataFrame:
     """One row, with its ``cell``, for each grid cube that can hold something within the radius of ``place``."""
-    indexes = ["_x", "_y", "_z"]
-    spans = [F.sequence(F.floor((a - radius_km) / size_km), F.floor((a + radius_km) / size_km)) for a in axes_km("place")]
-    cubes = places.withColumns(dict(zip(indexes, spans, strict=True)))
-    for index in indexes:
-        cubes = cubes.withColumn(index, F.explode_outer(index))
-    return cubes.withColumn("cell", F.array(*indexes)).drop(*indexes)
+    spans = {
+        name: F.sequence(F.floor((axis - radius_km) / size_km), F.floor((axis + radius_km) / size_km))
+        for name, axis in zip(("_x", "_y", "_z"), axes_km("place"), strict=True)
+    }
+    cubes = places.withColumns(spans)
+    for name in spans:
+        cubes = cubes.withColumn(name, F.explode_outer(name))
+    return cubes.withColumn("cell", F.array(*spans)).drop(*spans)
 
 
 def within_radius(places: DataFrame, others: DataFrame, radius_km: float = NEARBY_KM) -> DataFrame:
@@ -70,7 +72,8 @@ def nearest_cities(cities: DataFrame, count: int = 3) -> DataFrame:
     )
     first_look = _closest(sized.withColumn("cell", cell_of("place", F.col("size"))), candidates, count)
     radius = (F.max("distance_km") + 10.0**-_DISTANCE_DECIMALS).alias("radius")
-    searches = with_cells_around(first_look.groupBy("city", "place", "size").agg(radius), F.col("radius"), F.col("size"))
+    bounded = first_look.groupBy("city", "place", "size").agg(radius)
+    searches = with_cells_around(bounded, F.col("radius"), F.col("size"))
     return _closest(searches, candidates, count).select("city", "position", "neighbour", "distance_km")
 
 

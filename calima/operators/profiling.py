@@ -1,14 +1,14 @@
 """Monitoring what the feeds deliver: exact profiles, and sketches that need only one pass."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from calima.functions.columns import row_count
-from calima.functions.decimals import finite
-from calima.functions.times import day_of
+from calima.functions.decimals import finite, without_negative_zero
+from calima.functions.times import day_of, second_number
 from calima.operators.checks import repeated_keys
 from calima.operators.frames import with_group_values
-from calima.operators.staging import READING_KEY, readable_rows, with_parsed_ts
+from calima.operators.staging import READING_KEY, aggregate_variables, readable_rows, with_parsed_ts
 from calima.runtime import checkpoint
 
 # 2**14 registers give a standard error of 0.8%.
@@ -50,14 +50,23 @@ def variable_profile(raw: DataFrame, catalog: DataFrame) -> DataFrame:
     return both.select(*keys, status.alias("status"), *figures).fillna(0, list(counts))
 
 
-def series_totals(raw: DataFrame) -> DataFrame:
-    """Control totals per source, city and variable, for showing that a copy of the raw rows is whole."""
-    return raw.groupBy("source", "city", "variable").agg(
-        row_count().alias("row_count"),
-        F.count_if(F.col("ts").isNull()).alias("null_ts"),
-        F.count_distinct("ts").alias("distinct_ts"),
-        F.count_if(F.col("value").isNull()).alias("null_values"),
-        F.sum(F.abs(finite("value"))).alias("abs_sum"),
+def series_totals(raw: DataFrame, source: str) -> DataFrame:
+    """Control totals per city and variable, for showing that a copy of a source's raw rows is whole."""
+
+    def figures(value: Column) -> list[Column]:
+        return [F.count(value).alias("values"), F.sum(F.abs(finite(value))).alias("abs_sum")]
+
+    copies = F.col("copies")
+    return (
+        aggregate_variables(raw, ["city", "ts"], figures, source)
+        .groupBy("city", "variable")
+        .agg(
+            F.sum(copies).alias("row_count"),
+            F.sum(F.when(F.col("ts").isNull(), copies).otherwise(0)).alias("null_ts"),
+            F.count("ts").alias("distinct_ts"),
+            F.sum(copies - F.col("values")).alias("null_values"),
+            F.sum("abs_sum").alias("abs_sum"),
+        )
     )
 
 
@@ -67,7 +76,7 @@ def identical_series(hourly: DataFrame, column: str = "pm10", min_values: int =
     A fingerprint that doesn't depend on row order narrows the search, and only cities that share one are
     compared in full. They are grouped by the series itself, so no pair of cities is ever formed.
     """
-    values = hourly.select("city", "ts", column).dropna(subset=["city", column])
+    values = checkpoint(hourly.select("city", "ts", without_negative_zero(column).alias(column)).dropna())
     fingerprint = ["value_count", "digest"]
     prints = (
         values.groupBy("city")
@@ -78,7 +87,7 @@ def identical_series(hourly: DataFrame, column: str = "pm10", min_values: int =
     series = checkpoint(
         values.join(suspects, "city")
         .groupBy("city", "value_count")
-        .agg(F.sort_array(F.collect_list(F.struct("ts", column))).alias("series"))
+        .agg(F.sort_array(F.collect_list(F.struct(second_number("ts"), column))).cast("string").alias("series"))
     )
     group = [F.min("city").alias("group_city"), row_count().alias("group_size")]
     members = with_group_values(series, ["series"], group, ["city"]).where(F.col("group_size") > 1)
@@ -132,12 +141,11 @@ def heavy_cities(raw: DataFrame, share: float = 0.02, tolerance: float = 0.01) -
         .groupBy("merge_group")
         .agg(F.call_function("approx_top_k_accumulate", F.col("city"), tracked).alias("sketch"), row_count().alias("n"))
     )
-    merged = sketches.agg(
+    # Unlike a global aggregate, a constant group gives no row for no input, which the sketch can't handle.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
         F.sum("n").alias("total_rows"),
     )
-    top = merged.dropna(subset="total_rows").select(
-        F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), reported)), "total_rows"
-    )
+    top = merged.select(F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), reported)), "total_rows")
     heavy = top.where(F.col("count") >= threshold * F.col("total_rows"))
     return heavy.select(F.col("item").alias("city"), F.col("count").alias("row_estimate"), "total_rows")

@@ -10,21 +10,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from calima.functions.columns import row_count
-from calima.functions.decimals import exact, finite, rounded
+from calima.functions.decimals import exact, rounded
 from calima.functions.times import day_of
 from calima.measures import DUST, NO2, PM2_5, PM10, Measure
-from calima.operators.frames import stack
+from calima.operators.frames import broadcast_if_small, stack
 from calima.operators.rollups import daily_from_readings
-from calima.operators.staging import READING_KEY, collapse_readings, latest_day, only_variables, readable_rows
+from calima.operators.staging import READING_KEY, collapse_readings, latest_day, only_variables, typed_rows
+from calima.runtime import checkpoint
 
 REFRESHED_MEASURES = (PM2_5, PM10, NO2, DUST)
 
 
-def typed_versions(updates: DataFrame) -> DataFrame:
-    """Raw update rows with a parsed ``ts``, a finite or null ``value`` and their ``day``."""
-    return readable_rows(updates).withColumns({"value": finite("value"), "day": day_of("ts")})
-
-
 def newest(versions: DataFrame) -> DataFrame:
     """The winning version of each reading. All columns but ``value`` and ``fetched_at`` identify the reading."""
     keys = versions.drop("value", "fetched_at").columns
@@ -45,15 +41,22 @@ def merge_readings(stored: DataFrame, winners: DataFrame) -> DataFrame:
     both = stored.select(*keys, _version().alias("old"), "origin").join(
         winners.select(*keys, _version().alias("new")), keys, "full"
     )
-    merged = both.withColumns(
-        {
-            "winner": F.greatest(old, new),
-            "origin": F.when(old.isNull(), "inserted").when(new.isNotNull() & (origin == "kept"), "updated").otherwise(origin),
-        }
-    )
+    first_update = new.isNotNull() & (origin == "kept")
+    origin = F.when(old.isNull(), "inserted").when(first_update, "updated").otherwise(origin)
+    merged = both.withColumns({"winner": F.greatest(old, new), "origin": origin})
     return merged.select(*READING_KEY, "winner.value", "winner.fetched_at", "origin", "day")
 
 
+def merge_into_history(stored: DataFrame, winners: DataFrame) -> DataFrame:
+    """:func:`merge_readings` for a history that is mostly unaffected: city-days without updates pass by the join."""
+    winners = checkpoint(winners)
+    city_day = ["city", "day"]
+    touched = broadcast_if_small(checkpoint(winners.select(city_day).distinct()))
+    return merge_readings(stored.join(touched, city_day, "left_semi"), winners).unionByName(
+        stored.join(touched, city_day, "left_anti")
+    )
+
+
 def revised_days(readings: DataFrame, measures: Sequence[Measure] = REFRESHED_MEASURES) -> DataFrame:
     """Daily figures of merged readings. ``touched`` says whether a later download had a part in the day."""
     touched = (F.count("fetched_at") > 0).alias("touched")
@@ -62,7 +65,7 @@ def revised_days(readings: DataFrame, measures: Sequence[Measure] = REFRESHED_ME
 
 def version_history(updates: DataFrame) -> DataFrame:
     """Every change of every reading, numbered, with the period in which it was the known value."""
-    fetches = typed_versions(updates).groupBy(*READING_KEY, "fetched_at").agg(F.max("value").alias("value"))
+    fetches = typed_rows(updates).groupBy(*READING_KEY, "fetched_at").agg(F.max("value").alias("value"))
     in_order = Window.partitionBy(*READING_KEY).orderBy("fetched_at")
     repeats = (F.row_number().over(in_order) > 1) & F.lag("value").over(in_order).eqNullSafe(F.col("value"))
     changes = fetches.withColumn("repeats", repeats).where(~F.col("repeats"))
@@ -79,7 +82,7 @@ def forecast_errors(updates: DataFrame) -> DataFrame:
     """Per city and variable, how far values fetched on their own day were from those fetched later."""
     fetch_day, day = day_of("fetched_at"), F.col("day")
     pairs = (
-        typed_versions(updates)
+        typed_rows(updates)
         .dropna(subset="value")
         .groupBy(*READING_KEY)
         .agg(
@@ -105,7 +108,7 @@ def flag_changes(raw_air: DataFrame, updates: DataFrame) -> DataFrame:
     """
     keys = [*READING_KEY, "day"]
     before = collapse_readings(only_variables(raw_air, [PM10])).select(*keys, F.col("value").alias("old"))
-    readings = before.join(newest(typed_versions(only_variables(updates, [PM10]))), keys, "full").withColumn(
+    readings = before.join(newest(typed_rows(only_variables(updates, [PM10]))), keys, "full").withColumn(
         "new", F.when(F.col("fetched_at").isNull(), F.col("old")).otherwise(F.col("value"))
     )
     old_latest = latest_day(raw_air)

@@ -1,7 +1,7 @@
 """Analyses along each city's time series.
 
 All of them take collapsed rows, one per city and time. Those that accept times within the hour work
-in blocks (:class:`~calima.operators.chains.Lookback`). The others see whole hours or days only, so a
+in blocks (:class:`~calima.operators.lookback.Lookback`). The others see whole hours or days only, so a
 window holds at most 8,784 rows per year however often the city was delivered.
 """
 
@@ -15,6 +15,7 @@ from calima.functions.columns import row_count
 from calima.functions.decimals import MILLION, millionths
 from calima.functions.times import (
     HOURS_PER_DAY,
+    day_chain,
     first_hour_of,
     hour_number,
     hour_start,
@@ -22,8 +23,8 @@ from calima.functions.times import (
     plus_hours,
 )
 from calima.measures import PARTICLES, Measure
-from calima.operators.chains import Lookback, with_chain
 from calima.operators.frames import with_scope_values
+from calima.operators.lookback import Lookback
 
 
 def rolling_means(hourly: DataFrame, measures: Sequence[Measure] = PARTICLES, hours: int = 24) -> DataFrame:
@@ -148,8 +149,8 @@ def missing_hour_gaps(hourly: DataFrame, period: DataFrame, column: str = "pm2_5
 def exceedance_streaks(daily: DataFrame) -> DataFrame:
     """Each city's runs of consecutive days over the PM10 limit, with its longest one marked."""
     streaks = (
-        with_chain(daily.where("pm10_over_who"), ["city"], F.unix_date("day"), max_step=1)
-        .groupBy("city", "chain")
+        daily.where("pm10_over_who")
+        .groupBy("city", day_chain("day", max_step_days=1))
         .agg(
             F.min("day").alias("start_day"),
             F.max("day").alias("end_day"),

@@ -5,7 +5,7 @@ number of times, and its greatest finite value counts. Copies collapse in the ma
 first aggregate, so a city that floods the feed is no larger than any other after the first shuffle.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from calima.functions.columns import computed_once, row_count
 from calima.functions.decimals import finite
 from calima.functions.times import day_of, parse_ts
 from calima.measures import AIR, AIR_MEASURES, MEASURES, Measure
-from calima.operators.frames import Keys, stack
+from calima.operators.frames import Keys, stack, stack_sources
 
 READING_KEY = ("city", "ts", "variable")
 
@@ -60,10 +60,42 @@ def past_period(raw_air: DataFrame) -> DataFrame:
     return days.agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
 
 
-def collapse_readings(raw: DataFrame, by: Keys = ()) -> DataFrame:
+def aggregate_variables(
+    rows: DataFrame, keys: Keys, figures: Callable[[Column], Sequence[Column]], source: str = AIR
+) -> DataFrame:
+    """Group long rows by ``keys`` and ``variable``, giving their ``copies`` and ``figures`` of their values.
+
+    The source's usual variables share one wide row per key until after the shuffle, which leaves several
+    times fewer groups to hash and to move. Any other variable gets a row of its own.
+    """
+    usual, slot = [measure.variable for measure in MEASURES if measure.source == source], F.col("slot")
+    slotted = rows.withColumn("slot", F.coalesce(F.array_position(F.lit(usual), F.col("variable")), F.lit(0)))
+    entries = [
+        F.struct(
+            name.alias("variable"),
+            F.count_if(slot == number).alias("copies"),
+            *figures(F.when(slot == number, F.col("value"))),
+        )
+        for number, name in enumerate([F.col("unusual"), *map(F.lit, usual)])
+    ]
+    wide = slotted.groupBy(*keys, F.when(slot == 0, F.col("variable")).alias("unusual"))
+    return wide.agg(F.array(*entries).alias("entries")).select(*keys, F.inline("entries")).where(F.col("copies") > 0)
+
+
+def typed_rows(raw: DataFrame) -> DataFrame:
+    """The readable rows with a parsed ``ts``, a finite or null ``value`` and their ``day``."""
+    return readable_rows(raw).withColumns({"value": finite("value"), "day": day_of("ts")})
+
+
+def collapse_readings(raw: DataFrame, source: str = AIR) -> DataFrame:
     """One row per reading with its ``value``, its number of raw ``copies`` and its ``day``."""
-    grouped = readable_rows(raw).groupBy(*by, *READING_KEY)
-    return grouped.agg(F.max(finite("value")).alias("value"), row_count().alias("copies"), _group_day())
+    readings = aggregate_variables(typed_rows(raw), ["city", "ts"], lambda value: [F.max(value).alias("value")], source)
+    return readings.select(*READING_KEY, "value", "copies", day_of("ts").alias("day"))
+
+
+def collapse_sources(raw: Mapping[str, DataFrame]) -> DataFrame:
+    """:func:`collapse_readings` of every source, in one table."""
+    return stack_sources({source: collapse_readings(rows, source) for source, rows in raw.items()})
 
 
 def measure_columns(measures: Sequence[Measure]) -> list[Column]:
@@ -77,7 +109,7 @@ def pivot_readings(raw: Mapping[str, DataFrame], measures: Sequence[Measure], by
     Grouping the sources together pivots and aligns them in one shuffle, with no join.
     """
     sparse = stack(
-        readable_rows(rows.withColumn("value", finite("value"))).select(
+        typed_rows(rows).select(
             *by,
             "city",
             "ts",

@@ -8,6 +8,7 @@ from calima.functions.columns import row_count
 from calima.functions.times import hour_number
 from calima.operators.neighbours import NEARBY_KM, located, within_radius
 from calima.operators.ranking import first_rows
+from calima.runtime import checkpoint
 
 _BLOCK_HOURS = 7 * 24
 # Correlations that agree to this many decimals count as a tie.
@@ -27,22 +28,23 @@ def travel_lags(
     The join moves a week of a series per row. Hours and lags unfold only after it, straight into the
     map-side half of the aggregate, so they are never shuffled.
     """
-    places = located(cities)
+    places, names = located(cities), ["city_a", "city_b"]
     nearby = within_radius(places.toDF("city_a", "place"), places.toDF("city_b", "other_place"), radius_km)
+    # A stored number is much cheaper to group by than two names.
+    pairs = checkpoint(nearby.where("city_a < city_b").select(*names, F.monotonically_increasing_id().alias("pair")))
     blocks = _padded_blocks(hourly, column, max_lag_hours)
     matches = (
-        nearby.where(F.col("city_a") < F.col("city_b"))
-        .join(blocks.toDF("city_a", "offset", "block", "values_a"), "city_a")
+        pairs.join(blocks.toDF("city_a", "offset", "block", "values_a"), "city_a")
         .join(blocks.toDF("city_b", "offset", "block", "values_b"), ["city_b", "offset", "block"])
         .withColumn("lag_hours", F.explode(F.sequence(F.lit(-max_lag_hours), F.lit(max_lag_hours))))
         .select("*", F.posexplode(F.slice("values_a", max_lag_hours + 1, _BLOCK_HOURS)).alias("hour", "a"))
         .withColumn("b", F.get("values_b", F.col("hour") + max_lag_hours + F.col("lag_hours")))
         .dropna(subset=["a", "b"])
     )
-    lags = matches.groupBy("city_a", "city_b", "lag_hours").agg(row_count().alias("n"), correlation("a", "b").alias("r"))
+    lags = matches.groupBy("pair", "lag_hours").agg(row_count().alias("n"), correlation("a", "b").alias("r"))
     valid = lags.where((F.col("n") >= min_matches) & F.col("r").isNotNull())
     best_first = [F.round("r", _TIE_DECIMALS).desc(), F.abs("lag_hours"), F.col("lag_hours")]
-    return first_rows(valid, best_first, 1, ["city_a", "city_b"]).drop("position")
+    return first_rows(valid, best_first, 1, ["pair"]).join(pairs, "pair").select(*names, "lag_hours", "n", "r")
 
 
 def _padded_blocks(hourly: DataFrame, column: str, padding: int) -> DataFrame:

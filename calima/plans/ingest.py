@@ -9,7 +9,7 @@ from calima.measures import SOURCES
 from calima.operators.frames import stack_sources
 from calima.operators.profiling import series_totals
 from calima.operators.ranking import first_rows
-from calima.operators.staging import READING_KEY, collapse_readings, stage_hourly, unreadable_rows
+from calima.operators.staging import collapse_sources, stage_hourly, unreadable_rows
 from calima.runtime import concurrently
 from calima.sources import responses
 from calima.sources.long_csv import read_long_csv, write_long_csv
@@ -78,12 +78,11 @@ def csv_export_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None
     raw, export = Tables(spark, data_dir).raw_by_source(), Warehouse(spark, out_dir).folder("csv")
     paths = {source: export.location(source).path for source in raw}
     concurrently(spark, [partial(write_long_csv, raw[source], path) for source, path in paths.items()])
-    return series_totals(stack_sources({source: read_long_csv(spark, path) for source, path in paths.items()}))
+    return stack_sources({source: series_totals(read_long_csv(spark, path), source) for source, path in paths.items()})
 
 
 def normalize_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store both raw tables as one typed table with a single value per reading."""
-    raw = stack_sources(Tables(spark, data_dir).raw_by_source())
-    readings = collapse_readings(raw, ["source"]).select("source", *READING_KEY, "value", "copies")
-    stored = Warehouse(spark, out_dir).replace_all({"typed_readings": readings, "quarantine": unreadable_rows(raw)})
-    return stored["typed_readings"]
+    raw = Tables(spark, data_dir).raw_by_source()
+    tables = {"typed_readings": collapse_sources(raw).drop("day"), "quarantine": unreadable_rows(stack_sources(raw))}
+    return Warehouse(spark, out_dir).replace_all(tables)["typed_readings"]

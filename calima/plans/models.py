@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from calima.functions.columns import row_count
 from calima.operators import rollups, staging, summaries
-from calima.operators.frames import stack, stack_sources
+from calima.operators.frames import stack
 from calima.sources.tables import Tables
 from calima.sources.warehouse import Warehouse
 from calima.workflows.modelling import MODEL_TABLES, Model, store_hourly, store_models
@@ -27,8 +27,9 @@ def daily_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def catalog_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily figures in long form for whatever the variable catalog lists."""
     tables = Tables(spark, data_dir)
-    readings = staging.collapse_readings(stack_sources(tables.raw_by_source()), ["source"])
-    return rollups.catalog_figures(staging.drop_latest_day(readings, tables["raw_air"]), tables["variable_catalog"])
+    readings = staging.collapse_sources(tables.raw_by_source())
+    past = readings.where(F.col("day") < staging.latest_day(tables["raw_air"]).scalar())
+    return rollups.catalog_figures(past, tables["variable_catalog"])
 
 
 def city_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,8 +47,8 @@ def build_models(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, further_models: Mapping[str, Model] | None = None
 ) -> DataFrame:
     """Rebuild and store all model tables, and describe each as it is stored."""
-    tables = Tables(spark, data_dir)
-    stored = store_models(Warehouse(spark, out_dir), tables.raw_by_source(), tables["cities"], further_models=further_models)
+    tables, warehouse = Tables(spark, data_dir), Warehouse(spark, out_dir)
+    stored = store_models(warehouse, tables.raw_by_source(), tables["cities"], further_models=further_models)
     return stack(_describe(name, stored[name]) for name in (*MODEL_TABLES, *(further_models or ())))
 
 

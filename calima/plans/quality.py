@@ -4,7 +4,6 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from calima.measures import AIR, NO2, PARTICLES, PM2_5, PM10, POLLUTANTS
 from calima.operators import checks, gate, profiling, series, staging
@@ -34,18 +33,21 @@ def network_quality_gate(
     """Run the rules for each network separately, so that one bad network doesn't block the others."""
     evidence = _evidence(Tables(spark, data_dir), today).per_network()
     results = checkpoint(gate.rule_results(evidence, rules).drop("position"))
-    return results.join(gate.verdicts(results, evidence.daily, evidence.by).select("network_id", "may_publish"), "network_id")
+    verdicts = gate.verdicts(results, evidence.daily, evidence.by)
+    return results.join(verdicts.select("network_id", "may_publish"), "network_id")
 
 
 def check_city_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each source covers as many cities as are listed, and how many names are missing or unknown."""
     tables = Tables(spark, data_dir)
-    return stack_sources({name: checks.city_coverage(raw, tables["cities"]) for name, raw in tables.raw_by_source().items()})
+    raw, cities = tables.raw_by_source(), tables["cities"]
+    return stack_sources({source: checks.city_coverage(rows, cities) for source, rows in raw.items()})
 
 
 def check_duplicate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings delivered more than once, and whether their copies disagree."""
-    return checks.duplicate_readings(stack_sources(Tables(spark, data_dir).raw_by_source()), ["source"])
+    raw = Tables(spark, data_dir).raw_by_source()
+    return stack_sources({source: checks.duplicate_readings(rows, source) for source, rows in raw.items()})
 
 
 def check_plausible_range(spark: SparkSession, data_dir: str) -> DataFrame:

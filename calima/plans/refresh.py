@@ -48,6 +48,13 @@ def resume_interrupted_refresh(
     return restarted.reports.read("pm10_timeline").select("network_id", "city", "day", "run_id", "pm10", "in_episode")
 
 
+def run_failure_reasons(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """A dry run that publishes nothing and lists why each failing download would be rejected or blocked."""
+    refresh = _refresh(Tables(spark, data_dir), Warehouse(spark, out_dir), FOCUS_CITY)
+    refresh.run(stop_after="judge")
+    return refresh.failure_reasons()
+
+
 def refresh_download(
     spark: SparkSession,
     files: Mapping[str, str],

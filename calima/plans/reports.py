@@ -1,5 +1,6 @@
 """Jobs that compute the report's datasets and publish them."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,15 +21,14 @@ from calima.workflows.modelling import store_models
 from calima.workflows.publishing import publish_if_clear
 from calima.workflows.salvage import publish_sound_part
 
-_ATTEMPT = (
-    "attempt int, failed_errors bigint, failed_warnings bigint, published boolean, "
-    "visible_attempt int, timeline_rows bigint, grid_rows bigint, league_rows bigint"
-)
+_ATTEMPT = "attempt int, failed_errors bigint, failed_warnings bigint, published boolean"
+_VISIBLE = "visible_attempt int, timeline_rows bigint, grid_rows bigint, league_rows bigint"
 
 
 def pm10_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The timeline: daily PM10 per city, with the limit and the dust-episode bands."""
-    daily = checkpoint(air_days(Tables(spark, data_dir)["raw_air"]).select("city", "day", "pm10", "dust", "pm10_over_who"))
+    raw_air = Tables(spark, data_dir)["raw_air"]
+    daily = checkpoint(air_days(raw_air).select("city", "day", "pm10", "dust", "pm10_over_who"))
     return reports.timeline(daily, episode_ranges(episode_days(daily)))
 
 
@@ -80,23 +80,31 @@ def headline_summary(
 
 
 def publish_report(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, today: date = LOAD_DATE, focus_city: str = FOCUS_CITY
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    today: date = LOAD_DATE,
+    focus_city: str = FOCUS_CITY,
+    enforce: Sequence[bool] = (False, True),
 ) -> DataFrame:
-    """Bring the gate into force: publish once with every rule as a warning, then again with errors blocking.
+    """Publish the whole history's report through the gate: first with all rules as warnings, then with errors blocking.
 
-    Returns each attempt's verdict with what readers can see after it.
+    There is one attempt for each entry of ``enforce``; pass ``[True]`` for a plain gated run. Returns each
+    attempt's verdict with what readers can see after it.
     """
     tables, warehouse = Tables(spark, data_dir), Warehouse(spark, out_dir)
     models, releases = warehouse.folder("models"), Releases(warehouse.folder("published"))
     raw, cities = tables.raw_by_source(), tables["cities"]
     stored = store_models(models, raw, cities)
     evidence = gate.Evidence.on(today, cities, raw, stored["stg_hourly"], stored["daily"])
-    binding = models.replace("rule_results", gate.rule_results(evidence))
+    results = models.replace("rule_results", gate.rule_results(evidence))
     attempts = []
-    for attempt, results in enumerate([binding.withColumn("severity", F.lit(gate.WARN)), binding], start=1):
-        verdict = publish_if_clear(releases, stored | {"rule_results": results.withColumn("attempt", F.lit(attempt))}, focus_city)
-        outcome = (attempt, verdict.failed_errors, verdict.failed_warnings, verdict.may_publish, None, None, None, None)
-        attempts.append(side_by_side([small_frame(spark, [outcome], _ATTEMPT), *_visible_figures(releases)]))
+    for attempt, enforced in enumerate(enforce, start=1):
+        severity = F.col("severity") if enforced else F.lit(gate.WARN)
+        judged = results.withColumns({"severity": severity, "attempt": F.lit(attempt)})
+        verdict = publish_if_clear(releases, stored | {"rule_results": judged}, focus_city)
+        outcome = (attempt, verdict.failed_errors, verdict.failed_warnings, verdict.may_publish)
+        attempts.append(side_by_side([small_frame(spark, [outcome], _ATTEMPT), _visible(spark, releases.current())]))
     return stack(attempts)
 
 
@@ -110,10 +118,9 @@ def _city_figures(tables: Tables) -> DataFrame:
     return summaries.city_figures(air_days(tables["raw_air"]), tables["cities"])
 
 
-def _visible_figures(releases: Releases) -> list[DataFrame]:
-    report = releases.current()
+def _visible(spark: SparkSession, report: Warehouse | None) -> DataFrame:
     if report is None:
-        return []
+        return small_frame(spark, [], _VISIBLE)
     datasets = {"timeline_rows": "pm10_timeline", "grid_rows": "city_day_grid", "league_rows": "exceedance_league"}
     sizes = [report.read(dataset).agg(row_count().alias(name)) for name, dataset in datasets.items()]
-    return [report.read("rule_results").agg(F.max("attempt").alias("visible_attempt")), *sizes]
+    return side_by_side([report.read("rule_results").agg(F.max("attempt").alias("visible_attempt")), *sizes])

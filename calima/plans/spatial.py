@@ -3,7 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from calima.measures import AIR, DUST, PM10
-from calima.operators import neighbours, spatial
+from calima.operators import neighbours
+from calima.operators.events import exceedance_events
+from calima.operators.hotspots import hotspots
+from calima.operators.interpolation import map_grid
 from calima.operators.rollups import measured_days
 from calima.operators.staging import stage_measured
 from calima.operators.transport import travel_lags
@@ -18,19 +21,19 @@ def nearest_cities(spark: SparkSession, data_dir: str, count: int = 3) -> DataFr
 def local_pollution_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The city-days far dirtier than the cities around them, which point to a local source or a faulty feed."""
     tables = Tables(spark, data_dir)
-    return spatial.hotspots(measured_days(tables["raw_air"], [PM10]), tables["cities"])
+    return hotspots(measured_days(tables["raw_air"], [PM10]), tables["cities"])
 
 
 def pm10_map_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily PM10 interpolated from the cities onto a quarter-degree grid."""
     tables = Tables(spark, data_dir)
-    return spatial.map_grid(measured_days(tables["raw_air"], [PM10]), tables["cities"])
+    return map_grid(measured_days(tables["raw_air"], [PM10]), tables["cities"])
 
 
 def exceedance_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pollution events traced through space and time, by linking neighbouring cities' days over the limit."""
     tables = Tables(spark, data_dir)
-    return spatial.exceedance_events(measured_days(tables["raw_air"], [PM10]), tables["cities"])
+    return exceedance_events(measured_days(tables["raw_air"], [PM10]), tables["cities"])
 
 
 def dust_travel_lags(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,11 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording a Python call site for every column expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs repeat the same few stages. These two let all their queries and streams share generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Hourly aggregates have far more groups than the first-level map holds, so probing it only costs time.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
 }
 
 
@@ -21,8 +26,10 @@ def local_session(cores: int, memory: str = "8g", settings: Mapping[str, str] |
     local = {
         "spark.driver.memory": memory,
         "spark.sql.shuffle.partitions": str(cores),
-        # Readings compress to under two bytes a row, so even a small file is worth splitting.
-        "spark.sql.files.openCostInBytes": str(128 * 1024),
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        # Readings compress to under two bytes a row, so even a small file or shuffle is worth splitting.
+        "spark.sql.files.openCostInBytes": "128k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
         "spark.ui.showConsoleProgress": "false",
     }
     builder = SparkSession.builder.appName("calima").master(f"local[{cores}]")

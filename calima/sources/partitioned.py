@@ -1,13 +1,15 @@
 """A partitioned Parquet table in which only the partitions that change are rewritten."""
 
 import json
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from calima.runtime import small_frame
+from calima.runtime import concurrently, small_frame
+from calima.sources.folders import Location
 from calima.sources.warehouse import Warehouse
 
 Partition = date | int
@@ -18,22 +20,20 @@ _PLAN, _DONE = "_partitions_to_empty", "_applied"
 class PartitionedTable:
     """A table split by a date or integer column. It expects one writer at a time.
 
-    Parquet has no transactions, so a rewrite is first completed beside the table and then copied in. If
-    the job dies while copying, the next change finishes the copy first, and no partition is lost.
+    Parquet has no transactions, so a rewrite is first completed as a draft beside the table and then
+    copied in. If the job dies while copying, :meth:`recover` finishes the copy, and no partition is lost.
     """
 
     def __init__(self, warehouse: Warehouse, name: str, schema: StructType, column: str = "day"):
         self.schema = schema.toNullable()
         self.column = column
-        self._warehouse = warehouse
-        self._location = warehouse.location(name)
-        self._draft_name = f"{name}_draft"
+        self._spark = warehouse.spark
+        self._table = warehouse.location(name)
+        self._draft = warehouse.location(f"{name}_draft")
 
     def partitions(self) -> list[Partition]:
         """The partitions that have a folder, in order. An emptied partition keeps its folder."""
-        prefix = self._folder_name("")
-        values = [name.removeprefix(prefix) for name in self._location.names() if name.startswith(prefix)]
-        return sorted(int(value) if value.isdigit() else date.fromisoformat(value) for value in values)
+        return self._partitions_in(self._table)
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions that ``rows`` fall into."""
@@ -41,58 +41,69 @@ class PartitionedTable:
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The whole table, or the given partitions without listing the files of any other."""
-        wanted = [value for value in self.partitions() if partitions is None or value in partitions]
-        if not wanted:
-            return small_frame(self._warehouse.spark, [], self.schema)
-        reader = self._warehouse.spark.read.schema(self.schema).option("basePath", self._location.path)
-        return reader.parquet(*[self._folder(value) for value in wanted]).select(self.schema.names)
+        return self._read(self._table, partitions)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._finish_rewrite()
-        self._writer(rows).option("partitionOverwriteMode", "static").save(mode="overwrite")
+        self.recover()
+        self._write(self._gathered(rows), self._table, "overwrite")
 
     def append(self, rows: DataFrame) -> None:
-        self._finish_rewrite()
-        self._writer(rows).save(mode="append")
+        self.recover()
+        self._write(self._gathered(rows), self._table, "append")
+
+    def overwrite_partitions(self, rows: DataFrame) -> None:
+        """Replace the partitions that ``rows`` fall into, with no draft. For rows that can be made again."""
+        self._write(rows, self._table, "overwrite", "dynamic")
 
-    def rewrite(self, partitions: Collection[Partition], change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the given partitions by ``change`` applied to their rows. Those it gives no row are emptied."""
-        self._finish_rewrite()
+    def rewrite(self, partitions: Collection[Partition], rows: DataFrame) -> None:
+        """Make ``rows`` the contents of ``partitions``; one that gets no row is emptied.
+
+        The rows may be computed from the table itself, as read after :meth:`recover`.
+        """
+        self.recover()
         if not partitions:
             return
-        rows = change(self.read(partitions))
-        if set(partitions).isdisjoint(self.partitions()):
-            self._overwrite_partitions(rows)
-            return
-        draft = self._warehouse.replace(self._draft_name, rows)
-        emptied = set(partitions).difference(self.partitions_of(draft))
-        self._warehouse.location(self._draft_name).add_file(_PLAN, json.dumps([str(value) for value in emptied]))
-        self._finish_rewrite()
+        self._write(self._gathered(rows), self._draft, "overwrite")
+        unfilled = set(partitions).intersection(self.partitions()).difference(self._partitions_in(self._draft))
+        to_empty = self.partitions_of(self.read(unfilled)) if unfilled else []
+        self._draft.add_file(_PLAN, json.dumps([self._folder_name(value) for value in to_empty]))
+        self.recover()
 
     def upsert(self, rows: DataFrame, replaced: DataFrame, partitions: Collection[Partition]) -> None:
         """Put ``rows`` in place of the stored rows that match a row of ``replaced`` in all its columns."""
-        self.rewrite(partitions, lambda stored: stored.join(replaced, replaced.columns, "left_anti").unionByName(rows))
+        self.recover()
+        self.rewrite(partitions, self.read(partitions).join(replaced, replaced.columns, "left_anti").unionByName(rows))
 
-    def _finish_rewrite(self) -> None:
-        draft = self._warehouse.location(self._draft_name)
-        if not (draft / _PLAN).exists() or (draft / _DONE).exists():
+    def recover(self) -> None:
+        """Copy in a finished draft that hasn't been applied yet, if there is one."""
+        if not (self._draft / _PLAN).exists() or (self._draft / _DONE).exists():
             return
-        self._overwrite_partitions(self._warehouse.read(self._draft_name))
-        for value in json.loads((draft / _PLAN).read_text()):
-            self.read([]).drop(self.column).write.mode("overwrite").parquet(self._folder(value))
-        draft.add_file(_DONE)
+        emptying = [partial(self._empty, folder) for folder in json.loads((self._draft / _PLAN).read_text())]
+        concurrently(self._spark, [partial(self.overwrite_partitions, self._read(self._draft)), *emptying])
+        self._draft.add_file(_DONE)
 
-    def _overwrite_partitions(self, rows: DataFrame) -> None:
-        self._writer(rows).option("partitionOverwriteMode", "dynamic").save(mode="overwrite")
+    def _empty(self, folder: str) -> None:
+        self.read([]).drop(self.column).write.mode("overwrite").parquet((self._table / folder).path)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        # Rebalancing gathers a partition into few files, and still splits a large one over many tasks.
-        gathered = rows.select(self.schema.names).hint("rebalance", self.column)
-        return gathered.write.format("parquet").partitionBy(self.column).option("path", self._location.path)
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing puts a partition into few files, and still splits a large one over many tasks."""
+        return rows.hint("rebalance", self.column)
 
-    def _folder(self, value: Partition | str) -> str:
-        return (self._location / self._folder_name(value)).path
+    def _write(self, rows: DataFrame, target: Location, mode: str, overwrite: str = "static") -> None:
+        writer = rows.select(self.schema.names).write.option("partitionOverwriteMode", overwrite)
+        writer.parquet(target.path, mode, partitionBy=self.column)
+
+    def _read(self, source: Location, partitions: Collection[Partition] | None = None) -> DataFrame:
+        wanted = [value for value in self._partitions_in(source) if partitions is None or value in partitions]
+        if not wanted:
+            return small_frame(self._spark, [], self.schema)
+        reader = self._spark.read.schema(self.schema).option("basePath", source.path)
+        return reader.parquet(*[(source / self._folder_name(value)).path for value in wanted]).select(self.schema.names)
+
+    def _partitions_in(self, folder: Location) -> list[Partition]:
+        values = [name.partition("=")[2] for name in folder.names() if name.startswith(f"{self.column}=")]
+        return sorted(int(value) if value.isdigit() else date.fromisoformat(value) for value in values)
 
-    def _folder_name(self, value: Partition | str) -> str:
+    def _folder_name(self, value: Partition) -> str:
         return f"{self.column}={value}"

@@ -20,8 +20,13 @@ def save_responses(responses: DataFrame, path: str) -> None:
 
 def read_saved_responses(spark: SparkSession, path: str) -> DataFrame:
     """``(run_id, source, body)`` exactly as :func:`save_responses` was given them."""
-    files = spark.read.schema("value string, run_id bigint, source string").text(path, wholetext=True)
-    return files.select(*RESPONSE_KEY, F.left("value", F.length("value") - 1).alias("body"))
+    # Partition discovery would fail on a folder without files, so the key is taken from the file's path.
+    key = r"/run_id=(-?\d+)/source=([^/]+)/[^/]+\z"
+    return spark.read.text(path, wholetext=True, recursiveFileLookup=True).select(
+        F.regexp_extract("_metadata.file_path", key, 1).cast("bigint").alias("run_id"),
+        F.regexp_extract("_metadata.file_path", key, 2).alias("source"),
+        F.left("value", F.length("value") - 1).alias("body"),
+    )
 
 
 def read_download(spark: SparkSession, files: Mapping[str, str], run_id: int) -> DataFrame:

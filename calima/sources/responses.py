@@ -41,10 +41,7 @@ def parse(responses: DataFrame) -> DataFrame:
         .when(F.exists(blocks, lambda block: F.size(_ragged_series(block)) > 0), "ragged")
         .when(_has_bad_entry(blocks), "bad_entry")
     )
-    items = F.transform(
-        blocks,
-        lambda block: F.struct(block["time"].alias("times"), _series(block).cast("map<string, array<double>>").alias("series")),
-    )
+    items = F.transform(blocks, _typed_item)
     checked = _hourly_blocks(responses).withColumn("fault", fault)
     parsed = checked.select(*RESPONSE_KEY, "got", "fault", F.when(F.col("fault").isNull(), items).alias("items"))
     sizes = F.transform("items", lambda item: _length(item["times"]) * F.size(item["series"]))
@@ -56,7 +53,8 @@ def judge(parsed: DataFrame, run_cities: DataFrame) -> DataFrame:
 
     Adds ``expected``, the response's ``status``, and the ``reason`` why it can't be loaded, null if it can.
     """
-    listed = parsed.join(list_faults(run_cities), "run_id", "left").withColumn("expected", F.coalesce("listed", F.lit(0)))
+    lists = list_faults(run_cities).withColumnRenamed("listed", "expected")
+    listed = parsed.join(lists, "run_id", "left").fillna(0, "expected")
     status = (
         F.when(F.col("got").isNull(), "malformed")
         .when(F.col("got") != F.col("expected"), "wrong_count")
@@ -80,7 +78,10 @@ def flatten(parsed: DataFrame, log: DataFrame, run_cities: DataFrame) -> DataFra
     """
     loadable = log.where(F.col("reason").isNull()).select(RESPONSE_KEY)
     names = item_numbers(run_cities, loadable).join(loadable, "run_id").select(*RESPONSE_KEY, "item", "city")
-    items = parsed.select(*RESPONSE_KEY, F.posexplode("items").alias("item", "hourly")).join(names, [*RESPONSE_KEY, "item"])
+    # Parsed responses compress so well that, without the hint, they could be taken for the small side.
+    items = parsed.select(*RESPONSE_KEY, F.posexplode("items").alias("item", "hourly")).join(
+        names.hint("shuffle_hash"), [*RESPONSE_KEY, "item"]
+    )
     series = items.select(*RESPONSE_KEY, "city", "hourly.times", F.explode("hourly.series").alias("variable", "values"))
     entries = series.select("*", F.posexplode("values").alias("index", "value"))
     return entries.select(*RESPONSE_KEY, "city", F.get("times", "index").alias("ts"), "variable", "value")
@@ -90,9 +91,11 @@ def ragged_arrays(responses: DataFrame, run_cities: DataFrame) -> DataFrame:
     """Every value array that isn't as long as its times, in the responses whose items can be tied to cities."""
     block = F.col("block")
     items = _hourly_blocks(responses).select(*RESPONSE_KEY, "got", F.posexplode("blocks").alias("item", "block"))
-    offending = items.where(block["time"].isNotNull()).select("*", F.explode(_ragged_series(block)).alias("variable", "values"))
-    lengths = offending.select(
-        *RESPONSE_KEY, "got", "item", "variable", _length(F.col("values")).alias("n_values"), _length(block["time"]).alias("n_times")
+    lengths = (
+        items.where(block["time"].isNotNull())
+        .select("*", F.explode(_ragged_series(block)).alias("variable", "values"))
+        .withColumns({"n_values": _length(F.col("values")), "n_times": _length(block["time"])})
+        .drop("block", "values")
     )
     list_lengths = list_faults(run_cities).select("run_id", F.col("listed").alias("got"))
     errors = checkpoint(lengths.join(list_lengths, ["run_id", "got"], "left_semi"))
@@ -104,7 +107,7 @@ def load_counts(runs: DataFrame, responses: DataFrame, run_cities: DataFrame) ->
     """What becomes of each run's two sources, with the size of those that load. Nothing is flattened for it."""
     series = F.col("items.series")
     entries = F.flatten(F.flatten(F.transform(series, F.map_values)))
-    delivered = F.transform(series, lambda by_name: F.map_keys(F.map_filter(by_name, lambda _, values: F.size(values) > 0)))
+    delivered = F.transform(F.filter("items", lambda item: F.size(item["times"]) > 0)["series"], F.map_keys)
     counts = {
         "row_count": F.col("row_count"),
         "null_values": _length(F.filter(entries, F.isnull)),
@@ -113,9 +116,9 @@ def load_counts(runs: DataFrame, responses: DataFrame, run_cities: DataFrame) ->
     counted = parse(responses.where(F.col("source").isin(*SOURCES))).withColumns(counts).drop("items")
     asked = runs.select("run_id", F.explode(F.lit(list(SOURCES))).alias("source"))
     outcome = F.when(F.col("status").isNull(), "absent").when(F.col("reason").isNull(), "loaded").otherwise("refused")
-    return asked.join(judge(counted, run_cities), RESPONSE_KEY, "left").select(
-        *RESPONSE_KEY, outcome.alias("outcome"), *[F.when(outcome == "loaded", F.col(name)).alias(name) for name in counts]
-    )
+    if_loaded = [F.when(outcome == "loaded", F.col(name)).alias(name) for name in counts]
+    answered = asked.join(judge(counted, run_cities), RESPONSE_KEY, "left")
+    return answered.select(*RESPONSE_KEY, outcome.alias("outcome"), *if_loaded)
 
 
 def _hourly_blocks(responses: DataFrame) -> DataFrame:
@@ -127,12 +130,13 @@ def _hourly_blocks(responses: DataFrame) -> DataFrame:
     # The declared schema is the fast way. The few bodies that don't fit it are read again as a variant,
     # which tells broken JSON from sound JSON with a misshapen part.
     reread = F.try_variant_get(F.try_parse_json(typed["misfit"]), "$", f"struct<{_ENVELOPE}>")
+    envelope = F.when(typed["misfit"].isNull(), typed.dropFields("misfit")).otherwise(reread)
     items = F.get(documents, 0)
     is_one_value = F.col("envelope.closed") & (F.size(documents) == 1) & ((opening == "[") | (F.size(items) == 1))
     return (
         use_all_cores(responses)
         .withColumn("typed", computed_once(F.from_json(text, f"struct<{_ENVELOPE}, misfit: string>", _STRICT_JSON)))
-        .withColumn("envelope", computed_once(F.when(typed["misfit"].isNull(), typed.dropFields("misfit")).otherwise(reread)))
+        .withColumn("envelope", computed_once(envelope))
         .select(*RESPONSE_KEY, computed_once(F.when(is_one_value, items["hourly"])).alias("blocks"))
         .withColumn("got", _length(F.col("blocks")))
     )
@@ -142,6 +146,10 @@ def _series(block: Column) -> Column:
     return F.map_filter(block, lambda name, _: name != "time")
 
 
+def _typed_item(block: Column) -> Column:
+    return F.struct(block["time"].alias("times"), _series(block).cast("map<string, array<double>>").alias("series"))
+
+
 def _ragged_series(block: Column) -> Column:
     return F.map_filter(block, lambda _, values: ~_length(values).eqNullSafe(_length(block["time"])))
 

@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from calima.functions.columns import row_count
+from calima.operators.frames import broadcast_if_small
 from calima.operators.staging import with_parsed_ts
-from calima.runtime import cached, concurrently
+from calima.runtime import concurrently
 from calima.sources import responses
 from calima.sources.partitioned import PartitionedTable
 from calima.sources.tables import LONG_SCHEMA
 from calima.sources.warehouse import Warehouse
 from calima.streaming.live import LiveTable
+from calima.workflows.loading import store_response_log
 
 _RESPONSE = "batch bigint, run_id bigint, source string"
 
@@ -29,15 +31,13 @@ def long_readings(saved: DataFrame, run_cities: DataFrame, warehouse: Warehouse)
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        def store(table: PartitionedTable, rows: DataFrame) -> None:
-            table.rewrite([batch_id], lambda _: rows.withColumn("batch", F.lit(batch_id).cast("bigint")))
-
-        with cached(responses.parse(batch)) as parsed, cached(responses.judge(parsed.drop("items"), run_cities)) as log:
-            outputs = {
-                loaded: responses.flatten(parsed, log, run_cities),
-                refused: batch.join(log.dropna(subset="reason"), responses.RESPONSE_KEY),
-            }
-            concurrently(warehouse.spark, [partial(store, table, rows) for table, rows in outputs.items()])
+        parsed, log = store_response_log(warehouse.folder("last_batch"), batch, run_cities)
+        outputs = {
+            loaded: responses.flatten(parsed, log, run_cities),
+            refused: batch.join(broadcast_if_small(log.dropna(subset="reason")), responses.RESPONSE_KEY),
+        }
+        numbered = {table: rows.withColumn("batch", F.lit(batch_id)) for table, rows in outputs.items()}
+        concurrently(warehouse.spark, [partial(table.overwrite_partitions, rows) for table, rows in numbered.items()])
 
     return LiveTable.of(saved, warehouse, "long_readings", apply, lambda: loaded.read().drop("batch"))
 
@@ -46,7 +46,10 @@ def delivery_totals(readings: DataFrame) -> DataFrame:
     """Per source, city and variable: how many runs delivered how many rows, and for which period."""
     keys = ["source", "city", "variable"]
     per_run = with_parsed_ts(readings).groupBy(*keys, "run_id").agg(
-        row_count().alias("rows"), F.count("value").alias("values"), F.min("ts").alias("first"), F.max("ts").alias("last")
+        row_count().alias("rows"),
+        F.count("value").alias("values"),
+        F.min("ts").alias("first"),
+        F.max("ts").alias("last"),
     )
     return per_run.groupBy(*keys).agg(
         row_count().alias("runs"),

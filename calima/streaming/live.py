@@ -7,13 +7,16 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from calima.operators.frames import Keys
+from calima.operators.frames import Keys, broadcast_if_small
 from calima.runtime import cached, concurrently, small_frame
 from calima.sources.partitioned import PartitionedTable
 from calima.sources.warehouse import Warehouse
 
 Transform = Callable[[DataFrame], DataFrame]
 
+# Every so many batches, the log's days in use are collapsed again, which merges their small files.
+COMPACT_EVERY = 50
+
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -27,7 +30,12 @@ class LiveTable:
 
     @classmethod
     def of(
-        cls, stream: DataFrame, warehouse: Warehouse, name: str, apply: Callable[[DataFrame, int], None], read: Callable[[], DataFrame]
+        cls,
+        stream: DataFrame,
+        warehouse: Warehouse,
+        name: str,
+        apply: Callable[[DataFrame, int], None],
+        read: Callable[[], DataFrame],
     ) -> "LiveTable":
         """``apply`` gets each batch with its id. It must be safe to repeat, since the last batch may be replayed."""
         writer = stream.writeStream.option("checkpointLocation", warehouse.location(f"{name}_progress").path)
@@ -53,21 +61,30 @@ def upserted(changes: DataFrame, warehouse: Warehouse, name: str, keys: Keys, pa
 
 
 def recomputed(
-    facts: DataFrame, warehouse: Warehouse, name: str, derive: Transform, group: Keys = ("city", "day")
+    facts: DataFrame,
+    warehouse: Warehouse,
+    name: str,
+    collapse: Transform,
+    derive: Transform,
+    group: Keys = ("city", "day"),
 ) -> LiveTable:
-    """Keep ``derive`` of all facts so far in a table, recomputing only the groups that a batch touches.
+    """Keep ``derive(collapse(all facts so far))`` in a table, recomputing only the groups that a batch touches.
 
-    Facts are appended to a log split by ``day``, of which a batch reads only its own days. ``derive`` must
-    treat each group separately and ignore repeated facts; replaying a batch then does no harm.
+    ``collapse`` keeps one fact per key and must give the same however often a fact is repeated, which makes
+    a replayed batch harmless. Each batch is collapsed and appended to a log split by ``day``, of which later
+    batches read only their own days. ``derive`` must treat each group separately.
     """
     spark = warehouse.spark
     log = PartitionedTable(warehouse, f"{name}_log", facts.schema)
     table = PartitionedTable(warehouse, name, derive(small_frame(spark, [], log.schema)).schema)
 
-    def apply(batch: DataFrame, _: int) -> None:
-        with cached(batch):
-            days, touched = log.partitions_of(batch), batch.select(*group).distinct()
-            known = log.read(days).join(touched, list(group), "left_semi").unionByName(batch)
-            concurrently(spark, [partial(log.append, batch), partial(table.upsert, derive(known), touched, days)])
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        log.recover()
+        with cached(collapse(batch)) as arrived, cached(arrived.select(*group).distinct()) as groups:
+            days, touched = log.partitions_of(groups), broadcast_if_small(groups)
+            known = collapse(log.read(days).join(touched, list(group), "left_semi").unionByName(arrived))
+            concurrently(spark, [partial(log.append, arrived), partial(table.upsert, derive(known), touched, days)])
+        if (batch_id + 1) % COMPACT_EVERY == 0:
+            log.rewrite(days, collapse(log.read(days)))
 
     return LiveTable.of(facts, warehouse, name, apply, table.read)

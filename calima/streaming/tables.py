@@ -1,27 +1,24 @@
 """The live tables. Each takes streaming DataFrames and a warehouse, and returns a :class:`LiveTable`."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from calima.functions.columns import row_count
 from calima.functions.decimals import exact, finite
-from calima.functions.times import SECONDS_PER_HOUR, day_of, second_number
+from calima.functions.times import day_of, second_number
 from calima.measures import DUST, PARTICLES, PM10, RAIN, WIND
-from calima.operators.chains import with_chain
 from calima.operators.episodes import DEFAULT_RULE, EpisodeRule, regional_days
 from calima.operators.frames import Keys, stack
-from calima.operators.revisions import newest, typed_versions
+from calima.operators.revisions import newest
 from calima.operators.rollups import daily_from_readings
-from calima.operators.staging import measure_columns, only_variables, with_parsed_ts
+from calima.operators.staging import measure_columns, only_variables, typed_rows, with_parsed_ts
 from calima.sources.warehouse import Warehouse
 from calima.streaming.live import LiveTable, recomputed, upserted
 
 
 def current_conditions(updates: DataFrame, warehouse: Warehouse, buckets: int = 4) -> LiveTable:
     """Each city's newest value of every variable that was no forecast when it was fetched."""
-    observed = typed_versions(updates).where(F.col("value").isNotNull() & (F.col("ts") <= F.col("fetched_at")))
+    observed = typed_rows(updates).where(F.col("value").isNotNull() & (F.col("ts") <= F.col("fetched_at")))
     latest = observed.groupBy("city", "variable").agg(F.max(F.struct("ts", "fetched_at", "value")).alias("latest"))
     bucket = F.pmod(F.hash("city"), F.lit(buckets)).alias("bucket")
     changes = latest.select("city", "variable", "latest.ts", "latest.value", "latest.fetched_at", bucket)
@@ -50,10 +47,10 @@ def feed_counters(updates: DataFrame, catalog: DataFrame, warehouse: Warehouse,
 def daily_particles(updates: DataFrame, warehouse: Warehouse) -> LiveTable:
     """Daily PM2.5 and PM10 with their limit flags. The table's latest day is marked ``provisional``."""
 
-    def derive(versions: DataFrame) -> DataFrame:
-        return daily_from_readings(newest(versions), PARTICLES).drop("weekend")
+    def derive(readings: DataFrame) -> DataFrame:
+        return daily_from_readings(readings, PARTICLES).drop("weekend")
 
-    table = recomputed(typed_versions(updates), warehouse, "daily_particles", derive)
+    table = recomputed(typed_rows(updates), warehouse, "daily_particles", newest, derive)
     return table.viewed_as(lambda days: days.withColumn("provisional", F.col("day") == days.agg(F.max("day")).scalar()))
 
 
@@ -63,10 +60,11 @@ def sliding_pm10(updates: DataFrame, warehouse: Warehouse, step_hours: int = 6)
     A window belongs to the day on which it starts, so a reading is filed under its day and the one before.
     """
 
-    def derive(versions: DataFrame) -> DataFrame:
-        windows = newest(versions).dropna(subset="value").withColumn("window", F.window("ts", "24 hours", f"{step_hours} hours"))
+    def derive(readings: DataFrame) -> DataFrame:
         return (
-            windows.where(day_of("window.start") == F.col("day"))
+            readings.dropna(subset="value")
+            .withColumn("window", F.window("ts", "24 hours", f"{step_hours} hours"))
+            .where(day_of("window.start") == F.col("day"))
             .groupBy("city", "day", F.col("window.start").alias("window_start"))
             .agg(
                 row_count().alias("value_count"),
@@ -76,20 +74,22 @@ def sliding_pm10(updates: DataFrame, warehouse: Warehouse, step_hours: int = 6)
             )
         )
 
-    versions = typed_versions(only_variables(updates, [PM10]))
+    versions = typed_rows(only_variables(updates, [PM10]))
     facts = versions.withColumn("day", F.explode(F.array(F.date_sub("day", 1), "day")))
-    return recomputed(facts, warehouse, "sliding_pm10", derive).viewed_as(lambda rows: rows.drop("day"))
+    return recomputed(facts, warehouse, "sliding_pm10", newest, derive).viewed_as(lambda rows: rows.drop("day"))
 
 
-def dust_alerts(updates: DataFrame, cities: DataFrame, warehouse: Warehouse, rule: EpisodeRule = DEFAULT_RULE) -> LiveTable:
+def dust_alerts(
+    updates: DataFrame, cities: DataFrame, warehouse: Warehouse, rule: EpisodeRule = DEFAULT_RULE
+) -> LiveTable:
     """The network-days that are dust episodes by what is known now. A revision can take an alert back."""
 
-    def derive(versions: DataFrame) -> DataFrame:
-        daily = daily_from_readings(newest(versions), [PM10, DUST], ["network_id"])
+    def derive(readings: DataFrame) -> DataFrame:
+        daily = daily_from_readings(readings, [PM10, DUST], ["network_id"])
         return regional_days(daily, ["network_id"]).where(rule.holds()).drop("worst_city")
 
-    facts = typed_versions(only_variables(updates, [PM10, DUST])).join(cities.select("city", "network_id"), "city")
-    return recomputed(facts, warehouse, "dust_alerts", derive, ["network_id", "day"])
+    facts = typed_rows(only_variables(updates, [PM10, DUST])).join(cities.select("city", "network_id"), "city")
+    return recomputed(facts, warehouse, "dust_alerts", newest, derive, ["network_id", "day"])
 
 
 def aligned_hours(air: DataFrame, weather: DataFrame, warehouse: Warehouse) -> LiveTable:
@@ -99,13 +99,13 @@ def aligned_hours(air: DataFrame, weather: DataFrame, warehouse: Warehouse) -> L
     """
     measures = [PM10, WIND, RAIN]
 
-    def derive(readings: DataFrame) -> DataFrame:
-        hours = readings.groupBy("city", "ts", "day").agg(*[F.max(m.column).alias(m.column) for m in measures])
-        return hours.dropna(subset=PM10.column)
+    def collapse(facts: DataFrame) -> DataFrame:
+        return facts.groupBy("city", "ts", "day").agg(*[F.max(m.column).alias(m.column) for m in measures])
 
-    both = typed_versions(stack([only_variables(air, [PM10]), only_variables(weather, [WIND, RAIN])]))
+    both = typed_rows(stack([only_variables(air, [PM10]), only_variables(weather, [WIND, RAIN])]))
     facts = both.dropna(subset="value").select("city", "ts", "day", *measure_columns(measures))
-    return recomputed(facts, warehouse, "aligned_hours", derive).viewed_as(lambda rows: rows.drop("day"))
+    table = recomputed(facts, warehouse, "aligned_hours", collapse, lambda hours: hours.dropna(subset=PM10.column))
+    return table.viewed_as(lambda rows: rows.drop("day"))
 
 
 def high_pm10_sessions(
@@ -116,23 +116,25 @@ def high_pm10_sessions(
     Sessions are stored cut at midnight, so a late reading rewrites one day however long its session is.
     Reading the table joins the pieces.
     """
-    join_up = partial(_join_sessions, max_step_seconds=max_step_hours * SECONDS_PER_HOUR)
+
+    def collapse(facts: DataFrame) -> DataFrame:
+        return facts.groupBy("city", "ts", "day").agg(F.max("value").alias("value"))
 
     def derive(readings: DataFrame) -> DataFrame:
-        times = readings.groupBy("city", "day", F.col("ts").alias("start_ts")).agg(F.max("value").alias("peak_pm10"))
-        return join_up(times.withColumns({"end_ts": F.col("start_ts"), "high_hours": F.lit(1)}), ["city", "day"])
+        alone = {"start_ts": F.col("ts"), "end_ts": F.col("ts"), "high_hours": F.lit(1), "peak_pm10": F.col("value")}
+        return _join_sessions(readings.withColumns(alone), ["city", "day"], max_step_hours)
 
-    high = only_variables(air, [PM10]).where(finite("value") > threshold)
-    pieces = recomputed(typed_versions(high).drop("variable"), warehouse, "high_pm10_sessions", derive)
-    return pieces.viewed_as(lambda rows: join_up(rows, ["city"]))
+    high = typed_rows(only_variables(air, [PM10])).where(F.col("value") > threshold).drop("variable")
+    pieces = recomputed(high, warehouse, "high_pm10_sessions", collapse, derive)
+    return pieces.viewed_as(lambda rows: _join_sessions(rows, ["city"], max_step_hours))
 
 
-def _join_sessions(sessions: DataFrame, keys: Keys, max_step_seconds: int) -> DataFrame:
-    chained = with_chain(sessions, keys, second_number("start_ts"), max_step_seconds, second_number("end_ts"))
-    joined = chained.groupBy(*keys, "chain").agg(
+def _join_sessions(sessions: DataFrame, keys: Keys, max_step_hours: int) -> DataFrame:
+    reach = F.make_interval(hours=F.lit(max_step_hours), secs=second_number("end_ts") - second_number("start_ts"))
+    joined = sessions.groupBy(*keys, F.session_window("start_ts", reach)).agg(
         F.min("start_ts").alias("start_ts"),
         F.max("end_ts").alias("end_ts"),
         F.sum("high_hours").alias("high_hours"),
         F.max("peak_pm10").alias("peak_pm10"),
     )
-    return joined.drop("chain")
+    return joined.drop("session_window")

@@ -9,9 +9,9 @@ from pyspark.sql.types import StructType
 from calima.functions.times import day_literal
 from calima.operators import revisions
 from calima.operators.city_lists import merge_cities, require_city_key
-from calima.operators.frames import stack
+from calima.operators.frames import broadcast_if_small, stack
 from calima.operators.rollups import daily_figures
-from calima.operators.staging import reported_days, stage_air
+from calima.operators.staging import reported_days, stage_air, typed_rows
 from calima.runtime import checkpoint
 from calima.sources.partitioned import PartitionedTable
 from calima.sources.warehouse import Warehouse
@@ -19,7 +19,9 @@ from calima.sources.warehouse import Warehouse
 # How many days of history a download covers, besides its forecast day.
 PAST_DAYS = 92
 
-_READINGS = "city string, ts timestamp_ntz, variable string, value double, fetched_at timestamp_ntz, origin string, day date"
+_READINGS = (
+    "city string, ts timestamp_ntz, variable string, value double, fetched_at timestamp_ntz, origin string, day date"
+)
 _DAILY = (
     "city string, day date, hours bigint, pm2_5 double, pm10 double, no2 double, dust double, "
     "pm2_5_over_who boolean, pm10_over_who boolean, touched boolean"
@@ -44,17 +46,14 @@ class ReadingHistory:
         With ``keep_past_days``, days further than that before the latest one leave the table, and
         updates for them are ignored.
         """
-        winners = revisions.newest(revisions.typed_versions(updates))
+        self._table.recover()
         touched, stored = self._table.partitions_of(reported_days(updates)), self._table.partitions()
         first_kept = date.min
         if keep_past_days is not None and (touched or stored):
             first_kept = max(touched + stored) - timedelta(days=keep_past_days)
-        expired = self._table.partitions_of(self._table.read([day for day in stored if day < first_kept]))
-        is_kept = F.col("day") >= day_literal(first_kept)
-        self._table.rewrite(
-            [day for day in touched if day >= first_kept] + expired,
-            lambda rows: revisions.merge_readings(rows.where(is_kept), winners.where(is_kept)),
-        )
+        changed, expired = [day for day in touched if day >= first_kept], [day for day in stored if day < first_kept]
+        winners = revisions.newest(typed_rows(updates).where(F.col("day") >= day_literal(first_kept)))
+        self._table.rewrite(changed + expired, revisions.merge_into_history(self._table.read(changed), winners))
 
 
 class DailyHistory:
@@ -76,22 +75,26 @@ class DailyHistory:
         ``updates`` are all downloads since ``raw_air``. ``arrived`` is the part of them that is new since
         the last refresh, by default all.
         """
+        self._table.recover()
         arrived = updates if arrived is None else arrived
         last_stored = max(self._table.partitions(), default=date.min)
         # Readable times sort like their text, so the scan can skip everything up to the last stored day.
-        recent = stack([raw_air, updates]).where(F.col("ts") >= (last_stored + timedelta(days=1)).isoformat())
-        days = self._table.partitions_of(stack([reported_days(recent), reported_days(arrived)]))[:-1]
-        on_these_days = F.substring("ts", 1, 10).isin([day.isoformat() for day in days])
-        touched = revisions.typed_versions(arrived).select("city", "day", F.lit(True).alias("is_new")).distinct()
-
-        def due(readings: DataFrame) -> DataFrame:
-            marked = readings.join(touched, ["city", "day"], "left")
-            return marked.where(F.col("is_new") | (F.col("day") > day_literal(last_stored))).select(readings.columns)
-
-        base = revisions.starting_readings(raw_air.where(on_these_days))
-        winners = revisions.newest(revisions.typed_versions(updates.where(on_these_days)))
-        figures = checkpoint(revisions.revised_days(revisions.merge_readings(due(base), due(winners))))
-        self._table.upsert(figures, figures.select("city", "day"), days)
+        is_recent = F.col("ts") >= (last_stored + timedelta(days=1)).isoformat()
+        candidates = stack([raw_air.where(is_recent), updates.where(is_recent), arrived])
+        past_days = self._table.partitions_of(reported_days(candidates))[:-1]
+        day_text = F.substring("ts", 1, 10).alias("day_text")
+        touched = checkpoint(arrived.select("city", day_text, F.lit(True).alias("is_touched")).distinct())
+        touched = broadcast_if_small(touched)
+
+        def due(raw: DataFrame) -> DataFrame:
+            on_these_days = raw.select("*", day_text).where(F.col("day_text").isin(list(map(str, past_days))))
+            marked = on_these_days.join(touched, ["city", "day_text"], "left")
+            return marked.where(F.col("is_touched") | is_recent).select(raw.columns)
+
+        winners = revisions.newest(typed_rows(due(updates)))
+        merged = revisions.merge_readings(revisions.starting_readings(due(raw_air)), winners)
+        figures = checkpoint(revisions.revised_days(merged))
+        self._table.upsert(figures, figures.select("city", "day"), past_days)
 
 
 def merge_city_dimension(warehouse: Warehouse, listings: DataFrame) -> DataFrame:

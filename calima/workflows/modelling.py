@@ -20,10 +20,10 @@ MODEL_TABLES = ("stg_hourly", "daily", "city_summary", "no2_weekday_weekend", "d
 
 
 def store_hourly(
-    warehouse: Warehouse, raw: Mapping[str, DataFrame], measures: Sequence[Measure] = MEASURES, by: Keys = ()
+    warehouse: Warehouse, raw: Mapping[str, DataFrame], measures: Sequence[Measure] = MEASURES
 ) -> DataFrame:
     """Replace ``stg_hourly``, and ``quarantine`` with the raw rows whose time can't be read."""
-    tables = {"stg_hourly": stage_hourly(raw, measures, by), "quarantine": unreadable_rows(stack_sources(raw))}
+    tables = {"stg_hourly": stage_hourly(raw, measures), "quarantine": unreadable_rows(stack_sources(raw))}
     return warehouse.replace_all(tables)["stg_hourly"]
 
 
@@ -31,13 +31,24 @@ def store_models(
     warehouse: Warehouse,
     raw: Mapping[str, DataFrame],
     cities: DataFrame,
-    by: Keys = (),
     measures: Sequence[Measure] = MEASURES,
     further_models: Mapping[str, Model] | None = None,
 ) -> dict[str, DataFrame]:
     """Replace the five model tables, then the ``further_models`` in their order. Returns all tables by name."""
-    tables = {"cities": cities} | {f"raw_{source}": rows for source, rows in raw.items()}
-    tables["stg_hourly"] = store_hourly(warehouse, raw, measures, by)
+    inputs = {f"raw_{source}": rows for source, rows in raw.items()}
+    inputs |= {"cities": cities, "stg_hourly": store_hourly(warehouse, raw, measures)}
+    return store_daily_models(warehouse, inputs, measures, further_models)
+
+
+def store_daily_models(
+    warehouse: Warehouse,
+    inputs: Mapping[str, DataFrame],
+    measures: Sequence[Measure] = MEASURES,
+    further_models: Mapping[str, Model] | None = None,
+    by: Keys = (),
+) -> dict[str, DataFrame]:
+    """Replace every model that comes after ``stg_hourly``, which ``inputs`` holds along with ``cities``."""
+    tables, cities = dict(inputs), inputs["cities"]
     tables["daily"] = daily = warehouse.replace("daily", daily_figures(tables["stg_hourly"], measures, by))
     tables |= warehouse.replace_all(
         {

@@ -65,18 +65,22 @@ class NetworkReports:
         concurrently(release.spark, [partial(write_report, release, inputs, focus_city, ["run_id"]), write_index])
 
     def read(self, dataset: str) -> DataFrame:
-        """One dataset of all networks' current reports, with ``network_id`` and ``run_id``."""
+        """One Parquet dataset of all networks' current reports, with ``network_id`` and ``run_id``."""
         current = self.releases.current()
         if current is None:
             raise FileNotFoundError("nothing has been published yet")
         index = current.read("networks")
         names = {self.releases.current_name()} | {name for (name,) in index.select("release").distinct().collect()}
-        rows = stack(self.releases.tables(name).read(dataset).withColumn("release", F.lit(name)) for name in sorted(names))
+        rows = stack(self._dataset_of(name, dataset) for name in sorted(names))
         return index.drop("started_at").join(rows, ["release", "run_id"]).drop("release")
 
+    def _dataset_of(self, name: str, dataset: str) -> DataFrame:
+        return self.releases.tables(name).read(dataset).withColumn("release", F.lit(name))
+
     def _next_index(self, name: str, good_runs: DataFrame) -> DataFrame:
         offered = [good_runs.select("network_id", "started_at", "run_id", F.lit(name).alias("release"))]
         if current := self.releases.current():
             offered.append(current.read("networks"))
         newest = F.max(F.struct("started_at", "run_id", (F.col("release") == name).alias("is_new"), "release"))
-        return stack(offered).groupBy("network_id").agg(newest.alias("run")).select("network_id", "run.*").drop("is_new")
+        networks = stack(offered).groupBy("network_id").agg(newest.alias("run"))
+        return networks.select("network_id", "run.started_at", "run.run_id", "run.release")

@@ -12,26 +12,21 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from calima.functions.columns import row_count
-from calima.measures import SOURCES
-from calima.operators.frames import side_by_side, stack
-from calima.operators.gate import RULES, Evidence, Rule, rule_results, verdicts
-from calima.operators.reports import episode_totals
-from calima.operators.summaries import worst_cities
+from calima.measures import MEASURES, SOURCES, Measure
+from calima.operators.frames import stack
+from calima.operators.gate import RULES, Evidence, Rule, rule_results
+from calima.operators.staging import stage_hourly
 from calima.runtime import concurrently
 from calima.sources import responses
 from calima.sources.warehouse import Warehouse
 from calima.workflows.journal import Journal
 from calima.workflows.loading import store_raw_tables, store_response_log
-from calima.workflows.modelling import Model, store_models
+from calima.workflows.modelling import Model, store_daily_models
+from calima.workflows.outcomes import BY_RUN, PUBLISHED, failure_reasons, run_outcomes
 from calima.workflows.publishing import REPORT_INPUTS, NetworkReports
 
 logger = logging.getLogger(__name__)
 
-PUBLISHED, BLOCKED, REJECTED = "published", "blocked", "rejected"
-
-_BY_RUN = ("run_id",)
-
 
 class FailedRunsError(RuntimeError):
     """Some runs were rejected or blocked. All others have been published."""
@@ -67,9 +62,10 @@ class Refresh:
         warehouse: Warehouse,
         focus_city: str,
         rules: Sequence[Rule] = RULES,
+        measures: Sequence[Measure] = MEASURES,
         further_models: Mapping[str, Model] | None = None,
     ):
-        self.archive, self.focus_city, self.rules = archive, focus_city, rules
+        self.archive, self.focus_city, self.rules, self.measures = archive, focus_city, rules, measures
         self.further_models = further_models or {}
         self.models = warehouse.folder("models")
         self.reports = NetworkReports(warehouse.folder("published"))
@@ -80,7 +76,8 @@ class Refresh:
 
         Pass ``resume=False`` to start over, as is needed after changing the code of a rule or a model.
         """
-        settings = [self.focus_city, [(rule.name, rule.severity) for rule in self.rules], list(self.further_models)]
+        rules = [(rule.name, rule.severity) for rule in self.rules]
+        settings = [self.focus_city, rules, list(self.measures), list(self.further_models)]
         journal = Journal(self._journal_folder, f"{self.archive.fingerprint()} {settings}", resume)
         release = f"release_{journal.attempt_id}"
         steps = {
@@ -101,6 +98,10 @@ class Refresh:
         """One row per run: its status, the size of its tables and its failed rules."""
         return self.models.read("run_outcomes")
 
+    def failure_reasons(self) -> DataFrame:
+        """One row for each thing that kept a run from being published."""
+        return failure_reasons(self.models)
+
     def signal_failures(self, strict: bool = False) -> None:
         """Log a warning if any run wasn't published, or raise if ``strict``."""
         failed = self.outcomes().where(F.col("status") != PUBLISHED).groupBy("status").count().collect()
@@ -121,38 +122,23 @@ class Refresh:
         concurrently(self.models.spark, writes)
 
     def _model(self) -> None:
-        store_models(self.models, self._raw(), self.models.read("cities"), _BY_RUN, further_models=self.further_models)
+        """Loaded times are all readable, so there is nothing to quarantine."""
+        self.models.replace("stg_hourly", stage_hourly(self._raw(), self.measures, BY_RUN))
+        inputs = {name: self.models.read(name) for name in ("cities", "raw_air", "raw_weather", "stg_hourly")}
+        store_daily_models(self.models, inputs, self.measures, self.further_models, BY_RUN)
 
     def _judge(self) -> None:
         read = self.models.read
         scopes = read("admitted_runs").select("run_id", F.col("started_at").cast("date").alias("today"))
-        evidence = Evidence(scopes, read("cities"), self._raw(), read("stg_hourly"), read("daily"), _BY_RUN)
+        evidence = Evidence(scopes, read("cities"), self._raw(), read("stg_hourly"), read("daily"), BY_RUN)
         self.models.replace("rule_results", rule_results(evidence, self.rules))
-        self.models.replace("run_outcomes", self._run_outcomes())
+        self.models.replace("run_outcomes", run_outcomes(self.archive.runs, self.models))
 
     def _write_reports(self, release: str) -> None:
         cleared = self.outcomes().where(F.col("status") == PUBLISHED)
         good_runs = self.models.read("admitted_runs").join(cleared, "run_id", "left_semi")
-        self.reports.prepare(release, good_runs, {name: self.models.read(name) for name in REPORT_INPUTS}, self.focus_city)
+        tables = {name: self.models.read(name) for name in REPORT_INPUTS}
+        self.reports.prepare(release, good_runs, tables, self.focus_city)
 
     def _raw(self) -> dict[str, DataFrame]:
         return {source: self.models.read(f"raw_{source}").drop("source") for source in SOURCES}
-
-    def _run_outcomes(self) -> DataFrame:
-        read = self.models.read
-        per_run = [
-            read("admitted_runs").select("run_id", "raw_rows"),
-            read("stg_hourly").groupBy("run_id").agg(row_count().alias("hourly_rows")),
-            episode_totals(read("dust_episodes"), read("cities"), _BY_RUN).toDF("run_id", "episode_days", "all_over_days"),
-            verdicts(read("rule_results"), read("daily"), _BY_RUN),
-            worst_cities(read("city_summary"), 1, _BY_RUN).select("run_id", "city"),
-        ]
-        counts = ["raw_rows", "hourly_rows", "daily_rows", "episode_days", "all_over_days", "failed_errors", "failed_warnings"]
-        clear = F.col("may_publish")
-        return self.archive.runs.join(side_by_side(per_run, _BY_RUN).fillna(0, counts), "run_id", "left").select(
-            "run_id",
-            "network_id",
-            F.when(clear, PUBLISHED).when(~clear, BLOCKED).otherwise(REJECTED).alias("status"),
-            *counts,
-            F.when(clear, F.col("city")).alias("worst_city"),
-        )

@@ -31,7 +31,9 @@ def publish_sound_part(warehouse: Warehouse, raw_air: DataFrame, cities: DataFra
             lambda: _require_sound(kept),
         ],
     )
-    hours = judged.groupBy("city").agg(F.count_if(is_kept).alias("kept_hours"), F.count("reason").alias("quarantined_hours"))
+    hours = judged.groupBy("city").agg(
+        F.count_if(is_kept).alias("kept_hours"), F.count_if(~is_kept).alias("quarantined_hours")
+    )
     name = releases.new_name()
     published = releases.tables(name).replace("city_summary", hours.join(summary.drop("note"), "city"))
     releases.commit(name)
