@@ -22,7 +22,8 @@ def parse_ts(text: ColumnLike) -> Column:
     """
     length = F.octet_length(text)
     completion = F.when(length == 16, ":00.0").when(length == 19, ".0")
-    return F.when(F.instr(text, "-") == 5, F.concat(text, completion).try_cast("timestamp_ntz"))
+    starts_with_year = (F.instr(text, "-") == 5) & (as_column(text) >= "0001")
+    return F.when(starts_with_year, F.concat(text, completion).try_cast("timestamp_ntz"))
 
 
 def day_of(ts: ColumnLike) -> Column:

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from calima.functions.columns import row_count
+from calima.functions.decimals import finite
+from calima.operators.frames import join_days
 from calima.runtime import checkpoint, small_frame
 
 _TOLERANCE = 1e-12
@@ -26,14 +28,14 @@ def day_and_city_effects(daily: DataFrame) -> DataFrame:
     """
     of_city, pm10 = Window.partitionBy("city"), F.col("pm10")
     cells = checkpoint(
-        daily.select("city", "day", "pm10")
+        daily.select("city", "day", finite(pm10).alias("pm10"))
         .dropna()
         .withColumns({"share": 1 / row_count().over(of_city), "excess": pm10 - F.avg(pm10).over(of_city)})
     )
     sums = [row_count(), F.sum("share"), F.sum(pm10 * F.col("share")), F.sum("excess")]
     per_day = cells.groupBy("day").agg(*sums).collect()
     indexes = small_frame(daily.sparkSession, enumerate(row.day for row in per_day), "index int, day date")
-    indexed = cells.join(F.broadcast(indexes), "day")
+    indexed = join_days(cells, indexes, "inner")
     levels = _day_levels(indexed, np.array([row[1:] for row in per_day], dtype=float).reshape(-1, len(sums)))
     level = F.col("day_level")
     return indexed.withColumn("day_level", _literal(levels)[F.col("index")]).select(
@@ -46,13 +48,13 @@ def _day_levels(cells: DataFrame, day_sums: np.ndarray) -> np.ndarray:
     covered = cells.groupBy("city").agg(F.sort_array(F.collect_list("index")).alias("days"))
     patterns = checkpoint(covered.groupBy("days").count())
     start = weighted_values / weights
-    scale = np.abs(start).max(initial=0) + np.abs(excess / counts).max(initial=0)
-    return _conjugate_gradients(
+    scale = np.abs([*start, *(excess / counts), 1.0]).max()
+    return scale * _conjugate_gradients(
         multiply=lambda vector: counts * vector - _spread_city_means(patterns, vector),
-        target=excess,
-        start=start,
+        target=excess / scale,
+        start=start / scale,
         preconditioner=weights,
-        tolerance=_TOLERANCE * scale * counts,
+        tolerance=_TOLERANCE * counts,
     )
 
 

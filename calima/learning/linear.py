@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from calima.functions.columns import ColumnLike, as_column
 
+# Far above any real reading; it only keeps a faulty one from becoming an infinite input.
+_MAX_LEVEL = 1e5
+
 
 def clamp(value: ColumnLike, low: float, high: float) -> Column:
     """The value moved into a range. Null stays null."""
@@ -22,8 +25,7 @@ def clamp(value: ColumnLike, low: float, high: float) -> Column:
 
 def log_level(value: ColumnLike) -> Column:
     """A concentration or speed on a log scale, where effects that multiply add up and outliers weigh little."""
-    value = as_column(value)
-    return F.log1p(F.when(value < 0, 0.0).otherwise(value))
+    return F.log1p(clamp(value, 0.0, _MAX_LEVEL))
 
 
 def or_zero(value: Column) -> Column:

@@ -24,7 +24,7 @@ def principal_components(daily: DataFrame, columns: Mapping[str, str]) -> DataFr
     entries = list(combinations_with_replacement(range(size), 2))
     correlations = F.array(*[correlation(names[i], names[j]) for i, j in entries])
     count, values = daily.dropna(subset=names).agg(row_count(), correlations).first()
-    if count <= size or None in values:
+    if count <= size or not np.isfinite(np.array(values, dtype=float)).all():
         return small_frame(daily.sparkSession, [], _SCHEMA)
     matrix = np.zeros((size, size))
     matrix[np.triu_indices(size)] = values

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from calima.functions.columns import any_of, row_count
 from calima.functions.times import HOURS_PER_DAY, day_literal, day_of
 from calima.measures import AIR, POLLUTANTS, Measure
-from calima.operators.frames import Keys, broadcast_if_small, stack, with_scope_values
+from calima.operators.frames import Keys, broadcast_if_small, join_days, stack, with_scope_values
 from calima.operators.staging import READING_KEY, aggregate_variables, drop_latest_day, readable_rows, typed_rows
 from calima.runtime import checkpoint
 
@@ -116,4 +116,4 @@ def partial_days(daily: DataFrame, by: Keys = (), expected_hours: int = HOURS_PE
     """The city-days that have PM2.5 values, but not the expected number. A scope's first day is exempt."""
     first_day = daily.groupBy(*by).agg(F.min("day").alias("day"))
     uneven = daily.where(~F.col("hours").isin(0, expected_hours))
-    return uneven.join(first_day, [*by, "day"], "left_anti").select(*by, "city", "day", "hours")
+    return join_days(uneven, first_day, "left_anti", by).select(*by, "city", "day", "hours")

@@ -11,7 +11,7 @@ from calima.functions.columns import row_count
 from calima.functions.decimals import MILLION, exact, millionths
 from calima.functions.times import day_chain
 from calima.measures import PM10
-from calima.operators.frames import Keys
+from calima.operators.frames import Keys, join_days
 
 # A mean of ratios is settled at this many decimals before it is compared or rounded, so that a true
 # tie such as exactly 0.3 isn't decided by the order in which the cities were added up.
@@ -65,8 +65,7 @@ def episode_ranges(
 def with_episode_range(daily: DataFrame, ranges: DataFrame, by: Keys = ()) -> DataFrame:
     """Add the ``start_day`` and ``end_day`` of the range that covers each row's day, else nulls."""
     days = ranges.select(*by, "start_day", "end_day", F.explode(F.sequence("start_day", "end_day")).alias("day"))
-    # A single scope has at most one such row per calendar day, so it is safe to broadcast.
-    return daily.join(days if by else F.broadcast(days), [*by, "day"], "left")
+    return join_days(daily, days, "left", by)
 
 
 def city_impact(daily: DataFrame, ranges: DataFrame) -> DataFrame:

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 Keys = Sequence[str]
 
+MAX_BROADCAST_BYTES = 32 * 2**20
+
 # A large group is joined back in up to this many pieces.
 _SALTS = 1024
-_MAX_BROADCAST_BYTES = 32 * 2**20
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -30,6 +31,11 @@ def with_scope_values(rows: DataFrame, per_scope: DataFrame, by: Keys = ()) -> D
     return rows.withColumns({name: per_scope.select(name).scalar() for name in per_scope.columns})
 
 
+def join_days(rows: DataFrame, days: DataFrame, how: str, by: Keys = ()) -> DataFrame:
+    """Join a table with at most one row per scope and day. For a single scope, the calendar bounds its size."""
+    return rows.join(days if by else F.broadcast(days), [*by, "day"], how)
+
+
 def side_by_side(frames: Iterable[DataFrame], by: Keys = ()) -> DataFrame:
     """Merge frames with at most one row per scope each: a full outer join in a single shuffle."""
     stacked = stack(frames)
@@ -48,12 +54,17 @@ def with_group_values(rows: DataFrame, keys: Keys, aggregates: Sequence[Column],
     return salted.join(groups.withColumn("_salt", F.explode("_salt")), ["_group", "_salt"]).drop("_group", "_salt")
 
 
-def broadcast_if_small(rows: DataFrame, max_bytes: int = _MAX_BROADCAST_BYTES) -> DataFrame:
+def size_in_bytes(rows: DataFrame) -> Column:
+    """An aggregate that measures rows by their length as JSON, which is close to their size in memory."""
+    return F.sum(F.octet_length(F.to_json(F.struct(rows.columns))))
+
+
+def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Mark a stored or cached join side for broadcast if it measures small enough, else for a shuffle join.
 
     Adaptive execution would make the same choice, but only after starting to shuffle the other side.
     """
-    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct(rows.columns))))).first()[0] or 0
+    size = rows.agg(size_in_bytes(rows)).first()[0] or 0
     return rows.hint("broadcast" if size <= max_bytes else "merge")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from calima.functions.decimals import exact, rounded
 from calima.functions.times import is_weekend
 from calima.measures import AIR, AIR_MEASURES, MEASURES, PM2_5, Measure
-from calima.operators.frames import Keys
+from calima.operators.frames import Keys, broadcast_if_small
 from calima.operators.staging import measure_columns, stage_air, stage_measured
 
 DAILY_STATISTICS = ("mean", "max", "sum")
@@ -65,7 +65,8 @@ def catalog_figures(readings: DataFrame, catalog: DataFrame) -> DataFrame:
         per_statistic(exact).alias("exact"),
     )
     statistic = F.col("daily_stat")
-    return days.join(catalog.where(statistic.isin(*DAILY_STATISTICS)), ["source", "variable"]).select(
+    wanted = broadcast_if_small(catalog.where(statistic.isin(*DAILY_STATISTICS)))
+    return days.join(wanted, ["source", "variable"]).select(
         "city",
         "day",
         "variable",

@@ -14,7 +14,7 @@ from calima.functions.columns import computed_once, row_count
 from calima.functions.decimals import finite
 from calima.functions.times import day_of, parse_ts
 from calima.measures import AIR, AIR_MEASURES, MEASURES, Measure
-from calima.operators.frames import Keys, stack, stack_sources
+from calima.operators.frames import Keys, join_days, stack, stack_sources
 
 READING_KEY = ("city", "ts", "variable")
 
@@ -51,7 +51,7 @@ def latest_day(raw: DataFrame, by: Keys = ()) -> DataFrame:
 
 def drop_latest_day(rows: DataFrame, raw_air: DataFrame, by: Keys = ()) -> DataFrame:
     """Hold back the rows of the air table's forecast day."""
-    return rows.join(latest_day(raw_air, by), [*by, "day"], "left_anti")
+    return join_days(rows, latest_day(raw_air, by), "left_anti", by).select(rows.columns)
 
 
 def past_period(raw_air: DataFrame) -> DataFrame:
@@ -125,7 +125,7 @@ def pivot_readings(raw: Mapping[str, DataFrame], measures: Sequence[Measure], by
 def stage_hourly(raw: Mapping[str, DataFrame], measures: Sequence[Measure] = MEASURES, by: Keys = ()) -> DataFrame:
     """Every past time at which a city has any air reading, with the weather of exactly that time."""
     hours = pivot_readings(raw, measures, by).where("has_air").drop("has_air")
-    return drop_latest_day(hours, raw[AIR], by).select(hours.columns)
+    return drop_latest_day(hours, raw[AIR], by)
 
 
 def stage_air(raw_air: DataFrame, measures: Sequence[Measure] = AIR_MEASURES) -> DataFrame:
@@ -141,7 +141,7 @@ def stage_measured(raw: Mapping[str, DataFrame], measures: Sequence[Measure]) ->
     """
     wanted = {source: only_variables(rows, measures) for source, rows in raw.items()}
     hours = pivot_readings(wanted, measures).drop("has_air")
-    return drop_latest_day(hours, raw[AIR]).select(hours.columns)
+    return drop_latest_day(hours, raw[AIR])
 
 
 def past_values(raw_air: DataFrame, measures: Sequence[Measure]) -> DataFrame:

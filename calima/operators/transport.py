@@ -32,7 +32,8 @@ def travel_lags(
     nearby = within_radius(places.toDF("city_a", "place"), places.toDF("city_b", "other_place"), radius_km)
     # A stored number is much cheaper to group by than two names.
     pairs = checkpoint(nearby.where("city_a < city_b").select(*names, F.monotonically_increasing_id().alias("pair")))
-    blocks = _padded_blocks(hourly, column, max_lag_hours)
+    # If the series were broadcast, all the work would fall to the few tasks that hold the pairs.
+    blocks = _padded_blocks(hourly, column, max_lag_hours).hint("merge")
     matches = (
         pairs.join(blocks.toDF("city_a", "offset", "block", "values_a"), "city_a")
         .join(blocks.toDF("city_b", "offset", "block", "values_b"), ["city_b", "offset", "block"])

@@ -12,7 +12,7 @@ from calima.sources.tables import Tables
 
 def dust_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which dust pushed several cities over the PM10 limit at once."""
-    return episodes.episode_days(_dust_days(spark, data_dir))
+    return episodes.episode_days(_dust_days(spark, data_dir)).orderBy("day")
 
 
 def episode_ranges(spark: SparkSession, data_dir: str) -> DataFrame:

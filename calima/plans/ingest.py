@@ -55,10 +55,10 @@ def load_responses(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def replay_saved_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save each network's last download as JSON files, and rebuild its hourly table from the files alone."""
     tables, warehouse = Tables(spark, data_dir), Warehouse(spark, out_dir)
-    run_cities, folder = tables["run_cities"], warehouse.location("downloads").path
+    run_cities, saved = tables["run_cities"], tables["responses"].where(F.col("source").isin(*SOURCES))
     newest_first = [F.col("started_at").desc(), F.col("run_id").desc()]
     last_runs = first_rows(tables["fetch_runs"], newest_first, 1, ["network_id"]).select("run_id", "network_id")
-    save_responses(tables["responses"].where(F.col("source").isin(*SOURCES)).join(last_runs, "run_id"), folder)
+    folder = save_responses(warehouse, "downloads", saved.join(last_runs, "run_id", "left_semi"))
 
     parsed, log = loading.store_response_log(warehouse, read_saved_responses(spark, folder), run_cities)
     rows = responses.flatten(parsed, log.join(responses.complete_runs(log), "run_id", "left_semi"), run_cities)
@@ -76,9 +76,9 @@ def csv_bulk_load(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def csv_export_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export both raw tables as CSV, and total what reading the files back gives."""
     raw, export = Tables(spark, data_dir).raw_by_source(), Warehouse(spark, out_dir).folder("csv")
-    paths = {source: export.location(source).path for source in raw}
-    concurrently(spark, [partial(write_long_csv, raw[source], path) for source, path in paths.items()])
-    return stack_sources({source: series_totals(read_long_csv(spark, path), source) for source, path in paths.items()})
+    paths = concurrently(spark, [partial(write_long_csv, export, source, rows) for source, rows in raw.items()])
+    copies = {source: read_long_csv(spark, path) for source, path in zip(raw, paths, strict=True)}
+    return stack_sources({source: series_totals(rows, source) for source, rows in copies.items()})
 
 
 def normalize_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

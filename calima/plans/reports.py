@@ -14,7 +14,7 @@ from calima.operators.frames import side_by_side, stack
 from calima.operators.rollups import air_days, measured_days
 from calima.plans.defaults import FOCUS_CITY, LOAD_DATE
 from calima.runtime import checkpoint, small_frame
-from calima.sources.releases import Releases, replace_json
+from calima.sources.releases import Releases
 from calima.sources.tables import Tables
 from calima.sources.warehouse import Warehouse
 from calima.workflows.modelling import store_models
@@ -76,7 +76,7 @@ def headline_summary(
     daily, cities = checkpoint(air_days(tables["raw_air"])), tables["cities"]
     figures, contrast = summaries.city_figures(daily, cities), summaries.weekend_contrast(daily)
     headline = reports.headline(daily, figures, contrast, episode_days(daily), cities, focus_city)
-    return reports.flat_headline(replace_json(Warehouse(spark, out_dir), "summary", headline))
+    return reports.flat_headline(Warehouse(spark, out_dir).replace_json("summary", headline))
 
 
 def publish_report(

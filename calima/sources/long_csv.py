@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from calima.functions.columns import computed_once
 from calima.functions.decimals import DECIMAL_NUMBER, finite
 from calima.sources.tables import LONG_SCHEMA
+from calima.sources.warehouse import Warehouse
 
 LONG_COLUMNS = ("city", "ts", "variable", "value")
 
@@ -18,9 +18,11 @@ _FOUR_FIELDS = rf"\A(?:{_FIELD},){{3}}{_FIELD}\z"
 _ENDS_IN_A_VALUE = rf'\A(?:{_FIELD},){{3}}("?)(?:{DECIMAL_NUMBER})?\1\z'
 
 
-def write_long_csv(raw: DataFrame, path: str) -> None:
-    """Replace the CSV folder at ``path``."""
+def write_long_csv(warehouse: Warehouse, name: str, raw: DataFrame) -> str:
+    """Replace a CSV folder of the warehouse, and return its path."""
+    path = warehouse.location(name).path
     raw.select(*LONG_COLUMNS).write.mode("overwrite").options(**_DIALECT).csv(path, emptyValue="", lineSep="\n")
+    return path
 
 
 def read_long_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -28,11 +30,12 @@ def read_long_csv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.options(**_DIALECT).csv(path, LONG_SCHEMA, multiLine=True, lineSep="\n", mode="FAILFAST")
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add the four typed fields of each ``line_text``, or else the ``reason`` why the line is rejected."""
-    text, value = F.col("line_text"), F.col("record.value")
-    record = F.when(text.rlike(_ENDS_IN_A_VALUE), F.from_csv(text, LONG_SCHEMA, _DIALECT))
-    accepted = F.col("record").isNotNull() & finite(value).eqNullSafe(value)
-    reason = F.when(accepted, None).when(text.rlike(_FOUR_FIELDS), "bad_value").otherwise("not_four_fields")
-    parsed = lines.withColumn("record", computed_once(record))
-    return parsed.select(*lines.columns, "record.*", reason.alias("reason"))
+def split_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lines whose ``line_text`` is a sound record, with its four typed fields, and the rest with a ``reason``."""
+    text = F.col("line_text")
+    last_field = F.btrim(F.substring_index(text, ",", -1), F.lit('"'))
+    in_range = (last_field == "") | finite(last_field.try_cast("double")).isNotNull()
+    sound = text.isNotNull() & text.rlike(_ENDS_IN_A_VALUE) & in_range
+    records = lines.where(sound).withColumn("record", F.from_csv(text, LONG_SCHEMA, _DIALECT))
+    reason = F.when(text.rlike(_FOUR_FIELDS), "bad_value").otherwise("not_four_fields")
+    return records.select(*lines.columns, "record.*"), lines.where(~sound).withColumn("reason", reason)

@@ -1,7 +1,7 @@
 """A partitioned Parquet table in which only the partitions that change are rewritten."""
 
 import json
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date
 from functools import partial
 
@@ -14,7 +14,8 @@ from calima.sources.warehouse import Warehouse
 
 Partition = date | int
 
-_PLAN, _DONE = "_partitions_to_empty", "_applied"
+# The marker of a finished draft, which lists the partitions to empty, before and after the draft is copied in.
+_PENDING, _APPLIED = "_pending", "_applied"
 
 
 class PartitionedTable:
@@ -67,21 +68,23 @@ class PartitionedTable:
         self._write(self._gathered(rows), self._draft, "overwrite")
         unfilled = set(partitions).intersection(self.partitions()).difference(self._partitions_in(self._draft))
         to_empty = self.partitions_of(self.read(unfilled)) if unfilled else []
-        self._draft.add_file(_PLAN, json.dumps([self._folder_name(value) for value in to_empty]))
+        self._draft.add_file(_PENDING, json.dumps([self._folder_name(value) for value in to_empty]))
         self.recover()
 
-    def upsert(self, rows: DataFrame, replaced: DataFrame, partitions: Collection[Partition]) -> None:
-        """Put ``rows`` in place of the stored rows that match a row of ``replaced`` in all its columns."""
+    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Add stored or cached ``rows``, in place of any with the same ``keys``. A key never changes partition."""
         self.recover()
-        self.rewrite(partitions, self.read(partitions).join(replaced, replaced.columns, "left_anti").unionByName(rows))
+        partitions = self.partitions_of(rows)
+        self.rewrite(partitions, self.read(partitions).join(rows, list(keys), "left_anti").unionByName(rows))
 
     def recover(self) -> None:
         """Copy in a finished draft that hasn't been applied yet, if there is one."""
-        if not (self._draft / _PLAN).exists() or (self._draft / _DONE).exists():
+        pending = self._draft / _PENDING
+        if not pending.exists():
             return
-        emptying = [partial(self._empty, folder) for folder in json.loads((self._draft / _PLAN).read_text())]
+        emptying = [partial(self._empty, folder) for folder in json.loads(pending.read_text())]
         concurrently(self._spark, [partial(self.overwrite_partitions, self._read(self._draft)), *emptying])
-        self._draft.add_file(_DONE)
+        pending.move_to(self._draft / _APPLIED)
 
     def _empty(self, folder: str) -> None:
         self.read([]).drop(self.column).write.mode("overwrite").parquet((self._table / folder).path)

@@ -2,8 +2,6 @@
 
 import uuid
 
-from pyspark.sql import DataFrame
-
 from calima.sources.warehouse import Warehouse
 
 
@@ -42,10 +40,3 @@ class Releases:
 
     def _commit_numbers(self) -> list[str]:
         return [name for name in self._commits.names() if name.isdigit()]
-
-
-def replace_json(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
-    """Store one JSON document per row, with ISO dates and with null fields kept, and read them back."""
-    path = warehouse.location(name).path
-    rows.write.mode("overwrite").json(path, ignoreNullFields=False, dateFormat="yyyy-MM-dd")
-    return warehouse.spark.read.json(path, rows.schema, mode="FAILFAST")

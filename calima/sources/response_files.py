@@ -7,15 +7,18 @@ from pyspark.sql import functions as F
 
 from calima.operators.frames import stack_sources
 from calima.sources.responses import RESPONSE_KEY
+from calima.sources.warehouse import Warehouse
 
 
-def save_responses(responses: DataFrame, path: str) -> None:
-    """Write each non-null body, unparsed, to its own file under ``run_id=…/source=…``.
+def save_responses(warehouse: Warehouse, name: str, responses: DataFrame) -> str:
+    """Write each non-null body, unparsed, to its own file under ``name/run_id=…/source=…``. Returns the folder.
 
     The text writer ends a file with one line break, which :func:`read_saved_responses` takes off again.
     """
+    path = warehouse.location(name).path
     bodies = responses.dropna(subset="body").select(*RESPONSE_KEY, "body")
     bodies.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(RESPONSE_KEY).text(path)
+    return path
 
 
 def read_saved_responses(spark: SparkSession, path: str) -> DataFrame:

@@ -83,8 +83,8 @@ def flatten(parsed: DataFrame, log: DataFrame, run_cities: DataFrame) -> DataFra
         names.hint("shuffle_hash"), [*RESPONSE_KEY, "item"]
     )
     series = items.select(*RESPONSE_KEY, "city", "hourly.times", F.explode("hourly.series").alias("variable", "values"))
-    entries = series.select("*", F.posexplode("values").alias("index", "value"))
-    return entries.select(*RESPONSE_KEY, "city", F.get("times", "index").alias("ts"), "variable", "value")
+    entries = series.select(*RESPONSE_KEY, "city", "variable", F.inline(F.arrays_zip("times", "values")))
+    return entries.select(*RESPONSE_KEY, "city", F.col("times").alias("ts"), "variable", F.col("values").alias("value"))
 
 
 def ragged_arrays(responses: DataFrame, run_cities: DataFrame) -> DataFrame:

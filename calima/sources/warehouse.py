@@ -1,4 +1,4 @@
-"""A folder of Parquet tables that are replaced in full."""
+"""A folder of tables that are replaced in full."""
 
 from collections.abc import Callable, Mapping
 from functools import partial
@@ -9,14 +9,23 @@ from pyspark.sql.types import StructType
 from calima.runtime import concurrently, new_folder
 from calima.sources.folders import Location
 
+_MARKER = "_calima"
+
 
 class Warehouse:
-    """Named tables under ``root``, or under a new folder in the shared checkpoint folder."""
+    """Named tables under ``root``, or under a new folder in the shared checkpoint folder.
+
+    The root must be new, empty or a warehouse already, so replacing a table never touches anyone else's files.
+    """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = Location(spark, str(root) if root else new_folder(spark))
         self._schemas: dict[str, StructType] = {}
+        if not (self.root / _MARKER).exists():
+            if self.root.names():
+                raise FileExistsError(f"{self.root.path} holds other files; choose a new or empty folder")
+            (self.root / _MARKER).make_folder()
 
     def location(self, name: str) -> Location:
         """Where a table lies. Names are plain words, so a write can never reach outside the root."""
@@ -39,6 +48,12 @@ class Warehouse:
         self._schemas[name] = rows.schema
         return self.read(name)
 
+    def replace_json(self, name: str, rows: DataFrame) -> DataFrame:
+        """Store one JSON document per row, with ISO dates and with null fields kept, and read them back."""
+        path = self.location(name).path
+        rows.write.mode("overwrite").json(path, ignoreNullFields=False, dateFormat="yyyy-MM-dd")
+        return self.spark.read.json(path, rows.schema, mode="FAILFAST")
+
     def replace_all(self, tables: Mapping[str, DataFrame | Callable[[], DataFrame]]) -> dict[str, DataFrame]:
         """Replace, at the same time, several tables of which none reads another.
 

@@ -7,7 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from calima.operators.frames import Keys, broadcast_if_small
+from calima.operators.frames import Keys
+from calima.operators.touched import TouchedGroups
 from calima.runtime import cached, concurrently, small_frame
 from calima.sources.partitioned import PartitionedTable
 from calima.sources.warehouse import Warehouse
@@ -54,8 +55,7 @@ def upserted(changes: DataFrame, warehouse: Warehouse, name: str, keys: Keys, pa
     table = PartitionedTable(warehouse, name, changes.schema, partition)
 
     def apply(batch: DataFrame, _: int) -> None:
-        changed = warehouse.replace(f"{name}_changes", batch)
-        table.upsert(changed, changed.select(*keys), table.partitions_of(changed))
+        table.upsert(warehouse.replace(f"{name}_changes", batch), keys)
 
     return LiveTable.of(changes, warehouse, name, apply, table.read)
 
@@ -75,16 +75,19 @@ def recomputed(
     batches read only their own days. ``derive`` must treat each group separately.
     """
     spark = warehouse.spark
-    log = PartitionedTable(warehouse, f"{name}_log", facts.schema)
-    table = PartitionedTable(warehouse, name, derive(small_frame(spark, [], log.schema)).schema)
+    no_facts = collapse(small_frame(spark, [], facts.schema))
+    log = PartitionedTable(warehouse, f"{name}_log", no_facts.schema)
+    table = PartitionedTable(warehouse, name, derive(no_facts).schema)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         log.recover()
+        table.recover()
         with cached(collapse(batch)) as arrived, cached(arrived.select(*group).distinct()) as groups:
-            days, touched = log.partitions_of(groups), broadcast_if_small(groups)
-            known = collapse(log.read(days).join(touched, list(group), "left_semi").unionByName(arrived))
-            concurrently(spark, [partial(log.append, arrived), partial(table.upsert, derive(known), touched, days)])
+            touched = TouchedGroups(groups)
+            known = collapse(touched.inside(log.read(touched.days)).unionByName(arrived))
+            rows = touched.outside(table.read(touched.days)).unionByName(derive(known))
+            concurrently(spark, [partial(log.append, arrived), partial(table.rewrite, touched.days, rows)])
         if (batch_id + 1) % COMPACT_EVERY == 0:
-            log.rewrite(days, collapse(log.read(days)))
+            log.rewrite(touched.days, collapse(log.read(touched.days)))
 
     return LiveTable.of(facts, warehouse, name, apply, table.read)

@@ -8,7 +8,7 @@ from calima.functions.decimals import exact, finite
 from calima.functions.times import day_of, second_number
 from calima.measures import DUST, PARTICLES, PM10, RAIN, WIND
 from calima.operators.episodes import DEFAULT_RULE, EpisodeRule, regional_days
-from calima.operators.frames import Keys, stack
+from calima.operators.frames import Keys, broadcast_if_small, stack
 from calima.operators.revisions import newest
 from calima.operators.rollups import daily_from_readings
 from calima.operators.staging import measure_columns, only_variables, typed_rows, with_parsed_ts
@@ -31,7 +31,7 @@ def feed_counters(updates: DataFrame, catalog: DataFrame, warehouse: Warehouse,
     value, fetch_day = finite("value"), day_of("fetched_at")
     counters = (
         with_parsed_ts(updates)
-        .join(catalog.select("variable", "min_valid", "max_valid"), "variable", "left")
+        .join(broadcast_if_small(catalog.select("variable", "min_valid", "max_valid")), "variable", "left")
         .groupBy(fetch_day.alias("fetch_day"), "variable")
         .agg(
             row_count().alias("row_count"),
@@ -84,12 +84,15 @@ def dust_alerts(
 ) -> LiveTable:
     """The network-days that are dust episodes by what is known now. A revision can take an alert back."""
 
+    def collapse(facts: DataFrame) -> DataFrame:
+        return newest(facts.drop("network_id")).join(cities.select("city", "network_id"), "city")
+
     def derive(readings: DataFrame) -> DataFrame:
         daily = daily_from_readings(readings, [PM10, DUST], ["network_id"])
         return regional_days(daily, ["network_id"]).where(rule.holds()).drop("worst_city")
 
-    facts = typed_rows(only_variables(updates, [PM10, DUST])).join(cities.select("city", "network_id"), "city")
-    return recomputed(facts, warehouse, "dust_alerts", newest, derive, ["network_id", "day"])
+    facts = typed_rows(only_variables(updates, [PM10, DUST]))
+    return recomputed(facts, warehouse, "dust_alerts", collapse, derive, ["network_id", "day"])
 
 
 def aligned_hours(air: DataFrame, weather: DataFrame, warehouse: Warehouse) -> LiveTable:

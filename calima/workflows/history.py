@@ -2,16 +2,17 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from calima.functions.times import day_literal
 from calima.operators import revisions
 from calima.operators.city_lists import merge_cities, require_city_key
-from calima.operators.frames import broadcast_if_small, stack
+from calima.operators.frames import stack
 from calima.operators.rollups import daily_figures
 from calima.operators.staging import reported_days, stage_air, typed_rows
+from calima.operators.touched import TouchedGroups
 from calima.runtime import checkpoint
 from calima.sources.partitioned import PartitionedTable
 from calima.sources.warehouse import Warehouse
@@ -47,13 +48,18 @@ class ReadingHistory:
         updates for them are ignored.
         """
         self._table.recover()
-        touched, stored = self._table.partitions_of(reported_days(updates)), self._table.partitions()
+        winners = checkpoint(revisions.newest(typed_rows(updates)))
+        touched, stored_days = _touched_city_days(winners), self._table.partitions()
+        all_days = sorted({*touched.days, *stored_days})
         first_kept = date.min
-        if keep_past_days is not None and (touched or stored):
-            first_kept = max(touched + stored) - timedelta(days=keep_past_days)
-        changed, expired = [day for day in touched if day >= first_kept], [day for day in stored if day < first_kept]
-        winners = revisions.newest(typed_rows(updates).where(F.col("day") >= day_literal(first_kept)))
-        self._table.rewrite(changed + expired, revisions.merge_into_history(self._table.read(changed), winners))
+        if all_days and keep_past_days is not None:
+            first_kept = all_days[-1] - timedelta(days=keep_past_days)
+        changed = [day for day in touched.days if day >= first_kept]
+        expired = [day for day in stored_days if day < first_kept]
+
+        stored, unexpired = self._table.read(changed), winners.where(F.col("day") >= day_literal(first_kept))
+        merged = revisions.merge_readings(touched.inside(stored), unexpired)
+        self._table.rewrite(changed + expired, touched.outside(stored).unionByName(merged))
 
 
 class DailyHistory:
@@ -76,25 +82,20 @@ class DailyHistory:
         the last refresh, by default all.
         """
         self._table.recover()
-        arrived = updates if arrived is None else arrived
+        touched = _touched_city_days(typed_rows(updates if arrived is None else arrived))
         last_stored = max(self._table.partitions(), default=date.min)
-        # Readable times sort like their text, so the scan can skip everything up to the last stored day.
-        is_recent = F.col("ts") >= (last_stored + timedelta(days=1)).isoformat()
-        candidates = stack([raw_air.where(is_recent), updates.where(is_recent), arrived])
-        past_days = self._table.partitions_of(reported_days(candidates))[:-1]
-        day_text = F.substring("ts", 1, 10).alias("day_text")
-        touched = checkpoint(arrived.select("city", day_text, F.lit(True).alias("is_touched")).distinct())
-        touched = broadcast_if_small(touched)
+        released = reported_days(stack([raw_air, updates]).where(_is_after(last_stored)))
+        past_days = sorted({*touched.days, *self._table.partitions_of(released)})[:-1]
+        if not past_days:
+            return
 
         def due(raw: DataFrame) -> DataFrame:
-            on_these_days = raw.select("*", day_text).where(F.col("day_text").isin(list(map(str, past_days))))
-            marked = on_these_days.join(touched, ["city", "day_text"], "left")
-            return marked.where(F.col("is_touched") | is_recent).select(raw.columns)
+            past = raw.where(~_is_after(past_days[-1])).withColumn("day", F.substring("ts", 1, 10).try_cast("date"))
+            return stack([touched.inside(past.where(~_is_after(last_stored))), past.where(_is_after(last_stored))])
 
         winners = revisions.newest(typed_rows(due(updates)))
-        merged = revisions.merge_readings(revisions.starting_readings(due(raw_air)), winners)
-        figures = checkpoint(revisions.revised_days(merged))
-        self._table.upsert(figures, figures.select("city", "day"), past_days)
+        figures = revisions.revised_days(revisions.merge_readings(revisions.starting_readings(due(raw_air)), winners))
+        self._table.rewrite(past_days, touched.outside(self._table.read(past_days)).unionByName(figures))
 
 
 def merge_city_dimension(warehouse: Warehouse, listings: DataFrame) -> DataFrame:
@@ -105,3 +106,12 @@ def merge_city_dimension(warehouse: Warehouse, listings: DataFrame) -> DataFrame
     merged = warehouse.replace("city_merge_log", merge_cities(warehouse.read("cities"), listings))
     require_city_key(merged)
     return warehouse.replace("cities", merged.drop("action")).join(merged.select("city", "action"), "city")
+
+
+def _touched_city_days(readings: DataFrame) -> TouchedGroups:
+    return TouchedGroups(checkpoint(readings.select("city", "day").distinct()))
+
+
+def _is_after(day: date) -> Column:
+    """Whether a raw row lies after ``day``. Readable times sort like their text, so this reaches the scan."""
+    return F.col("ts") >= (day + timedelta(days=1)).isoformat()

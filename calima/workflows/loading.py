@@ -63,11 +63,8 @@ def load_responses(warehouse: Warehouse, saved: DataFrame, run_cities: DataFrame
 
 def load_csv_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Replace ``raw_csv`` with the sound lines and ``rejected_lines`` with all others."""
-    parsed, sound = long_csv.parse_lines(use_all_cores(lines)), F.col("reason").isNull()
-    tables = {
-        "raw_csv": parsed.where(sound).select("file_id", *long_csv.LONG_COLUMNS),
-        "rejected_lines": parsed.where(~sound).select(*lines.columns, "reason"),
-    }
+    accepted, rejected = long_csv.split_lines(use_all_cores(lines))
+    tables = {"raw_csv": accepted.select("file_id", *long_csv.LONG_COLUMNS), "rejected_lines": rejected}
     return warehouse.replace_all(tables)["raw_csv"]
 
 

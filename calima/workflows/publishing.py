@@ -11,27 +11,27 @@ from calima.operators.episodes import episode_ranges
 from calima.operators.frames import Keys, stack
 from calima.operators.gate import verdicts
 from calima.runtime import concurrently
-from calima.sources.releases import Releases, replace_json
+from calima.sources.releases import Releases
 from calima.sources.warehouse import Warehouse
 
 REPORT_INPUTS = ("daily", "city_summary", "no2_weekday_weekend", "dust_episodes", "cities", "rule_results")
 
 
 def write_report(release: Warehouse, tables: Mapping[str, DataFrame], focus_city: str, by: Keys = ()) -> None:
-    """Write the five chart datasets, the city ranking, the rule results and the JSON summary."""
+    """Write the five datasets in chart order, the city ranking, the rule results and the JSON summary."""
     daily, summary, contrast, episodes, cities, rule_results = (tables[name] for name in REPORT_INPUTS)
     datasets = {
-        "pm10_timeline": partial(reports.timeline, daily, episode_ranges(episodes, by), by),
-        "city_day_grid": partial(reports.city_day_grid, daily, summary, by),
-        "exceedance_league": partial(reports.exceedance_league, summary, by),
-        "no2_contrast_table": partial(reports.contrast_table, contrast, by),
-        "map_points": partial(reports.map_points, summary, cities, by),
+        "pm10_timeline": lambda: reports.timeline(daily, episode_ranges(episodes, by), by).orderBy(*by, "city", "day"),
+        "city_day_grid": lambda: reports.city_day_grid(daily, summary, by).orderBy(*by, "city_position", "day"),
+        "exceedance_league": lambda: reports.exceedance_league(summary, by),
+        "no2_contrast_table": lambda: reports.contrast_table(contrast, by),
+        "map_points": lambda: reports.map_points(summary, cities, by),
         "city_summary": summary,
         "rule_results": rule_results,
     }
 
     def write_summary() -> None:
-        replace_json(release, "summary", reports.headline(daily, summary, contrast, episodes, cities, focus_city, by))
+        release.replace_json("summary", reports.headline(daily, summary, contrast, episodes, cities, focus_city, by))
 
     concurrently(release.spark, [partial(release.replace_all, datasets), write_summary])
 

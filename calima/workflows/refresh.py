@@ -106,7 +106,8 @@ class Refresh:
         """Log a warning if any run wasn't published, or raise if ``strict``."""
         failed = self.outcomes().where(F.col("status") != PUBLISHED).groupBy("status").count().collect()
         if failed:
-            message = "runs not published: " + ", ".join(f"{count} {status}" for status, count in sorted(failed))
+            counts = ", ".join(f"{count} {status}" for status, count in sorted(failed))
+            message = f"runs not published: {counts}; see {self.models.location('run_outcomes').path}"
             if strict:
                 raise FailedRunsError(message)
             logger.warning(message)

@@ -37,7 +37,8 @@ def damaged_times(count: int) -> set[str]:
 
 
 def test_parsing_accepts_exactly_the_documented_spellings(spark):
-    texts = small_frame(spark, [(text,) for text in [*damaged_times(40_000), *UNREADABLE_TIMES]], "text string")
+    candidates = [*damaged_times(40_000), *UNREADABLE_TIMES, "0000-01-01T00:00", "0001-01-01T00:00"]
+    texts = small_frame(spark, [(text,) for text in candidates], "text string")
     parsed = texts.select("text", parse_ts("text")).collect()
     assert [(text, ts) for text, ts in parsed if ts != strictly_parsed(text)] == []
 

@@ -12,13 +12,13 @@ def awkward_text(chance: random.Random) -> str:
     return "".join(chance.choices("aéΩ,\" \t\\#'\n\r", k=chance.randint(1, 6)))
 
 
-def test_export_and_import_lose_nothing(spark, tmp_path):
+def test_export_and_import_lose_nothing(spark, warehouse):
     chance = random.Random(2)
     values = [None, 0.1 + 0.2, -1e-300, 1.7976931348623157e308, float("inf"), float("-inf"), float("nan"), -0.0]
     rows = [(awkward_text(chance), chance.choice([None, " t"]), awkward_text(chance), v) for v in values * 400]
-    write_long_csv(table(spark, "raw_air", [("from an earlier export", None, "v", 1.0)]), str(tmp_path / "air"))
-    write_long_csv(table(spark, "raw_air", rows), str(tmp_path / "air"))
-    assert sorted(map(repr, rows_of(read_long_csv(spark, str(tmp_path / "air"))))) == sorted(map(repr, rows))
+    write_long_csv(warehouse, "air", table(spark, "raw_air", [("from an earlier export", None, "v", 1.0)]))
+    path = write_long_csv(warehouse, "air", table(spark, "raw_air", rows))
+    assert sorted(map(repr, rows_of(read_long_csv(spark, path)))) == sorted(map(repr, rows))
 
 
 def test_bulk_load_reads_quoted_fields_as_the_standard_library_does(spark, warehouse):

@@ -10,7 +10,6 @@ from calima import cli
 from calima.plans.reports import publish_report
 from calima.sources.releases import Releases
 from calima.sources.warehouse import Warehouse
-from calima.workflows import publishing
 from calima.workflows.refresh import Archive, FailedRunsError, Refresh
 from calima.workflows.salvage import publish_sound_part
 from tests.building import at, body, day, listed, past_air, rows_of, series, table, write_tables
@@ -86,7 +85,7 @@ def test_a_crash_while_writing_the_report_shows_readers_nothing_and_a_restart_fi
         return refresh_of(spark, warehouse, download(1, 10, {"A": 60}))
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up"):
-        patch.setattr(publishing, "replace_json", crash)
+        patch.setattr(Warehouse, "replace_json", crash)
         refresh().run()
     with pytest.raises(FileNotFoundError):
         refresh().reports.read("pm10_timeline")
@@ -113,7 +112,7 @@ def test_a_blocked_attempt_leaves_the_earlier_report_in_view(spark, tmp_path, to
         (1, 0, True, 1, 2),
         (2, *second_attempt, 2),
     ]
-    assert len(list(tmp_path.glob("out/published/releases/*"))) == second_attempt[-1]
+    assert len(list(tmp_path.glob("out/published/releases/release_*"))) == second_attempt[-1]
 
 
 def test_every_hour_is_either_kept_or_quarantined_with_its_reason(spark, warehouse):

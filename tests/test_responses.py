@@ -83,8 +83,8 @@ def test_a_city_list_needs_unique_names(spark, warehouse, names, stored):
     assert cities.count() == stored
 
 
-def test_saved_files_give_back_the_very_same_bodies(spark, tmp_path):
+def test_saved_files_give_back_the_very_same_bodies(spark, warehouse):
     saved = [(-1, "air", '{\r\n  "µ": 1\n}\n'), (-1, "weather", ""), (2, "air", "[cut off")]
-    save_responses(table(spark, "responses", [*saved, (2, "weather", None)]), str(tmp_path / "files"))
-    assert rows_of(read_saved_responses(spark, str(tmp_path / "files"))) == saved
-    assert len(list(Path(tmp_path).glob("files/*/*/part-*"))) == len(saved)
+    folder = save_responses(warehouse, "files", table(spark, "responses", [*saved, (2, "weather", None)]))
+    assert rows_of(read_saved_responses(spark, folder)) == saved
+    assert len(list(Path(folder).glob("*/*/part-*"))) == len(saved)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from calima.operators.frames import broadcast_if_small
+from calima.operators.touched import TouchedGroups
 from calima.runtime import checkpoint, shared_folder, small_frame
 from calima.sources.partitioned import PartitionedTable
 from calima.sources.warehouse import Warehouse
@@ -81,13 +82,22 @@ def test_a_rewrite_that_dies_while_copying_is_finished_later(spark, warehouse, m
 
     monkeypatch.setattr(stored, "overwrite_partitions", die_with_the_partition_cleared)
     with pytest.raises(OSError, match="made-up"):
-        replaced = small_frame(spark, [("gone", day(1))], SCHEMA)
-        stored.upsert(small_frame(spark, [("new", day(0))], SCHEMA), replaced, [day(0), day(1)])
+        stored.rewrite([day(0), day(1)], stored.read([day(0)]).union(small_frame(spark, [("new", day(0))], SCHEMA)))
     reopened = PartitionedTable(warehouse, "things", SCHEMA)
     reopened.recover()
     assert rows_of(reopened.read()) == [("kept", day(0)), ("new", day(0))]
 
 
+@pytest.mark.parametrize(("max_bytes", "whole_days"), [(1000, []), (40, [1]), (0, [0, 1])])
+def test_days_whose_keys_do_not_fit_the_broadcast_count_as_touched_throughout(spark, max_bytes, whole_days):
+    rows = [(name, day(offset)) for name in "abc" for offset in range(3)]
+    keys = [("a", day(0)), ("a", day(1)), ("b", day(1))]
+    touched, stored = TouchedGroups(small_frame(spark, keys, SCHEMA), max_bytes), small_frame(spark, rows, SCHEMA)
+    inside = [row for row in rows if row in keys or row[1] in map(day, whole_days)]
+    assert rows_of(touched.inside(stored)) == inside
+    assert rows_of(touched.outside(stored)) == [row for row in rows if row not in inside]
+
+
 def test_merging_listings_again_changes_nothing_and_a_broken_key_is_refused(spark, warehouse):
     warehouse.replace("cities", table(spark, "cities", [("A", 1.0, 1.0, "old", 1), ("B", None, None, None, 1)]))
     listings = table(spark, "cities", [("A", 1.0, 1.0, None, 2), ("B", None, None, None, 2), ("C", 3.0, 3.0, None, 2)])
@@ -110,6 +120,12 @@ def test_a_table_name_cannot_point_outside_its_warehouse(spark, warehouse, name)
         warehouse.replace(name, spark.range(1))
 
 
+def test_a_folder_with_foreign_files_is_not_taken_over(spark, tmp_path):
+    (tmp_path / "daily").mkdir()
+    with pytest.raises(FileExistsError):
+        Warehouse(spark, str(tmp_path))
+
+
 def test_work_goes_to_the_sessions_checkpoint_folder(spark):
     first, second = Warehouse(spark).root.path, Warehouse(spark).root.path
     assert first != second
