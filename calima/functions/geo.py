@@ -1,10 +1,12 @@
 """Distances on the globe, and a grid of cubes for finding nearby places.
 
-A place is a struct of ``lat`` and ``lon`` in degrees. The grid cuts the space that the globe sits in,
-so neither the poles nor the 180th meridian is a special case.
+A place is a struct of ``lat`` and ``lon`` in degrees and ``x``, ``y`` and ``z`` in kilometres, measured from
+a corner of the cube around the globe. The grid cuts that cube, so neither the poles nor the 180th meridian
+is a special case, and the trigonometry is done once per place instead of once per comparison.
 """
 
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,16 +15,28 @@ from calima.functions.columns import ColumnLike, as_column
 
 EARTH_RADIUS_KM = 6371.0
 
+# With cells no smaller than this, every cube of the grid has a 64-bit number of its own.
+MIN_CELL_KM = 1 / 64
+_CELLS_PER_AXIS = 2**20
+
+_AXES = ("x", "y", "z")
+
 
 def place_of(lat: ColumnLike, lon: ColumnLike) -> Column:
-    return F.struct(as_column(lat).alias("lat"), as_column(lon).alias("lon"))
+    north, east = F.radians(lat), F.radians(lon)
+    direction = (F.cos(north) * F.cos(east), F.cos(north) * F.sin(east), F.sin(north))
+    axes = [(EARTH_RADIUS_KM * (1 + part)).alias(name) for name, part in zip(_AXES, direction, strict=True)]
+    return F.struct(as_column(lat).alias("lat"), as_column(lon).alias("lon"), *axes)
+
+
+def axes_km(place: ColumnLike) -> list[Column]:
+    return [as_column(place)[name] for name in _AXES]
 
 
 def distance_km(place: ColumnLike, other: ColumnLike) -> Column:
-    """The great-circle distance, by the haversine formula."""
-    (lat, lon), (other_lat, other_lon) = _radians(place), _radians(other)
-    haversine = F.sin((other_lat - lat) / 2) ** 2 + F.cos(lat) * F.cos(other_lat) * F.sin((other_lon - lon) / 2) ** 2
-    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(haversine, F.lit(1.0))))
+    """The great-circle distance."""
+    chord = _length(a - b for a, b in zip(axes_km(place), axes_km(other), strict=True))
+    return 2 * EARTH_RADIUS_KM * F.asin(F.least(chord / (2 * EARTH_RADIUS_KM), F.lit(1.0)))
 
 
 def chord_km(arc_km: float) -> float:
@@ -30,15 +44,16 @@ def chord_km(arc_km: float) -> float:
     return 2 * EARTH_RADIUS_KM * math.sin(min(arc_km / EARTH_RADIUS_KM, math.pi) / 2)
 
 
-def axes_km(place: ColumnLike) -> list[Column]:
-    """A place's x, y and z, measured from a corner of the cube around the globe."""
-    lat, lon = _radians(place)
-    return [EARTH_RADIUS_KM * (1 + unit) for unit in (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))]
+def cell_of(place: ColumnLike, size_km: Column | float) -> Column:
+    """The number of the grid cube that holds a place."""
+    if not isinstance(size_km, Column) and size_km < MIN_CELL_KM:
+        raise ValueError(f"the radius is too small: it needs grid cells under {MIN_CELL_KM} km")
+    return cell_number(*[F.floor(axis / size_km) for axis in axes_km(place)])
 
 
-def cell_of(place: ColumnLike, size_km: Column | float) -> Column:
-    """The three indexes of the grid cube that holds a place."""
-    return F.array(*[F.floor(axis / size_km) for axis in axes_km(place)])
+def cell_number(x: Column, y: Column, z: Column) -> Column:
+    """A cube's three indexes as one number, which is much faster to join on."""
+    return (x * _CELLS_PER_AXIS + y) * _CELLS_PER_AXIS + z
 
 
 def bounding_box(place: ColumnLike) -> Column:
@@ -50,10 +65,8 @@ def chords_to_box_km(place: ColumnLike, box: ColumnLike) -> tuple[Column, Column
     """The straight distances from a place to the nearest and to the farthest point of a bounding box."""
     box = as_column(box)
     offsets = [(box[index]["low"] - axis, axis - box[index]["high"]) for index, axis in enumerate(axes_km(place))]
-    nearest = F.sqrt(sum(F.greatest(below, above, F.lit(0.0)) ** 2 for below, above in offsets))
-    return nearest, F.sqrt(sum(F.least(below, above) ** 2 for below, above in offsets))
+    return _length(F.greatest(*pair, F.lit(0.0)) for pair in offsets), _length(F.least(*pair) for pair in offsets)
 
 
-def _radians(place: ColumnLike) -> tuple[Column, Column]:
-    place = as_column(place)
-    return F.radians(place["lat"]), F.radians(place["lon"])
+def _length(parts: Iterable[Column]) -> Column:
+    return F.sqrt(sum(part * part for part in parts))

@@ -28,8 +28,8 @@ def normalize_no2(hourly: DataFrame, max_no2: float = 1000.0) -> DataFrame:
     """Daily NO2 per city as observed and as it would have been in the city's average weather.
 
     ``weather_effect`` is the difference, and ``trend_per_30_days`` the slope of the city's normalised days.
-    Values outside 0 to ``max_no2`` are faults and left out. An hour without weather stays as it is;
-    ``weather_hours`` counts those that were adjusted.
+    Values outside 0 to ``max_no2`` are faults and left out. An hour is adjusted for whatever weather is
+    known of it; ``weather_hours`` counts those with any.
     """
     hours = checkpoint(
         hourly.where(F.col("no2").between(0, max_no2)).select(
@@ -42,15 +42,15 @@ def normalize_no2(hourly: DataFrame, max_no2: float = 1000.0) -> DataFrame:
             (F.col("rain_mm") > 0).cast("double").alias("wet"),
         )
     )
-    effect = sum(F.col(f"{name}_effect") * (F.col(name) - F.col(f"{name}_usual")) for name in _WEATHER)
+    effects = [F.col(f"{name}_effect") * (F.col(name) - F.col(f"{name}_usual")) for name in _WEATHER]
     days = (
         hours.join(weather_effects(hours), "city", "left")
         .groupBy("city", "day")
         .agg(
             row_count().alias("hours"),
-            F.count(effect).alias("weather_hours"),
+            F.count(F.coalesce(*effects)).alias("weather_hours"),
             F.avg("no2").alias("no2"),
-            F.avg(F.col("no2") * F.exp(-or_zero(effect))).alias("no2_normalized"),
+            F.avg(F.col("no2") * F.exp(-sum(map(or_zero, effects)))).alias("no2_normalized"),
         )
     )
     slope = F.regr_slope("no2_normalized", F.unix_date("day")).over(Window.partitionBy("city"))

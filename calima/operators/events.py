@@ -65,4 +65,4 @@ def _cell_links(over: DataFrame, reach: DataFrame, radius_km: float) -> DataFram
 
 
 def _node(cell: str, day: str) -> Column:
-    return F.concat(F.col(cell).cast("string"), F.col(day).cast("string"))
+    return F.concat_ws(" ", cell, F.unix_date(day))

@@ -7,7 +7,7 @@ place by place. Cities with the same cover form an *area* and share one histogra
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from calima.functions.columns import row_count
@@ -50,14 +50,15 @@ def hotspots(
 
 def _with_paths(places: DataFrame, radius_km: float) -> DataFrame:
     """Add the ``path`` of parts that hold each place, from the largest cell down to its own ``spot``."""
-    spot = F.col("place").cast("string")
-    cells = [
-        F.array_prepend(cell_of("place", radius_km * fraction), level).cast("string")
-        for level, fraction in enumerate(_CELL_FRACTIONS)
-    ]
+    spot = F.concat_ws(" ", "place.lat", "place.lon")
+    cells = [_part(level, cell_of("place", radius_km * share)) for level, share in enumerate(_CELL_FRACTIONS)]
     return places.withColumns({"spot": spot, "path": F.array(*cells, spot)})
 
 
+def _part(level: int, cell: Column) -> Column:
+    return F.concat(F.lit(f"{level}:"), cell.cast("string"))
+
+
 def _covers(places: DataFrame, radius_km: float) -> DataFrame:
     """``(spot, part)``: disjoint parts that together hold exactly the places within the radius of the spot."""
     spots = places.drop("city").distinct()
@@ -67,7 +68,7 @@ def _covers(places: DataFrame, radius_km: float) -> DataFrame:
         .agg(bounding_box("place").alias("box"))
     )
     touches, fits = (chord <= chord_km(radius_km) for chord in chords_to_box_km("place", "box"))
-    top_cell = F.array_prepend("cell", 0).cast("string")
+    top_cell = _part(0, F.col("cell"))
     on_rim, inside = with_cells_around(spots, radius_km, radius_km).withColumn("part", top_cell), []
     for _ in _CELL_FRACTIONS:
         children = on_rim.select("spot", "place", F.col("part").alias("parent")).join(parts, "parent")

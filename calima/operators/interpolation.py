@@ -23,7 +23,8 @@ def map_grid(daily: DataFrame, cities: DataFrame, radius_km: float = NEARBY_KM,
         .withColumn("lat_index", F.explode(lat_span))
         .withColumn("lon_index", F.explode(lon_span))
         .withColumn("lon_index", F.pmod(F.col("lon_index") + half_turn, F.lit(2 * half_turn)) - half_turn)
-        .withColumn("km", distance_km("place", grid_point))
+        .withColumn("point", grid_point)
+        .withColumn("km", distance_km("place", "point"))
         .where(F.col("km") <= radius_km)
         .withColumn("weight", F.greatest("km", F.lit(1.0)) ** -2)
     )

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from calima.functions.columns import row_count
-from calima.functions.geo import axes_km, cell_of, distance_km, place_of
+from calima.functions.geo import MIN_CELL_KM, axes_km, cell_number, cell_of, distance_km, place_of
 from calima.operators.frames import with_group_values
 from calima.operators.ranking import first_rows
 
@@ -12,8 +12,8 @@ NEARBY_KM = 50.0
 
 # A crowded cell is searched in tiles of about this many places, each by a task of its own.
 _TILE_SIZE = 256
-# Cell sizes for the nearest-city search, from 4 m up to one cell that holds the whole globe.
-_CELL_SIZES_KM = [4.0**power for power in range(-4, 8)]
+# Cell sizes for the nearest-city search, from 16 m up to one cell that holds the whole globe.
+_CELL_SIZES_KM = [MIN_CELL_KM * 4**step for step in range(11)]
 _DISTANCE_DECIMALS = 3
 
 
@@ -32,7 +32,7 @@ def with_cells_around(places: DataFrame, radius_km: Column | float, size_km: Col
     cubes = places.withColumns(spans)
     for name in spans:
         cubes = cubes.withColumn(name, F.explode_outer(name))
-    return cubes.withColumn("cell", F.array(*spans)).drop(*spans)
+    return cubes.withColumn("cell", cell_number(*map(F.col, spans))).drop(*spans)
 
 
 def within_radius(places: DataFrame, others: DataFrame, radius_km: float = NEARBY_KM) -> DataFrame:

@@ -7,6 +7,7 @@ from calima.operators import revisions
 from calima.operators.city_lists import newest_listings
 from calima.operators.frames import side_by_side, stack
 from calima.operators.staging import reported_days, unreadable_rows
+from calima.operators.versions import version_history
 from calima.runtime import checkpoint, concurrently
 from calima.sources.tables import Tables
 from calima.sources.warehouse import Warehouse
@@ -55,7 +56,7 @@ def merge_city_dimension(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def reading_version_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store every version of each reading with its period of validity, to show what was known when."""
-    versions = revisions.version_history(Tables(spark, data_dir)["air_updates"])
+    versions = version_history(Tables(spark, data_dir)["air_updates"])
     return Warehouse(spark, out_dir).replace("reading_versions", versions)
 
 

@@ -41,7 +41,7 @@ class Archive:
     responses: DataFrame
 
     def fingerprint(self) -> str:
-        """A digest of the contents that doesn't depend on the order of the rows."""
+        """A digest of the contents, in any row order. Hashing a body costs a small fraction of parsing it."""
         hashes = stack(
             rows.select(F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(38)").alias("hash"))
             for rows in (self.runs, self.run_cities, self.responses)

@@ -1,5 +1,7 @@
 """Stored tables: merging, expiry, and surviving a job that dies half-way."""
 
+import random
+from itertools import pairwise
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -8,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from calima.operators.frames import broadcast_if_small
 from calima.operators.touched import TouchedGroups
+from calima.operators.versions import version_history
 from calima.runtime import checkpoint, shared_folder, small_frame
 from calima.sources.partitioned import PartitionedTable
 from calima.sources.warehouse import Warehouse
@@ -44,6 +47,20 @@ def test_the_latest_fetch_wins_whatever_the_order_of_arrival(spark, warehouse, o
     assert untouched and files_of(warehouse, f"readings/day={day(0)}") == untouched
 
 
+@pytest.mark.parametrize("max_fetches_per_task", [10, 10_000])
+def test_versions_are_the_same_when_a_reading_is_cut_into_blocks(spark, many_partitions, max_fetches_per_task):
+    chance = random.Random(3)
+    changing = chance.choices([None, 1.0, 1.0, 2.0], k=500)
+    fetched = {"A": [1.0, 1.0], "Hot": changing + [None] * 500 + changing + [7.0] * 400, "Z": [None, 2.0, None]}
+    expected = []
+    for city, values in fetched.items():
+        starts = [hour for hour, value in enumerate(values) if hour == 0 or value != values[hour - 1]]
+        for version, (start, end) in enumerate(pairwise([*starts, None]), start=1):
+            expected.append((city, at(0), "pm10", version, values[start], at(start), end and at(end)))
+    rows = [(city, 0, value, hour) for city, values in fetched.items() for hour, value in enumerate(values)]
+    assert rows_of(version_history(updates(spark, *rows, *rows), max_fetches_per_task)) == expected
+
+
 def test_expired_days_leave_storage_and_a_late_update_does_not_bring_them_back(spark, warehouse):
     history = ReadingHistory(warehouse)
     history.start_from(table(spark, "raw_air", daily_series("A", "pm10", [1.0] * 3)))
