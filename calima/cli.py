@@ -13,6 +13,7 @@ from calima.measures import SOURCES
 from calima.plans.defaults import FOCUS_CITY
 from calima.plans.refresh import refresh_download
 from calima.session import cluster_session, local_session
+from calima.sources.responses import ragged_arrays
 from calima.sources.warehouse import Warehouse
 from calima.workflows.refresh import FailedRunsError
 
@@ -53,7 +54,10 @@ def _refresh_download(arguments: argparse.Namespace) -> None:
     refresh = refresh_download(
         _session(arguments), files, arguments.cities, arguments.out, arguments.started_at, arguments.focus_city
     )
-    refresh.outcomes().show()
+    log = refresh.models.read("response_log").drop("run_id")
+    log.show()
+    if not log.where("status = 'ragged'").isEmpty():
+        ragged_arrays(refresh.archive.responses, refresh.archive.run_cities).drop("run_id").show()
     refresh.models.read("rule_results").orderBy("position").drop("run_id").show()
     for failure in refresh.failure_reasons().collect():
         logger.error("%s: %s", failure.source or "quality gate", failure.reason)

@@ -55,7 +55,9 @@ def duplicate_readings(raw: DataFrame, source: str = AIR) -> DataFrame:
     rows, key, least, greatest = typed_rows(raw), list(READING_KEY), F.col("min_value"), F.col("max_value")
     repeated = checkpoint(aggregate_variables(rows, ["city", "ts"], extremes, source).where(F.col("copies") > 1))
     unsettled = broadcast_if_small(repeated.where((F.col("copies") > 2) & (least < greatest)).select(key))
-    counted = rows.join(unsettled, key, "left_semi").groupBy(key).agg(F.count_distinct("value").alias("counted"))
+    # The optimizer moves the join below the distinct exactly when it is a broadcast, so raw rows never shuffle.
+    values = rows.select(*key, "value").distinct().join(unsettled, key, "left_semi")
+    counted = values.groupBy(key).agg(F.count("value").alias("counted"))
     evident = F.when(least < greatest, 2).when(least == greatest, 1).otherwise(0)
     return repeated.join(counted, key, "left").select(
         *key, "copies", F.coalesce("counted", evident).alias("distinct_values"), least, greatest

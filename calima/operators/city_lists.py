@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from calima.functions.columns import row_count
+from calima.operators.frames import allow_skew_split
 
 _DETAILS = ("lat", "lon", "note")
 
@@ -31,7 +32,8 @@ def item_numbers(run_cities: DataFrame, answered: DataFrame) -> DataFrame:
     Only lists that fitted into a response are numbered, which bounds the size of each window.
     """
     in_order = Window.partitionBy("run_id").orderBy("pos")
-    return run_cities.join(answered, "run_id", "left_semi").withColumn("item", F.row_number().over(in_order) - 1)
+    lists = allow_skew_split(run_cities.join(answered, "run_id", "left_semi"))
+    return lists.withColumn("item", F.row_number().over(in_order) - 1)
 
 
 def newest_listings(runs: DataFrame, run_cities: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from calima.functions.columns import row_count
 from calima.functions.geo import bounding_box, cell_of, chord_km, chords_to_box_km, distance_km
 from calima.operators.components import connected_components
-from calima.operators.frames import with_group_values
+from calima.operators.frames import allow_skew_split, with_group_values
 from calima.operators.neighbours import NEARBY_KM, located, with_cells_around
 from calima.runtime import checkpoint
 
@@ -45,7 +45,7 @@ def _cells_in_reach(in_cells: DataFrame, radius_km: float, size_km: float) -> Da
     return (
         with_cells_around(in_cells.withColumnRenamed("cell", "home"), radius_km, size_km)
         .where(F.col("home") <= F.col("cell"))
-        .join(boxes, "cell")
+        .join(allow_skew_split(boxes), "cell")
         .where(nearest <= chord_km(radius_km) + _MARGIN_KM)
         .select("city", F.col("cell").alias("other_cell"))
     )

@@ -54,6 +54,14 @@ def with_group_values(rows: DataFrame, keys: Keys, aggregates: Sequence[Column],
     return salted.join(groups.withColumn("_salt", F.explode("_salt")), ["_group", "_salt"]).drop("_group", "_salt")
 
 
+def allow_skew_split(rows: DataFrame) -> DataFrame:
+    """Separate a join that may have a hot key from an aggregate or window on the same key next to it.
+
+    Adaptive execution only splits a skewed join whose partitioning nothing else shares.
+    """
+    return rows.hint("rebalance")
+
+
 def size_in_bytes(rows: DataFrame) -> Column:
     """An aggregate that measures rows by their length as JSON, which is close to their size in memory."""
     return F.sum(F.octet_length(F.to_json(F.struct(rows.columns))))

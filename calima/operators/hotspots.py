@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from calima.functions.columns import row_count
 from calima.functions.decimals import MILLION, millionths
 from calima.functions.geo import bounding_box, cell_of, chord_km, chords_to_box_km
-from calima.operators.frames import stack
+from calima.operators.frames import allow_skew_split, stack
 from calima.operators.histograms import value_at, with_positions
 from calima.operators.neighbours import NEARBY_KM, located, with_cells_around
 from calima.runtime import checkpoint, concurrently
@@ -42,7 +42,7 @@ def hotspots(
     own, middle = millionths("pm10"), F.col("middle")
     lower, upper = (F.when(middle[index] < own, middle[index]).otherwise(middle[index + 1]) for index in range(2))
     median = F.when(F.col("neighbours") % 2 == 1, lower).otherwise((lower + upper) / 2)
-    compared = readings.join(places.join(areas, "spot"), "city").join(middles, ["area", "day"])
+    compared = readings.join(places.join(areas, "spot"), "city").join(allow_skew_split(middles), ["area", "day"])
     return compared.where(own > factor * median).select(
         "city", "day", "pm10", "neighbours", (median / MILLION).alias("neighbour_median")
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from calima.functions.columns import row_count
 from calima.functions.geo import MIN_CELL_KM, axes_km, cell_number, cell_of, distance_km, place_of
-from calima.operators.frames import with_group_values
+from calima.operators.frames import allow_skew_split, with_group_values
 from calima.operators.ranking import first_rows
 
 NEARBY_KM = 50.0
@@ -44,7 +44,7 @@ def within_radius(places: DataFrame, others: DataFrame, radius_km: float = NEARB
     )
     searches = (
         with_cells_around(places, radius_km, radius_km)
-        .join(in_cells.groupBy("cell").agg(tile_count), "cell")
+        .join(allow_skew_split(in_cells.groupBy("cell").agg(tile_count)), "cell")
         .withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
     )
     close = searches.join(in_tiles, ["cell", "tile"]).where(distance_km("place", "other_place") <= radius_km)
@@ -66,7 +66,7 @@ def nearest_cities(cities: DataFrame, count: int = 3) -> DataFrame:
     enough = (F.col("count") > count) | (F.col("size") == _CELL_SIZES_KM[-1])
     sized = (
         _in_every_cell_size(places)
-        .join(candidates.groupBy("size", "cell").count().where(enough), ["size", "cell"], "left_semi")
+        .join(allow_skew_split(candidates.groupBy("size", "cell").count().where(enough)), ["size", "cell"], "left_semi")
         .groupBy("city", "place")
         .agg(F.min("size").alias("size"))
     )

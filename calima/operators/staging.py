@@ -69,7 +69,8 @@ def aggregate_variables(
     times fewer groups to hash and to move. Any other variable gets a row of its own.
     """
     usual, slot = [measure.variable for measure in MEASURES if measure.source == source], F.col("slot")
-    slotted = rows.withColumn("slot", F.coalesce(F.array_position(F.lit(usual), F.col("variable")), F.lit(0)))
+    position = F.array_position(F.lit(usual).cast("array<string>"), F.col("variable"))
+    slotted = rows.withColumn("slot", F.coalesce(position, F.lit(0)))
     entries = [
         F.struct(
             name.alias("variable"),

@@ -1,5 +1,6 @@
 """Picking out the part of a large table that a change concerns, without shuffling the table."""
 
+from collections.abc import Collection
 from datetime import date
 from itertools import accumulate
 
@@ -15,14 +16,15 @@ class TouchedGroups:
 
     A download touches nearly every city on its own days, and a few cities on many old days. The keys of the
     most lightly touched days are broadcast, as many as fit in ``max_bytes``. The remaining days count as
-    touched throughout, which recomputes some groups needlessly but gives the same result.
+    touched throughout, like the given ``whole_days``, which redoes some groups needlessly but with the same result.
     """
 
-    def __init__(self, keys: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES):
-        lightest_first = sorted((size, day) for day, size in keys.groupBy("day").agg(size_in_bytes(keys)).collect())
-        fitting = sum(total <= max_bytes for total in accumulate(size for size, _ in lightest_first))
-        self.days: list[date] = sorted(day for _, day in lightest_first)
-        self._on_whole_day = F.col("day").isin([day_literal(day) for _, day in lightest_first[fitting:]])
+    def __init__(self, keys: DataFrame, whole_days: Collection[date] = (), max_bytes: int = MAX_BROADCAST_BYTES):
+        sizes = dict(keys.groupBy("day").agg(size_in_bytes(keys)).collect())
+        lightest_first = sorted(sizes.keys() - set(whole_days), key=sizes.get)
+        fitting = sum(total <= max_bytes for total in accumulate(map(sizes.get, lightest_first)))
+        self.days: list[date] = sorted({*sizes, *whole_days})
+        self._on_whole_day = F.col("day").isin([day_literal(day) for day in (*whole_days, *lightest_first[fitting:])])
         self._listed = keys.where(~self._on_whole_day)
 
     def inside(self, rows: DataFrame) -> DataFrame:

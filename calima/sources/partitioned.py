@@ -57,15 +57,17 @@ class PartitionedTable:
         """Replace the partitions that ``rows`` fall into, with no draft. For rows that can be made again."""
         self._write(rows, self._table, "overwrite", "dynamic")
 
-    def rewrite(self, partitions: Collection[Partition], rows: DataFrame) -> None:
+    def rewrite(self, partitions: Collection[Partition], rows: DataFrame, unchanged: DataFrame | None = None) -> None:
         """Make ``rows`` the contents of ``partitions``; one that gets no row is emptied.
 
-        The rows may be computed from the table itself, as read after :meth:`recover`.
+        The rows may be computed from the table itself, as read after :meth:`recover`. A bulk of stored
+        rows that just stays is best passed as ``unchanged``, which is copied without a shuffle.
         """
         self.recover()
         if not partitions:
             return
-        self._write(self._gathered(rows), self._draft, "overwrite")
+        rows = self._gathered(rows)
+        self._write(rows if unchanged is None else rows.unionByName(unchanged), self._draft, "overwrite")
         unfilled = set(partitions).intersection(self.partitions()).difference(self._partitions_in(self._draft))
         to_empty = self.partitions_of(self.read(unfilled)) if unfilled else []
         self._draft.add_file(_PENDING, json.dumps([self._folder_name(value) for value in to_empty]))

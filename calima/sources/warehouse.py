@@ -23,7 +23,7 @@ class Warehouse:
         self.root = Location(spark, str(root) if root else new_folder(spark))
         self._schemas: dict[str, StructType] = {}
         if not (self.root / _MARKER).exists():
-            if self.root.names():
+            if set(self.root.names()) - {_MARKER}:
                 raise FileExistsError(f"{self.root.path} holds other files; choose a new or empty folder")
             (self.root / _MARKER).make_folder()
 

@@ -1,5 +1,6 @@
 """Stored history that later downloads keep up to date. A change rewrites only the days it touches."""
 
+from collections.abc import Collection
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -59,7 +60,7 @@ class ReadingHistory:
 
         stored, unexpired = self._table.read(changed), winners.where(F.col("day") >= day_literal(first_kept))
         merged = revisions.merge_readings(touched.inside(stored), unexpired)
-        self._table.rewrite(changed + expired, touched.outside(stored).unionByName(merged))
+        self._table.rewrite(changed + expired, merged, unchanged=touched.outside(stored))
 
 
 class DailyHistory:
@@ -82,16 +83,16 @@ class DailyHistory:
         the last refresh, by default all.
         """
         self._table.recover()
-        touched = _touched_city_days(typed_rows(updates if arrived is None else arrived))
         last_stored = max(self._table.partitions(), default=date.min)
-        released = reported_days(stack([raw_air, updates]).where(_is_after(last_stored)))
-        past_days = sorted({*touched.days, *self._table.partitions_of(released)})[:-1]
+        new_days = self._table.partitions_of(reported_days(stack([raw_air, updates]).where(_is_after(last_stored))))
+        touched = _touched_city_days(typed_rows(updates if arrived is None else arrived), new_days)
+        past_days = touched.days[:-1]
         if not past_days:
             return
 
         def due(raw: DataFrame) -> DataFrame:
-            past = raw.where(~_is_after(past_days[-1])).withColumn("day", F.substring("ts", 1, 10).try_cast("date"))
-            return stack([touched.inside(past.where(~_is_after(last_stored))), past.where(_is_after(last_stored))])
+            past = raw.where(~_is_after(past_days[-1]))
+            return touched.inside(past.withColumn("day", F.substring("ts", 1, 10).try_cast("date")))
 
         winners = revisions.newest(typed_rows(due(updates)))
         figures = revisions.revised_days(revisions.merge_readings(revisions.starting_readings(due(raw_air)), winners))
@@ -108,8 +109,8 @@ def merge_city_dimension(warehouse: Warehouse, listings: DataFrame) -> DataFrame
     return warehouse.replace("cities", merged.drop("action")).join(merged.select("city", "action"), "city")
 
 
-def _touched_city_days(readings: DataFrame) -> TouchedGroups:
-    return TouchedGroups(checkpoint(readings.select("city", "day").distinct()))
+def _touched_city_days(readings: DataFrame, whole_days: Collection[date] = ()) -> TouchedGroups:
+    return TouchedGroups(checkpoint(readings.select("city", "day").distinct()), whole_days)
 
 
 def _is_after(day: date) -> Column:

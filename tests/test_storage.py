@@ -109,7 +109,8 @@ def test_a_rewrite_that_dies_while_copying_is_finished_later(spark, warehouse, m
 def test_days_whose_keys_do_not_fit_the_broadcast_count_as_touched_throughout(spark, max_bytes, whole_days):
     rows = [(name, day(offset)) for name in "abc" for offset in range(3)]
     keys = [("a", day(0)), ("a", day(1)), ("b", day(1))]
-    touched, stored = TouchedGroups(small_frame(spark, keys, SCHEMA), max_bytes), small_frame(spark, rows, SCHEMA)
+    touched = TouchedGroups(small_frame(spark, keys, SCHEMA), max_bytes=max_bytes)
+    stored = small_frame(spark, rows, SCHEMA)
     inside = [row for row in rows if row in keys or row[1] in map(day, whole_days)]
     assert rows_of(touched.inside(stored)) == inside
     assert rows_of(touched.outside(stored)) == [row for row in rows if row not in inside]
