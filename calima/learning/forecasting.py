@@ -7,7 +7,7 @@ forecasts from its second day on.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from calima.learning.linear import clamp, fit_logistic, fit_ridge, log_level, or_zero, with_absence_flag
+from calima.learning.linear import clamp, fit_logistic, fit_median, log_level, or_zero, with_absence_flag
 from calima.measures import DUST, PM10, RAIN, WIND
 from calima.operators.rollups import daily_figures
 from calima.runtime import checkpoint
@@ -50,26 +50,46 @@ def next_day_examples(hourly: DataFrame, held_out_days: int = 7) -> DataFrame:
 
 
 def forecast_pm10(examples: DataFrame) -> DataFrame:
-    """Predict the held-out days with a ridge regression of the change in log PM10."""
-    today = log_level("before.level")
-    change = fit_ridge(examples.where(~F.col("held_out")), _inputs(), log_level("pm10") - today)
+    """Predict the held-out days with a median regression of the change from the day before."""
+    today = _in_range(F.col("before.level"))
+    change = fit_median(examples.where(~F.col("held_out")), _change_inputs(), _in_range(F.col("pm10")) - today)
     return examples.where("held_out").select(
         "city",
         "day",
         "pm10",
         F.col("before.pm10").alias("previous_pm10"),
-        clamp(F.expm1(today + change), PM10.min_valid, PM10.max_valid).alias("predicted_pm10"),
+        _in_range(today + change).alias("predicted_pm10"),
     )
 
 
 def breach_probabilities(examples: DataFrame) -> DataFrame:
     """Give each held-out day its chance of being over the limit, by logistic regression."""
     over = F.col("pm10_over_who")
-    probability = fit_logistic(examples.where(~F.col("held_out")), _inputs(), over)
+    probability = fit_logistic(examples.where(~F.col("held_out")), _breach_inputs(), over)
     return examples.where("held_out").select("city", "day", over.alias("over_limit"), probability.alias("probability"))
 
 
-def _inputs() -> list[Column]:
+def _in_range(concentration: Column) -> Column:
+    return clamp(concentration, PM10.min_valid, PM10.max_valid)
+
+
+def _change_inputs() -> list[Column]:
+    """PM10 as a background that returns to its usual level and responds to weather, plus the evening's dust."""
+    before = F.col("before")
+    today, dust = _in_range(before["level"]), or_zero(_in_range(before["dust"]))
+    usual_background = _in_range(F.expm1(F.coalesce(before["usual_dust_free_log"], before["usual_log"])))
+    dust_rise = or_zero(_in_range(before["evening_dust"]) - dust)
+    weather = [F.lit(1.0), or_zero(log_level(before["rain_mm"])), *with_absence_flag(log_level(before["wind_max_kmh"]))]
+    return [
+        usual_background - (today - dust),
+        dust,
+        dust_rise,
+        or_zero(before["evening_pm10"] - today) - dust_rise,
+        *[usual_background * condition for condition in weather],
+    ]
+
+
+def _breach_inputs() -> list[Column]:
     before = F.col("before")
     today = log_level(before["level"])
     return [

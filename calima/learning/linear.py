@@ -39,11 +39,20 @@ def with_absence_flag(value: Column) -> list[Column]:
 
 def fit_ridge(examples: DataFrame, inputs: Sequence[Column], label: Column) -> Column:
     """The prediction of a ridge regression, fitted in one pass; null if there is nothing to learn from."""
-    count = examples.count()
-    if count == 0:
-        return F.lit(None).cast("double")
-    regression = LinearRegression(solver="normal", regParam=_penalty(count))
-    return _score(regression.fit(_training_rows(examples, inputs, label)), inputs)
+    return _weighted_ridge(examples, examples.count(), inputs, label, F.lit(1.0))
+
+
+def fit_median(examples: DataFrame, inputs: Sequence[Column], label: Column, passes: int = 4) -> Column:
+    """Like :func:`fit_ridge`, but aiming at the least absolute error, so that rare jumps don't bias ordinary days.
+
+    Starting from a prediction of zero, each pass weights the examples by their inverse error so far. Errors
+    below one unit of the label all weigh the same.
+    """
+    count, prediction = examples.count(), F.lit(0.0)
+    for _ in range(passes):
+        weight = 1 / F.greatest(F.abs(label - prediction), F.lit(1.0))
+        prediction = _weighted_ridge(examples, count, inputs, label, weight)
+    return prediction
 
 
 def fit_logistic(examples: DataFrame, inputs: Sequence[Column], label: Column) -> Column:
@@ -55,8 +64,16 @@ def fit_logistic(examples: DataFrame, inputs: Sequence[Column], label: Column) -
     return 1 / (1 + F.exp(-_score(regression.fit(_training_rows(examples, inputs, label)), inputs)))
 
 
-def _training_rows(examples: DataFrame, inputs: Sequence[Column], label: Column) -> DataFrame:
-    return examples.select(array_to_vector(F.array(*inputs)).alias("features"), label.cast("double").alias("label"))
+def _weighted_ridge(examples: DataFrame, count: int, inputs: Sequence[Column], label: Column, weight: Column) -> Column:
+    if count == 0:
+        return F.lit(None).cast("double")
+    regression = LinearRegression(solver="normal", regParam=_penalty(count), weightCol="weight")
+    return _score(regression.fit(_training_rows(examples, inputs, label, weight.alias("weight"))), inputs)
+
+
+def _training_rows(examples: DataFrame, inputs: Sequence[Column], label: Column, *further: Column) -> DataFrame:
+    features = array_to_vector(F.array(*inputs))
+    return examples.select(features.alias("features"), label.cast("double").alias("label"), *further)
 
 
 def _score(model: LinearRegressionModel | LogisticRegressionModel, inputs: Sequence[Column]) -> Column:

@@ -30,6 +30,8 @@ def local_session(cores: int, memory: str = "8g", settings: Mapping[str, str] |
         # Readings compress to under two bytes a row, so even a small file or shuffle is worth splitting.
         "spark.sql.files.openCostInBytes": "128k",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+        # Listing a local folder is quicker than starting a job to do it.
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
         "spark.ui.showConsoleProgress": "false",
     }
     builder = SparkSession.builder.appName("calima").master(f"local[{cores}]")

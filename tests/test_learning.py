@@ -46,6 +46,14 @@ def test_a_prediction_ignores_its_own_day_and_later_ones(hourly, predict, column
     assert after == pytest.approx(original)
 
 
+@pytest.mark.parametrize("last_day", ["2024-03-09", "2024-03-16", "2024-03-24"])
+def test_the_forecast_beats_yesterdays_value_in_stormy_and_in_quiet_weeks(spark, sample_data, last_day):
+    hourly = stage_hourly(Tables(spark, str(sample_data / "sf0.01")).raw_by_source()).where(F.col("day") <= last_day)
+    errors = [F.avg(F.abs(F.col(name) - F.col("pm10"))) for name in ("predicted_pm10", "previous_pm10")]
+    forecast_error, yesterdays_error = forecast_pm10(next_day_examples(hourly)).agg(*errors).first()
+    assert forecast_error < yesterdays_error
+
+
 def test_imputation_ignores_the_held_out_values(hourly):
     changed = tampered(hourly, F.dayofmonth("day") % 5 == 0, ["pm2_5"])
     original, after = (rows_of(impute_pm2_5(rows), "city", "ts", "estimate") for rows in (hourly, changed))
