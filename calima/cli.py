@@ -15,19 +15,19 @@ from calima.plans.refresh import refresh_download
 from calima.session import cluster_session, local_session
 from calima.sources.responses import ragged_arrays
 from calima.sources.warehouse import Warehouse
-from calima.workflows.refresh import FailedRunsError
+from calima.workflows.publishing import NotPublishedError
 
 logger = logging.getLogger("calima")
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Returns the exit code, which is 1 if a refresh rejected or blocked a run."""
+    """Returns the exit code, which is 1 if something that was to be published was rejected or blocked."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
     try:
         arguments.command(arguments)
-    except FailedRunsError as error:
+    except NotPublishedError as error:
         logger.error("%s", error)
         return 1
     return 0
@@ -40,7 +40,13 @@ def _list_jobs(_: argparse.Namespace) -> None:
 
 def _run_job(arguments: argparse.Namespace) -> None:
     spark, job = _session(arguments), all_jobs()[arguments.job]
-    offered = {"out_dir": arguments.out, "today": arguments.today, "focus_city": arguments.focus_city, "strict": True}
+    offered = {
+        "out_dir": arguments.out,
+        "today": arguments.today,
+        "focus_city": arguments.focus_city,
+        "strict": True,
+        "enforce": [True],
+    }
     accepted = inspect.signature(job).parameters
     options = {name: value for name, value in offered.items() if value and name in accepted}
     result = job(spark, arguments.data, **options)
@@ -77,7 +83,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=all_jobs(), metavar="job")
     run.add_argument("--data", required=True, help="folder of the input tables")
     run.add_argument("--out", help="folder for the job's tables; its result goes to results/<job>")
-    run.add_argument("--today", type=date.fromisoformat, help="the day that freshness is measured from")
+    run.add_argument("--today", type=date.fromisoformat, default=date.today(), help="the day to judge freshness by")
     run.set_defaults(command=_run_job)
 
     download = commands.add_parser("refresh", help="publish a report from one saved download")

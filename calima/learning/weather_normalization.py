@@ -21,6 +21,7 @@ NORMALIZATION_MEASURES = (NO2, *WEATHER_MEASURES)
 _WEATHER = ("wind", "warmth", "wet")
 # Keeps the effect of weather that a city has hardly seen close to zero.
 _PENALTY = 1.0
+_PLAUSIBLE_CELSIUS = (-90, 60)
 _TREND_DAYS = 30
 
 
@@ -38,7 +39,7 @@ def normalize_no2(hourly: DataFrame, max_no2: float = 1000.0) -> DataFrame:
             "day",
             "no2",
             log_level("wind_kmh").alias("wind"),
-            (F.col("temp_c") / 10).alias("warmth"),
+            F.when(F.col("temp_c").between(*_PLAUSIBLE_CELSIUS), F.col("temp_c") / 10).alias("warmth"),
             (F.col("rain_mm") > 0).cast("double").alias("wet"),
         )
     )

@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from calima.measures import AIR, NO2, PARTICLES, PM2_5, PM10, POLLUTANTS
+from calima.measures import AIR, MEASURES, NO2, PARTICLES, PM2_5, PM10, POLLUTANTS
 from calima.operators import checks, gate, profiling, series, staging
 from calima.operators.frames import stack_sources
 from calima.operators.rollups import air_days, daily_figures
@@ -23,7 +23,7 @@ def quality_report(
     rules: Sequence[gate.Rule] = gate.RULES,
 ) -> DataFrame:
     """Run every quality rule over the raw, hourly and daily rows, and store the results."""
-    results = gate.rule_results(_evidence(Tables(spark, data_dir), today), rules)
+    results = gate.rule_results(_evidence(Tables(spark, data_dir), today, rules), rules)
     return Warehouse(spark, out_dir).replace("rule_results", results)
 
 
@@ -31,7 +31,7 @@ def network_quality_gate(
     spark: SparkSession, data_dir: str, today: date = LOAD_DATE, rules: Sequence[gate.Rule] = gate.RULES
 ) -> DataFrame:
     """Run the rules for each network separately, so that one bad network doesn't block the others."""
-    evidence = _evidence(Tables(spark, data_dir), today).per_network()
+    evidence = _evidence(Tables(spark, data_dir), today, rules).per_network()
     results = checkpoint(gate.rule_results(evidence, rules).drop("position"))
     verdicts = gate.verdicts(results, evidence.daily, evidence.by)
     return results.join(verdicts.select("network_id", "may_publish"), "network_id")
@@ -114,7 +114,9 @@ def approx_heavy_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.heavy_cities(Tables(spark, data_dir)["raw_air"])
 
 
-def _evidence(tables: Tables, today: date) -> gate.Evidence:
+def _evidence(tables: Tables, today: date, rules: Sequence[gate.Rule]) -> gate.Evidence:
+    """The built-in rules read only the pollutant columns, so the others are staged only for a caller's own rules."""
     raw = tables.raw_by_source()
-    hourly = checkpoint(staging.stage_hourly(raw))
-    return gate.Evidence.on(today, tables["cities"], raw, hourly, checkpoint(daily_figures(hourly)))
+    sources, measures = ({AIR: raw[AIR]}, POLLUTANTS) if set(rules) <= set(gate.RULES) else (raw, MEASURES)
+    hourly = checkpoint(staging.stage_hourly(sources, measures))
+    return gate.Evidence.on(today, tables["cities"], raw, hourly, checkpoint(daily_figures(hourly, measures)))

@@ -18,7 +18,7 @@ from calima.sources.releases import Releases
 from calima.sources.tables import Tables
 from calima.sources.warehouse import Warehouse
 from calima.workflows.modelling import store_models
-from calima.workflows.publishing import publish_if_clear
+from calima.workflows.publishing import NotPublishedError, publish_if_clear
 from calima.workflows.salvage import publish_sound_part
 
 _ATTEMPT = "attempt int, failed_errors bigint, failed_warnings bigint, published boolean"
@@ -86,11 +86,12 @@ def publish_report(
     today: date = LOAD_DATE,
     focus_city: str = FOCUS_CITY,
     enforce: Sequence[bool] = (False, True),
+    strict: bool = False,
 ) -> DataFrame:
     """Publish the whole history's report through the gate: first with all rules as warnings, then with errors blocking.
 
     There is one attempt for each entry of ``enforce``; pass ``[True]`` for a plain gated run. Returns each
-    attempt's verdict with what readers can see after it.
+    attempt's verdict with what readers can see after it. With ``strict``, a blocked attempt raises instead.
     """
     tables, warehouse = Tables(spark, data_dir), Warehouse(spark, out_dir)
     models, releases = warehouse.folder("models"), Releases(warehouse.folder("published"))
@@ -103,6 +104,8 @@ def publish_report(
         severity = F.col("severity") if enforced else F.lit(gate.WARN)
         judged = results.withColumns({"severity": severity, "attempt": F.lit(attempt)})
         verdict = publish_if_clear(releases, stored | {"rule_results": judged}, focus_city)
+        if strict and not verdict.may_publish:
+            raise NotPublishedError(f"the report is blocked; see {models.location('rule_results').path}")
         outcome = (attempt, verdict.failed_errors, verdict.failed_warnings, verdict.may_publish)
         attempts.append(side_by_side([small_frame(spark, [outcome], _ATTEMPT), _visible(spark, releases.current())]))
     return stack(attempts)

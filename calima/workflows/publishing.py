@@ -17,6 +17,10 @@ from calima.sources.warehouse import Warehouse
 REPORT_INPUTS = ("daily", "city_summary", "no2_weekday_weekend", "dust_episodes", "cities", "rule_results")
 
 
+class NotPublishedError(RuntimeError):
+    """A report was rejected or blocked. Whatever cleared the gate has been published."""
+
+
 def write_report(release: Warehouse, tables: Mapping[str, DataFrame], focus_city: str, by: Keys = ()) -> None:
     """Write the five datasets in chart order, the city ranking, the rule results and the JSON summary."""
     daily, summary, contrast, episodes, cities, rule_results = (tables[name] for name in REPORT_INPUTS)

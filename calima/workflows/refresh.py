@@ -23,15 +23,11 @@ from calima.workflows.journal import Journal
 from calima.workflows.loading import store_raw_tables, store_response_log
 from calima.workflows.modelling import Model, store_daily_models
 from calima.workflows.outcomes import BY_RUN, PUBLISHED, failure_reasons, run_outcomes
-from calima.workflows.publishing import REPORT_INPUTS, NetworkReports
+from calima.workflows.publishing import REPORT_INPUTS, NetworkReports, NotPublishedError
 
 logger = logging.getLogger(__name__)
 
 
-class FailedRunsError(RuntimeError):
-    """Some runs were rejected or blocked. All others have been published."""
-
-
 @dataclass(frozen=True)
 class Archive:
     """Saved downloads: the runs, the ordered city list of each, and their response bodies."""
@@ -109,7 +105,7 @@ class Refresh:
             counts = ", ".join(f"{count} {status}" for status, count in sorted(failed))
             message = f"runs not published: {counts}; see {self.models.location('run_outcomes').path}"
             if strict:
-                raise FailedRunsError(message)
+                raise NotPublishedError(message)
             logger.warning(message)
 
     def _load(self) -> None:

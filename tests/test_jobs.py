@@ -43,3 +43,14 @@ def outcomes(request, spark, data_dirs) -> dict[tuple[str, str], Future]:
 @pytest.mark.parametrize("name", JOBS)
 def test_job_is_right(outcomes, name, data):
     outcomes[name, data].result()
+
+
+@pytest.mark.parametrize("name", ["city_summary", "exceedance_clusters", "dust_travel_lags", "identical_series_cities"])
+def test_a_result_survives_the_loss_of_everything_that_executors_hold(spark, data_dirs, name):
+    result = JOBS[name](spark, data_dirs["hostile"])
+    result.collect()
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for rdd_id in spark._jsc.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(rdd_id, True)
+    assert_matches_sql(result, cross_check_sql(JOBS[name]), data_dirs["hostile"])

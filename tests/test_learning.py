@@ -110,6 +110,7 @@ def test_rising_wind_does_not_hide_rising_emissions(spark):
         wind, emissions = chance.uniform(2, 20) * (1 + hour / 1000), 1 + hour / 10_000
         no2 = 100 * emissions * (2 + math.sin(hour * math.pi / 12)) / math.sqrt(1 + wind)
         rows.append(("A", at(hour), at(hour).date(), no2, chance.uniform(0, 30), wind, 0.0))
+    rows.append(("A", at(100.5), day(4), 50.0, -9e9, None, None))
     rows.append(("No weather", at(0), day(0), 5.0, None, None, None))
     schema = "city string, ts timestamp_ntz, day date, no2 double, temp_c double, wind_kmh double, rain_mm double"
     days = normalize_no2(small_frame(spark, rows, schema)).toPandas().set_index(["city", "day"]).sort_index()
@@ -117,4 +118,5 @@ def test_rising_wind_does_not_hide_rising_emissions(spark):
     assert last.no2 < first.no2
     assert last.no2_normalized / first.no2_normalized == pytest.approx(1.21, abs=0.02)
     assert last.trend_per_30_days > 0
+    assert days.loc[("A", day(4))][["hours", "weather_hours"]].tolist() == [25, 24]
     assert days.loc["No weather", "no2_normalized"].tolist() == [5.0]

@@ -7,8 +7,9 @@ from calima.operators import checks, profiling
 from calima.operators.gate import RULES, Evidence, Rule, rule_results, verdicts
 from calima.operators.rollups import air_days, daily_figures
 from calima.operators.staging import stage_air, stage_hourly
+from calima.plans.quality import quality_report
 from calima.runtime import checkpoint
-from tests.building import at, day, listed, past_air, rows_of, series, table, text_at
+from tests.building import at, day, listed, past_air, rows_of, series, table, text_at, write_tables
 
 
 def evidence(spark, extra_air=(), cities=("A", "B"), days=3, today=2):
@@ -52,11 +53,13 @@ def test_a_repeated_hour_is_caught(spark):
     assert judge(doubled) == ({"unique_hour": 96}, False)
 
 
-def test_callers_can_add_rules(spark):
-    needs_ozone = Rule("has_ozone", "error", lambda tables: tables.daily.where("o3_max IS NULL"))
-    assert judge(evidence(spark), [*RULES, needs_ozone]) == ({"has_ozone": 4}, False)
+def test_callers_can_add_rules_on_any_column(spark, tmp_path):
+    tables = {"raw_air": series("A", "pm10", [1.0] * 25), "raw_weather": series("A", "temperature_2m", [70.0, 9.0])}
+    heat = Rule("plausible_heat", "warn", lambda evidence: evidence.hourly.where("temp_c > 60"))
+    report = quality_report(spark, write_tables(spark, tmp_path, tables), rules=[*RULES, heat])
+    assert rows_of(report)[-1] == (9, "plausible_heat", "warn", False, 1)
     with pytest.raises(ValueError, match="severity"):
-        Rule("has_ozone", "fatal", needs_ozone.offenders)
+        Rule("plausible_heat", "fatal", heat.offenders)
 
 
 def test_only_particles_have_an_upper_bound_and_the_bounds_pass(spark):

@@ -10,7 +10,8 @@ from calima import cli
 from calima.plans.reports import publish_report
 from calima.sources.releases import Releases
 from calima.sources.warehouse import Warehouse
-from calima.workflows.refresh import Archive, FailedRunsError, Refresh
+from calima.workflows.publishing import NotPublishedError
+from calima.workflows.refresh import Archive, Refresh
 from calima.workflows.salvage import publish_sound_part
 from tests.building import at, body, day, listed, past_air, rows_of, series, table, write_tables
 
@@ -73,7 +74,7 @@ def test_each_network_stays_at_its_last_good_run_from_one_refresh_to_the_next(sp
         (7, "air", "bad_city_list"),
         (7, "weather", "bad_city_list"),
     ]
-    with pytest.raises(FailedRunsError, match="1 blocked, 1 rejected"):
+    with pytest.raises(NotPublishedError, match="1 blocked, 1 rejected"):
         tuesday.signal_failures(strict=True)
 
 
@@ -139,3 +140,12 @@ def test_the_command_line_publishes_a_saved_download_and_fails_on_a_stale_one(sp
     assert cli.main([*command, f"--started-at={at(480)}"]) == 1
     summary = "".join(file.read_text() for file in tmp_path.glob("out/published/releases/*/summary/*.json"))
     assert json.loads(summary)["worst_city"]["city"] == "A"
+
+
+def test_the_command_line_stores_a_result_and_never_publishes_past_the_gate(spark, tmp_path):
+    data = write_tables(spark, tmp_path / "data", {"raw_air": series("A", "pm2_5", [5.0] * 25)})
+    options = [f"--data={data}", f"--out={tmp_path}/out", f"--today={day(2)}"]
+    assert cli.main(["run", "check_freshness", *options]) == 0
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out/results/check_freshness")) == [("A", day(0), 2, False, False)]
+    assert cli.main(["run", "publish_report", *options]) == 1
+    assert Releases(Warehouse(spark, f"{tmp_path}/out/published")).current() is None
