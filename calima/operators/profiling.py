@@ -7,7 +7,7 @@ from calima.functions.columns import row_count
 from calima.functions.decimals import finite, without_negative_zero
 from calima.functions.times import day_of, second_number
 from calima.operators.checks import repeated_keys
-from calima.operators.frames import with_group_values
+from calima.operators.frames import allow_skew_split, with_group_values
 from calima.operators.staging import READING_KEY, aggregate_variables, readable_rows, with_parsed_ts
 from calima.runtime import checkpoint
 
@@ -74,7 +74,8 @@ def identical_series(hourly: DataFrame, column: str = "pm10", min_values: int =
     """The groups of cities whose series of one measure are exactly equal.
 
     A fingerprint that doesn't depend on row order narrows the search, and only cities that share one are
-    compared in full. They are grouped by the series itself, so no pair of cities is ever formed.
+    compared in full. They are grouped by the series itself, so no pair of cities is ever formed. A series
+    holds one value per time, so its length depends on the period and not on how often it was delivered.
     """
     values = checkpoint(hourly.select("city", "ts", without_negative_zero(column).alias(column)).dropna())
     fingerprint = ["value_count", "digest"]
@@ -83,7 +84,7 @@ def identical_series(hourly: DataFrame, column: str = "pm10", min_values: int =
         .agg(row_count().alias("value_count"), F.bit_xor(F.xxhash64("ts", column)).alias("digest"))
         .where(F.col("value_count") >= min_values)
     )
-    suspects = prints.join(repeated_keys(prints, fingerprint), fingerprint, "left_semi")
+    suspects = prints.join(allow_skew_split(repeated_keys(prints, fingerprint)), fingerprint, "left_semi")
     series = checkpoint(
         values.join(suspects, "city")
         .groupBy("city", "value_count")

@@ -102,7 +102,7 @@ class DailyHistory:
 def merge_city_dimension(warehouse: Warehouse, listings: DataFrame) -> DataFrame:
     """Merge one listing per city into the stored ``cities``. Returns them with the ``action`` taken on each.
 
-    The key is verified before the stored table is touched.
+    The result is stored in full as ``city_merge_log``, and its key verified, before ``cities`` is touched.
     """
     merged = warehouse.replace("city_merge_log", merge_cities(warehouse.read("cities"), listings))
     require_city_key(merged)
