@@ -1,5 +1,6 @@
 """General helpers for building column expressions."""
 
+import json
 import operator
 from collections.abc import Iterable
 from functools import reduce
@@ -22,6 +23,11 @@ def row_count() -> Column:
     return F.count(F.lit(1))
 
 
+def long_array(values: Iterable[int]) -> Column:
+    """A constant array of bigints. It reaches the JVM as one text, not as one expression per element."""
+    return F.from_json(F.lit(json.dumps(list(values))), "array<bigint>")
+
+
 def computed_once(expensive: Column) -> Column:
     """A top-level column that later filters read, instead of each getting a copy of its expression.
 

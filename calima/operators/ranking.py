@@ -6,16 +6,16 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from calima.functions.columns import row_count
+from calima.functions.columns import long_array, row_count
 from calima.operators.frames import Keys, with_group_values
-from calima.runtime import checkpoint, small_frame
+from calima.runtime import checkpoint
 
 
 def with_position(rows: DataFrame, order: Sequence[Column], name: str, by: Keys = ()) -> DataFrame:
     """Number each scope's rows from 1 in ``order``.
 
     A whole table is range-sorted across the cluster, numbered within each partition and shifted by the
-    sizes of the partitions before it. Only those sizes are collected and broadcast. With ``by``, each
+    sizes of the partitions before it. Only those sizes are collected. With ``by``, each
     scope is sorted in one task, which suits scopes as small as the city list of a download.
     """
     if by:
@@ -25,9 +25,9 @@ def with_position(rows: DataFrame, order: Sequence[Column], name: str, by: Keys
     )
     slices = sorted(numbered.groupBy("_slice").agg(F.min("_id"), row_count()).collect())
     starts = accumulate((size for _, _, size in slices), initial=1)
-    shifts = [(index, start - first_id) for (index, first_id, _), start in zip(slices, starts, strict=False)]
-    shifted = numbered.join(F.broadcast(small_frame(rows.sparkSession, shifts, "_slice int, _shift bigint")), "_slice")
-    return shifted.select(*rows.columns, (F.col("_id") + F.col("_shift")).alias(name))
+    shifts = {index: start - first_id for (index, first_id, _), start in zip(slices, starts, strict=False)}
+    by_slice = long_array(shifts.get(index, 0) for index in range(max(shifts, default=0) + 1))
+    return numbered.select(*rows.columns, (F.col("_id") + F.get(by_slice, "_slice")).alias(name))
 
 
 def with_rank(rows: DataFrame, score: str, name: str, by: Keys = (), key: str = "city") -> DataFrame:

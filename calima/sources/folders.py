@@ -16,6 +16,11 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    def uri(self) -> str:
+        """The path with its scheme, which means the same on every machine."""
+        system, path = self._resolve()
+        return system.makeQualified(path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         system, path = self._resolve()
         return system.exists(path)
