@@ -25,15 +25,16 @@ _PLAUSIBLE_CELSIUS = (-90, 60)
 _TREND_DAYS = 30
 
 
-def normalize_no2(hourly: DataFrame, max_no2: float = 1000.0) -> DataFrame:
+def normalize_no2(hourly: DataFrame, max_fitted_no2: float = 1000.0) -> DataFrame:
     """Daily NO2 per city as observed and as it would have been in the city's average weather.
 
     ``weather_effect`` is the difference, and ``trend_per_30_days`` the slope of the city's normalised days.
-    Values outside 0 to ``max_no2`` are faults and left out. An hour is adjusted for whatever weather is
-    known of it; ``weather_hours`` counts those with any.
+    Negative values break the range rule and are left out. Hours above ``max_fitted_no2`` count like any other, but
+    don't shape the regression; ``unfitted_hours`` says how many there are. An hour is adjusted for whatever weather
+    is known of it; ``weather_hours`` counts those with any.
     """
     hours = checkpoint(
-        hourly.where(F.col("no2").between(0, max_no2)).select(
+        hourly.where(F.col("no2") >= 0).select(
             "city",
             "ts",
             "day",
@@ -44,12 +45,14 @@ def normalize_no2(hourly: DataFrame, max_no2: float = 1000.0) -> DataFrame:
         )
     )
     effects = [F.col(f"{name}_effect") * (F.col(name) - F.col(f"{name}_usual")) for name in _WEATHER]
+    fitted = F.col("no2") <= max_fitted_no2
     days = (
-        hours.join(weather_effects(hours), "city", "left")
+        hours.join(weather_effects(hours.where(fitted)), "city", "left")
         .groupBy("city", "day")
         .agg(
             row_count().alias("hours"),
             F.count(F.coalesce(*effects)).alias("weather_hours"),
+            F.count_if(~fitted).alias("unfitted_hours"),
             F.avg("no2").alias("no2"),
             F.avg(F.col("no2") * F.exp(-sum(map(or_zero, effects)))).alias("no2_normalized"),
         )

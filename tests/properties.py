@@ -158,7 +158,7 @@ def wind_no_longer_explains_no2(result: pd.DataFrame, data_dir: str, realistic:
     expected = _query(
         data_dir,
         """SELECT city, day, isodow(day) > 5 AS weekend, count(*) AS hours, avg(no2) AS no2, avg(wind_kmh) AS wind
-           FROM hourly WHERE no2 BETWEEN 0 AND 1000 GROUP BY ALL""",
+           FROM hourly WHERE no2 >= 0 GROUP BY ALL""",
     )
     both = _aligned(result, expected, ["city", "day"], ("hours", "no2"))
     assert np.isfinite(both.no2_normalized).all()

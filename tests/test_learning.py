@@ -120,3 +120,10 @@ def test_rising_wind_does_not_hide_rising_emissions(spark):
     assert last.trend_per_30_days > 0
     assert days.loc[("A", day(4))][["hours", "weather_hours"]].tolist() == [25, 24]
     assert days.loc["No weather", "no2_normalized"].tolist() == [5.0]
+
+
+def test_an_extreme_hour_is_reported_but_not_fitted(spark):
+    schema = "city string, ts timestamp_ntz, day date, no2 double, wind_kmh double, temp_c double, rain_mm double"
+    rows = [("A", at(24 * n), day(n), no2, 5.0 * n, 10.0, 0.0) for n, no2 in enumerate([20.0, 20.0, 1500.0])]
+    days = normalize_no2(small_frame(spark, rows, schema))
+    assert rows_of(days, "no2", "no2_normalized", "unfitted_hours") == [(20, 20, 0), (20, 20, 0), (1500, 1500, 1)]
