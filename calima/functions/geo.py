@@ -7,11 +7,12 @@ is a special case, and the trigonometry is done once per place instead of once p
 
 import math
 from collections.abc import Iterable
+from itertools import product
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from calima.functions.columns import ColumnLike, as_column
+from calima.functions.columns import ColumnLike, as_column, long_array
 
 EARTH_RADIUS_KM = 6371.0
 
@@ -19,6 +20,9 @@ EARTH_RADIUS_KM = 6371.0
 MIN_CELL_KM = 1 / 64
 _CELLS_PER_AXIS = 2**20
 
+# Geometric shortcuts leave this much room for floating-point error.
+MARGIN_KM = 1e-6
+
 _AXES = ("x", "y", "z")
 
 
@@ -51,21 +55,42 @@ def cell_of(place: ColumnLike, size_km: Column | float) -> Column:
     return cell_number(*[F.floor(axis / size_km) for axis in axes_km(place)])
 
 
-def cell_number(x: Column, y: Column, z: Column) -> Column:
+def cell_number(x: Column | int, y: Column | int, z: Column | int) -> Column | int:
     """A cube's three indexes as one number, which is much faster to join on."""
     return (x * _CELLS_PER_AXIS + y) * _CELLS_PER_AXIS + z
 
 
+def neighbour_cells(cell: Column, steps: int) -> Column:
+    """The numbers of the cubes at most ``steps`` from a cube on every axis, itself included."""
+    offsets = long_array(cell_number(*offset) for offset in product(range(-steps, steps + 1), repeat=3))
+    return F.transform(offsets, lambda offset: cell + offset)
+
+
 def bounding_box(place: ColumnLike) -> Column:
     """An aggregate: the ``low`` and ``high`` end of a group's places on each axis."""
     return F.array(*[F.struct(F.min(axis).alias("low"), F.max(axis).alias("high")) for axis in axes_km(place)])
 
 
-def chords_to_box_km(place: ColumnLike, box: ColumnLike) -> tuple[Column, Column]:
-    """The straight distances from a place to the nearest and to the farthest point of a bounding box."""
-    box = as_column(box)
-    offsets = [(box[index]["low"] - axis, axis - box[index]["high"]) for index, axis in enumerate(axes_km(place))]
-    return _length(F.greatest(*pair, F.lit(0.0)) for pair in offsets), _length(F.least(*pair) for pair in offsets)
+def box_of(place: ColumnLike) -> Column:
+    """The bounding box of a single place."""
+    return F.array(*[F.struct(axis.alias("low"), axis.alias("high")) for axis in axes_km(place)])
+
+
+def chords_between_km(box: ColumnLike, other: ColumnLike) -> tuple[Column, Column]:
+    """The least and the greatest straight distance between a point of one bounding box and a point of another."""
+    gaps = [(b["low"] - a["high"], a["low"] - b["high"]) for a, b in zip(_sides(box), _sides(other), strict=True)]
+    return _length(F.greatest(*pair, F.lit(0.0)) for pair in gaps), _length(F.least(*pair) for pair in gaps)
+
+
+def piece_of(place: ColumnLike, box: ColumnLike, cuts: Column | int) -> Column:
+    """A name for the cube that holds a place, when the longest side of its box is cut into ``cuts`` cubes."""
+    longest = F.greatest(*[side["high"] - side["low"] for side in _sides(box)])
+    shares = [F.try_divide(axis - side["low"], longest) for axis, side in zip(axes_km(place), _sides(box), strict=True)]
+    return F.concat_ws(".", *[F.least(F.floor(share * cuts), F.lit(cuts - 1)) for share in shares])
+
+
+def _sides(box: ColumnLike) -> list[Column]:
+    return [as_column(box)[index] for index in range(len(_AXES))]
 
 
 def _length(parts: Iterable[Column]) -> Column:

@@ -2,18 +2,27 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from calima.functions.columns import row_count
-from calima.functions.geo import bounding_box, cell_of, chord_km, chords_to_box_km, distance_km
+from calima.functions.geo import (
+    MARGIN_KM,
+    bounding_box,
+    cell_of,
+    chord_km,
+    chords_between_km,
+    distance_km,
+    neighbour_cells,
+    piece_of,
+)
 from calima.operators.components import connected_components
-from calima.operators.frames import allow_skew_split, with_group_values
-from calima.operators.neighbours import NEARBY_KM, located, with_cells_around
+from calima.operators.frames import stack, with_group_values
+from calima.operators.neighbours import NEARBY_KM, located
 from calima.runtime import checkpoint
 
-# Geometric shortcuts leave this much room for floating-point error.
-_MARGIN_KM = 1e-6
+# A crowded part is cut this often along its longest side. One with few cities is cut so finely that they all part.
+_CROWD, _CROWD_CUTS, _FINE_CUTS = 32, 4, 2**30
 
 
 def exceedance_events(daily: DataFrame, cities: DataFrame, radius_km: float = NEARBY_KM) -> DataFrame:
@@ -22,11 +31,11 @@ def exceedance_events(daily: DataFrame, cities: DataFrame, radius_km: float = NE
     Neighbours are at most ``radius_km`` and one day apart. Cells are so small that everything inside one
     is linked, so the graph has one node per cell and day, however many cities crowd into it.
     """
-    size_km = (chord_km(radius_km) - _MARGIN_KM) / math.sqrt(3)
+    size_km = (chord_km(radius_km) - MARGIN_KM) / math.sqrt(3)
     in_cells = located(cities).withColumn("cell", cell_of("place", size_km))
-    over = checkpoint(daily.where("pm10_over_who").select("city", "day").join(in_cells, "city"))
-    components = connected_components(_cell_links(over, _cells_in_reach(in_cells, radius_km, size_km), radius_km))
-    members = over.select("city", "day", _node("cell", "day").alias("node")).join(components, "node")
+    over = daily.where("pm10_over_who").select("city", "day").join(in_cells, "city")
+    over = checkpoint(over.withColumn("node", F.concat_ws(" ", "cell", F.unix_date("day"))))
+    members = over.select("city", "day", "node").join(connected_components(_links(over, radius_km)), "node")
     first = F.min(F.struct("day", "city"))
     event = [
         first["day"].alias("event_day"),
@@ -38,31 +47,41 @@ def exceedance_events(daily: DataFrame, cities: DataFrame, radius_km: float = NE
     return with_group_values(members, ["component"], event, ["city", "day"]).drop("node", "component")
 
 
-def _cells_in_reach(in_cells: DataFrame, radius_km: float, size_km: float) -> DataFrame:
-    """For each city, the cells whose cities' bounding box is within the radius. Links need one direction only."""
-    boxes = in_cells.groupBy("cell").agg(bounding_box("place").alias("box"))
-    nearest, _ = chords_to_box_km("place", "box")
-    return (
-        with_cells_around(in_cells.withColumnRenamed("cell", "home"), radius_km, size_km)
-        .where(F.col("home") <= F.col("cell"))
-        .join(allow_skew_split(boxes), "cell")
-        .where(nearest <= chord_km(radius_km) + _MARGIN_KM)
-        .select("city", F.col("cell").alias("other_cell"))
+def _nearby_nodes(over: DataFrame) -> DataFrame:
+    """``(src, dst)``: the nodes at most two cells and one day apart, in one direction, and each with itself."""
+    nodes = over.select("node", "cell", "day").distinct()
+    cells = nodes.select("cell").distinct()
+    around = cells.withColumn("other", F.explode(neighbour_cells(F.col("cell"), 2))).where("cell <= other")
+    asked = nodes.join(around.join(cells.toDF("other"), "other"), "cell").selectExpr(
+        "node AS src", "other AS cell", "explode(array(day - 1, day, day + 1)) AS day"
     )
+    return asked.join(nodes, ["cell", "day"]).selectExpr("src", "node AS dst")
 
 
-def _cell_links(over: DataFrame, reach: DataFrame, radius_km: float) -> DataFrame:
-    """The edges between cell-days. The semi join stops at the first close city, so no pair of cities is emitted."""
-    probes = (
-        over.join(reach, "city")
-        .withColumn("other_day", F.explode(F.array(*[F.date_add("day", step) for step in (-1, 0, 1)])))
-        .withColumn("dst", _node("other_cell", "other_day"))
-        .select(_node("cell", "day").alias("src"), "dst", "place")
-    )
-    targets = over.select(_node("cell", "day").alias("node"), F.col("place").alias("other_place"))
-    close = (F.col("dst") == F.col("node")) & (distance_km("place", "other_place") <= radius_km)
-    return probes.join(targets, close, "left_semi").select("src", "dst").distinct()
-
+def _links(over: DataFrame, radius_km: float) -> DataFrame:
+    """The pairs of nodes that hold two cities within the radius, found without pairing their cities.
 
-def _node(cell: str, day: str) -> Column:
-    return F.concat_ws(" ", cell, F.unix_date(day))
+    Two parts are linked if one sample city of each is close enough, and apart if their bounding boxes are. Pairs
+    of nodes that stay undecided are tried again with the pieces of just the parts in question.
+    """
+    members = over.selectExpr("node AS parent", "node AS part", "place")
+    undecided, links = _nearby_nodes(over).selectExpr("*", "src AS one_parent", "dst AS other_parent"), []
+    nearest, farthest = chords_between_km("one.box", "other.box")
+    linked = distance_km("one.sample", "other.sample") <= radius_km
+    while True:
+        summary = bounding_box("place").alias("box"), F.min("place").alias("sample"), row_count().alias("n")
+        parts = members.groupBy("parent", "part").agg(F.struct("part", *summary)).drop("part")
+        met = undecided.join(parts.toDF("one_parent", "one"), "one_parent")
+        met = met.join(parts.toDF("other_parent", "other"), "other_parent")
+        met = checkpoint(met.where(nearest <= chord_km(radius_km) + MARGIN_KM))
+        links.append(met.where(linked).select("src", "dst").distinct())
+        # Between two single places the least and the greatest distance agree, and their samples have decided.
+        still_open = checkpoint(met.where(~linked & (nearest < farthest)).join(links[-1], ["src", "dst"], "left_anti"))
+        if still_open.isEmpty():
+            return checkpoint(stack(links))
+        undecided = still_open.selectExpr("src", "dst", "one.part AS one_parent", "other.part AS other_parent")
+        to_cut = still_open.select(F.inline(F.array("one", "other"))).distinct()
+        piece = piece_of("place", "box", F.when(F.col("n") > _CROWD, _CROWD_CUTS).otherwise(_FINE_CUTS))
+        members = members.join(to_cut, "part").select(
+            F.col("part").alias("parent"), F.concat_ws("/", "part", piece).alias("part"), "place"
+        )

@@ -1,94 +1,118 @@
 """Cities that are far dirtier than their surroundings, found without pairing each city with its neighbours.
 
-The map is a tree of *parts*: cells, the smaller cells inside them, and at the bottom single places. A
-city's circle is covered by the largest parts that lie wholly inside it, so only its rim is looked at
-place by place. Cities with the same cover form an *area* and share one histogram per day.
+The map is a tree of *parts*: grid cells, split again and again where they are crowded. The cities of a leaf are
+judged together. What lies within the radius of all of them reaches the leaf as one histogram per day, merged from
+the largest parts possible; only the places on the rim come singly.
 """
 
-from functools import partial
-
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from calima.functions.columns import row_count
 from calima.functions.decimals import MILLION, millionths
-from calima.functions.geo import bounding_box, cell_of, chord_km, chords_to_box_km
-from calima.operators.frames import allow_skew_split, stack
-from calima.operators.histograms import value_at, with_positions
-from calima.operators.neighbours import NEARBY_KM, located, with_cells_around
-from calima.runtime import checkpoint, concurrently
-
-# The sizes of the nested cells, as fractions of the radius.
-_CELL_FRACTIONS = (1, 1 / 4, 1 / 32)
+from calima.functions.geo import (
+    MARGIN_KM,
+    bounding_box,
+    box_of,
+    cell_of,
+    chord_km,
+    chords_between_km,
+    neighbour_cells,
+    piece_of,
+)
+from calima.operators.circle_medians import CircleMedians
+from calima.operators.frames import stack
+from calima.operators.neighbours import NEARBY_KM, located
+from calima.runtime import checkpoint
+
+_DAYS_PER_GROUP = 8
+_READING = ["x", "y", "z", "day", "value"]
+_JUDGED = "x double, y double, z double, day date, value double, neighbours bigint, median double"
 
 
 def hotspots(
-    daily: DataFrame, cities: DataFrame, radius_km: float = NEARBY_KM, factor: float = 1.5, min_neighbours: int = 3
+    daily: DataFrame,
+    cities: DataFrame,
+    radius_km: float = NEARBY_KM,
+    factor: float = 1.5,
+    min_neighbours: int = 3,
+    leaf_places: int = 16_384,
 ) -> DataFrame:
     """The city-days whose PM10 is more than ``factor`` times the median of the other cities within the radius.
 
-    An area's histogram includes the city itself. Leaving it out moves the median by at most one position,
-    so three values around the middle serve all the area's cities.
+    A task holds a few days of at most ``leaf_places`` places and their rim. Cities at one place with one value
+    are a single weighted row there.
     """
-    places = _with_paths(located(cities), radius_km)
-    inputs = [daily.select("city", "day", "pm10").dropna(), _covers(places, radius_km)]
-    readings, covers = concurrently(daily.sparkSession, [partial(checkpoint, rows) for rows in inputs])
-    # An area is named by a 128-bit digest of its parts, so that no cover has to be gathered in one row.
-    digest = F.array(*[F.bit_xor(F.xxhash64(F.lit(half), "part")) for half in range(2)])
-    areas = covers.groupBy("spot").agg(digest.alias("area"))
-    area_covers = covers.join(areas.groupBy("area").agg(F.min("spot").alias("spot")), "spot")
-    middles = _middle_values(readings, places, area_covers).where(F.col("neighbours") >= min_neighbours)
-
-    own, middle = millionths("pm10"), F.col("middle")
-    lower, upper = (F.when(middle[index] < own, middle[index]).otherwise(middle[index + 1]) for index in range(2))
-    median = F.when(F.col("neighbours") % 2 == 1, lower).otherwise((lower + upper) / 2)
-    compared = readings.join(places.join(areas, "spot"), "city").join(allow_skew_split(middles), ["area", "day"])
-    return compared.where(own > factor * median).select(
-        "city", "day", "pm10", "neighbours", (median / MILLION).alias("neighbour_median")
+    reach = chord_km(radius_km)
+    places = located(cities)
+    paths, levels = _split_crowds(places.select("place").distinct(), 2 * radius_km, leaf_places)
+    readings = daily.select("city", "day", "pm10").dropna().join(places.join(paths, "place"), "city")
+    readings = checkpoint(readings.withColumn("value", millionths("pm10")))
+
+    def judge(group: pa.Table) -> pa.Table:
+        points = np.column_stack([group[axis].to_numpy() for axis in "xyz"])
+        days, values, weights, own = (group[name].to_numpy() for name in ("day", "value", "weight", "own"))
+        found = []
+        for day in np.unique(days):
+            rows = np.flatnonzero(days == day)
+            circles = CircleMedians(points[rows], values[rows], weights[rows], reach, factor, min_neighbours)
+            high, neighbours, medians = circles.outliers(np.flatnonzero(own[rows]))
+            found.append((rows[high], neighbours, medians))
+        rows, neighbours, medians = map(np.concatenate, zip(*found, strict=True))
+        judged = group.select(_READING).take(rows)
+        return judged.append_column("neighbours", [neighbours]).append_column("median", [medians])
+
+    surroundings = _surroundings(readings, checkpoint(_covers(levels, reach)), reach)
+    groups = surroundings.withColumn("period", F.floor(F.unix_date("day") / _DAYS_PER_GROUP)).groupBy("leaf", "period")
+    high = groups.applyInArrow(judge, _JUDGED)
+    return readings.select("*", "place.*").join(high, _READING).select(
+        "city", "day", "pm10", "neighbours", (F.col("median") / MILLION).alias("neighbour_median")
     )
 
 
-def _with_paths(places: DataFrame, radius_km: float) -> DataFrame:
-    """Add the ``path`` of parts that hold each place, from the largest cell down to its own ``spot``."""
-    spot = F.concat_ws(" ", "place.lat", "place.lon")
-    cells = [_part(level, cell_of("place", radius_km * share)) for level, share in enumerate(_CELL_FRACTIONS)]
-    return places.withColumns({"spot": spot, "path": F.array(*cells, spot)})
-
-
-def _part(level: int, cell: Column) -> Column:
-    return F.concat(F.lit(f"{level}:"), cell.cast("string"))
-
-
-def _covers(places: DataFrame, radius_km: float) -> DataFrame:
-    """``(spot, part)``: disjoint parts that together hold exactly the places within the radius of the spot."""
-    spots = places.drop("city").distinct()
-    parts = (
-        spots.select("place", "path", F.posexplode("path").alias("level", "part"))
-        .groupBy(F.get("path", F.col("level") - 1).alias("parent"), "part")
-        .agg(bounding_box("place").alias("box"))
-    )
-    touches, fits = (chord <= chord_km(radius_km) for chord in chords_to_box_km("place", "box"))
-    top_cell = _part(0, F.col("cell"))
-    on_rim, inside = with_cells_around(spots, radius_km, radius_km).withColumn("part", top_cell), []
-    for _ in _CELL_FRACTIONS:
-        children = on_rim.select("spot", "place", F.col("part").alias("parent")).join(parts, "parent")
-        inside.append(children.where(fits).select("spot", "part"))
-        on_rim = children.where(touches & ~fits)
-    return stack(inside)
-
-
-def _middle_values(readings: DataFrame, places: DataFrame, area_covers: DataFrame) -> DataFrame:
-    """Per area and day, the ``neighbours`` of any one city, and the three ``middle`` values in millionths."""
-    members = places.select("city", F.explode("path").alias("part")).join(area_covers, "part", "left_semi")
-    histograms = (
-        readings.join(members, "city")
-        .groupBy("part", "day", millionths("pm10").alias("value"))
-        .agg(row_count().alias("weight"))
-        .join(area_covers, "part")
-        .groupBy("area", "day", "value")
-        .agg(F.sum("weight").alias("weight"))
-    )
-    first = F.floor(F.col("total") / 2) - 1
-    middle = F.array(*[value_at(first + step) for step in range(3)])
-    positioned = with_positions(histograms, ["area", "day"])
-    return positioned.groupBy("area", "day").agg((F.max("total") - 1).alias("neighbours"), middle.alias("middle"))
+def _split_crowds(spots: DataFrame, cell_km: float, leaf_places: int) -> tuple[DataFrame, list[DataFrame]]:
+    """Each place's ``path`` of parts down to its leaf, and the parts of each level of the tree."""
+    cell = cell_of("place", cell_km).cast("string")
+    spots, paths, levels = spots.withColumns({"parent": cell, "part": cell, "path": F.array(cell)}), [], []
+    while True:
+        is_leaf = (F.count_distinct("place.x", "place.y", "place.z") <= leaf_places).alias("is_leaf")
+        parts = checkpoint(spots.groupBy("parent", "part").agg(bounding_box("place").alias("box"), is_leaf))
+        levels.append(parts)
+        if parts.where("NOT is_leaf").isEmpty():
+            return stack([*paths, spots]).select("place", "path"), levels
+        placed = checkpoint(spots.join(parts, ["parent", "part"]))
+        paths.append(placed.where("is_leaf"))
+        piece = F.concat_ws("/", "part", piece_of("place", "box", 2))
+        deeper = {"parent": F.col("part"), "part": piece, "path": F.array_append("path", piece)}
+        spots = placed.where("NOT is_leaf").withColumns(deeper).select(spots.columns)
+
+
+def _covers(levels: list[DataFrame], reach: float) -> DataFrame:
+    """For each ``leaf``, disjoint parts that hold all places in reach: wholly ``inside``, or leaves on the rim."""
+    leaves = stack(levels).where("is_leaf").selectExpr("part AS leaf", "box AS leaf_box")
+    around = neighbour_cells(F.substring_index("leaf", "/", 1).cast("bigint"), 1).cast("array<string>")
+    undecided, covers = leaves.withColumn("parent", F.explode(around)), []
+    nearest, farthest = chords_between_km("leaf_box", "box")
+    for parts in levels:
+        met = undecided.join(parts, "parent").where(nearest <= reach + MARGIN_KM)
+        met = met.withColumn("inside", farthest < reach - MARGIN_KM)
+        covers.append(met.where("inside OR is_leaf").select("leaf", "leaf_box", "part", "inside"))
+        undecided = met.where("NOT inside AND NOT is_leaf").selectExpr("leaf", "leaf_box", "part AS parent")
+    return stack(covers)
+
+
+def _surroundings(readings: DataFrame, covers: DataFrame, reach: float) -> DataFrame:
+    """Per leaf: its ``own`` readings without weight, those of its rim, and those inside, which need no position."""
+    tallies = readings.groupBy("path", "place", "day", "value").agg(row_count().alias("weight"))
+    of_leaves = tallies.withColumn("part", F.element_at("path", -1)).select("*", "place.*")
+    own = of_leaves.selectExpr("part AS leaf", *_READING, "0L AS weight", "true AS own")
+    nearest, _ = chords_between_km(box_of("place"), "leaf_box")
+    rim = of_leaves.join(covers.where("NOT inside"), "part").where(nearest <= reach + MARGIN_KM)
+
+    whole, total = covers.where("inside").select("leaf", "part"), F.sum("weight").alias("weight")
+    of_parts = tallies.withColumn("part", F.explode("path")).join(whole, "part", "left_semi")
+    histograms = of_parts.groupBy("part", "day", "value").agg(total)
+    inside = histograms.join(whole, "part").groupBy("leaf", "day", "value").agg(total)
+    return stack([own, rim.select("leaf", *_READING, "weight"), inside]).fillna({"own": False})

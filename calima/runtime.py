@@ -1,5 +1,6 @@
 """Shared storage for intermediate results, and running independent Spark actions side by side."""
 
+import sys
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -8,7 +9,7 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -66,6 +67,11 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
         return [future.result() for future in futures]
 
 
+def ship_with_tasks(module: str) -> None:
+    """Let tasks carry the code of a module or package, so that executors don't need this library installed."""
+    cloudpickle.register_pickle_by_value(sys.modules[module])
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A handful of Python rows as a local relation, which needs no Python worker to be read."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

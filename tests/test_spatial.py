@@ -10,10 +10,12 @@ from calima.operators.components import connected_components
 from calima.operators.events import exceedance_events
 from calima.operators.hotspots import hotspots
 from calima.operators.neighbours import nearest_cities
+from calima.operators.rollups import air_days
 from calima.operators.staging import stage_air
 from calima.operators.transport import travel_lags
 from calima.plans import spatial
 from calima.runtime import small_frame
+from calima.sources.tables import Tables
 from tests.building import daily_series, day, past_air, rows_of, series, table, write_tables
 from tests.comparing import assert_matches_sql
 
@@ -50,6 +52,34 @@ def test_grid_search_equals_brute_force(spark, uneven_map, many_partitions, job)
     assert_matches_sql(job(spark, uneven_map), cross_check_sql(job), uneven_map)
 
 
+def test_hotspots_equal_brute_force_however_finely_the_map_is_split(spark, uneven_map, many_partitions):
+    tables = Tables(spark, uneven_map)
+    found = hotspots(air_days(tables["raw_air"]), tables["cities"], leaf_places=40)
+    assert_matches_sql(found, cross_check_sql(spatial.local_pollution_hotspots), uneven_map)
+
+
+def test_hotspots_equal_brute_force_in_a_crowd_wider_than_the_radius(spark, tmp_path):
+    chance = random.Random(9)
+    cities = [(str(number), 10 + chance.random(), 20 + chance.random(), None, 1) for number in range(2000)]
+    levels = {name: [round(chance.uniform(0, 60) * (lat - 9), 1) for _ in range(4)] for name, lat, *_ in cities}
+    air = [row for name, values in levels.items() for row in daily_series(name, "pm10", values)]
+    data, job = write_tables(spark, tmp_path, {"cities": cities, "raw_air": air}), spatial.local_pollution_hotspots
+    assert_matches_sql(job(spark, data), cross_check_sql(job), data)
+
+
+@pytest.mark.parametrize(("degrees_apart", "events"), [(0.54, 2), (0.4697, 2), (0.4693, 1)])
+def test_two_crowds_are_one_event_only_if_their_edges_are_in_reach(spark, degrees_apart, events):
+    crowds = spark.range(80_000).selectExpr(
+        "string(id) AS city",
+        f"10d + id % 2 * {degrees_apart} + id div 2 % 200 / 10000 AS lat",
+        "20d + id div 400 / 10000 AS lon",
+    )
+    clean = small_frame(spark, [("north", 10.3, 20.0), ("south", 10.2, 20.0)], crowds.schema)
+    daily = crowds.selectExpr("city", "date '2026-01-05' AS day", "true AS pm10_over_who")
+    sizes = exceedance_events(daily, crowds.union(clean)).groupBy("event_city").count()
+    assert rows_of(sizes, "count") == [(80_000 // events,)] * events
+
+
 def crowd(spark, spread_degrees):
     """So many cities close together that forming their pairs would never finish."""
     return spark.range(CROWD).selectExpr(
