@@ -2,11 +2,13 @@
 
 Rounded daily means feed later aggregates and limit flags, so an error in the last bit of a sum could
 change a published figure from one run to the next. Values are therefore summed as whole millionths.
-Doubles hold whole numbers exactly up to 2**53, which covers group totals of about a billion. Beyond
-that the sums lose precision like any double rather than overflowing, so an absurd reading reaches the
-range rule instead of stopping the job.
+Doubles hold whole numbers exactly up to 2**53, so the whole multiples of 2**20 in a value are summed apart.
+An absurd reading thus neither swallows the digits of the others nor overflows, and reaches the range rule
+instead of stopping the job.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +16,10 @@ from calima.functions.columns import ColumnLike, as_column
 
 MILLION = 1e6
 
+_BLOCK = 2.0**20
+# From here on a double has no digits left for anything but whole blocks.
+_HUGE = 2.0**53 * _BLOCK
+
 # A number as text, with optional sign and exponent. A cast alone would also take "NaN", "1d" or "0x1p3".
 DECIMAL_NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 
@@ -37,23 +43,35 @@ def rounded_quotient(dividend: Column, divisor: Column, places: int = 1) -> Colu
     return F.round(F.try_divide(dividend * scale, divisor)) / scale
 
 
-def as_fraction(statistic: str, value: ColumnLike) -> tuple[Column, Column]:
-    """The aggregate ``mean``, ``sum`` or ``max`` of a column as a whole dividend and divisor."""
-    match statistic:
-        case "mean":
-            return F.sum(millionths(value)), F.count(value) * MILLION
-        case "sum":
-            return F.sum(millionths(value)), F.lit(MILLION)
-        case "max":
-            return millionths(F.max(value)), F.lit(MILLION)
-    raise ValueError(f"unknown statistic {statistic!r}; use 'mean', 'sum' or 'max'")
+def total_millionths(value: ColumnLike) -> Column:
+    """The aggregate sum of a column in whole millionths."""
+    return F.sum(_blocks(value)) * (_BLOCK * MILLION) + F.sum(millionths(as_column(value) - _blocks(value) * _BLOCK))
 
 
 def exact(statistic: str, value: ColumnLike) -> Column:
-    """The double nearest to the true statistic: equal decimal results compare as equal."""
-    return F.try_divide(*as_fraction(statistic, value))
+    """The double nearest to the true ``mean``, ``sum`` or ``max``: equal decimal results compare as equal."""
+    return _figure(statistic, value, F.try_divide)
 
 
 def rounded(statistic: str, value: ColumnLike) -> Column:
     """The true statistic to one decimal, halves away from zero."""
-    return rounded_quotient(*as_fraction(statistic, value))
+    return _figure(statistic, value, rounded_quotient)
+
+
+def _figure(statistic: str, value: ColumnLike, divide: Callable[[Column, Column], Column]) -> Column:
+    """The statistic as a quotient of whole numbers, unless it is so large that scaling it could overflow."""
+    match statistic:
+        case "mean":
+            dividend, divisor = total_millionths(value), F.count(value) * MILLION
+            rough = F.try_divide(F.sum(_blocks(value)), F.count(value)) * _BLOCK
+        case "sum":
+            dividend, divisor, rough = total_millionths(value), F.lit(MILLION), F.sum(_blocks(value)) * _BLOCK
+        case "max":
+            dividend, divisor, rough = millionths(F.max(value)), F.lit(MILLION), F.max(value)
+        case _:
+            raise ValueError(f"unknown statistic {statistic!r}; use 'mean', 'sum' or 'max'")
+    return F.when(F.abs(rough) < _HUGE, divide(dividend, divisor)).otherwise(rough)
+
+
+def _blocks(value: ColumnLike) -> Column:
+    return F.rint(as_column(value) * (1 / _BLOCK))

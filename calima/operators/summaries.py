@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from calima.functions.aggregates import arg_max, count_flagged
 from calima.functions.columns import row_count
-from calima.functions.decimals import exact, millionths, rounded, rounded_quotient
+from calima.functions.decimals import exact, finite, rounded, rounded_quotient, total_millionths
 from calima.operators.frames import Keys
 from calima.operators.ranking import first_rows, with_rank
 
@@ -48,12 +48,13 @@ def weekend_contrast(daily: DataFrame, by: Keys = (), column: str = "no2") -> Da
     weekday = F.when(~F.col("weekend"), F.col(column))
     weekend = F.when(F.col("weekend"), F.col(column))
     ratio = rounded_quotient(
-        F.sum(millionths(weekday)) * F.count(weekend), F.sum(millionths(weekend)) * F.count(weekday), places=2
+        total_millionths(weekday) * F.count(weekend), total_millionths(weekend) * F.count(weekday), places=2
     )
+    of_huge_means = F.round(F.try_divide(exact("mean", weekday), exact("mean", weekend)), 2)
     return daily.groupBy(*by, "city").agg(
         rounded("mean", weekday).alias(f"{column}_weekday"),
         rounded("mean", weekend).alias(f"{column}_weekend"),
-        ratio.alias("ratio"),
+        F.coalesce(finite(ratio), of_huge_means).alias("ratio"),
     )
 
 

@@ -22,9 +22,13 @@ from calima.runtime import checkpoint
 OK = "ok"
 RESPONSE_KEY = ["run_id", "source"]
 
-# Spark's JSON readers stop after the first complete value. Inside an envelope that has to be read to its
-# end, a body that goes on after that value fails, too. Entries are read as text and checked afterwards.
-_ENVELOPE = "documents: array<array<struct<hourly: map<string, array<string>>>>>, closed: boolean"
+# Spark's JSON readers stop after the first complete value. Inside an envelope that has to be read to its end, a body
+# that goes on after that value fails, too. The seal is the body's own hash, so a body can't close the envelope itself.
+_ENVELOPE = "struct<documents: array<array<{item}>>, seal: bigint, misfit: string>"
+# Entries are read as text and checked afterwards.
+_ITEM = "struct<hourly: map<string, array<string>>>"
+# The texts, quotes included, that the reader makes of numbers too large for a double.
+_OVERFLOWS = ['"Infinity"', '"-Infinity"']
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
 
 
@@ -35,14 +39,15 @@ def parse(responses: DataFrame) -> DataFrame:
     items. Without one, ``items`` holds each item's ``times`` and its ``series`` of numbers by variable,
     and ``row_count`` is the number of long rows that they make.
     """
-    blocks = F.col("blocks")
+    blocks, texts = F.col("blocks"), F.col("texts")
     fault = (
         F.when(F.exists(blocks, lambda block: block["time"].isNull()), "missing_key")
         .when(F.exists(blocks, lambda block: F.size(_ragged_series(block)) > 0), "ragged")
-        .when(_has_bad_entry(blocks), "bad_entry")
+        .when(_has_bad_entry(blocks, texts), "bad_entry")
     )
-    items = F.transform(blocks, _typed_item)
-    checked = _hourly_blocks(responses).withColumn("fault", fault)
+    overflows = F.arrays_overlap(texts, F.lit(_OVERFLOWS))
+    items = F.transform(F.when(overflows, F.transform(blocks, _unquoted)).otherwise(blocks), _typed_item)
+    checked = _hourly_blocks(responses).withColumn("texts", _value_texts(blocks)).withColumn("fault", fault)
     parsed = checked.select(*RESPONSE_KEY, "got", "fault", F.when(F.col("fault").isNull(), items).alias("items"))
     sizes = F.transform("items", lambda item: _length(item["times"]) * F.size(item["series"]))
     return parsed.withColumn("row_count", F.aggregate(sizes, F.lit(0).cast("bigint"), lambda total, size: total + size))
@@ -123,25 +128,39 @@ def load_counts(runs: DataFrame, responses: DataFrame, run_cities: DataFrame) ->
 
 def _hourly_blocks(responses: DataFrame) -> DataFrame:
     """``blocks``, the ``hourly`` object of every item, with null in place of anything of the wrong shape."""
-    body, typed, documents = F.col("body"), F.col("typed"), F.col("envelope.documents")
-    opening = F.regexp_extract(body, r"\A[ \t\r\n]*+([\[{])", 1)
+    body, typed, documents = F.col("body"), F.col("typed"), F.col("documents")
+    opening, seal = F.regexp_extract(body, r"\A[ \t\r\n]*+([\[{])", 1), F.xxhash64(body)
     as_array = F.when(opening == "[", body).when(opening == "{", F.concat(F.lit("["), body, F.lit("]")))
-    text = F.concat(F.lit('{"documents": ['), as_array, F.lit('], "closed": true}'))
-    # The declared schema is the fast way. The few bodies that don't fit it are read again as a variant,
-    # which tells broken JSON from sound JSON with a misshapen part.
-    reread = F.try_variant_get(F.try_parse_json(typed["misfit"]), "$", f"struct<{_ENVELOPE}>")
-    envelope = F.when(typed["misfit"].isNull(), typed.dropFields("misfit")).otherwise(reread)
+    text = F.concat(F.lit('{"documents": ['), as_array, F.lit('], "seal": '), seal.cast("string"), F.lit("}"))
+
+    def opened(envelope: Column) -> Column:
+        return F.when(envelope["misfit"].isNull() & (envelope["seal"] == seal), envelope["documents"])
+
+    # The declared schema is the fast way. The few bodies that don't fit it are read again a layer at a time, which
+    # tells broken JSON from sound JSON with a misshapen part. Strings that look like JSON are first made not to.
+    masked = F.regexp_replace(typed["misfit"], r'"(?=\s*[\[{])', '"?')
+    item_texts = opened(F.from_json(masked, _ENVELOPE.format(item="string"), _STRICT_JSON))
+    reread = F.transform(item_texts, lambda items: F.transform(items, _misshapen_item))
     items = F.get(documents, 0)
-    is_one_value = F.col("envelope.closed") & (F.size(documents) == 1) & ((opening == "[") | (F.size(items) == 1))
+    is_one_value = (F.size(documents) == 1) & ((opening == "[") | (F.size(items) == 1))
     return (
         use_all_cores(responses)
-        .withColumn("typed", computed_once(F.from_json(text, f"struct<{_ENVELOPE}, misfit: string>", _STRICT_JSON)))
-        .withColumn("envelope", computed_once(envelope))
+        .withColumn("typed", computed_once(F.from_json(text, _ENVELOPE.format(item=_ITEM), _STRICT_JSON)))
+        .withColumn("documents", computed_once(F.when(typed["misfit"].isNull(), opened(typed)).otherwise(reread)))
         .select(*RESPONSE_KEY, computed_once(F.when(is_one_value, items["hourly"])).alias("blocks"))
         .withColumn("got", _length(F.col("blocks")))
     )
 
 
+def _misshapen_item(text: Column) -> Column:
+    entries = F.from_json(text, "struct<hourly: map<string, string>>")["hourly"]
+    return F.struct(F.transform_values(entries, lambda _, entry: F.from_json(entry, "array<string>")).alias("hourly"))
+
+
+def _unquoted(block: Column) -> Column:
+    return F.transform_values(block, lambda _, texts: F.transform(texts, lambda text: F.btrim(text, F.lit('"'))))
+
+
 def _series(block: Column) -> Column:
     return F.map_filter(block, lambda name, _: name != "time")
 
@@ -154,12 +173,16 @@ def _ragged_series(block: Column) -> Column:
     return F.map_filter(block, lambda _, values: ~_length(values).eqNullSafe(_length(block["time"])))
 
 
-def _has_bad_entry(blocks: Column) -> Column:
+def _value_texts(blocks: Column) -> Column:
+    return F.array_distinct(F.flatten(F.transform(blocks, lambda block: F.flatten(F.map_values(_series(block))))))
+
+
+def _has_bad_entry(blocks: Column, value_texts: Column) -> Column:
     """Times repeat from city to city and values from hour to hour, so only distinct texts are examined."""
     times = F.array_distinct(F.flatten(F.transform(blocks, lambda block: block["time"])))
-    values = F.array_distinct(F.flatten(F.transform(blocks, lambda block: F.flatten(F.map_values(_series(block))))))
     unreadable = F.exists(times, lambda text: parse_ts(text).isNull())
-    return unreadable | F.exists(values, lambda text: ~text.rlike(rf"\A{DECIMAL_NUMBER}\z"))
+    no_number = F.exists(value_texts, lambda text: ~text.rlike(rf"\A{DECIMAL_NUMBER}\z") & ~text.isin(_OVERFLOWS))
+    return unreadable | no_number
 
 
 def _length(array: Column) -> Column:

@@ -83,6 +83,14 @@ def test_absurd_values_do_not_overflow(spark):
     assert frame.agg(rounded("mean", "v")).first()[0] == pytest.approx(5e299)
 
 
+def test_huge_values_neither_become_infinite_nor_swallow_the_others(spark):
+    groups = [[1e303], [1e303, -1e303], [1.5e308, 1.5e308], [1e17, 50.0, -1e17], [1e17, -1e17, 50.0], [2e6 + 0.1, 0.0]]
+    frame = small_frame(spark, [(key, v) for key, group in enumerate(groups) for v in group], "key int, v double")
+    figures = rows_of(frame.coalesce(1).groupBy("key").agg(rounded("mean", "v"), rounded("max", "v")))
+    assert [mean for _, mean, _ in figures] == [1e303, 0.0, 1.5e308, 16.7, 16.7, 1000000.1]
+    assert [greatest for _, _, greatest in figures] == list(map(max, groups))
+
+
 def test_arg_max_skips_nulls_and_gives_ties_to_the_first_label(spark):
     frame = small_frame(spark, [("a", None), ("d", 2.0), ("c", 2.0), ("b", 1.0)], "label string, v double")
     assert rows_of(frame.agg(arg_max("label", "v"))) == [("c",)]

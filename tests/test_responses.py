@@ -45,6 +45,15 @@ def test_each_fault_gets_the_first_status_that_applies(spark):
         sound + "x": "malformed",
         sound.replace("[1]", "[NaN]"): "malformed",
         sound.replace("[1]", "[1,]"): "malformed",
+        sound + '], "closed": true} junk': "malformed",
+        sound + '], "seal": 0} junk': "malformed",
+        sound.replace("[1]", "5") + "x": "malformed",
+        sound.replace('{"hourly"', '{"a": 1, "a": 2, "hourly"').replace("[1]", "5"): "ragged",
+        sound.replace("[1]", '"[1]"'): "ragged",
+        sound.replace("[1]", "[1e999]"): "ok",
+        sound.replace("[1]", '["1e999"]'): "ok",
+        sound.replace("[1]", '["Infinity"]'): "bad_entry",
+        f"[{sound}]": "missing_key",
         None: "malformed",
         "[]": "wrong_count",
         "[1, 2]": "wrong_count",
@@ -60,6 +69,11 @@ def test_each_fault_gets_the_first_status_that_applies(spark):
     assert rows_of(judged, "run_id", "status") == list(enumerate(statuses.values()))
 
 
+def test_a_number_beyond_doubles_loads_alike_with_and_without_quotes(spark, warehouse):
+    saved = table(spark, "responses", [(1, "air", body([{"pm10": [77, "-1e999"]}], hours=2).replace("77", "-1e999"))])
+    assert rows_of(load_responses(warehouse, saved, city_list(spark, "A")).rows(), "value") == [(float("-inf"),)] * 2
+
+
 def test_a_response_with_too_few_items_is_refused_whole(spark, warehouse):
     saved = table(spark, "responses", [(1, "air", body([{"pm10": 1}] * 2, hours=3))])
     load = load_responses(warehouse, saved, city_list(spark, "A", "B", "C"))
