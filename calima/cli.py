@@ -10,7 +10,6 @@ from pyspark.sql import SparkSession
 
 from calima.jobs import all_jobs
 from calima.measures import SOURCES
-from calima.plans.defaults import FOCUS_CITY
 from calima.plans.refresh import refresh_download
 from calima.session import cluster_session, local_session
 from calima.sources.responses import ragged_arrays
@@ -45,7 +44,8 @@ def _run_job(arguments: argparse.Namespace) -> None:
         "today": arguments.today,
         "focus_city": arguments.focus_city,
         "strict": True,
-        "enforce": [True],
+        "buckets": arguments.buckets,
+        "partition_by": arguments.partition_by,
     }
     accepted = inspect.signature(job).parameters
     options = {name: value for name, value in offered.items() if value and name in accepted}
@@ -57,14 +57,13 @@ def _run_job(arguments: argparse.Namespace) -> None:
 
 def _refresh_download(arguments: argparse.Namespace) -> None:
     files = {source: getattr(arguments, source) for source in SOURCES}
-    refresh = refresh_download(
-        _session(arguments), files, arguments.cities, arguments.out, arguments.started_at, arguments.focus_city
-    )
-    log = refresh.models.read("response_log").drop("run_id")
+    settings = arguments.started_at, arguments.focus_city, arguments.network_id
+    refresh = refresh_download(_session(arguments), files, arguments.cities, arguments.out, *settings)
+    log = refresh.read("response_log").drop("run_id")
     log.show()
     if not log.where("status = 'ragged'").isEmpty():
         ragged_arrays(refresh.archive.responses, refresh.archive.run_cities).drop("run_id").show()
-    refresh.models.read("rule_results").orderBy("position").drop("run_id").show()
+    refresh.read("rule_results").orderBy("position").drop("run_id").show()
     for failure in refresh.failure_reasons().collect():
         logger.error("%s: %s", failure.source or "quality gate", failure.reason)
     refresh.signal_failures(strict=True)
@@ -83,7 +82,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=all_jobs(), metavar="job")
     run.add_argument("--data", required=True, help="folder of the input tables")
     run.add_argument("--out", help="folder for the job's tables; its result goes to results/<job>")
-    run.add_argument("--today", type=date.fromisoformat, default=date.today(), help="the day to judge freshness by")
+    run.add_argument("--today", type=date.fromisoformat, help="the day to judge freshness by; default today")
+    run.add_argument("--buckets", type=int, help="into how many buckets of cities a new merged table is split")
+    run.add_argument("--partition-by", nargs="+", metavar="COLUMN", help="how to partition the hourly table")
     run.set_defaults(command=_run_job)
 
     download = commands.add_parser("refresh", help="publish a report from one saved download")
@@ -94,12 +95,12 @@ def _parser() -> argparse.ArgumentParser:
     download.add_argument(
         "--started-at",
         type=datetime.fromisoformat,
-        default=datetime.now(),
-        help="local time of the download; default now",
+        help="local time of the download; default now, or the start of an unfinished refresh of the same files",
     )
+    download.add_argument("--network-id", type=int, default=1, help="the network whose report this is; default 1")
     download.set_defaults(command=_refresh_download)
 
     for command in (run, download):
-        command.add_argument("--focus-city", default=FOCUS_CITY, help="the city whose NO2 the headline quotes")
+        command.add_argument("--focus-city", help="the city whose NO2 the headline quotes")
         command.add_argument("--local", type=int, metavar="CORES", help="run on this machine instead of the cluster")
     return parser

@@ -3,10 +3,11 @@
 import inspect
 from collections.abc import Callable, Sequence
 from importlib import resources
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from calima.plans import dust, ingest, learning, models, quality, refresh, reports, revisions, series, spatial
+from calima.plans import dust, ingest, learning, models, quality, refresh, reports, revisions, sample, series, spatial
 from calima.streaming import jobs as streams
 
 Job = Callable[..., DataFrame]
@@ -16,10 +17,20 @@ _USES = "-- uses: "
 
 
 def all_jobs() -> dict[str, Job]:
-    """Every public function of the job modules that takes ``(spark, data_dir)``."""
+    """The air-quality jobs by name."""
+    return jobs_of(*_MODULES)
+
+
+def sample_jobs() -> dict[str, Job]:
+    """``all_jobs``, with the date and the focus city of the sample tables for those that need them."""
+    return jobs_of(*_MODULES, sample)
+
+
+def jobs_of(*modules: ModuleType) -> dict[str, Job]:
+    """Every public function of the modules that takes ``(spark, data_dir)``."""
     return {
         name: function
-        for module in _MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__

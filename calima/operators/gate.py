@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from calima.functions.columns import row_count
-from calima.measures import AIR, WEATHER
+from calima.measures import AIR, POLLUTANTS, WEATHER, Measure
 from calima.operators import checks
 from calima.operators.frames import Keys, side_by_side, stack, with_scope_values
 from calima.runtime import small_frame
@@ -22,6 +22,7 @@ class Evidence:
     """The tables that rules look at. All of them carry the ``by`` columns.
 
     ``scopes`` has one row per scope to be judged, with the date ``today`` that freshness is measured from.
+    ``measures`` are those of the hourly table, and give the range rule its bounds.
     """
 
     scopes: DataFrame
@@ -30,13 +31,21 @@ class Evidence:
     hourly: DataFrame
     daily: DataFrame
     by: Keys = ()
+    measures: Sequence[Measure] = POLLUTANTS
 
     @classmethod
     def on(
-        cls, today: date, cities: DataFrame, raw: Mapping[str, DataFrame], hourly: DataFrame, daily: DataFrame
+        cls,
+        today: date | None,
+        cities: DataFrame,
+        raw: Mapping[str, DataFrame],
+        hourly: DataFrame,
+        daily: DataFrame,
+        measures: Sequence[Measure] = POLLUTANTS,
     ) -> "Evidence":
-        """The tables as a single scope."""
-        return cls(small_frame(cities.sparkSession, [(today,)], "today date"), cities, raw, hourly, daily)
+        """The tables as a single scope, judged on ``today`` or else by the clock."""
+        scope = small_frame(cities.sparkSession, [(today or date.today(),)], "today date")
+        return cls(scope, cities, raw, hourly, daily, measures=measures)
 
     def per_network(self) -> "Evidence":
         """Split a single scope into its networks, leaving out cities that belong to none.
@@ -51,6 +60,7 @@ class Evidence:
             hourly=self.hourly.join(members, "city"),
             daily=self.daily.join(members, "city"),
             by=("network_id",),
+            measures=self.measures,
         )
 
 
@@ -83,7 +93,7 @@ RULES = (
     Rule("air_coverage", ERROR, _uncovered(AIR)),
     Rule("weather_coverage", ERROR, _uncovered(WEATHER)),
     Rule("unique_hour", ERROR, lambda e: checks.repeated_keys(e.hourly, [*e.by, "city", "ts"])),
-    Rule("plausible_range", ERROR, lambda e: checks.implausible_hours(e.hourly)),
+    Rule("plausible_range", ERROR, lambda e: checks.implausible_hours(e.hourly, e.measures)),
     Rule("pm2_5_within_pm10", WARN, lambda e: checks.part_above_whole(e.hourly)),
     Rule("completeness", ERROR, lambda e: checks.completeness(e.hourly, e.by).where(~F.col("passed"))),
     Rule("freshness", ERROR, _stale),

@@ -63,7 +63,7 @@ def headline(
     contrast: DataFrame,
     episodes: DataFrame,
     cities: DataFrame,
-    focus_city: str,
+    focus_city: str | None,
     by: Keys = (),
 ) -> DataFrame:
     """One nested row per scope: the period, episode totals, the worst city, the focus city and labels."""

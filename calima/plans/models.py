@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from calima.functions.columns import row_count
 from calima.operators import rollups, staging, summaries
-from calima.operators.frames import stack
+from calima.operators.frames import Keys, stack
 from calima.sources.tables import Tables
 from calima.sources.warehouse import Warehouse
 from calima.workflows.modelling import MODEL_TABLES, Model, store_hourly, store_models
 
 
-def stage_hourly(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stage_hourly(spark: SparkSession, data_dir: str, out_dir: str | None = None, partition_by: Keys = ()) -> DataFrame:
     """Store air and weather side by side, one row per city and hour, without the forecast day."""
-    return store_hourly(Warehouse(spark, out_dir), Tables(spark, data_dir).raw_by_source())
+    return store_hourly(Warehouse(spark, out_dir), Tables(spark, data_dir).raw_by_source(), partition_by=partition_by)
 
 
 def daily_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -44,11 +44,16 @@ def no2_weekday_weekend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_models(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, further_models: Mapping[str, Model] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    further_models: Mapping[str, Model] | None = None,
+    partition_by: Keys = ("day",),
 ) -> DataFrame:
     """Rebuild and store all model tables, and describe each as it is stored."""
     tables, warehouse = Tables(spark, data_dir), Warehouse(spark, out_dir)
-    stored = store_models(warehouse, tables.raw_by_source(), tables["cities"], further_models=further_models)
+    raw, cities = tables.raw_by_source(), tables["cities"]
+    stored = store_models(warehouse, raw, cities, further_models=further_models, partition_by=partition_by)
     return stack(_describe(name, stored[name]) for name in (*MODEL_TABLES, *(further_models or ())))
 
 

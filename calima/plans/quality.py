@@ -1,4 +1,7 @@
-"""Jobs that check the data: the rules of the gate, each on its own, and further monitors."""
+"""Jobs that check the data: the rules of the gate, each on its own, and further monitors.
+
+Freshness is judged by the clock, unless ``today`` names another day.
+"""
 
 from collections.abc import Sequence
 from datetime import date
@@ -9,8 +12,7 @@ from calima.measures import AIR, MEASURES, NO2, PARTICLES, PM2_5, PM10, POLLUTAN
 from calima.operators import checks, gate, profiling, series, staging
 from calima.operators.frames import stack_sources
 from calima.operators.rollups import air_days, daily_figures
-from calima.plans.defaults import LOAD_DATE
-from calima.runtime import checkpoint
+from calima.runtime import checkpoint, stored
 from calima.sources.tables import Tables
 from calima.sources.warehouse import Warehouse
 
@@ -19,7 +21,7 @@ def quality_report(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    today: date = LOAD_DATE,
+    today: date | None = None,
     rules: Sequence[gate.Rule] = gate.RULES,
 ) -> DataFrame:
     """Run every quality rule over the raw, hourly and daily rows, and store the results."""
@@ -28,7 +30,7 @@ def quality_report(
 
 
 def network_quality_gate(
-    spark: SparkSession, data_dir: str, today: date = LOAD_DATE, rules: Sequence[gate.Rule] = gate.RULES
+    spark: SparkSession, data_dir: str, today: date | None = None, rules: Sequence[gate.Rule] = gate.RULES
 ) -> DataFrame:
     """Run the rules for each network separately, so that one bad network doesn't block the others."""
     evidence = _evidence(Tables(spark, data_dir), today, rules).per_network()
@@ -67,9 +69,9 @@ def check_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.completeness(staging.stage_air(Tables(spark, data_dir)["raw_air"], [PM2_5]))
 
 
-def check_freshness(spark: SparkSession, data_dir: str, today: date = LOAD_DATE) -> DataFrame:
+def check_freshness(spark: SparkSession, data_dir: str, today: date | None = None) -> DataFrame:
     """The age of each city's last past day, and whether the city or the whole table is stale."""
-    return checks.city_freshness(Tables(spark, data_dir)["raw_air"], today)
+    return checks.city_freshness(Tables(spark, data_dir)["raw_air"], today or date.today())
 
 
 def check_full_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,5 +120,5 @@ def _evidence(tables: Tables, today: date, rules: Sequence[gate.Rule]) -> gate.E
     """The built-in rules read only the pollutant columns, so the others are staged only for a caller's own rules."""
     raw = tables.raw_by_source()
     sources, measures = ({AIR: raw[AIR]}, POLLUTANTS) if set(rules) <= set(gate.RULES) else (raw, MEASURES)
-    hourly = checkpoint(staging.stage_hourly(sources, measures))
-    return gate.Evidence.on(today, tables["cities"], raw, hourly, checkpoint(daily_figures(hourly, measures)))
+    hourly = stored(staging.stage_hourly(sources, measures))
+    return gate.Evidence.on(today, tables["cities"], raw, hourly, checkpoint(daily_figures(hourly, measures)), measures)

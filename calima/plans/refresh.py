@@ -1,21 +1,26 @@
 """Jobs that take saved downloads all the way to published reports."""
 
+import hashlib
 from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from calima.plans.defaults import FOCUS_CITY
 from calima.runtime import small_frame
 from calima.sources.response_files import read_city_list, read_download
 from calima.sources.tables import SCHEMAS, Tables
 from calima.sources.warehouse import Warehouse
-from calima.workflows.refresh import Archive, Refresh
+from calima.workflows.journal import Journal
+from calima.workflows.outcomes import failure_reasons
+from calima.workflows.refresh import Archive, Refresh, fingerprint
+
+# Stands in for a start time that isn't known yet, so that a download is recognised by its files alone.
+_ANY_TIME = datetime(2000, 1, 1)
 
 
 def full_refresh(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, focus_city: str = FOCUS_CITY, strict: bool = False
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, focus_city: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Replay every saved download through load, models, rules and gate, and report what became of each.
 
@@ -28,7 +33,7 @@ def full_refresh(
 
 
 def published_state_after_runs(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, focus_city: str = FOCUS_CITY
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, focus_city: str | None = None
 ) -> DataFrame:
     """Refresh, and return the city rankings that readers then see: each network's last good run."""
     refresh = _refresh(Tables(spark, data_dir), Warehouse(spark, out_dir), focus_city)
@@ -38,7 +43,7 @@ def published_state_after_runs(
 
 
 def resume_interrupted_refresh(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, focus_city: str = FOCUS_CITY
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, focus_city: str | None = None
 ) -> DataFrame:
     """A recovery drill: stop a refresh just short of publishing, start it anew, and return the published timelines."""
     tables, warehouse = Tables(spark, data_dir), Warehouse(spark, out_dir)
@@ -50,9 +55,8 @@ def resume_interrupted_refresh(
 
 def run_failure_reasons(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """A dry run that publishes nothing and lists why each failing download would be rejected or blocked."""
-    refresh = _refresh(Tables(spark, data_dir), Warehouse(spark, out_dir), FOCUS_CITY)
-    refresh.run(stop_after="judge")
-    return refresh.failure_reasons()
+    rehearsal = _refresh(Tables(spark, data_dir), Warehouse(spark, out_dir).folder("dry_run"))
+    return failure_reasons(rehearsal.run(stop_after="judge").read)
 
 
 def refresh_download(
@@ -60,21 +64,31 @@ def refresh_download(
     files: Mapping[str, str],
     city_list: str,
     out_dir: str,
-    started_at: datetime,
-    focus_city: str = FOCUS_CITY,
+    started_at: datetime | None = None,
+    focus_city: str | None = None,
     network_id: int = 1,
 ) -> Refresh:
-    """Refresh one network's report from a single download: a JSON file per source, and the list it asked for."""
-    run_id = int(f"{started_at:%Y%m%d%H%M%S}")
-    archive = Archive(
-        small_frame(spark, [(run_id, network_id, started_at)], SCHEMAS["fetch_runs"]),
-        read_city_list(spark, city_list).withColumn("run_id", F.lit(run_id)),
-        read_download(spark, files, run_id),
-    )
-    refresh = Refresh(archive, Warehouse(spark, out_dir), focus_city)
-    refresh.run()
+    """Refresh one network's report from a single download: a JSON file per source, and the list it asked for.
+
+    Without ``started_at`` the download counts as made now, or when an unfinished refresh of the same files began.
+    """
+
+    def archive(time: datetime) -> Archive:
+        run_id = int.from_bytes(hashlib.sha256(f"{network_id} {time}".encode()).digest()[:7])
+        return Archive(
+            small_frame(spark, [(run_id, network_id, time)], SCHEMAS["fetch_runs"]),
+            read_city_list(spark, city_list).withColumn("run_id", F.lit(run_id).cast("bigint")),
+            read_download(spark, files, run_id),
+        )
+
+    warehouse = Warehouse(spark, out_dir)
+    contents = fingerprint(archive(started_at or _ANY_TIME).digests())
+    journal = Journal(warehouse.location("downloads"), contents, closing_step="refresh")
+    began = datetime.fromisoformat(journal.note("started_at", str(started_at or datetime.now())))
+    refresh = Refresh(archive(began), warehouse, focus_city)
+    journal.once("refresh", refresh.run)
     return refresh
 
 
-def _refresh(tables: Tables, warehouse: Warehouse, focus_city: str) -> Refresh:
+def _refresh(tables: Tables, warehouse: Warehouse, focus_city: str | None = None) -> Refresh:
     return Refresh(Archive(tables["fetch_runs"], tables["run_cities"], tables["responses"]), warehouse, focus_city)

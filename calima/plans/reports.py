@@ -12,7 +12,6 @@ from calima.operators import gate, reports, summaries
 from calima.operators.episodes import episode_days, episode_ranges
 from calima.operators.frames import side_by_side, stack
 from calima.operators.rollups import air_days, measured_days
-from calima.plans.defaults import FOCUS_CITY, LOAD_DATE
 from calima.runtime import checkpoint, small_frame
 from calima.sources.releases import Releases
 from calima.sources.tables import Tables
@@ -69,7 +68,7 @@ def monthly_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def headline_summary(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, focus_city: str = FOCUS_CITY
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, focus_city: str | None = None
 ) -> DataFrame:
     """Write the headline figures as a nested JSON summary, and return them as read back."""
     tables = Tables(spark, data_dir)
@@ -83,15 +82,15 @@ def publish_report(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    today: date = LOAD_DATE,
-    focus_city: str = FOCUS_CITY,
-    enforce: Sequence[bool] = (False, True),
+    today: date | None = None,
+    focus_city: str | None = None,
+    enforce: Sequence[bool] = (True,),
     strict: bool = False,
 ) -> DataFrame:
-    """Publish the whole history's report through the gate: first with all rules as warnings, then with errors blocking.
+    """Publish the whole history's report if the quality gate allows it.
 
-    There is one attempt for each entry of ``enforce``; pass ``[True]`` for a plain gated run. Returns each
-    attempt's verdict with what readers can see after it. With ``strict``, a blocked attempt raises instead.
+    There is one attempt for each entry of ``enforce``; in a drill, ``False`` treats all rules as warnings. Returns
+    each attempt's verdict with what readers can see after it. With ``strict``, a blocked attempt raises instead.
     """
     tables, warehouse = Tables(spark, data_dir), Warehouse(spark, out_dir)
     models, releases = warehouse.folder("models"), Releases(warehouse.folder("published"))

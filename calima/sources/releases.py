@@ -2,6 +2,9 @@
 
 import uuid
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from calima.sources.warehouse import Warehouse
 
 
@@ -15,13 +18,17 @@ class Releases:
     def __init__(self, warehouse: Warehouse):
         self._releases = warehouse.folder("releases")
         self._commits = warehouse.location("commits")
+        self._opened: dict[str, Warehouse] = {}
+        self._named: dict[tuple[str, str], set[str]] = {}
 
     @staticmethod
     def new_name() -> str:
         return f"release_{uuid.uuid4().hex}"
 
     def tables(self, name: str) -> Warehouse:
-        return self._releases.folder(name)
+        if name not in self._opened:
+            self._opened[name] = self._releases.folder(name)
+        return self._opened[name]
 
     def current_name(self) -> str | None:
         numbers = self._commit_numbers()
@@ -32,6 +39,22 @@ class Releases:
         name = self.current_name()
         return self.tables(name) if name else None
 
+    def read_indexed(self, index: str, table: str) -> DataFrame:
+        """Each run's rows of ``table``, from the ``release`` that the current ``index`` table names for the run.
+
+        The rows come with the index's other columns. All releases are read by one scan.
+        """
+        name = self.current_name()
+        if name is None:
+            raise FileNotFoundError("nothing has been committed yet")
+        entries = self.tables(name).read(index)
+        if (name, index) not in self._named:
+            self._named[name, index] = {name, *(each for (each,) in entries.select("release").distinct().collect())}
+        others = [self._releases.location(each) for each in sorted(self._named[name, index] - {name})]
+        release = F.regexp_extract("_metadata.file_path", rf"/([^/]+)/{table}/[^/]+\z", 1)
+        rows = self.tables(name).read(table, also_in=others).withColumn("release", release)
+        return entries.join(rows, ["release", "run_id"]).drop("release")
+
     def commit(self, name: str) -> None:
         """Make a completely written release the current one. Doing so again changes nothing."""
         if self.current_name() != name:

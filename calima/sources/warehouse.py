@@ -1,6 +1,7 @@
 """A folder of tables that are replaced in full."""
 
-from collections.abc import Callable, Mapping
+import json
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,9 @@ from calima.sources.folders import Location
 
 _MARKER = "_calima"
 
+# JSON has no types of its own, so a JSON table keeps them in a file of this name.
+_JSON_SCHEMA = "_schema"
+
 
 class Warehouse:
     """Named tables under ``root``, or under a new folder in the shared checkpoint folder.
@@ -36,23 +40,34 @@ class Warehouse:
     def folder(self, name: str) -> "Warehouse":
         return Warehouse(self.spark, self.location(name).path)
 
-    def read(self, name: str) -> DataFrame:
-        reader = self.spark.read
-        if name in self._schemas:
-            reader = reader.schema(self._schemas[name])
-        return reader.parquet(self.location(name).path)
-
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+    def read(self, name: str, also_in: Sequence[Location] = ()) -> DataFrame:
+        """A table, together with those of the same name and format in the warehouses ``also_in``."""
+        paths = [self.location(name).path, *((root / name).path for root in also_in)]
+        types = self.location(name) / _JSON_SCHEMA
+        if name not in self._schemas:
+            if types.exists():
+                return self.spark.read.json(paths, StructType.fromJson(json.loads(types.read_text())), mode="FAILFAST")
+            return self.spark.read.schema(self.spark.read.parquet(paths[0]).schema).parquet(*paths)
+        schema = self._schemas[name]
+        return self.spark.read.schema(schema).parquet(*paths).select(schema.names)
+
+    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store ``rows`` in place of any earlier version, typed even if empty, and read them back."""
-        rows.write.mode("overwrite").parquet(self.location(name).path)
+        table = self.location(name)
+        gathered = rows.hint("rebalance", *partition_by) if partition_by else rows
+        gathered.write.option("partitionOverwriteMode", "static").parquet(table.path, "overwrite", list(partition_by))
+        if partition_by and not any("=" in entry for entry in table.names()):
+            rows.limit(0).write.parquet(table.path, "append")
         self._schemas[name] = rows.schema
         return self.read(name)
 
     def replace_json(self, name: str, rows: DataFrame) -> DataFrame:
         """Store one JSON document per row, with ISO dates and with null fields kept, and read them back."""
-        path = self.location(name).path
-        rows.write.mode("overwrite").json(path, ignoreNullFields=False, dateFormat="yyyy-MM-dd")
-        return self.spark.read.json(path, rows.schema, mode="FAILFAST")
+        table = self.location(name)
+        rows.write.mode("overwrite").json(table.path, ignoreNullFields=False, dateFormat="yyyy-MM-dd")
+        table.add_file(_JSON_SCHEMA, rows.schema.json())
+        self._schemas.pop(name, None)
+        return self.read(name)
 
     def replace_all(self, tables: Mapping[str, DataFrame | Callable[[], DataFrame]]) -> dict[str, DataFrame]:
         """Replace, at the same time, several tables of which none reads another.

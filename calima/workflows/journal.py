@@ -12,11 +12,15 @@ _INPUT = "_input"
 
 
 class Journal:
-    """Continues the latest attempt in ``folder`` if that had the same ``fingerprint``, else opens a new one."""
+    """Continues the latest attempt in ``folder`` if that had the same ``fingerprint``, else opens a new one.
 
-    def __init__(self, folder: Location, fingerprint: str, resume: bool = True):
+    An attempt that has finished the ``closing_step`` isn't continued either.
+    """
+
+    def __init__(self, folder: Location, fingerprint: str, resume: bool = True, closing_step: str | None = None):
         attempts = folder.names()
-        if resume and attempts and _recorded_input(folder / attempts[-1]) == fingerprint:
+        closed = attempts and closing_step and (folder / attempts[-1] / closing_step).exists()
+        if resume and attempts and not closed and _recorded_input(folder / attempts[-1]) == fingerprint:
             self.attempt_id = attempts[-1]
         else:
             number = int(attempts[-1].split("_")[0]) + 1 if attempts else 1
@@ -24,7 +28,13 @@ class Journal:
             (folder / self.attempt_id).add_file(_INPUT, fingerprint)
         self._attempt = folder / self.attempt_id
 
-    def once(self, name: str, step: Callable[[], None]) -> None:
+    def note(self, name: str, text: str) -> str:
+        """What this attempt noted under ``name`` the first time, which is ``text`` if that is now."""
+        if not (self._attempt / name).exists():
+            self._attempt.add_file(name, text)
+        return (self._attempt / name).read_text()
+
+    def once(self, name: str, step: Callable[[], object]) -> None:
         """Run ``step`` unless this attempt has finished it before."""
         if (self._attempt / name).exists():
             logger.info("step %s is already done", name)

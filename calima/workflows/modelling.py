@@ -11,6 +11,7 @@ from calima.operators.frames import Keys, stack_sources
 from calima.operators.rollups import daily_figures
 from calima.operators.staging import stage_hourly, unreadable_rows
 from calima.operators.summaries import city_summary, weekend_contrast
+from calima.runtime import concurrently
 from calima.sources.warehouse import Warehouse
 
 # A model is a function of the tables built before it, which it finds by name.
@@ -20,11 +21,14 @@ MODEL_TABLES = ("stg_hourly", "daily", "city_summary", "no2_weekday_weekend", "d
 
 
 def store_hourly(
-    warehouse: Warehouse, raw: Mapping[str, DataFrame], measures: Sequence[Measure] = MEASURES
+    warehouse: Warehouse, raw: Mapping[str, DataFrame], measures: Sequence[Measure] = MEASURES, partition_by: Keys = ()
 ) -> DataFrame:
     """Replace ``stg_hourly``, and ``quarantine`` with the raw rows whose time can't be read."""
-    tables = {"stg_hourly": stage_hourly(raw, measures), "quarantine": unreadable_rows(stack_sources(raw))}
-    return warehouse.replace_all(tables)["stg_hourly"]
+    writes = [
+        partial(warehouse.replace, "stg_hourly", stage_hourly(raw, measures), partition_by),
+        partial(warehouse.replace, "quarantine", unreadable_rows(stack_sources(raw))),
+    ]
+    return concurrently(warehouse.spark, writes)[0]
 
 
 def store_models(
@@ -33,10 +37,14 @@ def store_models(
     cities: DataFrame,
     measures: Sequence[Measure] = MEASURES,
     further_models: Mapping[str, Model] | None = None,
+    partition_by: Keys = (),
 ) -> dict[str, DataFrame]:
-    """Replace the five model tables, then the ``further_models`` in their order. Returns all tables by name."""
+    """Replace the five model tables, then the ``further_models`` in their order. Returns all tables by name.
+
+    ``partition_by`` splits the hourly table, the only large one.
+    """
     inputs = {f"raw_{source}": rows for source, rows in raw.items()}
-    inputs |= {"cities": cities, "stg_hourly": store_hourly(warehouse, raw, measures)}
+    inputs |= {"cities": cities, "stg_hourly": store_hourly(warehouse, raw, measures, partition_by)}
     return store_daily_models(warehouse, inputs, measures, further_models)
 
 
@@ -46,8 +54,12 @@ def store_daily_models(
     measures: Sequence[Measure] = MEASURES,
     further_models: Mapping[str, Model] | None = None,
     by: Keys = (),
+    alongside: Mapping[str, Model] | None = None,
 ) -> dict[str, DataFrame]:
-    """Replace every model that comes after ``stg_hourly``, which ``inputs`` holds along with ``cities``."""
+    """Replace every model that comes after ``stg_hourly``, which ``inputs`` holds along with ``cities``.
+
+    Models that need nothing later than ``daily`` can be built ``alongside`` the three that follow it.
+    """
     tables, cities = dict(inputs), inputs["cities"]
     tables["daily"] = daily = warehouse.replace("daily", daily_figures(tables["stg_hourly"], measures, by))
     tables |= warehouse.replace_all(
@@ -55,6 +67,7 @@ def store_daily_models(
             "city_summary": partial(city_summary, daily, cities, by),
             "no2_weekday_weekend": partial(weekend_contrast, daily, by),
             "dust_episodes": partial(episode_days, daily, by),
+            **{name: partial(model, tables) for name, model in (alongside or {}).items()},
         }
     )
     for name, model in (further_models or {}).items():

@@ -1,5 +1,7 @@
 """What became of each run of a refresh, read off its stored tables."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,23 +35,24 @@ def run_outcomes(runs: DataFrame, models: Warehouse) -> DataFrame:
     return runs.join(side_by_side(per_run, BY_RUN).fillna(0, _COUNTS), "run_id", "left").select(
         "run_id",
         "network_id",
+        "started_at",
         F.when(clear, PUBLISHED).when(~clear, BLOCKED).otherwise(REJECTED).alias("status"),
         *_COUNTS,
         F.when(clear, F.col("city")).alias("worst_city"),
     )
 
 
-def failure_reasons(models: Warehouse) -> DataFrame:
+def failure_reasons(read: Callable[[str], DataFrame]) -> DataFrame:
     """The refused or absent ``source`` of rejected runs, and the failed error rules of blocked ones."""
-    outcomes = models.read("run_outcomes")
+    outcomes = read("run_outcomes")
     asked = outcomes.select("run_id", F.explode(F.lit(list(SOURCES))).alias("source"))
     refusal = (
         F.when(F.col("status").isNull(), "absent")
         .when(F.col("expected") == 0, "no_city_list")
         .otherwise(F.col("reason"))
     )
-    responses = asked.join(models.read("response_log"), RESPONSE_KEY, "left")
-    broken_rules = models.read("rule_results").where(~F.col("passed") & (F.col("severity") == ERROR))
+    responses = asked.join(read("response_log"), RESPONSE_KEY, "left")
+    broken_rules = read("rule_results").where(~F.col("passed") & (F.col("severity") == ERROR))
     reasons = [
         responses.select(*RESPONSE_KEY, refusal.alias("reason")).dropna(),
         broken_rules.select("run_id", F.col("check_name").alias("reason"), "failing_rows"),

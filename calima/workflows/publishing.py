@@ -21,12 +21,17 @@ class NotPublishedError(RuntimeError):
     """A report was rejected or blocked. Whatever cleared the gate has been published."""
 
 
-def write_report(release: Warehouse, tables: Mapping[str, DataFrame], focus_city: str, by: Keys = ()) -> None:
+def write_report(release: Warehouse, tables: Mapping[str, DataFrame], focus_city: str | None, by: Keys = ()) -> None:
     """Write the five datasets in chart order, the city ranking, the rule results and the JSON summary."""
     daily, summary, contrast, episodes, cities, rule_results = (tables[name] for name in REPORT_INPUTS)
+
+    def ordered(rows: DataFrame, *order: str) -> DataFrame:
+        """A scope is one download, so a task can sort it whole, which saves sampling for a range sort."""
+        return rows.repartition(*by).sortWithinPartitions(*by, *order) if by else rows.orderBy(*order)
+
     datasets = {
-        "pm10_timeline": lambda: reports.timeline(daily, episode_ranges(episodes, by), by).orderBy(*by, "city", "day"),
-        "city_day_grid": lambda: reports.city_day_grid(daily, summary, by).orderBy(*by, "city_position", "day"),
+        "pm10_timeline": lambda: ordered(reports.timeline(daily, episode_ranges(episodes, by), by), "city", "day"),
+        "city_day_grid": lambda: ordered(reports.city_day_grid(daily, summary, by), "city_position", "day"),
         "exceedance_league": lambda: reports.exceedance_league(summary, by),
         "no2_contrast_table": lambda: reports.contrast_table(contrast, by),
         "map_points": lambda: reports.map_points(summary, cities, by),
@@ -40,7 +45,7 @@ def write_report(release: Warehouse, tables: Mapping[str, DataFrame], focus_city
     concurrently(release.spark, [partial(release.replace_all, datasets), write_summary])
 
 
-def publish_if_clear(releases: Releases, tables: Mapping[str, DataFrame], focus_city: str) -> Row:
+def publish_if_clear(releases: Releases, tables: Mapping[str, DataFrame], focus_city: str | None) -> Row:
     """Replace the whole report if the rule results allow it, else write nothing. Returns the gate's verdict."""
     verdict = verdicts(tables["rule_results"], tables["daily"]).first()
     if verdict.may_publish:
@@ -61,7 +66,7 @@ class NetworkReports:
     def __init__(self, warehouse: Warehouse):
         self.releases = Releases(warehouse)
 
-    def prepare(self, name: str, good_runs: DataFrame, tables: Mapping[str, DataFrame], focus_city: str) -> None:
+    def prepare(self, name: str, good_runs: DataFrame, tables: Mapping[str, DataFrame], focus_city: str | None) -> None:
         """Write, still unseen by readers, a release with the reports of ``good_runs`` only."""
         release = self.releases.tables(name)
         inputs = {table: tables[table].join(good_runs, "run_id", "left_semi") for table in REPORT_INPUTS}
@@ -69,17 +74,9 @@ class NetworkReports:
         concurrently(release.spark, [partial(write_report, release, inputs, focus_city, ["run_id"]), write_index])
 
     def read(self, dataset: str) -> DataFrame:
-        """One Parquet dataset of all networks' current reports, with ``network_id`` and ``run_id``."""
-        current = self.releases.current()
-        if current is None:
-            raise FileNotFoundError("nothing has been published yet")
-        index = current.read("networks")
-        names = {self.releases.current_name()} | {name for (name,) in index.select("release").distinct().collect()}
-        rows = stack(self._dataset_of(name, dataset) for name in sorted(names))
-        return index.drop("started_at").join(rows, ["release", "run_id"]).drop("release")
-
-    def _dataset_of(self, name: str, dataset: str) -> DataFrame:
-        return self.releases.tables(name).read(dataset).withColumn("release", F.lit(name))
+        """A dataset or the ``summary`` of all networks' current reports, with ``network_id``, ``run_id`` and
+        ``started_at``, the time of the download that the report was made from."""
+        return self.releases.read_indexed("networks", dataset)
 
     def _next_index(self, name: str, good_runs: DataFrame) -> DataFrame:
         offered = [good_runs.select("network_id", "started_at", "run_id", F.lit(name).alias("release"))]

@@ -1,6 +1,6 @@
 """The whole refresh: saved responses, through load, models and quality gate, to published reports.
 
-All runs go through each step together, with ``run_id`` as part of every key, so the number of Spark jobs
+All new runs go through each step together, with ``run_id`` as part of every key, so the number of Spark jobs
 doesn't grow with the number of runs and no run can affect another.
 """
 
@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from calima.measures import MEASURES, SOURCES, Measure
-from calima.operators.frames import stack
+from calima.operators.frames import broadcast_if_small, stack
 from calima.operators.gate import RULES, Evidence, Rule, rule_results
 from calima.operators.staging import stage_hourly
-from calima.runtime import concurrently
+from calima.runtime import checkpoint, concurrently
 from calima.sources import responses
+from calima.sources.releases import Releases
 from calima.sources.warehouse import Warehouse
 from calima.workflows.journal import Journal
 from calima.workflows.loading import store_raw_tables, store_response_log
@@ -36,106 +37,154 @@ class Archive:
     run_cities: DataFrame
     responses: DataFrame
 
-    def fingerprint(self) -> str:
-        """A digest of the contents, in any row order. Hashing a body costs a small fraction of parsing it."""
-        hashes = stack(
-            rows.select(F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(38)").alias("hash"))
-            for rows in (self.runs, self.run_cities, self.responses)
-        )
-        return str(hashes.agg(F.sum("hash")).first()[0])
+    def digests(self, settings: str = "") -> DataFrame:
+        """Each run's ``digest`` of its rows and the settings. Hashing a body costs a small fraction of parsing it."""
+
+        def hashed(rows: DataFrame) -> DataFrame:
+            digest = F.xxhash64(F.lit(settings), *rows.columns, *map(F.isnull, rows.columns)).cast("decimal(38)")
+            return rows.select("run_id", digest.alias("digest"))
+
+        return stack(map(hashed, vars(self).values())).groupBy("run_id").agg(F.sum("digest").alias("digest"))
+
+    def only(self, runs: DataFrame) -> "Archive":
+        """The part that belongs to the stored ``runs``."""
+        wanted = broadcast_if_small(runs.select("run_id"))
+        return Archive(*(rows.join(wanted, "run_id", "left_semi") for rows in vars(self).values()))
+
+
+def fingerprint(digests: DataFrame) -> str:
+    """One text for the digests of all runs, in any order."""
+    return str(digests.agg(F.sum("digest")).first()[0])
+
+
+class RunModels:
+    """The model tables of every run that was ever refreshed.
+
+    Each refresh stores its own runs as a release, with the table ``runs`` that says where every run's rows lie.
+    """
+
+    def __init__(self, warehouse: Warehouse):
+        self.releases = Releases(warehouse)
+
+    def read(self, name: str) -> DataFrame:
+        return self.releases.read_indexed("runs", name).drop("digest")
+
+    def changed(self, digests: DataFrame) -> DataFrame | None:
+        """The runs whose digest isn't the stored one; nothing before the first release."""
+        current = self.releases.current()
+        return current and checkpoint(digests.join(current.read("runs"), ["run_id", "digest"], "left_anti"))
+
+    def store_index(self, release: str, digests: DataFrame) -> None:
+        """Point the runs of ``digests`` to the new ``release``, and leave all others where they are."""
+        entries = [digests.withColumn("release", F.lit(release))]
+        if current := self.releases.current():
+            entries.append(current.read("runs").join(digests, "run_id", "left_anti"))
+        self.releases.tables(release).replace("runs", stack(entries))
 
 
 class Refresh:
     """Keeps the model tables under ``models`` and what readers see under ``published``.
 
-    Every step reads stored tables and replaces others, so it is safe to repeat, and a journal notes the
-    finished ones. Started again with the same input and settings, a refresh goes on where it stopped.
+    Only runs that are new, or whose input or settings have changed, are processed. Every step reads stored tables
+    and replaces others, so it is safe to repeat, and a journal notes the finished ones. Started again with the
+    same input and settings, a refresh goes on where it stopped.
     """
 
     def __init__(
         self,
         archive: Archive,
         warehouse: Warehouse,
-        focus_city: str,
+        focus_city: str | None = None,
         rules: Sequence[Rule] = RULES,
         measures: Sequence[Measure] = MEASURES,
         further_models: Mapping[str, Model] | None = None,
     ):
         self.archive, self.focus_city, self.rules, self.measures = archive, focus_city, rules, measures
         self.further_models = further_models or {}
-        self.models = warehouse.folder("models")
+        self.models = RunModels(warehouse.folder("models"))
         self.reports = NetworkReports(warehouse.folder("published"))
         self._journal_folder = warehouse.location("journal")
 
-    def run(self, stop_after: str | None = None, resume: bool = True) -> None:
-        """Do the steps that are still open, or only those up to ``stop_after``.
+    def run(self, stop_after: str | None = None, resume: bool = True) -> Warehouse:
+        """Do the steps that are still open, or only those up to ``stop_after``. Returns the tables of these runs.
 
-        Pass ``resume=False`` to start over, as is needed after changing the code of a rule or a model.
+        Pass ``resume=False`` to redo every run, as is needed after changing the code of a rule or a model.
         """
         rules = [(rule.name, rule.severity) for rule in self.rules]
         settings = [self.focus_city, rules, list(self.measures), list(self.further_models)]
-        journal = Journal(self._journal_folder, f"{self.archive.fingerprint()} {settings}", resume)
+        archive, digests = self.archive, checkpoint(self.archive.digests(str(settings)))
+        journal = Journal(self._journal_folder, fingerprint(digests), resume)
+        if journal.note("scope", "changed" if resume else "all") == "changed":
+            if (changed := self.models.changed(digests)) is not None:
+                archive, digests = archive.only(changed), changed
+
         release = f"release_{journal.attempt_id}"
+        tables = self.models.releases.tables(release)
+        loading = [partial(self._load, archive, tables), partial(self.models.store_index, release, digests)]
         steps = {
-            "load": self._load,
-            "model": self._model,
-            "judge": self._judge,
-            "write_reports": partial(self._write_reports, release),
-            "commit": partial(self.reports.releases.commit, release),
+            "load": partial(concurrently, tables.spark, loading),
+            "model": partial(self._model, tables),
+            "judge": lambda: tables.replace("run_outcomes", run_outcomes(archive.runs, tables)),
+            "write_reports": partial(self._write_reports, release, tables),
+            "commit": partial(self._commit, release),
         }
         if stop_after is not None and stop_after not in steps:
             raise ValueError(f"unknown step {stop_after!r}; the steps are {', '.join(steps)}")
         for name, step in steps.items():
             journal.once(name, step)
             if name == stop_after:
-                return
+                break
+        return tables
 
     def outcomes(self) -> DataFrame:
-        """One row per run: its status, the size of its tables and its failed rules."""
-        return self.models.read("run_outcomes")
+        """One row per run of the archive: its status, the size of its tables and its failed rules."""
+        return self.read("run_outcomes").drop("started_at")
 
     def failure_reasons(self) -> DataFrame:
-        """One row for each thing that kept a run from being published."""
-        return failure_reasons(self.models)
+        """One row for each thing that kept a run of the archive from being published."""
+        return failure_reasons(self.read)
+
+    def read(self, name: str) -> DataFrame:
+        """The rows of the archive's runs in a model table, once the refresh has finished."""
+        return self.models.read(name).join(self.archive.runs, "run_id", "left_semi")
 
     def signal_failures(self, strict: bool = False) -> None:
         """Log a warning if any run wasn't published, or raise if ``strict``."""
         failed = self.outcomes().where(F.col("status") != PUBLISHED).groupBy("status").count().collect()
         if failed:
             counts = ", ".join(f"{count} {status}" for status, count in sorted(failed))
-            message = f"runs not published: {counts}; see {self.models.location('run_outcomes').path}"
+            message = f"runs not published: {counts}; see the model table run_outcomes"
             if strict:
                 raise NotPublishedError(message)
             logger.warning(message)
 
-    def _load(self) -> None:
+    def _load(self, archive: Archive, tables: Warehouse) -> None:
         """A run is admitted if its list has a sound key and both its responses load."""
-        saved = self.archive.responses.where(F.col("source").isin(*SOURCES))
-        parsed, log = store_response_log(self.models, saved, self.archive.run_cities)
-        admitted = self.models.replace("admitted_runs", self.archive.runs.join(responses.complete_runs(log), "run_id"))
-        cities = self.archive.run_cities.join(admitted, "run_id", "left_semi")
-        rows = responses.flatten(parsed, log.join(admitted, "run_id", "left_semi"), self.archive.run_cities)
-        writes = [partial(self.models.replace, "cities", cities), partial(store_raw_tables, self.models, rows)]
-        concurrently(self.models.spark, writes)
-
-    def _model(self) -> None:
-        """Loaded times are all readable, so there is nothing to quarantine."""
-        self.models.replace("stg_hourly", stage_hourly(self._raw(), self.measures, BY_RUN))
-        inputs = {name: self.models.read(name) for name in ("cities", "raw_air", "raw_weather", "stg_hourly")}
-        store_daily_models(self.models, inputs, self.measures, self.further_models, BY_RUN)
-
-    def _judge(self) -> None:
-        read = self.models.read
-        scopes = read("admitted_runs").select("run_id", F.col("started_at").cast("date").alias("today"))
-        evidence = Evidence(scopes, read("cities"), self._raw(), read("stg_hourly"), read("daily"), BY_RUN)
-        self.models.replace("rule_results", rule_results(evidence, self.rules))
-        self.models.replace("run_outcomes", run_outcomes(self.archive.runs, self.models))
-
-    def _write_reports(self, release: str) -> None:
-        cleared = self.outcomes().where(F.col("status") == PUBLISHED)
-        good_runs = self.models.read("admitted_runs").join(cleared, "run_id", "left_semi")
-        tables = {name: self.models.read(name) for name in REPORT_INPUTS}
-        self.reports.prepare(release, good_runs, tables, self.focus_city)
-
-    def _raw(self) -> dict[str, DataFrame]:
-        return {source: self.models.read(f"raw_{source}").drop("source") for source in SOURCES}
+        saved = archive.responses.where(F.col("source").isin(*SOURCES))
+        parsed, log = store_response_log(tables, saved, archive.run_cities)
+        admitted = tables.replace("admitted_runs", archive.runs.join(responses.complete_runs(log), "run_id"))
+        cities = archive.run_cities.join(admitted, "run_id", "left_semi")
+        rows = responses.flatten(parsed, log.join(admitted, "run_id", "left_semi"), archive.run_cities)
+        concurrently(tables.spark, [partial(tables.replace, "cities", cities), partial(store_raw_tables, tables, rows)])
+
+    def _model(self, tables: Warehouse) -> None:
+        """Loaded times are all readable, so there is nothing to quarantine. The rules run beside the last models."""
+        inputs = {name: tables.read(name) for name in ("cities", "raw_air", "raw_weather")}
+        raw = {source: inputs[f"raw_{source}"].drop("source") for source in SOURCES}
+        inputs["stg_hourly"] = hourly = tables.replace("stg_hourly", stage_hourly(raw, self.measures, BY_RUN))
+        scopes = tables.read("admitted_runs").select("run_id", F.col("started_at").cast("date").alias("today"))
+
+        def judged(built: Mapping[str, DataFrame]) -> DataFrame:
+            evidence = Evidence(scopes, built["cities"], raw, hourly, built["daily"], BY_RUN, self.measures)
+            return rule_results(evidence, self.rules)
+
+        store_daily_models(tables, inputs, self.measures, self.further_models, BY_RUN, {"rule_results": judged})
+
+    def _write_reports(self, release: str, tables: Warehouse) -> None:
+        good_runs = tables.read("run_outcomes").where(F.col("status") == PUBLISHED)
+        self.reports.prepare(release, good_runs, {name: tables.read(name) for name in REPORT_INPUTS}, self.focus_city)
+
+    def _commit(self, release: str) -> None:
+        """Reports go first: a run counts as done only when its models are committed."""
+        self.reports.releases.commit(release)
+        self.models.releases.commit(release)

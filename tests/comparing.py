@@ -1,5 +1,6 @@
 """Comparing a Spark result with a DuckDB query, whatever the order of the rows."""
 
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
@@ -10,17 +11,17 @@ from pyspark.sql import DataFrame
 from calima.sources.tables import SCHEMAS
 
 
-def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
+def connect(data_dir: str, tables: Iterable[str] = SCHEMAS) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with the input tables as views."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
+    for name in tables:
         path = Path(data_dir) / f"{name}.parquet"
         connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
     return connection
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    with connect(data_dir) as connection:
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str, tables: Iterable[str] = SCHEMAS) -> None:
+    with connect(data_dir, tables) as connection:
         assert_same_rows(result.toArrow(), pa.table(connection.sql(sql)))
 
 

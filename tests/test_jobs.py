@@ -4,13 +4,13 @@ from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
-from calima.jobs import all_jobs, cross_check_sql
+from calima.jobs import cross_check_sql, sample_jobs
 from tests.building import write_tables
 from tests.comparing import assert_matches_sql
 from tests.hostile import hostile_tables
 from tests.properties import PROPERTIES
 
-JOBS = all_jobs()
+JOBS = sample_jobs()
 
 
 @pytest.fixture(scope="module")

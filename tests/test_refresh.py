@@ -1,16 +1,21 @@
 """The refresh as its operators meet it: day after day, with bad downloads and with crashes."""
 
 import json
+from dataclasses import replace
+from datetime import datetime
 from itertools import chain
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
 from calima import cli
+from calima.measures import MEASURES
+from calima.plans.quality import check_freshness
 from calima.plans.reports import publish_report
 from calima.sources.releases import Releases
 from calima.sources.warehouse import Warehouse
-from calima.workflows.publishing import NotPublishedError
+from calima.workflows.publishing import NetworkReports, NotPublishedError
 from calima.workflows.refresh import Archive, Refresh
 from calima.workflows.salvage import publish_sound_part
 from tests.building import at, body, day, listed, past_air, rows_of, series, table, write_tables
@@ -27,10 +32,10 @@ def download(run_id, network, pm10_by_city, first_day=0):
     )
 
 
-def refresh_of(spark, warehouse, *downloads):
+def refresh_of(spark, warehouse, *downloads, **settings):
     names = ("fetch_runs", "run_cities", "responses")
     tables = [table(spark, name, chain(*parts)) for name, *parts in zip(names, *downloads, strict=True)]
-    return Refresh(Archive(*tables), Warehouse(spark, warehouse.root.path), focus_city="A")
+    return Refresh(Archive(*tables), Warehouse(spark, warehouse.root.path), focus_city="A", **settings)
 
 
 def snapshot(folder):
@@ -76,6 +81,24 @@ def test_each_network_stays_at_its_last_good_run_from_one_refresh_to_the_next(sp
     ]
     with pytest.raises(NotPublishedError, match="1 blocked, 1 rejected"):
         tuesday.signal_failures(strict=True)
+    assert rows_of(tuesday.reports.read("summary"), "network_id", "started_at", "worst_city.city") == [
+        (10, at(72), "A"),
+        (20, at(96), "A"),
+        (30, at(72), "Newer"),
+    ]
+    assert rows_of(tuesday.models.read("daily").select("run_id").distinct()) == [(run,) for run in range(1, 7)]
+
+
+def test_only_new_and_changed_runs_are_processed_and_a_callers_bounds_can_block_them(spark, warehouse):
+    measures = [replace(m, max_valid=40.0) if m.variable == "dust" else m for m in MEASURES]
+    kept = download(1, 10, {"A": 60})
+    refresh_of(spark, warehouse, kept, download(2, 20, {"A": 60}), measures=measures).run()
+    models = snapshot(warehouse.location("models").path)
+    later = refresh_of(spark, warehouse, kept, download(2, 20, {"A": 70}), download(3, 30, {"A": 5}), measures=measures)
+    assert rows_of(later.run().read("run_outcomes"), "run_id") == [(2,), (3,)]
+    assert rows_of(later.outcomes(), "run_id", "status") == [(1, "published"), (2, "blocked"), (3, "published")]
+    assert rows_of(later.read("city_summary"), "run_id", "pm10_avg") == [(1, 60.0), (2, 70.0), (3, 5.0)]
+    assert models.items() <= snapshot(warehouse.location("models").path).items()
 
 
 def test_a_crash_while_writing_the_report_shows_readers_nothing_and_a_restart_finishes(spark, warehouse, monkeypatch):
@@ -90,11 +113,11 @@ def test_a_crash_while_writing_the_report_shows_readers_nothing_and_a_restart_fi
         refresh().run()
     with pytest.raises(FileNotFoundError):
         refresh().reports.read("pm10_timeline")
-    models = snapshot(warehouse.location("models").path)
+    models = snapshot(f"{warehouse.root.path}/models/releases")
 
     refresh().run()
     assert rows_of(refresh().reports.read("pm10_timeline"), "day", "pm10") == [(day(0), 60.0), (day(1), 60.0)]
-    assert snapshot(warehouse.location("models").path) == models
+    assert models and snapshot(f"{warehouse.root.path}/models/releases") == models
 
     everything = snapshot(warehouse.root.path)
     refresh().run()
@@ -108,7 +131,8 @@ def test_a_blocked_attempt_leaves_the_earlier_report_in_view(spark, tmp_path, to
         "raw_air": series("A", "pm2_5", [5.0] * 47 + [None, 5.0]),
         "raw_weather": series("A", "precipitation", [0.0]),
     }
-    attempts = publish_report(spark, write_tables(spark, tmp_path / "data", tables), str(tmp_path / "out"), day(today))
+    data = write_tables(spark, tmp_path / "data", tables)
+    attempts = publish_report(spark, data, str(tmp_path / "out"), day(today), enforce=(False, True))
     assert rows_of(attempts, "attempt", "failed_errors", "published", "visible_attempt", "timeline_rows") == [
         (1, 0, True, 1, 2),
         (2, *second_attempt, 2),
@@ -116,6 +140,12 @@ def test_a_blocked_attempt_leaves_the_earlier_report_in_view(spark, tmp_path, to
     assert len(list(tmp_path.glob("out/published/releases/release_*"))) == second_attempt[-1]
 
 
+def test_by_default_old_data_is_stale_and_nothing_passes_the_gate(spark, tmp_path):
+    data = write_tables(spark, tmp_path / "data", {"raw_air": series("A", "pm2_5", [5.0] * 25, start=-24 * 1000)})
+    assert rows_of(check_freshness(spark, data), "stale") == [(True,)]
+    assert rows_of(publish_report(spark, data), "published", "visible_attempt") == [(False, None)]
+
+
 def test_every_hour_is_either_kept_or_quarantined_with_its_reason(spark, warehouse):
     rows = series("A", "pm2_5", [-1.0, None] + [10.0] * 9) + series("Patchy", "pm2_5", [3000.0, None] + [10.0] * 8)
     publish_sound_part(warehouse, past_air(spark, [*rows, ("A", "?", "pm10", 1.0)]), listed(spark, "A", "Patchy"))
@@ -129,17 +159,27 @@ def test_every_hour_is_either_kept_or_quarantined_with_its_reason(spark, warehou
     assert rows_of(models.read("quarantine"), "ts", "reason") == [("?", "unreadable_ts")]
 
 
-def test_the_command_line_publishes_a_saved_download_and_fails_on_a_stale_one(spark, tmp_path):
+def test_the_command_line_resumes_publishes_per_network_and_fails_on_a_stale_download(spark, tmp_path, monkeypatch):
     _, _, responses = download(1, 1, {"A": 60, "B": 20})
     for _, source, text in responses:
         (tmp_path / f"{source}.json").write_text(text)
     (tmp_path / "cities.json").write_text(json.dumps([{"city": "A", "lat": 1.5}, {"city": "B"}], indent=2))
     files = [f"--{name}={tmp_path}/{name}.json" for name in ("air", "weather", "cities")]
     command = ["refresh", f"--out={tmp_path}/out", *files]
-    assert cli.main([*command, f"--started-at={at(48)}"]) == 0
-    assert cli.main([*command, f"--started-at={at(480)}"]) == 1
-    summary = "".join(file.read_text() for file in tmp_path.glob("out/published/releases/*/summary/*.json"))
-    assert json.loads(summary)["worst_city"]["city"] == "A"
+    clock = Mock(wraps=datetime)
+    monkeypatch.setattr("calima.plans.refresh.datetime", clock)
+
+    clock.now.return_value = at(48)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up"):
+        patch.setattr(Warehouse, "replace_json", Mock(side_effect=OSError("made-up crash")))
+        cli.main(command)
+    clock.now.return_value = at(480)
+    assert cli.main(command) == 0
+    assert len(list(tmp_path.glob("out/models/releases/release_*"))) == 1
+    assert cli.main(command) == 1
+    assert cli.main([*command, f"--started-at={at(49)}", "--network-id=2"]) == 0
+    summaries = NetworkReports(Warehouse(spark, f"{tmp_path}/out/published")).read("summary")
+    assert rows_of(summaries, "network_id", "started_at", "worst_city.city") == [(1, at(48), "A"), (2, at(49), "A")]
 
 
 def test_the_command_line_stores_a_result_and_never_publishes_past_the_gate(spark, tmp_path):
