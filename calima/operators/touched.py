@@ -1,8 +1,7 @@
-"""Picking out the part of a large table that a change concerns, without shuffling the table."""
+"""Picking out the part of a large table that a change concerns."""
 
 from collections.abc import Collection
 from datetime import date
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,20 +11,16 @@ from calima.operators.frames import MAX_BROADCAST_BYTES, size_in_bytes
 
 
 class TouchedGroups:
-    """The groups to recompute after a change, given as distinct, stored or cached ``keys`` that include ``day``.
+    """The groups to recompute: the distinct, stored or cached ``keys``, which include ``day``, and all ``whole_days``.
 
-    A download touches nearly every city on its own days, and a few cities on many old days. The keys of the
-    most lightly touched days are broadcast, as many as fit in ``max_bytes``. The remaining days count as
-    touched throughout, like the given ``whole_days``, which redoes some groups needlessly but with the same result.
+    The keys are broadcast if they measure at most ``max_bytes``, and joined by a shuffle otherwise.
     """
 
     def __init__(self, keys: DataFrame, whole_days: Collection[date] = (), max_bytes: int = MAX_BROADCAST_BYTES):
         sizes = dict(keys.groupBy("day").agg(size_in_bytes(keys)).collect())
-        lightest_first = sorted(sizes.keys() - set(whole_days), key=sizes.get)
-        fitting = sum(total <= max_bytes for total in accumulate(map(sizes.get, lightest_first)))
         self.days: list[date] = sorted({*sizes, *whole_days})
-        self._on_whole_day = F.col("day").isin([day_literal(day) for day in (*whole_days, *lightest_first[fitting:])])
-        self._listed = keys.where(~self._on_whole_day)
+        self._on_whole_day = F.col("day").isin([day_literal(day) for day in whole_days])
+        self._keys, self._join = keys, "broadcast" if sum(sizes.values()) <= max_bytes else "merge"
 
     def inside(self, rows: DataFrame) -> DataFrame:
         return self._marked(rows).where(self._is_touched()).select(rows.columns)
@@ -34,7 +29,7 @@ class TouchedGroups:
         return self._marked(rows).where(~self._is_touched()).select(rows.columns)
 
     def _marked(self, rows: DataFrame) -> DataFrame:
-        return rows.join(F.broadcast(self._listed.withColumn("_listed", F.lit(True))), self._listed.columns, "left")
+        return rows.join(self._keys.withColumn("_listed", F.lit(True)).hint(self._join), self._keys.columns, "left")
 
     def _is_touched(self) -> Column:
         return self._on_whole_day | F.col("_listed").isNotNull()

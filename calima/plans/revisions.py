@@ -14,10 +14,12 @@ from calima.sources.warehouse import Warehouse
 from calima.workflows import history
 
 
-def upsert_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def upsert_readings(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, buckets: int = history.BUCKETS
+) -> DataFrame:
     """Store the air history and merge the later downloads into it, the latest fetch winning."""
     tables, warehouse = Tables(spark, data_dir), Warehouse(spark, out_dir)
-    raw_air, updates, readings = tables["raw_air"], tables["air_updates"], history.ReadingHistory(warehouse)
+    raw_air, updates, readings = tables["raw_air"], tables["air_updates"], history.ReadingHistory(warehouse, buckets)
     quarantine = unreadable_rows(stack([raw_air, updates]))
     concurrently(spark, [lambda: readings.start_from(raw_air), lambda: warehouse.replace("quarantine", quarantine)])
     readings.merge(updates)
@@ -25,10 +27,14 @@ def upsert_readings(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def rolling_window_expiry(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, past_days: int = history.PAST_DAYS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    past_days: int = history.PAST_DAYS,
+    buckets: int = history.BUCKETS,
 ) -> DataFrame:
     """Merge the later downloads, remove the days they push out of the window, and count each day before and after."""
-    tables, readings = Tables(spark, data_dir), history.ReadingHistory(Warehouse(spark, out_dir))
+    tables, readings = Tables(spark, data_dir), history.ReadingHistory(Warehouse(spark, out_dir), buckets)
     readings.start_from(tables["raw_air"])
     before = checkpoint(readings.read().groupBy("day").count().toDF("day", "rows_before"))
     readings.merge(tables["air_updates"], past_days)

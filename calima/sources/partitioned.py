@@ -1,114 +1,149 @@
-"""A partitioned Parquet table in which only the partitions that change are rewritten."""
+"""A partitioned Parquet table in which a change writes only the parts that it touches, once."""
 
 import json
+import uuid
 from collections.abc import Collection, Sequence
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from calima.runtime import concurrently, small_frame
-from calima.sources.folders import Location
 from calima.sources.warehouse import Warehouse
 
 Partition = date | int
 
-# The marker of a finished draft, which lists the partitions to empty, before and after the draft is copied in.
-_PENDING, _APPLIED = "_pending", "_applied"
+# A whole partition, or one bucket of it as named by ``PartitionedTable.parts_of``.
+Part = Partition | str
 
 
 class PartitionedTable:
-    """A table split by a date or integer column. It expects one writer at a time.
+    """A table split by a date or integer ``column``, if any, and into ``buckets`` of cities. One writer at a time.
 
-    Parquet has no transactions, so a rewrite is first completed as a draft beside the table and then
-    copied in. If the job dies while copying, :meth:`recover` finishes the copy, and no partition is lost.
+    Every change goes to a new ``version=…`` folder and takes effect when a manifest, which names the versions that
+    hold each part, appears under ``_commits``. Readers see a change whole or not at all, and a crash loses nothing.
+    An existing table keeps its number of buckets until it is replaced.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str, schema: StructType, column: str = "day"):
+    def __init__(
+        self, warehouse: Warehouse, name: str, schema: StructType, column: str | None = "day", buckets: int = 1
+    ):
         self.schema = schema.toNullable()
         self.column = column
+        self._buckets = buckets
+        self._levels = [column, "bucket"] if column else ["bucket"]
         self._spark = warehouse.spark
         self._table = warehouse.location(name)
-        self._draft = warehouse.location(f"{name}_draft")
+        self._commits = self._table / "_commits"
+        self._last_commit = max((int(name) for name in self._commits.names() if name.isdigit()), default=0)
 
     def partitions(self) -> list[Partition]:
-        """The partitions that have a folder, in order. An emptied partition keeps its folder."""
-        return self._partitions_in(self._table)
+        """The partitions that hold rows, in order."""
+        return sorted({_partition_of(part) for part in self._manifest()["parts"]})
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions that ``rows`` fall into."""
         return sorted(value for (value,) in rows.select(self.column).distinct().collect())
 
-    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
-        """The whole table, or the given partitions without listing the files of any other."""
-        return self._read(self._table, partitions)
+    def parts_of(self, rows: DataFrame) -> list[Part]:
+        """The single buckets that ``rows`` fall into."""
+        places = _bucketed(rows, self._manifest()["buckets"]).select(self._levels).distinct().collect()
+        return ["/".join(f"{level}={place[level]}" for level in self._levels) for place in places]
+
+    def read(self, parts: Collection[Part] | None = None) -> DataFrame:
+        """The whole table, or the given parts without listing the files of any other."""
+        held = self._manifest()["parts"]
+        wanted = held if parts is None else self._among(held, parts)
+        folders = [(self._table / version / part).path for part in wanted for version in held[part]]
+        if not folders:
+            return small_frame(self._spark, [], self.schema)
+        reader = self._spark.read.schema(self.schema).option("basePath", self._table.path)
+        return reader.parquet(*folders).select(self.schema.names)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self.recover()
-        self._write(self._gathered(rows), self._table, "overwrite")
+        self.commit(self._write(rows, self._buckets), self._buckets)
 
     def append(self, rows: DataFrame) -> None:
-        self.recover()
-        self._write(self._gathered(rows), self._table, "append")
-
-    def overwrite_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` fall into, with no draft. For rows that can be made again."""
-        self._write(rows, self._table, "overwrite", "dynamic")
+        self.rewrite([], rows)
 
-    def rewrite(self, partitions: Collection[Partition], rows: DataFrame, unchanged: DataFrame | None = None) -> None:
-        """Make ``rows`` the contents of ``partitions``; one that gets no row is emptied.
+    def rewrite(self, parts: Collection[Part], rows: DataFrame, unchanged: DataFrame | None = None) -> None:
+        """Drop what ``parts`` hold and add ``rows``, which may be computed from the table itself.
 
-        The rows may be computed from the table itself, as read after :meth:`recover`. A bulk of stored
-        rows that just stays is best passed as ``unchanged``, which is copied without a shuffle.
+        A bulk of stored rows that just stays is best passed as ``unchanged``, which is copied without a shuffle.
         """
-        self.recover()
-        if not partitions:
-            return
-        rows = self._gathered(rows)
-        self._write(rows if unchanged is None else rows.unionByName(unchanged), self._draft, "overwrite")
-        unfilled = set(partitions).intersection(self.partitions()).difference(self._partitions_in(self._draft))
-        to_empty = self.partitions_of(self.read(unfilled)) if unfilled else []
-        self._draft.add_file(_PENDING, json.dumps([self._folder_name(value) for value in to_empty]))
-        self.recover()
+        manifest = self._manifest()
+        held = manifest["parts"]
+        for part in self._among(held, parts):
+            del held[part]
+        for part, versions in self._write(rows, manifest["buckets"], unchanged).items():
+            held[part] = held.get(part, []) + versions
+        self.commit(held, manifest["buckets"])
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add stored or cached ``rows``, in place of any with the same ``keys``. A key never changes partition."""
-        self.recover()
-        partitions = self.partitions_of(rows)
-        self.rewrite(partitions, self.read(partitions).join(rows, list(keys), "left_anti").unionByName(rows))
-
-    def recover(self) -> None:
-        """Copy in a finished draft that hasn't been applied yet, if there is one."""
-        pending = self._draft / _PENDING
-        if not pending.exists():
-            return
-        emptying = [partial(self._empty, folder) for folder in json.loads(pending.read_text())]
-        concurrently(self._spark, [partial(self.overwrite_partitions, self._read(self._draft)), *emptying])
-        pending.move_to(self._draft / _APPLIED)
-
-    def _empty(self, folder: str) -> None:
-        self.read([]).drop(self.column).write.mode("overwrite").parquet((self._table / folder).path)
-
-    def _gathered(self, rows: DataFrame) -> DataFrame:
-        """Rebalancing puts a partition into few files, and still splits a large one over many tasks."""
-        return rows.hint("rebalance", self.column)
-
-    def _write(self, rows: DataFrame, target: Location, mode: str, overwrite: str = "static") -> None:
-        writer = rows.select(self.schema.names).write.option("partitionOverwriteMode", overwrite)
-        writer.parquet(target.path, mode, partitionBy=self.column)
-
-    def _read(self, source: Location, partitions: Collection[Partition] | None = None) -> DataFrame:
-        wanted = [value for value in self._partitions_in(source) if partitions is None or value in partitions]
-        if not wanted:
-            return small_frame(self._spark, [], self.schema)
-        reader = self._spark.read.schema(self.schema).option("basePath", source.path)
-        return reader.parquet(*[(source / self._folder_name(value)).path for value in wanted]).select(self.schema.names)
-
-    def _partitions_in(self, folder: Location) -> list[Partition]:
-        values = [name.partition("=")[2] for name in folder.names() if name.startswith(f"{self.column}=")]
-        return sorted(int(value) if value.isdigit() else date.fromisoformat(value) for value in values)
-
-    def _folder_name(self, value: Partition) -> str:
-        return f"{self.column}={value}"
+        """Add stored or cached ``rows``, in place of any with the same ``keys``. A key never changes its part."""
+        if parts := self.parts_of(rows):
+            self.rewrite(parts, self.read(parts).join(rows, list(keys), "left_anti").unionByName(rows))
+
+    def expire(self, first_kept: Partition) -> None:
+        """Take earlier partitions out of the table, and out of storage by overwriting them with no rows."""
+        manifest = self._manifest()
+        kept = {part: versions for part, versions in manifest["parts"].items() if _partition_of(part) >= first_kept}
+        self.commit(kept, manifest["buckets"])
+        versions = [self._table / name for name in self._table.names() if name.startswith("version=")]
+        folders = [
+            version / name
+            for version in versions
+            for name in version.names()
+            if name.startswith(f"{self.column}=") and _partition_of(name) < first_kept
+        ]
+        filled = [folder for folder in folders if any(name.startswith("bucket=") for name in folder.names())]
+        nothing = self.read([]).drop(self.column)
+        concurrently(self._spark, [partial(nothing.write.parquet, folder.path, "overwrite") for folder in filled])
+
+    def unused_versions(self) -> list[str]:
+        """The folders that the table no longer reads, for a lifecycle job to clear while no change is under way."""
+        used = {version for versions in self._manifest()["parts"].values() for version in versions}
+        return [(self._table / name).path for name in set(self._table.names()) - used if name.startswith("version=")]
+
+    def commit(self, parts: dict[str, list[str]], buckets: int) -> None:
+        """Make the table consist of the given versions of each part."""
+        self._commits.add_file(f"{self._newest_commit() + 1:010}", json.dumps({"buckets": buckets, "parts": parts}))
+
+    def _write(self, rows: DataFrame, buckets: int, unchanged: DataFrame | None = None) -> dict[str, list[str]]:
+        """Store a new version. Rebalancing puts a part into few files, and still splits a large one over tasks."""
+        version = f"version=v{uuid.uuid4().hex}"
+        gathered = _bucketed(rows.select(self.schema.names), buckets).hint("rebalance", *self._levels)
+        if unchanged is not None:
+            gathered = gathered.unionByName(_bucketed(unchanged, buckets))
+        gathered.write.parquet((self._table / version).path, partitionBy=self._levels)
+        parts = [""]
+        for level in self._levels:
+            below = ((part, name) for part in parts for name in (self._table / version / part).names())
+            parts = [f"{part}/{name}".lstrip("/") for part, name in below if name.startswith(f"{level}=")]
+        return {part: [version] for part in parts}
+
+    def _manifest(self) -> dict:
+        if number := self._newest_commit():
+            return json.loads((self._commits / f"{number:010}").read_text())
+        return {"buckets": self._buckets, "parts": {}}
+
+    def _newest_commit(self) -> int:
+        while (self._commits / f"{self._last_commit + 1:010}").exists():
+            self._last_commit += 1
+        return self._last_commit
+
+    def _among(self, held: Collection[str], parts: Collection[Part]) -> list[str]:
+        names = {part if isinstance(part, str) else f"{self.column}={part}" for part in parts}
+        return [part for part in held if part in names or part.partition("/")[0] in names]
+
+
+def _bucketed(rows: DataFrame, buckets: int) -> DataFrame:
+    return rows.withColumn("bucket", F.pmod(F.xxhash64("city"), F.lit(buckets)) if buckets > 1 else F.lit(0))
+
+
+def _partition_of(folder: str) -> Partition:
+    value = folder.partition("/")[0].partition("=")[2]
+    return int(value) if value.isdigit() else date.fromisoformat(value)

@@ -37,7 +37,7 @@ def long_readings(saved: DataFrame, run_cities: DataFrame, warehouse: Warehouse)
             refused: batch.join(broadcast_if_small(log.dropna(subset="reason")), responses.RESPONSE_KEY),
         }
         numbered = {table: rows.withColumn("batch", F.lit(batch_id)) for table, rows in outputs.items()}
-        concurrently(warehouse.spark, [partial(table.overwrite_partitions, rows) for table, rows in numbered.items()])
+        concurrently(warehouse.spark, [partial(table.rewrite, [batch_id], rows) for table, rows in numbered.items()])
 
     return LiveTable.of(saved, warehouse, "long_readings", apply, lambda: loaded.read().drop("batch"))
 

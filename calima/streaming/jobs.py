@@ -1,6 +1,8 @@
 """Jobs that run each live table over the stored input and return its final state.
 
-The input arrives in several deliveries, out of order, and the stream is stopped and resumed between them.
+The input arrives in several deliveries, out of order, and the stream is stopped and resumed between them. Run again
+into the same folder, a job takes in just the rows that were added since. A row meets the cities, lists and catalog as
+they are when it arrives.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +13,7 @@ from calima.sources.tables import Tables
 from calima.sources.warehouse import Warehouse
 from calima.streaming import ingest, tables
 from calima.streaming.replay import Feed, replay
+from calima.workflows.history import BUCKETS
 
 
 def stream_response_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -20,11 +23,13 @@ def stream_response_ingest(spark: SparkSession, data_dir: str, out_dir: str | No
     return ingest.delivery_totals(replay(ingest.long_readings(feed.stream(), inputs["run_cities"], warehouse), feed))
 
 
-def stream_latest_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_latest_readings(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, buckets: int = BUCKETS
+) -> DataFrame:
     """Maintain each city's current conditions from the update feed."""
     warehouse = Warehouse(spark, out_dir)
     feed = _update_feed(data_dir, warehouse)
-    return replay(tables.current_conditions(feed.stream(), warehouse), feed)
+    return replay(tables.current_conditions(feed.stream(), warehouse, buckets), feed)
 
 
 def stream_quality_counters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

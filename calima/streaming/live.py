@@ -50,9 +50,11 @@ class LiveTable:
         return LiveTable(self.writer, lambda: view(self.read()))
 
 
-def upserted(changes: DataFrame, warehouse: Warehouse, name: str, keys: Keys, partition: str) -> LiveTable:
+def upserted(
+    changes: DataFrame, warehouse: Warehouse, name: str, keys: Keys, partition: str | None = None, buckets: int = 1
+) -> LiveTable:
     """Store a streaming aggregate: each batch upserts the rows that it changed."""
-    table = PartitionedTable(warehouse, name, changes.schema, partition)
+    table = PartitionedTable(warehouse, name, changes.schema, partition, buckets)
 
     def apply(batch: DataFrame, _: int) -> None:
         table.upsert(warehouse.replace(f"{name}_changes", batch), keys)
@@ -80,8 +82,6 @@ def recomputed(
     table = PartitionedTable(warehouse, name, derive(no_facts).schema)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        log.recover()
-        table.recover()
         with cached(collapse(batch)) as arrived, cached(arrived.select(*group).distinct()) as groups:
             touched = TouchedGroups(groups)
             known = collapse(touched.inside(log.read(touched.days)).unionByName(arrived))

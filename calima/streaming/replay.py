@@ -1,19 +1,26 @@
 """Feeding stored tables to a stream, as a backfill does, in several deliveries."""
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from calima.functions.columns import long_array
 from calima.runtime import concurrently
 from calima.sources.warehouse import Warehouse
 from calima.streaming.live import LiveTable
 
 DELIVERIES = 3
 
+# The marker of a completely written lot. It lists the input files that have been dealt with it.
+_READY = "_ready"
+
 
 class Feed:
-    """An inbox folder that receives all of ``rows``, unchanged, in ``DELIVERIES`` parts.
+    """An inbox folder that receives every row of a scan of Parquet files once, unchanged.
 
-    The integer ``turn`` deals the rows out in rotation, so later rows also arrive before earlier ones.
+    Each replay deals the rows that are new since the last one, as a lot of ``DELIVERIES`` parts. The integer
+    ``turn`` deals them out in rotation, so later rows also arrive before earlier ones.
     """
 
     def __init__(self, rows: DataFrame, turn: Column, folder: Warehouse):
@@ -23,20 +30,39 @@ class Feed:
 
     def stream(self) -> DataFrame:
         self._inbox.make_folder()
-        reader = self.spark.readStream.schema(self._rows.schema)
-        return reader.option("recursiveFileLookup", True).parquet(self._inbox.path)
+        return self.spark.readStream.schema(self._rows.schema).parquet(self._inbox.path, recursiveFileLookup=True)
 
     def prepare(self) -> None:
-        """Write the deliveries, unless an interrupted replay already has."""
-        if not (self._waiting / "_ready").exists():
-            dealt = self._rows.withColumn("delivery", F.pmod(self._turn, F.lit(DELIVERIES)))
-            dealt.write.mode("overwrite").partitionBy("delivery").parquet(self._waiting.path)
-            self._waiting.add_file("_ready")
+        """Write the next lot, if the input has changed.
+
+        Added files are simply dealt. Only if a known file was rewritten is the input compared with the inbox.
+        """
+        file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+        files, lots = {each for (each,) in self._rows.select(file).distinct().collect()}, self._ready_lots()
+        dealt = set(json.loads((self._waiting / lots[-1] / _READY).read_text())) if lots else set()
+        if files == dealt:
+            return
+        new = self._rows
+        if not dealt <= files:
+            for number in range(DELIVERIES):
+                self.deliver(number)
+            new = new.exceptAll(self.spark.read.schema(new.schema).parquet(self._inbox.path, recursiveFileLookup=True))
+        elif dealt:
+            added = self.spark.tvf.explode(long_array(files - dealt))
+            new = new.join(F.broadcast(added), file == added["col"], "left_semi")
+        lot = self._waiting / f"lot_{len(lots):010}"
+        turns = new.withColumn("delivery", F.pmod(self._turn, F.lit(DELIVERIES)))
+        turns.write.option("partitionOverwriteMode", "static").parquet(lot.path, "overwrite", partitionBy="delivery")
+        lot.add_file(_READY, json.dumps(sorted(files)))
 
     def deliver(self, number: int) -> None:
-        delivery = self._waiting / f"delivery={number}"
-        if delivery.exists():
-            delivery.move_to(self._inbox / f"delivery_{number}")
+        for lot in self._ready_lots():
+            delivery = self._waiting / lot / f"delivery={number}"
+            if delivery.exists():
+                delivery.move_to(self._inbox / f"{lot}_delivery_{number}")
+
+    def _ready_lots(self) -> list[str]:
+        return [lot for lot in self._waiting.names() if (self._waiting / lot / _READY).exists()]
 
 
 def replay(table: LiveTable, *feeds: Feed) -> DataFrame:

@@ -14,16 +14,15 @@ from calima.operators.rollups import daily_from_readings
 from calima.operators.staging import measure_columns, only_variables, typed_rows, with_parsed_ts
 from calima.sources.warehouse import Warehouse
 from calima.streaming.live import LiveTable, recomputed, upserted
+from calima.workflows.history import BUCKETS
 
 
-def current_conditions(updates: DataFrame, warehouse: Warehouse, buckets: int = 4) -> LiveTable:
+def current_conditions(updates: DataFrame, warehouse: Warehouse, buckets: int = BUCKETS) -> LiveTable:
     """Each city's newest value of every variable that was no forecast when it was fetched."""
     observed = typed_rows(updates).where(F.col("value").isNotNull() & (F.col("ts") <= F.col("fetched_at")))
     latest = observed.groupBy("city", "variable").agg(F.max(F.struct("ts", "fetched_at", "value")).alias("latest"))
-    bucket = F.pmod(F.hash("city"), F.lit(buckets)).alias("bucket")
-    changes = latest.select("city", "variable", "latest.ts", "latest.value", "latest.fetched_at", bucket)
-    table = upserted(changes, warehouse, "current_conditions", ["city", "variable"], "bucket")
-    return table.viewed_as(lambda rows: rows.drop("bucket"))
+    changes = latest.select("city", "variable", "latest.ts", "latest.value", "latest.fetched_at")
+    return upserted(changes, warehouse, "current_conditions", ["city", "variable"], buckets=buckets)
 
 
 def feed_counters(updates: DataFrame, catalog: DataFrame, warehouse: Warehouse, late_after_days: int = 3) -> LiveTable:

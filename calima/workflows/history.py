@@ -1,4 +1,4 @@
-"""Stored history that later downloads keep up to date. A change rewrites only the days it touches."""
+"""Stored history that later downloads keep up to date. A change rewrites only the parts it touches."""
 
 from collections.abc import Collection
 from datetime import date, timedelta
@@ -21,6 +21,9 @@ from calima.sources.warehouse import Warehouse
 # How many days of history a download covers, besides its forecast day.
 PAST_DAYS = 92
 
+# Each stored day is split into this many buckets of cities. On a cluster, choose about one per 256 MB of a day.
+BUCKETS = 4
+
 _READINGS = (
     "city string, ts timestamp_ntz, variable string, value double, fetched_at timestamp_ntz, origin string, day date"
 )
@@ -31,10 +34,10 @@ _DAILY = (
 
 
 class ReadingHistory:
-    """The table ``readings``, with the best known value of every reading."""
+    """The table ``readings``, with the best known value of every reading, by day and bucket of cities."""
 
-    def __init__(self, warehouse: Warehouse):
-        self._table = PartitionedTable(warehouse, "readings", StructType.fromDDL(_READINGS))
+    def __init__(self, warehouse: Warehouse, buckets: int = BUCKETS):
+        self._table = PartitionedTable(warehouse, "readings", StructType.fromDDL(_READINGS), buckets=buckets)
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -48,19 +51,16 @@ class ReadingHistory:
         With ``keep_past_days``, days further than that before the latest one leave the table, and
         updates for them are ignored.
         """
-        self._table.recover()
-        winners = checkpoint(revisions.newest(typed_rows(updates)))
-        touched, stored_days = _touched_city_days(winners), self._table.partitions()
-        all_days = sorted({*touched.days, *stored_days})
-        first_kept = date.min
-        if all_days and keep_past_days is not None:
-            first_kept = all_days[-1] - timedelta(days=keep_past_days)
-        changed = [day for day in touched.days if day >= first_kept]
-        expired = [day for day in stored_days if day < first_kept]
-
-        stored, unexpired = self._table.read(changed), winners.where(F.col("day") >= day_literal(first_kept))
-        merged = revisions.merge_readings(touched.inside(stored), unexpired)
-        self._table.rewrite(changed + expired, merged, unchanged=touched.outside(stored))
+        winners, first_kept = checkpoint(revisions.newest(typed_rows(updates))), None
+        if keep_past_days is not None and (days := [*self._table.partitions_of(winners), *self._table.partitions()]):
+            first_kept = max(days) - timedelta(days=keep_past_days)
+            winners = winners.where(F.col("day") >= day_literal(first_kept))
+        if parts := self._table.parts_of(winners):
+            touched, stored = _touched_city_days(winners), self._table.read(parts)
+            merged = revisions.merge_readings(touched.inside(stored), winners)
+            self._table.rewrite(parts, merged, unchanged=touched.outside(stored))
+        if first_kept:
+            self._table.expire(first_kept)
 
 
 class DailyHistory:
@@ -82,7 +82,6 @@ class DailyHistory:
         ``updates`` are all downloads since ``raw_air``. ``arrived`` is the part of them that is new since
         the last refresh, by default all.
         """
-        self._table.recover()
         last_stored = max(self._table.partitions(), default=date.min)
         new_days = self._table.partitions_of(reported_days(stack([raw_air, updates]).where(_is_after(last_stored))))
         touched = _touched_city_days(typed_rows(updates if arrived is None else arrived), new_days)

@@ -11,11 +11,12 @@ from pyspark.sql.types import StructType
 from calima.operators.frames import broadcast_if_small
 from calima.operators.touched import TouchedGroups
 from calima.operators.versions import version_history
+from calima.plans.models import stage_hourly
 from calima.runtime import checkpoint, shared_folder, small_frame
 from calima.sources.partitioned import PartitionedTable
 from calima.sources.warehouse import Warehouse
 from calima.workflows.history import DailyHistory, ReadingHistory, merge_city_dimension
-from tests.building import at, daily_series, day, rows_of, table, text_at
+from tests.building import at, daily_series, day, rows_of, table, text_at, write_tables
 
 SCHEMA = StructType().add("name", "string").add("day", "date")
 
@@ -25,8 +26,8 @@ def updates(spark, *rows):
     return table(spark, "air_updates", [(city, text_at(h), "pm10", value, at(fetch)) for city, h, value, fetch in rows])
 
 
-def files_of(warehouse, pattern):
-    return sorted(Path(warehouse.root.path).glob(f"{pattern}/*.parquet"))
+def files_of(history, part=""):
+    return {file for file in history.read().inputFiles() if part in file}
 
 
 @pytest.mark.parametrize("order", [(0, 1), (1, 0), (1, 0, 1, 0)])
@@ -36,7 +37,7 @@ def test_the_latest_fetch_wins_whatever_the_order_of_arrival(spark, warehouse, o
         updates(spark, ("A", 24, None, 200), ("A", 48, 3.0, 200), ("A", 48, 4.0, 200)),
     ]
     ReadingHistory(warehouse).start_from(table(spark, "raw_air", daily_series("A", "pm10", [1.0, 2.0])))
-    untouched = files_of(warehouse, f"readings/day={day(0)}")
+    untouched = files_of(ReadingHistory(warehouse), f"day={day(0)}")
     for index in order:
         ReadingHistory(warehouse).merge(batches[index])
     assert rows_of(ReadingHistory(warehouse).read(), "ts", "value", "fetched_at", "origin") == [
@@ -44,7 +45,7 @@ def test_the_latest_fetch_wins_whatever_the_order_of_arrival(spark, warehouse, o
         (at(24), None, at(200), "updated"),
         (at(48), 4.0, at(200), "inserted"),
     ]
-    assert untouched and files_of(warehouse, f"readings/day={day(0)}") == untouched
+    assert untouched and files_of(ReadingHistory(warehouse), f"day={day(0)}") == untouched
 
 
 @pytest.mark.parametrize("max_fetches_per_task", [10, 10_000])
@@ -66,7 +67,20 @@ def test_expired_days_leave_storage_and_a_late_update_does_not_bring_them_back(s
     history.start_from(table(spark, "raw_air", daily_series("A", "pm10", [1.0] * 3)))
     history.merge(updates(spark, ("A", 72, 1.0, 72)), keep_past_days=2)
     history.merge(updates(spark, ("A", 1, 9.0, 99), ("A", -24, 9.0, 99)), keep_past_days=2)
-    assert rows_of(spark.read.parquet(warehouse.location("readings").path), "day") == [(day(1),), (day(2),), (day(3),)]
+    assert rows_of(history.read(), "day") == [(day(1),), (day(2),), (day(3),)]
+    every_file = spark.read.parquet(warehouse.location("readings").path, recursiveFileLookup=True)
+    assert rows_of(every_file, "ts") == [(at(24),), (at(48),), (at(72),)]
+
+
+def test_a_correction_writes_only_its_own_bucket_and_only_once(spark, warehouse):
+    rows = [row for city in range(40) for row in daily_series(str(city), "pm10", [1.0, 2.0])]
+    ReadingHistory(warehouse, buckets=6).start_from(table(spark, "raw_air", rows))
+    history = ReadingHistory(warehouse)
+    before = files_of(history)
+    history.merge(updates(spark, ("7", 0, 9.0, 50)))
+    assert (len(before), len(before - files_of(history))) == (12, 1)
+    assert len(list(Path(warehouse.root.path).rglob("bucket=*"))) == 13
+    assert rows_of(history.read().groupBy("value").count()) == [(1.0, 39), (2.0, 40), (9.0, 1)]
 
 
 def test_daily_refresh_releases_the_old_forecast_day_and_leaves_other_days_alone(spark, warehouse):
@@ -75,7 +89,7 @@ def test_daily_refresh_releases_the_old_forecast_day_and_leaves_other_days_alone
     first, second = updates(spark, ("A", 72, 7.0, 72)), updates(spark, ("A", 25, 4.0, 96), ("B", 96, 1.0, 96))
     history = DailyHistory(warehouse)
     history.start_from(raw)
-    untouched = files_of(warehouse, f"daily/day={day(0)}")
+    untouched = files_of(history, f"day={day(0)}")
     history.refresh(raw, first)
     for _ in range(2):
         history.refresh(raw, first.union(second), arrived=second)
@@ -86,34 +100,43 @@ def test_daily_refresh_releases_the_old_forecast_day_and_leaves_other_days_alone
         ("A", day(3), 7.0, True),
         *[("B", day(offset), 4.0 + offset, False) for offset in range(3)],
     ]
-    assert untouched and files_of(warehouse, f"daily/day={day(0)}") == untouched
+    assert untouched and files_of(history, f"day={day(0)}") == untouched
+
 
+def test_a_rewrite_that_dies_changes_nothing_and_is_finished_later(spark, warehouse, monkeypatch):
+    def change(stored):
+        stored.rewrite([day(0), day(1)], stored.read([day(0)]).union(small_frame(spark, [("new", day(0))], SCHEMA)))
 
-def test_a_rewrite_that_dies_while_copying_is_finished_later(spark, warehouse, monkeypatch):
     stored = PartitionedTable(warehouse, "things", SCHEMA)
     stored.replace(small_frame(spark, [("kept", day(0)), ("gone", day(1))], SCHEMA))
-
-    def die_with_the_partition_cleared(_):
-        spark.range(0).selectExpr("'' AS name").write.parquet(f"{warehouse.root.path}/things/day={day(0)}", "overwrite")
-        raise OSError("made-up crash")
-
-    monkeypatch.setattr(stored, "overwrite_partitions", die_with_the_partition_cleared)
+    monkeypatch.setattr(stored, "commit", Mock(side_effect=OSError("made-up crash")))
     with pytest.raises(OSError, match="made-up"):
-        stored.rewrite([day(0), day(1)], stored.read([day(0)]).union(small_frame(spark, [("new", day(0))], SCHEMA)))
+        change(stored)
     reopened = PartitionedTable(warehouse, "things", SCHEMA)
-    reopened.recover()
-    assert rows_of(reopened.read()) == [("kept", day(0)), ("new", day(0))]
+    assert rows_of(reopened.read()) == [("gone", day(1)), ("kept", day(0))]
+    assert len(reopened.unused_versions()) == 1
+    change(reopened)
+    assert rows_of(stored.read()) == [("kept", day(0)), ("new", day(0))]
 
 
-@pytest.mark.parametrize(("max_bytes", "whole_days"), [(1000, []), (40, [1]), (0, [0, 1])])
-def test_days_whose_keys_do_not_fit_the_broadcast_count_as_touched_throughout(spark, max_bytes, whole_days):
+@pytest.mark.parametrize("max_bytes", [1000, 40, 0])
+def test_exactly_the_touched_keys_are_picked_whether_or_not_they_fit_a_broadcast(spark, max_bytes):
     rows = [(name, day(offset)) for name in "abc" for offset in range(3)]
     keys = [("a", day(0)), ("a", day(1)), ("b", day(1))]
     touched = TouchedGroups(small_frame(spark, keys, SCHEMA), max_bytes=max_bytes)
     stored = small_frame(spark, rows, SCHEMA)
-    inside = [row for row in rows if row in keys or row[1] in map(day, whole_days)]
-    assert rows_of(touched.inside(stored)) == inside
-    assert rows_of(touched.outside(stored)) == [row for row in rows if row not in inside]
+    assert rows_of(touched.inside(stored)) == keys
+    assert rows_of(touched.outside(stored)) == [row for row in rows if row not in keys]
+
+
+@pytest.mark.parametrize("days", [0, 2])
+def test_the_hourly_table_can_be_partitioned_by_day(spark, tmp_path, days):
+    data = write_tables(spark, tmp_path / "data", {"raw_air": daily_series("A", "pm10", [1.0] * (days + 1))})
+    hourly = stage_hourly(spark, data, str(tmp_path / "out"), partition_by=["day"])
+    assert hourly.columns[:3] == ["city", "ts", "day"]
+    assert len(list(tmp_path.glob("out/stg_hourly/day=*"))) == days
+    reread = Warehouse(spark, str(tmp_path / "out")).read("stg_hourly")
+    assert rows_of(reread, "day", "pm10") == [(day(offset), 1.0) for offset in range(days)]
 
 
 def test_merging_listings_again_changes_nothing_and_a_broken_key_is_refused(spark, warehouse):

@@ -1,12 +1,18 @@
 """Live tables, one delivery at a time: revisions, late rows, and batches that are replayed after a crash."""
 
+from functools import partial
+
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.types import StructType
 
+from calima.jobs import cross_check_sql, jobs_of
+from calima.runtime import concurrently
 from calima.sources.partitioned import PartitionedTable
 from calima.sources.tables import SCHEMAS
-from calima.streaming import ingest, live, tables
-from tests.building import at, body, day, listed, rows_of, series, table, text_at
+from calima.streaming import ingest, jobs, live, tables
+from tests.building import at, body, day, listed, rows_of, series, table, text_at, write_tables
+from tests.comparing import assert_matches_sql
 
 
 class Inbox:
@@ -23,6 +29,10 @@ class Inbox:
         return live_table.read()
 
 
+def stored(warehouse, name, columns):
+    return PartitionedTable(warehouse, name, StructType.fromDDL(columns)).read()
+
+
 @pytest.fixture
 def updates(spark, tmp_path):
     return Inbox(spark, tmp_path, "air_updates")
@@ -31,14 +41,14 @@ def updates(spark, tmp_path):
 @pytest.fixture
 def crash_once_after_writing(monkeypatch):
     """Lets the next write to a table succeed and then fails its batch, so that Spark replays the batch."""
-    write = PartitionedTable.overwrite_partitions
+    write = PartitionedTable.commit
 
-    def write_and_crash(self, rows):
-        write(self, rows)
+    def write_and_crash(self, *change):
+        write(self, *change)
         monkeypatch.undo()
         raise OSError("made-up crash")
 
-    return lambda: monkeypatch.setattr(PartitionedTable, "overwrite_partitions", write_and_crash)
+    return lambda: monkeypatch.setattr(PartitionedTable, "commit", write_and_crash)
 
 
 def test_a_revision_replaces_a_value_and_an_older_fetch_does_not(updates, warehouse, monkeypatch):
@@ -46,7 +56,7 @@ def test_a_revision_replaces_a_value_and_an_older_fetch_does_not(updates, wareho
     daily = tables.daily_particles(updates.stream(), warehouse)
     updates.deliver([("A", text_at(0), "pm10", 100.0, at(5)), ("A", text_at(1), "pm10", 20.0, at(5))], daily)
     updates.deliver([("A", text_at(0), "pm10", 10.0, at(30)), ("A", text_at(24), "ozone", None, at(30))], daily)
-    assert warehouse.read("daily_particles_log").count() == 3
+    assert stored(warehouse, "daily_particles_log", "city string").count() == 3
     final = updates.deliver([("A", text_at(0), "pm10", 999.0, at(6))], daily)
     assert rows_of(final, "day", "pm10", "provisional") == [(day(0), 15.0, False), (day(1), None, True)]
 
@@ -119,5 +129,35 @@ def test_responses_load_once_when_a_batch_is_replayed(spark, tmp_path, warehouse
         saved.deliver([(1, "air", body([{"pm10": [1, 2]}], hours=2)), (1, "weather", "[]")], readings)
     readings.catch_up()
     assert rows_of(readings.read(), "city", "value") == [("A", 1.0), ("A", 2.0)]
-    refused = warehouse.read("refused_responses")
+    refused = stored(warehouse, "refused_responses", "source string, reason string, body string")
     assert rows_of(refused, "source", "reason", "body") == [("weather", "wrong_count", "[]")]
+
+
+def test_every_job_takes_in_what_was_added_since_its_last_run(spark, tmp_path):
+    def inputs(cities, hours):
+        air = [row for city in cities for name in ("pm10", "dust") for row in series(city, name, [60.0] * hours)]
+        return {
+            "cities": [(city, None, None, None, 1) for city in cities],
+            "raw_air": air,
+            "raw_weather": [row for city in cities for row in series(city, "precipitation", [1.0] * hours)],
+            "air_updates": [(*row, at(30)) for row in air] * hours,
+            "run_cities": [(run, 0, city, None, None, None) for run, city in enumerate(cities)],
+            "responses": [(run, "air", body([{"pm10": 1}], hours=1)) for run in range(len(cities))],
+        }
+
+    def check(name, job):
+        assert_matches_sql(job(spark, data, str(tmp_path / name)), cross_check_sql(job), data)
+
+    data = str(tmp_path / "data")
+    for grown in inputs("AB", 1), inputs("ABC", 2), None:
+        if grown:
+            write_tables(spark, tmp_path / "data", grown)
+        concurrently(spark, [partial(check, name, job) for name, job in jobs_of(jobs).items()])
+
+
+def test_an_added_file_is_counted_once_even_if_it_repeats_rows(spark, tmp_path):
+    table(spark, "variable_catalog", []).write.parquet(f"{tmp_path}/variable_catalog.parquet")
+    for files in 1, 2:
+        rows = table(spark, "air_updates", [("A", text_at(0), "pm10", 1.0, at(1))])
+        rows.write.parquet(f"{tmp_path}/air_updates.parquet", "append")
+        assert rows_of(jobs.stream_quality_counters(spark, str(tmp_path), f"{tmp_path}/out"), "row_count") == [(files,)]
