@@ -68,7 +68,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's chance of being good. Documents have no URL: the source is their host, the language their path."""
+    """Each document's chance of being good. Lacking a URL, its source is its host and its language its path."""
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
     return score_quality(docs, labels, host=F.col("source"), path=F.col("lang"))
 

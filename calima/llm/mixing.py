@@ -69,7 +69,9 @@ def plan_mix(
     )
 
 
-def mix_sources(docs: DataFrame, weights: DataFrame, share: float = 1.0, max_epochs: int = 1, seed: int = 0) -> DataFrame:
+def mix_sources(
+    docs: DataFrame, weights: DataFrame, share: float = 1.0, max_epochs: int = 1, seed: int = 0
+) -> DataFrame:
     """The mix that ``plan_mix`` describes: each row of ``docs``, unchanged, as often as it is taken."""
     carried = boxed(docs, doc_id=F.col("doc_id"), text=F.col("text"), source=F.col("source"))
     plan = plan_mix(carried, weights, share, max_epochs, seed=seed)
@@ -103,7 +105,8 @@ def _thresholds(sizes: DataFrame, budgets: DataFrame) -> DataFrame:
             F.sum("size").alias("size"), F.min("hash").alias("low"), F.max("hash").alias("high")
         )
         before = F.sum("size").over(Window.partitionBy("source").orderBy("bucket")) - F.col("size")
-        boundary = stored(histogram.withColumn("budget", F.col("budget") - before).where("0 <= budget AND budget < size"))
+        remaining = histogram.withColumn("budget", F.col("budget") - before)
+        boundary = stored(remaining.where("0 <= budget AND budget < size"))
         settled.append(boundary.where("low = high").selectExpr("source", "low + int(2 * budget > size) AS threshold"))
         searching = boundary.where("low < high").select("source", "bucket", "budget")
         if searching.isEmpty():

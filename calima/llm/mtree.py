@@ -144,8 +144,8 @@ class BestFirstSearch:
             promising = self.queue[active, page] <= self.reach[active]
             active = active[promising]
             self._open(active, page[promising])
-        query, place = np.nonzero(self.scores != _NO_SCORE)
-        return {"query_id": self.query_ids[query], "vec_id": self.found[query, place], "score": self.scores[query, place]}
+        filled = np.nonzero(self.scores != _NO_SCORE)
+        return {"query_id": self.query_ids[filled[0]], "vec_id": self.found[filled], "score": self.scores[filled]}
 
     def _open(self, query: np.ndarray, page: np.ndarray) -> None:
         tree = self.tree
@@ -169,7 +169,8 @@ class BestFirstSearch:
     def _keep_best(self, query: np.ndarray, slot: np.ndarray, ids: np.ndarray, score: np.ndarray) -> None:
         improved, row = np.unique(query, return_inverse=True)
         k, room = self.scores.shape[1], [(0, 0), (0, self.tree.entry.shape[1])]
-        scores, found = np.pad(self.scores[improved], room, constant_values=_NO_SCORE), np.pad(self.found[improved], room)
+        scores = np.pad(self.scores[improved], room, constant_values=_NO_SCORE)
+        found = np.pad(self.found[improved], room)
         scores[row, k + slot], found[row, k + slot] = score, ids
         best = np.lexsort((found, -scores))[:, :k]
         self.scores[improved] = np.take_along_axis(scores, best, axis=1)

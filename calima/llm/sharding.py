@@ -1,6 +1,5 @@
 """Shards of near-equal size by sampled splitters, as in sample sort (Frazer and McKellar, JACM 1970)."""
 
-from bisect import bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Sequence
 from typing import NamedTuple

@@ -106,7 +106,7 @@ def _plant_trees(distinct: DataFrame, max_distance: int, tree_size: int) -> Data
 def _search_trees(trees: DataFrame, max_distance: int) -> DataFrame:
     """Links that connect what the trees find. Each tree goes to its own fingerprints and those of its shard's later
     trees: by broadcast while all trees measure small, else by a shuffle."""
-    probes = trees.select("shard", F.explode(F.sequence(F.lit(0), "tree")).alias("tree"), F.col("fingerprints").alias("probes"))
+    probes = trees.selectExpr("shard", "explode(sequence(0, tree)) AS tree", "fingerprints AS probes")
     met = probes.repartition("shard", "tree").join(broadcast_if_small(trees), ["shard", "tree"])
 
     def search(rows: Rows) -> Rows:
