@@ -39,7 +39,7 @@ def published_state_after_runs(
     refresh = _refresh(Tables(spark, data_dir), Warehouse(spark, out_dir), focus_city)
     refresh.run()
     rankings, key = refresh.reports.read("city_summary"), ["network_id", "city"]
-    return rankings.select(*key, *rankings.drop(*key).columns)
+    return rankings.select(*key, *rankings.drop(*key, "started_at").columns)
 
 
 def resume_interrupted_refresh(
