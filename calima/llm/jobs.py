@@ -99,12 +99,13 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences."""
-    return packing_manifest(read_table(spark, data_dir, "documents"))
+    """Where each piece of each document lies in the training sequences, with a checksum in place of its ids."""
+    pieces = token_pieces(read_table(spark, data_dir, "documents"))
+    return packing.pack(pieces.drop("ids"), WINDOW)
 
 
-def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack ``docs`` with a checksum in place of each piece's ids, so that no ids are shuffled."""
+def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """``docs`` cut into pieces of the production vocabulary, each with its ``ids`` and their checksum."""
     encoder = Encoder.from_file("word_bpe_49k.json", end_id=1, word_by_word=True, folder=tokenizer_dir)
-    pieces = packing.cut_pieces(docs, encoder, WINDOW).withColumn("ids_crc32", F.crc32("ids"))
-    return packing.pack(pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens"), WINDOW)
+    pieces = packing.cut_pieces(docs, encoder, WINDOW)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids")

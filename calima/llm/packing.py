@@ -1,12 +1,11 @@
 """Packing documents into training sequences by best-fit decreasing (Ding et al., ICML 2024)."""
 
-from collections.abc import Iterator
 from dataclasses import asdict
+from itertools import groupby
+from operator import itemgetter
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from calima.functions.columns import row_count
 from calima.llm.rows import boxed, broadcast_if_few, hash_bucket, parts_needed, unboxed
@@ -51,28 +50,28 @@ def pack(pieces: DataFrame, window: int, lot_pieces: int = 50_000) -> DataFrame:
     """
     rank = F.struct((-F.col("length")).alias("room"), "doc_id", "start")
     held = stored(boxed(pieces, length=F.col("length"), rank=rank, row_no=F.monotonically_increasing_id()))
-    lots = parts_needed(held.count(), lot_pieces)
-    dealt = held.withColumn("lot", hash_bucket(["rank"], lots))
-    crowded = dealt.groupBy("lot").agg(row_count().alias("crowd")).where(F.col("crowd") > 2 * lot_pieces)
-    lot = F.when(F.col("crowd").isNull(), F.col("lot")).otherwise(hash_bucket(["row_no"], lots))
-    dealt = dealt.join(broadcast_if_few(crowded, lots), "lot", "left").withColumn("lot", lot)
-    queue = dealt.repartition("lot").sortWithinPartitions("lot", "rank", "row_no").select("row", "lot", "length")
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, windows = None, OpenWindows(window)
-        for batch in batches:
-            sequence_ids, offsets = [], []
-            for lot, length in zip(batch["lot"].to_pylist(), batch["length"].to_pylist(), strict=True):
-                if lot != current:
-                    current, windows = lot, OpenWindows(window)
+    count = held.count()
+    dealt = _in_lots(held.drop("row"), count, lot_pieces)
+    queue = dealt.repartition("lot").sortWithinPartitions("lot", "rank", "row_no")
+
+    def place(rows: Rows) -> Rows:
+        for lot, in_lot in groupby(rows, itemgetter(0)):
+            windows = OpenWindows(window)
+            for _, row_no, length in in_lot:
                 number, offset = windows.place(length)
-                sequence_ids.append((lot << _SEQUENCE_BITS) + number)
-                offsets.append(offset)
-            numbered = batch.append_column("sequence_id", pa.array(sequence_ids, pa.int64()))
-            yield numbered.append_column("offset", pa.array(offsets, pa.int64()))
+                yield row_no, (lot << _SEQUENCE_BITS) + number, offset
+
+    places = map_rows(queue.select("lot", "row_no", "length"), place, "row_no long, sequence_id long, offset long")
+    placed = held.join(broadcast_if_few(places, count), "row_no")
+    return unboxed(placed, sequence_id=F.col("sequence_id"), offset=F.col("offset"))
 
-    schema = StructType([*queue.schema]).add("sequence_id", "long").add("offset", "long")
-    return unboxed(queue.mapInArrow(place, schema), sequence_id=F.col("sequence_id"), offset=F.col("offset"))
+
+def _in_lots(lengths: DataFrame, count: int, lot_pieces: int) -> DataFrame:
+    lots = parts_needed(count, lot_pieces)
+    dealt = lengths.withColumn("lot", hash_bucket(["rank"], lots))
+    crowded = dealt.groupBy("lot").agg(row_count().alias("crowd")).where(F.col("crowd") > 2 * lot_pieces)
+    lot = F.when(F.col("crowd").isNull(), F.col("lot")).otherwise(hash_bucket(["row_no"], lots))
+    return dealt.join(broadcast_if_few(crowded, lots), "lot", "left").withColumn("lot", lot)
 
 
 def assemble(placed: DataFrame, window: int, pad_id: int = 0) -> DataFrame:

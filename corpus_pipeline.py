@@ -1,9 +1,13 @@
-"""From raw documents to packed training sequences: filter, deduplicate lines and documents, mix, pack."""
+"""From raw documents to packed training sequences: filter, deduplicate lines and documents, mix, pack.
+
+Every stage takes nulls, blank and very long texts, repeated rows and an empty table as its operator describes.
+All but the last hand on the columns that they were given, extra ones included.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from calima.llm import jobs
+from calima.llm import jobs, packing
 from calima.llm.line_dedup import dedup_lines
 from calima.llm.mixing import cyclic_weights, mix_sources
 from calima.llm.quality import drop_low_quality
@@ -35,8 +39,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's tokens in sequences; a document that the mix repeats is packed as often."""
-    return jobs.packing_manifest(docs)
+    """Every piece's token ids with its place in a sequence. A document that the mix repeats is packed as often."""
+    return packing.pack(jobs.token_pieces(docs), jobs.WINDOW)
 
 
 STAGES = [

@@ -26,6 +26,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus_dir):
     assert mixed.count() > distinct.count()
     assert mixed.subtract(distinct).isEmpty()
     assert rows_of(packed.where("start = 0"), "doc_id") == rows_of(mixed, "doc_id")
+    assert packed.where("length(ids) != 4 * length OR offset + length > 2048").isEmpty()
 
 
 @pytest.mark.parametrize(("condition", "doc_ids"), [("true", [(None,), (4,), (5,)]), ("false", [])])
