@@ -40,12 +40,13 @@ def drop_near_duplicates(
     Of rows that agree in id and text, the least by the other columns stays.
     """
     grouped = _grouped(docs, shingle_words, max_distance, tree_size)
-    counted = grouped.groupBy("group", "document").agg(row_count().alias("rows"))
-    first = F.min(F.struct(F.isnull("document.doc_id"), "document", "rows"))
-    keepers = stored(counted.groupBy("group").agg(first.alias("first")).select("first.document", "first.rows"))
+    counted = stored(grouped.groupBy("group", "document").agg(row_count().alias("rows")))
+    first = F.min(F.struct(F.isnull("document.doc_id"), "document"))["document"].alias("keeper")
+    judged = with_group_values(counted, ["group"], [first], ["document"])
+    surplus = stored(judged.where("document != keeper OR rows > 1"))
     keyed = boxed(docs, document=document_key())
-    kept = keyed.join(broadcast_if_few(keepers.where("rows = 1")), "document", "left_semi")
-    repeated = keepers.where("rows > 1")
+    kept = keyed.join(broadcast_if_few(surplus), "document", "left_anti")
+    repeated = surplus.where("document = keeper")
     if not repeated.isEmpty():
         rivals = keyed.join(broadcast_if_few(repeated), "document", "left_semi")
         kept = kept.unionByName(rivals.groupBy("document").agg(F.min_by("row", F.to_json("row")).alias("row")))
@@ -104,8 +105,11 @@ def _plant_trees(distinct: DataFrame, max_distance: int, tree_size: int) -> Data
 
 
 def _search_trees(trees: DataFrame, max_distance: int) -> DataFrame:
-    """Links that connect what the trees find. Each tree goes to its own fingerprints and those of its shard's later
-    trees: by broadcast while all trees measure small, else by a shuffle."""
+    """Links that connect all fingerprints within the distance.
+
+    Each tree is searched for its own fingerprints and for those of its shard's later trees. The trees are broadcast
+    if they measure small enough, and otherwise copied to their searches by a shuffle.
+    """
     probes = trees.selectExpr("shard", "explode(sequence(0, tree)) AS tree", "fingerprints AS probes")
     met = probes.repartition("shard", "tree").join(broadcast_if_small(trees), ["shard", "tree"])
 
