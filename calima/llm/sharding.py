@@ -67,6 +67,13 @@ def assign_shards(
     )
 
 
+def write_shards(sharded: DataFrame, folder: str, rows_per_file: int = 1_000_000) -> None:
+    """Write the result of ``assign_shards`` to a new ``folder`` as ``shard=…/part=…``, in the order of the slots."""
+    parts = boxed(sharded, shard=F.col("shard"), part=F.floor(F.col("slot") / rows_per_file))
+    in_order = parts.repartition("shard", "part").sortWithinPartitions("shard", "part", "row.slot")
+    unboxed(in_order, shard=F.col("shard"), part=F.col("part")).write.parquet(folder, partitionBy=["shard", "part"])
+
+
 def _cut_ranges(loads: DataFrame) -> tuple[list[int], list[_Range]]:
     """Splitters that leave no range overfull, save those of a single key, and the ranges that hold rows."""
     splitters: list[int] = []

@@ -2,11 +2,12 @@
 
 import zlib
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from calima.llm import jobs
-from calima.llm.sharding import assign_shards
+from calima.llm.sharding import assign_shards, write_shards
 from tests.building import rows_of
 from tests.llm.building import documents, odd_documents
 
@@ -46,6 +47,12 @@ def test_the_job_describes_every_document(spark, sample_data):
     assert_gapless(placed)
 
 
+def test_files_hold_their_slots_in_order(spark, tmp_path):
+    write_shards(shard_texts(documents(spark, [f"{n:03}" for n in range(100)]), 2), f"{tmp_path}/out", rows_per_file=30)
+    slots = [pq.ParquetFile(file).read()["slot"].to_pylist() for file in sorted(tmp_path.rglob("*.parquet"))]
+    assert slots == [list(range(30)), list(range(30, 50))] * 2
+
+
 def test_odd_rows_all_get_a_slot_and_keep_their_columns(spark):
     docs = odd_documents(spark)
     placed = shard_texts(docs, 3)
