@@ -10,8 +10,8 @@ from calima.llm.union_find import to_roots, union_find
 from calima.operators.frames import broadcast_if_small
 from calima.runtime import stored
 
-# The lines of a bucket are compared in tiles of about this many.
-_TILE_LINES = 2048
+# The lines of one pivot are compared in tiles of about this many.
+_TILE_LINES = 512
 
 
 def dedup_lines(docs: DataFrame, similarity: LineSimilarity | None = None) -> DataFrame:
@@ -20,7 +20,7 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity | None = None) -> Da
     Lines end at a line feed. Two are linked if they are equal, or if they share a MinHash band and the exact Jaccard
     index of their character shingles reaches the threshold. Of each connected group the line in the document with the
     smallest id stays, and there the earliest. No bucket is capped: its lines are compared with one pivot, and those
-    that are still apart afterwards with each other.
+    that are still apart afterwards with each other, unless an exact bound rules the pair out.
 
     Blank lines always stay, and so do null and empty texts. A document that loses every line has the empty text.
     Null ids come last. Rows that agree in id and text are one document and get the same result. Other columns are
@@ -60,42 +60,41 @@ def _bucket_members(sketches: DataFrame) -> DataFrame:
 
 def _similar_groups(members: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The roots of all lines that are linked. The most copied line of a bucket, likely the original, is its pivot."""
-    count = members.count()
     priority = F.shiftleft(F.least("copies", F.lit(2**15 - 1)), 48) + F.shiftrightunsigned("key", 16)
     pivots = members.groupBy("bucket").agg(F.max_by("key", priority).alias("pivot"))
-    stars = members.join(broadcast_if_few(pivots, count // 2), "bucket").where("key != pivot").select("key", "pivot")
-    roots = union_find(similarity.verified(stars.distinct(), texts))
+    led = members.join(broadcast_if_few(pivots, members.count() // 2), "bucket").where("key != pivot")
+    stars = stored(similarity.compared(led.select("key", "pivot").distinct(), texts))
+    roots = union_find(stars.where("similar").select("key", "other"))
 
-    grouped = to_roots(members.selectExpr("bucket", "key", "key AS root"), broadcast_if_few(roots), "root")
-    unsettled = stored(_unsettled(grouped, count))
-    wanted = texts.join(broadcast_if_few(unsettled.select("key")), "key", "left_semi")
-    pairs = _pairs_across_groups(unsettled, stored(similarity.bitmaps(wanted)), similarity)
-    return union_find(similarity.verified(pairs, texts), known=roots)
+    followers = stars.selectExpr("other AS pivot", "key", "shingles", "key AS root")
+    unsettled = stored(_unsettled(to_roots(followers, broadcast_if_few(roots), "root")))
+    bitmaps = similarity.bitmaps(texts.join(broadcast_if_few(unsettled.select("key")), "key", "left_semi"))
+    pairs = _pairs_across_groups(stored(unsettled.join(bitmaps, "key")), similarity)
+    return union_find(similarity.compared(pairs, texts).where("similar").select("key", "other"), known=roots)
 
 
-def _unsettled(grouped: DataFrame, count: int) -> DataFrame:
-    """The members of buckets that still hold several groups, with the bucket's ``tiles`` and its ``largest`` group."""
-    groups = grouped.groupBy("bucket", "root").agg(row_count().alias("lines"))
-    buckets = groups.groupBy("bucket").agg(
+def _unsettled(followers: DataFrame) -> DataFrame:
+    """The followers of pivots that still lead several groups, with the pivot's ``tiles`` and ``largest`` group."""
+    groups = followers.groupBy("pivot", "root").agg(row_count().alias("lines"))
+    pivots = groups.groupBy("pivot").agg(
         row_count().alias("groups"),
         F.ceil(F.sum("lines") / _TILE_LINES).alias("tiles"),
-        F.max_by("root", "lines").alias("largest"),
+        F.max(F.struct("lines", "root"))["root"].alias("largest"),
     )
-    return grouped.join(broadcast_if_few(stored(buckets.where("groups > 1").drop("groups")), count // 2), "bucket")
+    return followers.join(broadcast_if_few(pivots.where("groups > 1").drop("groups"), followers.count() // 2), "pivot")
 
 
-def _pairs_across_groups(unsettled: DataFrame, bitmaps: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The pairs of one bucket and different groups that their bitmaps don't rule out.
+def _pairs_across_groups(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """The pairs of one pivot and different groups that their bitmaps don't rule out.
 
     Only lines outside the largest group probe, so a big family with a few strays costs as much as its size.
     """
-    lines = unsettled.join(bitmaps, "key")
     tiled = lines.withColumn("tile", hash_bucket(["key"], F.col("tiles"))).alias("tiled")
     probes = lines.where("root != largest").withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
     once = F.expr("tiled.root = tiled.largest OR tiled.root < probe.root")
-    met = probes.alias("probe").join(tiled, ["bucket", "tile"]).where(once & similarity.possible("probe", "tiled"))
+    met = probes.alias("probe").join(tiled, ["pivot", "tile"]).where(once & similarity.possible("probe", "tiled"))
     ends = "probe.key", "tiled.key"
-    return met.select(F.greatest(*ends).alias("one"), F.least(*ends).alias("other")).distinct()
+    return met.select(F.greatest(*ends), F.least(*ends)).distinct()
 
 
 def _removals(occurrences: DataFrame, distinct: DataFrame, roots: DataFrame) -> DataFrame:
@@ -105,8 +104,7 @@ def _removals(occurrences: DataFrame, distinct: DataFrame, roots: DataFrame) ->
     """
     grouped = to_roots(distinct.selectExpr("key AS root", "place"), broadcast_if_few(roots), "root")
     keepers = grouped.groupBy("root").agg(F.min("place").alias("place")).select("place")
-    count = distinct.count()
-    confirmed = occurrences.join(broadcast_if_few(distinct.select("key", "check"), count), ["key", "check"], "left_semi")
+    confirmed = occurrences.join(broadcast_if_few(distinct.select("key", "check")), ["key", "check"], "left_semi")
     removed = confirmed.select("place").subtract(keepers)
     return removed.groupBy("place.document").agg(F.sort_array(F.collect_list("place.line_no")).alias("removed"))
 

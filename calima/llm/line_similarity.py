@@ -10,10 +10,10 @@ from calima.functions.columns import computed_once
 
 _UNIT_BYTES = 2
 
-# The aggregate sees this many shingles per row, which spreads its cost per row over them.
-_SHINGLES_PER_ROW = 8
+# Aggregates see a run of shingles in each row, which spreads their cost per row.
+_SLOTS = range(8)
 
-_BITMAP_WORDS = 16
+_BITMAP_WORDS = 64
 
 
 @dataclass(frozen=True)
@@ -28,6 +28,10 @@ class LineSimilarity:
     bands: int = 10
     band_rows: int = 4
 
+    def __post_init__(self) -> None:
+        if not 0 < self.threshold <= 1:
+            raise ValueError("the threshold must be above 0 and at most 1")
+
     def recall(self, jaccard: float) -> float:
         """The chance that two lines with this index share a band: by default 0.995 at 0.8 and 0.9994 at 0.85."""
         return 1 - (1 - jaccard**self.band_rows) ** self.bands
@@ -38,65 +42,81 @@ class LineSimilarity:
         One-permutation MinHash (Li, Owen and Zhang, NIPS 2012) hashes a shingle once: part of the hash picks a bin,
         and each bin keeps the least of the rest. An empty bin borrows from others (Shrivastava, ICML 2017).
         """
-        bins, slots = range(self.bands * self.band_rows), range(_SHINGLES_PER_ROW)
-        encoded = lines.select("key", _units("line")).selectExpr("*", f"{self._last('units')} AS last")
-        runs = encoded.selectExpr("*", f"explode(sequence(1, last, {_SHINGLES_PER_ROW * _UNIT_BYTES})) AS start")
-        hashes = (f"{self._hash('units', f'least(start + {slot * _UNIT_BYTES}, last)')} AS h{slot}" for slot in slots)
-        hashed = runs.selectExpr("key", "start", *hashes)
-        # A draw has the bin above its low 16 bits, so XOR with a bin makes the draws in that bin the smallest.
-        draws = (f"shiftright(shiftrightunsigned(h{slot}, 32) * {len(bins)}, 16) AS d{slot}" for slot in slots)
-        touched = " | ".join(f"shiftleft(1L, int(shiftright(d{slot}, 16)))" for slot in slots)
-        drawn = hashed.selectExpr("key", "start", *draws).selectExpr("*", f"{touched} AS touched")
+        bins = [f"b{number}" for number in range(self.bands * self.band_rows)]
 
         def least_in(number: int) -> Column:
-            values = ", ".join(f"d{slot} ^ {number << 16}L" for slot in slots)
-            return F.expr(f"min(least({values})) FILTER (WHERE touched & shiftleft(1L, {number}) != 0) AS b{number}")
-
-        signatures = drawn.groupBy("key").agg(F.count_if(F.col("start") == 1).alias("copies"), *map(least_in, bins))
-        names = [f"b{number}" for number in bins]
-        signatures = signatures.withColumn("any_bin", F.coalesce(*names))
-        return signatures.select("key", "copies", self._bands(names).alias("bands"))
-
-    def verified(self, pairs: DataFrame, texts: DataFrame) -> DataFrame:
-        """The ``pairs`` of keys whose lines in ``texts`` are similar."""
-        both = pairs.toDF("one", "other").join(texts.toDF("one", "a"), "one").join(texts.toDF("other", "b"), "other")
-        both = both.select("one", "other", _units("a").alias("a"), _units("b").alias("b"))
-        sets = both.select("one", "other", self._shingles("a").alias("a"), self._shingles("b").alias("b"))
-        sizes = F.struct(F.size(F.array_intersect("a", "b")).alias("common"), (F.size("a") + F.size("b")).alias("sum"))
-        measured = sets.select("one", "other", computed_once(sizes).alias("sizes"))
-        return measured.where(F.expr("sizes.common / (sizes.sum - sizes.common)") >= self.threshold).drop("sizes")
+            """XOR with a bin's number makes the draws of that bin the smallest."""
+            values = ", ".join(f"d{slot} ^ {number << 16}L" for slot in _SLOTS)
+            least = F.expr(f"min(least({values})) {_if_touched(number)}")
+            return F.when(least < 1 << 16, least).alias(bins[number])
+
+        copies = F.count_if(F.col("start") == 1).alias("copies")
+        signatures = self._draws(lines, len(bins)).groupBy("key").agg(copies, *map(least_in, range(len(bins))))
+        return signatures.withColumn("any_bin", F.coalesce(*bins)).select("key", "copies", self._bands(bins))
+
+    def compared(self, pairs: DataFrame, texts: DataFrame) -> DataFrame:
+        """``(key, other, shingles, similar)`` for ``pairs`` of keys in ``texts``, by the exact Jaccard index.
+
+        ``shingles`` is the size of the first line's set.
+        """
+        both = pairs.toDF("key", "other").join(texts.toDF("key", "a"), "key").join(texts.toDF("other", "b"), "other")
+        sets = both.select("key", "other", self._shingles("a").alias("a"), self._shingles("b").alias("b"))
+        sizes = F.expr("struct(size(a) AS a, size(b) AS b, size(array_union(a, b)) AS either)")
+        measured = sets.select("key", "other", computed_once(sizes).alias("n"))
+        similar = F.expr("(n.a + n.b - n.either) / n.either") >= self.threshold
+        return measured.select("key", "other", F.col("n.a").alias("shingles"), similar.alias("similar"))
 
     def bitmaps(self, texts: DataFrame) -> DataFrame:
-        """For each ``(key, line)``, the number of its distinct ``shingles`` and a bitmap with a bit set for each."""
-        sets = texts.select("key", _units("line")).select("key", F.explode(self._shingles("units")).alias("h"))
-        bits = sets.selectExpr("key", "shiftleft(1L, int(h & 63)) AS bit", f"pmod(h >> 6, {_BITMAP_WORDS}) AS word")
-        words = (F.expr(f"nvl(bit_or(bit) FILTER (WHERE word = {word}), 0) AS w{word}") for word in range(_BITMAP_WORDS))
-        return bits.groupBy("key").agg(F.count("bit").alias("shingles"), *words)
+        """For each ``(key, line)``, the words of a bitmap in which each shingle sets one bit."""
+
+        def word(number: int) -> Column:
+            bits = " | ".join(f"if(d{slot} >> 16 = {number}, 1L << int(d{slot} & 63), 0L)" for slot in _SLOTS)
+            return F.expr(f"nvl(bit_or({bits}) {_if_touched(number)}, 0L) AS w{number}")
+
+        return self._draws(texts, _BITMAP_WORDS).groupBy("key").agg(*map(word, range(_BITMAP_WORDS)))
 
     def possible(self, one: str, other: str) -> Column:
-        """Whether the lines of two aliases of ``bitmaps`` can be similar (Sandes, Teodoro and Melo, 2020).
+        """Whether two lines can be similar, given aliases of rows with their ``bitmaps`` and number of ``shingles``.
 
-        Each differing bit needs a shingle that only one line has, so no similar pair is lost.
+        Each differing bit needs a shingle that only one line has, so no similar pair is lost (Sandes et al., 2020).
         """
         differing = " + ".join(f"bit_count({one}.w{word} ^ {other}.w{word})" for word in range(_BITMAP_WORDS))
         total = f"({one}.shingles + {other}.shingles)"
         return F.expr(differing) <= F.expr(total) * ((1 - self.threshold) / (1 + self.threshold) + 1e-9)
 
+    def _draws(self, lines: DataFrame, bins: int) -> DataFrame:
+        """Rows of a few shingles each. A shingle's draw is its bin followed by 16 more bits of its hash."""
+        width = self.shingle_chars * _UNIT_BYTES
+        last = F.greatest(F.length("units") - width + 1, F.lit(1))
+        encoded = lines.select("key", _units("line")).withColumn("last", last)
+        runs = encoded.selectExpr("*", f"explode(sequence(1, last, {len(_SLOTS) * _UNIT_BYTES})) AS start")
+        shingles = (f"substring(units, least(start + {slot * _UNIT_BYTES}, last), {width})" for slot in _SLOTS)
+        draws = (f"((xxhash64({shingle}) >>> 32) * {bins}) >> 16 AS d{slot}" for slot, shingle in enumerate(shingles))
+        touched = " | ".join(f"(1L << int(d{slot} >> 16))" for slot in _SLOTS)
+        return runs.selectExpr("key", "start", *draws).selectExpr("*", f"{touched} AS touched")
+
     def _bands(self, bins: list[str]) -> Column:
         lenders = random.Random(0)
         filled = [F.coalesce(name, *lenders.choices(bins, k=8), "any_bin") for name in bins]
-        return F.array(*(F.xxhash64(F.lit(band), *filled[band :: self.bands]) for band in range(self.bands)))
+        bands = (F.xxhash64(F.lit(band), *filled[band :: self.bands]) for band in range(self.bands))
+        return F.array(*bands).alias("bands")
 
-    def _shingles(self, units: str) -> Column:
+    def _shingles(self, line: str) -> Column:
         """The 64-bit hashes of a line's distinct shingles."""
-        starts = f"sequence(1, {self._last(units)}, {_UNIT_BYTES})"
-        return F.array_distinct(F.expr(f"transform({starts}, start -> {self._hash(units, 'start')})"))
+        width = self.shingle_chars * _UNIT_BYTES
+
+        def hashes(units: Column) -> Column:
+            count = F.greatest(((F.length(units) - width) / _UNIT_BYTES + 1).cast("int"), F.lit(1))
+            places = F.array_repeat(F.lit(0), count)
+            return F.transform(places, lambda _, index: F.xxhash64(F.substring(units, index * _UNIT_BYTES + 1, width)))
+
+        # As a lambda's argument the bytes are read once. As a column they would be copied for every shingle.
+        return F.array_distinct(F.transform(F.array(_units(line)), hashes)[0])
 
-    def _hash(self, units: str, start: str) -> str:
-        return f"xxhash64(substring({units}, {start}, {self.shingle_chars * _UNIT_BYTES}))"
 
-    def _last(self, units: str) -> str:
-        return f"greatest(length({units}) - {self.shingle_chars * _UNIT_BYTES - 1}, 1)"
+def _if_touched(number: int) -> str:
+    """Lets an aggregate skip the rows that have no shingle in its bin, or in any bin a multiple of 64 away."""
+    return f"FILTER (WHERE touched & (1L << {number}) != 0)"
 
 
 def _units(line: str) -> Column:
