@@ -3,16 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from calima.functions.columns import row_count
+from calima.llm.line_pairs import remaining_pairs
 from calima.llm.line_similarity import LineSimilarity
-from calima.llm.rows import boxed, broadcast_if_few, document_key, hash_bucket, unboxed
+from calima.llm.rows import boxed, broadcast_if_few, document_key, unboxed
 from calima.llm.union_find import to_roots, union_find
 from calima.operators.frames import broadcast_if_small
 from calima.runtime import stored
 
-# The lines of one pivot are compared in tiles of about this many.
-_TILE_LINES = 512
-
 
 def dedup_lines(docs: DataFrame, similarity: LineSimilarity | None = None) -> DataFrame:
     """``docs`` with each group of similar lines reduced to its first, and the number of ``removed_lines``.
@@ -53,7 +50,8 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 def _bucket_members(sketches: DataFrame) -> DataFrame:
     """``(bucket, key, copies)`` for the buckets that hold more than one distinct line."""
-    banded = sketches.select(F.explode("bands").alias("bucket"), "key", "copies")
+    bands = F.array(sketches.drop("key", "copies").columns)
+    banded = sketches.select(F.explode(bands).alias("bucket"), "key", "copies")
     shared = stored(banded.groupBy("bucket").count().where("count > 1").select("bucket"))
     return banded.join(broadcast_if_few(shared), "bucket", "left_semi")
 
@@ -67,36 +65,10 @@ def _similar_groups(members: DataFrame, texts: DataFrame, similarity: LineSimila
     roots = union_find(stars.where("similar").select("key", "other"))
 
     followers = stars.selectExpr("other AS pivot", "key", "shingles", "key AS root")
-    unsettled = stored(_unsettled(to_roots(followers, broadcast_if_few(roots), "root")))
-    bitmaps = similarity.bitmaps(texts.join(broadcast_if_few(unsettled.select("key")), "key", "left_semi"))
-    pairs = _pairs_across_groups(stored(unsettled.join(bitmaps, "key")), similarity)
+    pairs = remaining_pairs(to_roots(followers, broadcast_if_few(roots), "root"), texts, similarity)
     return union_find(similarity.compared(pairs, texts).where("similar").select("key", "other"), known=roots)
 
 
-def _unsettled(followers: DataFrame) -> DataFrame:
-    """The followers of pivots that still lead several groups, with the pivot's ``tiles`` and ``largest`` group."""
-    groups = followers.groupBy("pivot", "root").agg(row_count().alias("lines"))
-    pivots = groups.groupBy("pivot").agg(
-        row_count().alias("groups"),
-        F.ceil(F.sum("lines") / _TILE_LINES).alias("tiles"),
-        F.max(F.struct("lines", "root"))["root"].alias("largest"),
-    )
-    return followers.join(broadcast_if_few(pivots.where("groups > 1").drop("groups"), followers.count() // 2), "pivot")
-
-
-def _pairs_across_groups(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The pairs of one pivot and different groups that their bitmaps don't rule out.
-
-    Only lines outside the largest group probe, so a big family with a few strays costs as much as its size.
-    """
-    tiled = lines.withColumn("tile", hash_bucket(["key"], F.col("tiles"))).alias("tiled")
-    probes = lines.where("root != largest").withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-    once = F.expr("tiled.root = tiled.largest OR tiled.root < probe.root")
-    met = probes.alias("probe").join(tiled, ["pivot", "tile"]).where(once & similarity.possible("probe", "tiled"))
-    ends = "probe.key", "tiled.key"
-    return met.select(F.greatest(*ends), F.least(*ends)).distinct()
-
-
 def _removals(occurrences: DataFrame, distinct: DataFrame, roots: DataFrame) -> DataFrame:
     """Per document, the sorted numbers of the lines that aren't the first of their group.
 

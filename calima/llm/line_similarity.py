@@ -10,8 +10,11 @@ from calima.functions.columns import computed_once
 
 _UNIT_BYTES = 2
 
-# Aggregates see a run of shingles in each row, which spreads their cost per row.
-_SLOTS = range(8)
+# The signature's aggregate sees this many shingles in each row, which spreads its cost per row.
+_RUN = 4
+
+# An empty bin asks this many others before it takes the least value of all.
+_LENDERS = 12
 
 _BITMAP_WORDS = 64
 
@@ -31,28 +34,34 @@ class LineSimilarity:
     def __post_init__(self) -> None:
         if not 0 < self.threshold <= 1:
             raise ValueError("the threshold must be above 0 and at most 1")
+        if not 0 < self.bands * self.band_rows <= 64:
+            raise ValueError("a signature has from 1 to 64 values")
 
     def recall(self, jaccard: float) -> float:
         """The chance that two lines with this index share a band: by default 0.995 at 0.8 and 0.9994 at 0.85."""
         return 1 - (1 - jaccard**self.band_rows) ** self.bands
 
     def sketches(self, lines: DataFrame) -> DataFrame:
-        """``(key, copies, bands)`` for each distinct key of ``(key, line)``.
+        """For each distinct ``key`` of ``(key, line)``: its number of ``copies``, then one column per band.
 
         One-permutation MinHash (Li, Owen and Zhang, NIPS 2012) hashes a shingle once: part of the hash picks a bin,
         and each bin keeps the least of the rest. An empty bin borrows from others (Shrivastava, ICML 2017).
         """
-        bins = [f"b{number}" for number in range(self.bands * self.band_rows)]
-
-        def least_in(number: int) -> Column:
-            """XOR with a bin's number makes the draws of that bin the smallest."""
-            values = ", ".join(f"d{slot} ^ {number << 16}L" for slot in _SLOTS)
-            least = F.expr(f"min(least({values})) {_if_touched(number)}")
-            return F.when(least < 1 << 16, least).alias(bins[number])
-
-        copies = F.count_if(F.col("start") == 1).alias("copies")
-        signatures = self._draws(lines, len(bins)).groupBy("key").agg(copies, *map(least_in, range(len(bins))))
-        return signatures.withColumn("any_bin", F.coalesce(*bins)).select("key", "copies", self._bands(bins))
+        bins = self.bands * self.band_rows
+
+        def least_in(number: int) -> str:
+            """XOR with a bin's number makes its draws the smallest. Rows that don't touch the bin are skipped."""
+            values = ", ".join(f"d{slot} ^ {number << 16}L" for slot in range(_RUN))
+            return f"min(least({values})) FILTER (WHERE touched & (1L << {number}) != 0)"
+
+        touched = F.expr(" | ".join(f"(1L << int(d{slot} >> 16))" for slot in range(_RUN)))
+        runs = self._draws(lines, bins, _RUN).withColumn("touched", touched)
+        signature = F.expr(f"array({', '.join(map(least_in, range(bins)))}) AS signature")
+        sparse = runs.groupBy("key").agg(F.count_if(F.col("start") == 1).alias("copies"), signature)
+        dense = sparse.withColumn("signature", _densified(F.col("signature"), bins))
+        starts = range(1, bins + 1, self.band_rows)
+        bands = (f"xxhash64({start}, slice(signature, {start}, {self.band_rows})) AS band{start}" for start in starts)
+        return dense.selectExpr("key", "copies", *bands)
 
     def compared(self, pairs: DataFrame, texts: DataFrame) -> DataFrame:
         """``(key, other, shingles, similar)`` for ``pairs`` of keys in ``texts``, by the exact Jaccard index.
@@ -60,48 +69,32 @@ class LineSimilarity:
         ``shingles`` is the size of the first line's set.
         """
         both = pairs.toDF("key", "other").join(texts.toDF("key", "a"), "key").join(texts.toDF("other", "b"), "other")
-        sets = both.select("key", "other", self._shingles("a").alias("a"), self._shingles("b").alias("b"))
+        sets = both.select("key", "other", self.shingles("a").alias("a"), self.shingles("b").alias("b"))
         sizes = F.expr("struct(size(a) AS a, size(b) AS b, size(array_union(a, b)) AS either)")
         measured = sets.select("key", "other", computed_once(sizes).alias("n"))
         similar = F.expr("(n.a + n.b - n.either) / n.either") >= self.threshold
         return measured.select("key", "other", F.col("n.a").alias("shingles"), similar.alias("similar"))
 
     def bitmaps(self, texts: DataFrame) -> DataFrame:
-        """For each ``(key, line)``, the words of a bitmap in which each shingle sets one bit."""
-
-        def word(number: int) -> Column:
-            bits = " | ".join(f"if(d{slot} >> 16 = {number}, 1L << int(d{slot} & 63), 0L)" for slot in _SLOTS)
-            return F.expr(f"nvl(bit_or({bits}) {_if_touched(number)}, 0L) AS w{number}")
-
-        return self._draws(texts, _BITMAP_WORDS).groupBy("key").agg(*map(word, range(_BITMAP_WORDS)))
+        """For each ``(key, line)``, a ``bitmap`` in which each shingle sets one bit."""
+        bits = self._draws(texts, _BITMAP_WORDS, 1).selectExpr("key", "d0 >> 16 AS word", "1L << int(d0 & 63) AS bit")
+        words = (f"coalesce(bit_or(bit) FILTER (WHERE word = {word}), 0L)" for word in range(_BITMAP_WORDS))
+        return bits.groupBy("key").agg(F.expr(f"array({', '.join(words)}) AS bitmap"))
 
     def possible(self, one: str, other: str) -> Column:
-        """Whether two lines can be similar, given aliases of rows with their ``bitmaps`` and number of ``shingles``.
+        """Whether two lines can be similar, given aliases of rows with their ``bitmap`` and number of ``shingles``.
 
         Each differing bit needs a shingle that only one line has, so no similar pair is lost (Sandes et al., 2020).
         """
-        differing = " + ".join(f"bit_count({one}.w{word} ^ {other}.w{word})" for word in range(_BITMAP_WORDS))
-        total = f"({one}.shingles + {other}.shingles)"
-        return F.expr(differing) <= F.expr(total) * ((1 - self.threshold) / (1 + self.threshold) + 1e-9)
+        by_word = F.zip_with(f"{one}.bitmap", f"{other}.bitmap", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+        differing = F.aggregate(by_word, F.lit(0), lambda total, bits: total + bits)
+        return differing <= self.max_difference(F.expr(f"{one}.shingles + {other}.shingles"))
 
-    def _draws(self, lines: DataFrame, bins: int) -> DataFrame:
-        """Rows of a few shingles each. A shingle's draw is its bin followed by 16 more bits of its hash."""
-        width = self.shingle_chars * _UNIT_BYTES
-        last = F.greatest(F.length("units") - width + 1, F.lit(1))
-        encoded = lines.select("key", _units("line")).withColumn("last", last)
-        runs = encoded.selectExpr("*", f"explode(sequence(1, last, {len(_SLOTS) * _UNIT_BYTES})) AS start")
-        shingles = (f"substring(units, least(start + {slot * _UNIT_BYTES}, last), {width})" for slot in _SLOTS)
-        draws = (f"((xxhash64({shingle}) >>> 32) * {bins}) >> 16 AS d{slot}" for slot, shingle in enumerate(shingles))
-        touched = " | ".join(f"(1L << int(d{slot} >> 16))" for slot in _SLOTS)
-        return runs.selectExpr("key", "start", *draws).selectExpr("*", f"{touched} AS touched")
+    def max_difference(self, sizes: Column) -> Column:
+        """How many shingles can be in just one of two similar sets, given the sum of their ``sizes``."""
+        return sizes * ((1 - self.threshold) / (1 + self.threshold) + 1e-9)
 
-    def _bands(self, bins: list[str]) -> Column:
-        lenders = random.Random(0)
-        filled = [F.coalesce(name, *lenders.choices(bins, k=8), "any_bin") for name in bins]
-        bands = (F.xxhash64(F.lit(band), *filled[band :: self.bands]) for band in range(self.bands))
-        return F.array(*bands).alias("bands")
-
-    def _shingles(self, line: str) -> Column:
+    def shingles(self, line: str) -> Column:
         """The 64-bit hashes of a line's distinct shingles."""
         width = self.shingle_chars * _UNIT_BYTES
 
@@ -113,10 +106,28 @@ class LineSimilarity:
         # As a lambda's argument the bytes are read once. As a column they would be copied for every shingle.
         return F.array_distinct(F.transform(F.array(_units(line)), hashes)[0])
 
+    def _draws(self, lines: DataFrame, bins: int, run: int) -> DataFrame:
+        """Rows of ``run`` shingles each. A shingle's draw is its bin followed by 16 more bits of its hash."""
+        width = self.shingle_chars * _UNIT_BYTES
+        last = F.greatest(F.length("units") - width + 1, F.lit(1))
+        encoded = lines.select("key", _units("line")).withColumn("last", last)
+        runs = encoded.selectExpr("*", f"explode(sequence(1, last, {run * _UNIT_BYTES})) AS start")
+        shingles = (f"substring(units, least(start + {slot * _UNIT_BYTES}, last), {width})" for slot in range(run))
+        draws = (f"((xxhash64({shingle}) >>> 32) * {bins}) >> 16 AS d{slot}" for slot, shingle in enumerate(shingles))
+        return runs.selectExpr("key", "start", *draws)
+
+
+def _densified(signature: Column, bins: int) -> Column:
+    """Fill each empty bin from the first of a fixed random sequence of others that has a value."""
+    chance = random.Random(0)
+    lenders = [chance.choices(range(bins), k=_LENDERS) for _ in range(bins)]
+    lenders_of = F.from_json(F.lit(str(lenders)), "array<array<int>>")
+
+    def filled(value: Column, index: Column) -> Column:
+        borrowed = F.aggregate(lenders_of[index], value, lambda found, lender: F.coalesce(found, signature[lender]))
+        return F.coalesce(value, borrowed, F.array_min(signature))
 
-def _if_touched(number: int) -> str:
-    """Lets an aggregate skip the rows that have no shingle in its bin, or in any bin a multiple of 64 away."""
-    return f"FILTER (WHERE touched & (1L << {number}) != 0)"
+    return F.transform(signature, filled)
 
 
 def _units(line: str) -> Column:

@@ -1,8 +1,10 @@
 """Line deduplication by hand and against comparing all lines."""
 
 import random
+from itertools import combinations
 
 from calima.llm.line_dedup import dedup_lines
+from calima.llm.line_pairs import remaining_pairs
 from calima.llm.line_similarity import LineSimilarity
 from calima.runtime import small_frame
 from tests.building import rows_of
@@ -37,7 +39,8 @@ def test_the_first_line_of_each_group_stays(spark):
 
 
 def test_families_and_chains_equal_comparing_all_lines(spark, no_broadcast, monkeypatch):
-    monkeypatch.setattr("calima.llm.line_dedup._TILE_LINES", 8)
+    monkeypatch.setattr("calima.llm.line_pairs._TILE_LINES", 8)
+    monkeypatch.setattr("calima.llm.line_pairs._LOOKUP_COST", 0.1)
     chance = random.Random(5)
     lines = [edited(prose(n % 6, 10 + n % 6 * 15), chance, chance.randrange(7)) for n in range(400)]
     lines += [edited(prose("long", 1500), chance, chance.randrange(200)) for _ in range(12)]
@@ -51,13 +54,26 @@ def test_families_and_chains_equal_comparing_all_lines(spark, no_broadcast, monk
     assert kept == [lines[first] for first in sorted(set(firsts))]
 
 
+def test_a_crowd_from_one_template_keeps_its_few_similar_pairs_and_little_else(spark):
+    chance, template = random.Random(7), prose("template", 14)
+    filled = [f"{template} {chance.getrandbits(64):016x}" for _ in range(1000)]
+    lines = [*filled, *(line[:-3] + "xyz" for line in filled[:30]), *(line[:-12] for line in filled[-5:])]
+    sets = list(map(shingles, lines))
+    similar = {(b, a) for a, b in combinations(range(len(lines)), 2) if jaccard(sets[a], sets[b]) >= 0.8}
+    rows = [(0, key, key, len(own), lines[key]) for key, own in enumerate(sets)]
+    followers = small_frame(spark, rows, "pivot bigint, key bigint, root bigint, shingles int, line string")
+    pairs = set(rows_of(remaining_pairs(followers.drop("line"), followers.select("key", "line"), LineSimilarity())))
+    assert {(1000, 0), (1034, 1)} <= similar <= pairs
+    assert len(pairs) < 2 * len(similar)
+
+
 def test_nearly_all_pairs_just_above_the_threshold_share_a_band(spark):
     chance = random.Random(6)
     originals = [prose(n, 3 + n % 40) for n in range(4000)]
     pairs = [(line, edited(line, chance, len(line) // 80) + "?" * chance.randrange(6)) for line in originals]
     pairs = [pair for pair in pairs if 0.8 <= jaccard(*map(shingles, pair)) < 0.85]
     lines = small_frame(spark, enumerate(line for pair in pairs for line in pair), "key bigint, line string")
-    bands = [set(each) for _, each in rows_of(LineSimilarity().sketches(lines), "key", "bands")]
+    bands = [set(each) for _, _, *each in rows_of(LineSimilarity().sketches(lines))]
     assert len(pairs) > 1000
     assert sum(map(bool, map(set.intersection, bands[::2], bands[1::2]))) / len(pairs) > 0.99
 
