@@ -45,7 +45,7 @@ def cross_check_sql(job: Job) -> str | None:
     It lies in the ``sql`` folder beside the job. A first line ``-- uses: …`` names the files of common
     table expressions in ``plans/sql/shared`` that go in front of it.
     """
-    file = resources.files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
+    file = resources.files(job.__module__.rpartition(".")[0] or __package__) / "sql" / f"{job.__name__}.sql"
     if not file.is_file():
         return None
     query = file.read_text(encoding="utf-8")
