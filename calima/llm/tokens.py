@@ -8,12 +8,17 @@ from functools import cached_property
 from pathlib import Path
 
 from tokenizers import Tokenizer
+from tokenizers.models import Model
 
 # Ids are held as little-endian unsigned 32-bit numbers.
 ID_BYTES = 4
 
 _CACHED_WORDS = 500_000
 
+# The Latin letters lie below this code point. These marks often trail a word.
+_LATIN_END = 0x250
+_MARKS = b"!#$%&)*,.:;?"
+
 
 def id_bytes(*ids: int) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
@@ -23,8 +28,8 @@ def id_bytes(*ids: int) -> bytes:
 class Encoder:
     """A tokenizer, given as its JSON ``definition``, and the id that ends each document.
 
-    ``word_by_word`` says that the tokenizer drops white space and lets no token span it. The ids of a text are then
-    those of its words, and a word that was seen lately needn't be encoded again, which is many times faster.
+    ``word_by_word`` says that the tokenizer drops white space, and gives each run of letters to its model on its
+    own. The ids of a text are then those of its words, and a word that was seen lately needn't be encoded again.
     """
 
     definition: str
@@ -45,6 +50,26 @@ class Encoder:
     def _encode(self, text: bytes) -> bytes:
         return id_bytes(*self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
 
+    def _encode_word(self, word: bytes) -> bytes:
+        """A run of Latin letters goes straight to the model, which takes a fraction of the whole tokenizer's time."""
+        stem = word.rstrip(_MARKS)
+        letters = stem.decode(errors="replace")
+        if not letters or not self._spellings.keys() >= set(letters):
+            return self._encode(word)
+        tokens = self._model.tokenize("".join(map(self._spellings.get, letters)))
+        return id_bytes(*[token.id for token in tokens]) + self._words[word[len(stem) :]]
+
+    @cached_property
+    def _spellings(self) -> dict[str, str]:
+        """What the model gets to see of each letter that the tokenizer leaves within a word."""
+        normalize, split = self._tokenizer.normalizer.normalize_str, self._tokenizer.pre_tokenizer.pre_tokenize_str
+        probes = {each: split(normalize(f"a{each}a")) for each in map(chr, range(_LATIN_END)) if each.isalpha()}
+        return {letter: pieces[0][0][1:-1] for letter, pieces in probes.items() if len(pieces) == 1}
+
+    @cached_property
+    def _model(self) -> Model:
+        return self._tokenizer.model
+
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self.definition)
@@ -54,7 +79,7 @@ class Encoder:
 
     @cached_property
     def _words(self) -> "_WordCache":
-        return _WordCache(self._encode)
+        return _WordCache(self._encode_word)
 
 
 class _WordCache(dict):

@@ -17,7 +17,7 @@ from calima.runtime import small_frame
 from tests.building import rows_of
 from tests.llm.building import odd_documents, prose, with_clashing_columns
 
-TRICKY = [" ", "\n", "\x01", "\x0b", "\x1c", "\xa0", "́", "'s", "'", "Σ", "İ", "e", "1", "<|endoftext|>", "😀"]
+TRICKY = [" ", "\n", ".", "\x0b", "\x1c", "\xa0", "́", "'s", "'", "Σ", "İ", "e", "1", "<|endoftext|>", "😀"]
 
 
 @pytest.fixture(scope="module")
@@ -36,6 +36,11 @@ def test_encoding_word_by_word_changes_no_id(encoder, whole_text_encoder, text):
     assert encoder.document_ids(text.encode()) == whole_text_encoder.document_ids(text.encode())
 
 
+def test_every_latin_letter_is_encoded_as_in_running_text(encoder, whole_text_encoder):
+    text = " ".join(f"{c} {c}{c}!? Ab{c}, {c}s." for c in map(chr, range(0x260))).encode()
+    assert encoder.document_ids(text) == whole_text_encoder.document_ids(text)
+
+
 def test_forgetting_words_changes_no_id(encoder, whole_text_encoder, monkeypatch):
     monkeypatch.setattr(tokens, "_CACHED_WORDS", 7)
     text = f"{prose(0, 10)} {prose(0, 30)} {prose(0, 5)}".encode()
