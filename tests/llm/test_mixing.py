@@ -10,7 +10,7 @@ from tests.building import rows_of
 from tests.llm.building import documents, odd_documents
 
 
-def test_weights_go_round_in_code_point_order(spark):
+def test_weights_are_dealt_in_code_point_order(spark):
     docs = documents(spark, [""] * 6, ["b", None, "😀", "～", "B", "b"])
     weights = dict(rows_of(cyclic_weights(docs, [3, 1, 2])))
     assert weights == {"B": 3, "b": 1, "～": 2, "😀": 3, None: 1}
