@@ -77,15 +77,20 @@ def complete_runs(log: DataFrame) -> DataFrame:
 
 
 def flatten(parsed: DataFrame, log: DataFrame, run_cities: DataFrame) -> DataFrame:
-    """Long rows ``(run_id, source, city, ts, variable, value)`` of the responses with no ``reason`` in ``log``.
+    """Long rows ``(run_id, source, city, ts, variable, value)`` of the responses with no ``reason`` in ``log``."""
+    loadable = log.where(F.col("reason").isNull()).select(RESPONSE_KEY)
+    names = item_numbers(run_cities, loadable).join(loadable, "run_id")
+    return flatten_items(parsed, names.select(*RESPONSE_KEY, "item", "city"))
+
+
+def flatten_items(parsed: DataFrame, names: DataFrame) -> DataFrame:
+    """Long rows of the items to which ``names`` gives a ``city``, by ``run_id``, ``item`` and perhaps ``source``.
 
     Items meet their cities while they are still compact arrays, and are unfolded after the join.
     """
-    loadable = log.where(F.col("reason").isNull()).select(RESPONSE_KEY)
-    names = item_numbers(run_cities, loadable).join(loadable, "run_id").select(*RESPONSE_KEY, "item", "city")
     # Parsed responses compress so well that, without the hint, they could be taken for the small side.
     items = parsed.select(*RESPONSE_KEY, F.posexplode("items").alias("item", "hourly")).join(
-        names.hint("shuffle_hash"), [*RESPONSE_KEY, "item"]
+        names.hint("shuffle_hash"), names.drop("city").columns
     )
     series = items.select(*RESPONSE_KEY, "city", "hourly.times", F.explode("hourly.series").alias("variable", "values"))
     entries = series.select(*RESPONSE_KEY, "city", "variable", F.inline(F.arrays_zip("times", "values")))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from calima.measures import MEASURES, SOURCES, Measure
+from calima.operators.city_lists import item_numbers
 from calima.operators.frames import broadcast_if_small, stack
 from calima.operators.gate import RULES, Evidence, Rule, rule_results
 from calima.operators.staging import stage_hourly
@@ -21,7 +22,7 @@ from calima.sources import responses
 from calima.sources.releases import Releases
 from calima.sources.warehouse import Warehouse
 from calima.workflows.journal import Journal
-from calima.workflows.loading import store_raw_tables, store_response_log
+from calima.workflows.loading import store_raw_tables
 from calima.workflows.modelling import Model, store_daily_models
 from calima.workflows.outcomes import BY_RUN, PUBLISHED, failure_reasons, run_outcomes
 from calima.workflows.publishing import REPORT_INPUTS, NetworkReports, NotPublishedError
@@ -161,11 +162,14 @@ class Refresh:
     def _load(self, archive: Archive, tables: Warehouse) -> None:
         """A run is admitted if its list has a sound key and both its responses load."""
         saved = archive.responses.where(F.col("source").isin(*SOURCES))
-        parsed, log = store_response_log(tables, saved, archive.run_cities)
-        admitted = tables.replace("admitted_runs", archive.runs.join(responses.complete_runs(log), "run_id"))
-        cities = archive.run_cities.join(admitted, "run_id", "left_semi")
-        rows = responses.flatten(parsed, log.join(admitted, "run_id", "left_semi"), archive.run_cities)
-        concurrently(tables.spark, [partial(tables.replace, "cities", cities), partial(store_raw_tables, tables, rows)])
+        parsed = tables.replace("parsed_responses", responses.parse(saved))
+        log = responses.judge(parsed.drop("items"), archive.run_cities)
+        admitted = archive.runs.join(responses.complete_runs(log), "run_id")
+        admitted = tables.replace_all({"admitted_runs": admitted, "response_log": log})["admitted_runs"]
+        cities = item_numbers(archive.run_cities, admitted)
+        rows = responses.flatten_items(parsed, cities.select("run_id", "item", "city"))
+        store_cities = partial(tables.replace, "cities", cities.drop("item"))
+        concurrently(tables.spark, [partial(store_raw_tables, tables, rows), store_cities])
 
     def _model(self, tables: Warehouse) -> None:
         """Loaded times are all readable, so there is nothing to quarantine. The rules run beside the last models."""
