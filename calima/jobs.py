@@ -35,10 +35,14 @@ def jobs_of(*modules: ModuleType) -> dict[str, Job]:
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
         and not name.startswith("_")
-        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        and _required_arguments(function) == ["spark", "data_dir"]
     }
 
 
+def _required_arguments(function: Callable) -> list[str]:
+    return [name for name, each in inspect.signature(function).parameters.items() if each.default is each.empty]
+
+
 def cross_check_sql(job: Job) -> str | None:
     """A DuckDB query over the input tables that must give the job's result, if SQL can state it.
 

@@ -51,6 +51,7 @@ class Releases:
         if (name, index) not in self._named:
             self._named[name, index] = {name, *(each for (each,) in entries.select("release").distinct().collect())}
         others = [self._releases.location(each) for each in sorted(self._named[name, index] - {name})]
+        others = [folder for folder in others if (folder / table).exists()]
         release = F.regexp_extract("_metadata.file_path", rf"/([^/]+)/{table}/[^/]+\z", 1)
         rows = self.tables(name).read(table, also_in=others).withColumn("release", release)
         return entries.join(rows, ["release", "run_id"]).drop("release")
