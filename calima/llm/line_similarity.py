@@ -24,6 +24,7 @@ class LineSimilarity:
     """Lines are similar if the Jaccard index of their sets of ``shingle_chars`` characters is at least ``threshold``.
 
     Case and spaces count, and a character beyond U+FFFF counts as two. A shorter line is a single shingle.
+    With the default bands, two lines share one with a chance of 0.995 at an index of 0.8, and of 0.9994 at 0.85.
     """
 
     shingle_chars: int = 8
@@ -37,10 +38,6 @@ class LineSimilarity:
         if not 0 < self.bands * self.band_rows <= 64:
             raise ValueError("a signature has from 1 to 64 values")
 
-    def recall(self, jaccard: float) -> float:
-        """The chance that two lines with this index share a band: by default 0.995 at 0.8 and 0.9994 at 0.85."""
-        return 1 - (1 - jaccard**self.band_rows) ** self.bands
-
     def sketches(self, lines: DataFrame) -> DataFrame:
         """For each distinct ``key`` of ``(key, line)``: its number of ``copies``, then one column per band.
 

@@ -9,6 +9,7 @@ import zstandard
 from pyspark.errors import PythonException
 
 from calima.llm import jobs
+from calima.llm.__main__ import main
 from calima.llm.seekable import FrameReader
 from calima.llm.warc import read_records, write_archive
 from calima.runtime import small_frame
@@ -59,9 +60,11 @@ def test_one_record_needs_only_its_frame_and_plain_readers_get_all(spark, tmp_pa
         FrameReader(io.BytesIO(bundles[entry.bundle][:-1]))
 
 
-def test_the_job_gives_back_every_page(spark, corpus_dir):
+def test_the_job_gives_back_every_page_from_the_command_line(spark, corpus_dir, tmp_path):
+    main(["archived_pages", f"--data={corpus_dir}", f"--out={tmp_path}"])
+    assert list(tmp_path.glob("archive/bundles/*.warc.zst"))
     pages = rows_of(jobs.read_table(spark, corpus_dir, "pages"), "page_id", "html")
-    records = rows_of(jobs.archived_pages(spark, corpus_dir), "page_id", "payload_bytes", "payload_digest")
+    records = rows_of(spark.read.parquet(f"{tmp_path}/result"), "page_id", "payload_bytes", "payload_digest")
     assert records == [(page_id, len(html.encode()), digest(html)) for page_id, html in pages]
 
 
