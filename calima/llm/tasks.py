@@ -13,9 +13,17 @@ Rows = Iterator[tuple]
 # Rows can be whole documents, so only this many are held as Python objects at a time.
 _ROWS_AT_ONCE = 512
 
+# A batch of Spark's default size is held several times over outside the heap, in the JVM and in the Python worker.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 * 2**20
+
 
 def map_rows(rows: DataFrame, task: Callable[[Rows], Iterable[tuple]], schema: str) -> DataFrame:
-    """Stream each partition through ``task``, which takes and yields tuples. They travel in Arrow batches."""
+    """Stream each partition through ``task``, which takes and yields tuples. They travel in Arrow batches.
+
+    A session that names no size for those is given a small one.
+    """
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     struct = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
 

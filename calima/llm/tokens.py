@@ -13,7 +13,7 @@ from tokenizers.models import Model
 # Ids are held as little-endian unsigned 32-bit numbers.
 ID_BYTES = 4
 
-_CACHED_WORDS = 500_000
+_CACHED_WORDS = 170_000
 
 # The Latin letters lie below this code point. These marks often trail a word.
 _LATIN_END = 0x250
