@@ -23,11 +23,11 @@ from calima.functions.geo import (
     piece_of,
 )
 from calima.operators.circle_medians import CircleMedians
-from calima.operators.frames import stack
+from calima.operators.frames import broadcast_if_small, stack
 from calima.operators.neighbours import NEARBY_KM, located
 from calima.runtime import checkpoint
 
-_DAYS_PER_GROUP = 8
+_DAYS_PER_GROUP = 2
 _READING = ["x", "y", "z", "day", "value"]
 _JUDGED = "x double, y double, z double, day date, value double, neighbours bigint, median double"
 
@@ -109,7 +109,7 @@ def _surroundings(readings: DataFrame, covers: DataFrame, reach: float) -> DataF
     of_leaves = tallies.withColumn("part", F.element_at("path", -1)).select("*", "place.*")
     own = of_leaves.selectExpr("part AS leaf", *_READING, "0L AS weight", "true AS own")
     nearest, _ = chords_between_km(box_of("place"), "leaf_box")
-    rim = of_leaves.join(covers.where("NOT inside"), "part").where(nearest <= reach + MARGIN_KM)
+    rim = of_leaves.join(broadcast_if_small(covers.where("NOT inside")), "part").where(nearest <= reach + MARGIN_KM)
 
     whole, total = covers.where("inside").select("leaf", "part"), F.sum("weight").alias("weight")
     of_parts = tallies.withColumn("part", F.explode("path")).join(whole, "part", "left_semi")
