@@ -1,18 +1,19 @@
 """Near-duplicate documents by SimHash (Charikar, STOC 2002), searched in BK-trees (Burkhard and Keller, CACM 1973)."""
 
+import math
 from collections.abc import Sequence
-from itertools import islice, pairwise, repeat
+from itertools import islice, repeat
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from calima.functions.columns import row_count
+from calima.functions.columns import long_array, row_count
 from calima.llm.rows import boxed, broadcast_if_few, document_key, hash_bucket, parts_needed, unboxed
 from calima.llm.tasks import Rows, map_rows
 from calima.llm.union_find import to_roots, union_find
-from calima.operators.frames import broadcast_if_small, use_all_cores, with_group_values
+from calima.operators.frames import broadcast_if_small, stack, use_all_cores, with_group_values
 from calima.runtime import stored
 
 _SEED = 42
@@ -77,26 +78,59 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, tree_size:
     texts = use_all_cores(docs.select(document_key().alias("document"), F.col("text").cast("binary")))
     schema = "document struct<doc_id: bigint, text_hash: bigint>, fingerprint bigint"
     printed = stored(map_rows(texts, fingerprints, schema))
-    trees = stored(_plant_trees(stored(printed.select("fingerprint").distinct()), max_distance, tree_size))
+    cells = split_into_cells(stored(printed.select("fingerprint").distinct()), max_distance, tree_size)
+    trees = stored(_plant_trees(cells, tree_size))
     roots = union_find(_search_trees(trees, max_distance))
     return to_roots(printed.withColumn("group", F.col("fingerprint")), broadcast_if_few(roots), "group")
 
 
-def _plant_trees(distinct: DataFrame, max_distance: int, tree_size: int) -> DataFrame:
+def split_into_cells(distinct: DataFrame, max_distance: int, tree_size: int) -> DataFrame:
+    """``(cell, fingerprint)`` such that any two of the stored fingerprints within ``max_distance`` share a cell.
+
+    Cut into one block more than the distance allows, two linked fingerprints agree in some block, so each value of
+    each block is a cell. A crowded cell, as a family of near copies makes, is cut again in the same way on the bits
+    that still vary in it. That goes on for as long as it is cheaper than letting the cell's trees meet each other.
+    """
+    blocks = max_distance + 1
+    first_masks = np.array([sum(1 << bit for bit in range(block, 64, blocks)) for block in range(blocks)], np.uint64)
+    splitting = distinct.withColumns({"cell": F.lit(0), "masks": long_array(first_masks.view(np.int64).tolist())})
+    varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint")).alias("varying")
+    pays = (F.col("crowd") > 2 * blocks * tree_size) & (F.bit_count("varying") >= blocks * math.log2(2 * blocks))
+    settled = []
+    while True:
+        masked = splitting.withColumn("mask", F.explode("masks"))
+        placed = masked.selectExpr("xxhash64(cell, mask, fingerprint & mask) AS cell", "fingerprint")
+        crowded = placed.groupBy("cell").agg(row_count().alias("crowd"), varying).where(pays)
+        crowded = stored(crowded.select("cell", _dealt_bits(F.col("varying"), blocks).alias("masks")))
+        if crowded.isEmpty():
+            return stack([*settled, placed])
+        marked = stored(placed.join(broadcast_if_few(crowded), "cell", "left"))
+        settled.append(marked.where("masks IS NULL").drop("masks"))
+        splitting = marked.where("masks IS NOT NULL")
+
+
+def _dealt_bits(bits: Column, blocks: int) -> Column:
+    """Masks that take the set ``bits`` in turn."""
+    singles = F.filter(F.expr("transform(sequence(0, 63), n -> 1L << n)"), lambda bit: bits.bitwiseAND(bit) != 0)
+
+    def mask(block: Column) -> Column:
+        own = F.filter(singles, lambda _, number: number % blocks == block)
+        return F.aggregate(own, F.lit(0).cast("bigint"), lambda taken, bit: taken.bitwiseOR(bit))
+
+    return F.transform(F.sequence(F.lit(0), F.lit(blocks - 1)), mask)
+
+
+def _plant_trees(cells: DataFrame, tree_size: int) -> DataFrame:
     """One row per BK-tree: ``(shard, tree, fingerprints, edges)``.
 
-    Cut into one block more than the distance allows, two linked fingerprints agree in some block. Sharding by each
-    block in turn thus keeps every link inside a shard. A crowded shard gets several trees of about ``tree_size``.
+    A shard holds whole cells, so every link lies inside one. A full shard gets several trees of about ``tree_size``.
     """
-    shards = parts_needed(2 * distinct.count(), tree_size)
-    bounds = [64 * block // (max_distance + 1) for block in range(max_distance + 2)]
-    blocks = [F.shiftrightunsigned(F.shiftleft("fingerprint", low), 64 - high + low) for low, high in pairwise(bounds)]
-    homes = F.array(*(hash_bucket([block], shards) + number * shards for number, block in enumerate(blocks)))
-    placed = distinct.withColumn("shard", F.explode(homes))
+    shards = parts_needed(2 * cells.count(), tree_size)
+    placed = cells.withColumn("shard", hash_bucket(["cell"], shards))
     crowded = placed.groupBy("shard").agg(F.ceil(row_count() / tree_size).alias("trees")).where("trees > 1")
-    placed = placed.join(broadcast_if_few(crowded, shards * len(blocks)), "shard", "left")
+    placed = placed.join(broadcast_if_few(crowded, shards), "shard", "left")
     tree = hash_bucket(["fingerprint"], F.coalesce("trees", F.lit(1))).alias("tree")
-    members = placed.groupBy("shard", tree).agg(F.sort_array(F.collect_list("fingerprint")))
+    members = placed.groupBy("shard", tree).agg(F.sort_array(F.collect_set("fingerprint")))
 
     def plant(rows: Rows) -> Rows:
         return ((shard, tree, values, tree_edges(values)) for shard, tree, values in rows)

@@ -1,12 +1,21 @@
 """Fingerprints, BK-trees and components against brute force."""
 
 import random
+from collections import Counter, defaultdict
+from itertools import combinations
 
 import pytest
 import xxhash
 
 from calima.llm import jobs
-from calima.llm.simhash import drop_near_duplicates, fingerprint, search_tree, simhash_groups, tree_edges
+from calima.llm.simhash import (
+    drop_near_duplicates,
+    fingerprint,
+    search_tree,
+    simhash_groups,
+    split_into_cells,
+    tree_edges,
+)
 from calima.llm.union_find import union_find
 from calima.runtime import small_frame
 from tests.building import rows_of
@@ -52,6 +61,21 @@ def test_a_crowd_that_fills_several_trees_loses_no_link(spark, no_broadcast):
     assert 2 < len(set(components)) < len(set(prints))
 
 
+@pytest.mark.parametrize("max_distance", [0, 2, 3])
+def test_a_family_that_shares_most_bits_is_cut_into_small_cells_that_keep_every_link(spark, max_distance):
+    chance = random.Random(3)
+    unstable = sum(1 << bit for bit in range(0, 64, max(3, max_distance + 1)))
+    family = list({chance.getrandbits(63) & unstable ^ -12345 for _ in range(1500)})
+    prints = small_frame(spark, zip(family), "fingerprint bigint")
+    placed, cells = rows_of(split_into_cells(prints, max_distance, tree_size=8)), defaultdict(set)
+    for cell, value in placed:
+        cells[value].add(cell)
+    links = [(a, b) for a, b in combinations(family, 2) if distance(a, b) <= max_distance]
+    assert len(links) >= 50 * max_distance
+    assert all(cells[a] & cells[b] for a, b in links)
+    assert max(Counter(cell for cell, _ in placed).values()) < len(family) / 10
+
+
 def test_the_job_equals_brute_force(spark, corpus_dir):
     docs = rows_of(jobs.read_table(spark, corpus_dir, "documents"), "doc_id", "text")
     prints = [fingerprint(text.encode(), 3) % 2**64 for _, text in docs]
