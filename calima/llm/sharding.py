@@ -13,6 +13,7 @@ from calima.runtime import stored
 
 # A row's key is the hash of its group with these low bits taken from the hash of its identity.
 _MEMBER_BITS = 24
+_MEMBER_MASK = (1 << _MEMBER_BITS) - 1
 
 # A range is overfull above a load of 1. Splitters aim well below that, from this many samples per unit of load.
 _TARGET_LOAD = 1 / 3
@@ -46,17 +47,21 @@ def assign_shards(
     cut by ``identity``. Only the sample and one row per range are collected, and a task sorts single ranges.
 
     A null or negative size counts as 0, and null is a group and an identity like any other. Repeated rows get
-    neighbouring slots. With few rows some shards stay empty. Input columns named ``shard`` or ``slot`` are replaced.
+    neighbouring slots, unless they alone overfill a range; they are then cut by their place in the input. With few
+    rows some shards stay empty. Input columns named ``shard`` or ``slot`` are replaced.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    member_mask = (1 << _MEMBER_BITS) - 1
-    key = F.xxhash64(group).bitwiseAND(~member_mask).bitwiseOR(F.xxhash64(identity).bitwiseAND(member_mask))
+    key = F.xxhash64(group).bitwiseAND(~_MEMBER_MASK).bitwiseOR(F.xxhash64(identity).bitwiseAND(_MEMBER_MASK))
     keyed = boxed(rows, key=key, identity=identity, size=F.greatest(size.cast("bigint"), F.lit(0)))
 
     sizes = stored(keyed.select("key", "size"))
     max_range_size = max(1.0, (sizes.agg(F.sum("size")).first()[0] or 0) / shards * tolerance)
-    splitters, ranges = _cut_ranges(sizes.withColumn("load", F.col("size") / max_range_size + 1 / max_range_rows))
+    load = F.col("size") / max_range_size + 1 / max_range_rows
+    splitters, ranges = _cut_ranges(sizes.withColumn("load", load))
+    if heaped := [each.low for each in ranges if each.load > 1 and each.rows > 1]:
+        keyed = stored(_told_apart(keyed, heaped))
+        splitters, ranges = _cut_ranges(keyed.withColumn("load", load))
     shard_of, first_slot_of = _deal(ranges, len(splitters) + 1, shards)
 
     place = F.row_number().over(Window.partitionBy("range").orderBy("key", "identity")) - 1
@@ -74,6 +79,13 @@ def write_shards(sharded: DataFrame, folder: str, rows_per_file: int = 1_000_000
     unboxed(in_order, shard=F.col("shard"), part=F.col("part")).write.parquet(folder, partitionBy=["shard", "part"])
 
 
+def _told_apart(keyed: DataFrame, keys: Sequence[int]) -> DataFrame:
+    """Spread the rows of each of ``keys`` over the keys of their group. The result must be stored to stay fixed."""
+    key, member = F.col("key"), F.xxhash64(F.monotonically_increasing_id()).bitwiseAND(_MEMBER_MASK)
+    spread = F.when(F.array_contains(long_array(keys), key), key.bitwiseXOR(member))
+    return keyed.withColumn("key", spread.otherwise(key))
+
+
 def _cut_ranges(loads: DataFrame) -> tuple[list[int], list[_Range]]:
     """Splitters that leave no range overfull, save those of a single key, and the ranges that hold rows."""
     splitters: list[int] = []

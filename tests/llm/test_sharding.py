@@ -37,6 +37,14 @@ def test_a_hot_group_is_cut_and_small_groups_stay_whole(spark, many_partitions):
     assert placed.equals(shard(rows.repartition(3)))
 
 
+def test_one_row_repeated_as_a_third_of_the_table_is_spread_over_shards(spark):
+    rows = spark.range(9000).selectExpr("if(id % 3 = 0, NULL, id) AS doc_id")
+    placed = assign_shards(rows, 12, F.lit(10), F.col("doc_id"), F.col("doc_id")).toPandas()
+    assert placed.doc_id.isna().sum() == 3000
+    assert placed.groupby("shard").size().tolist() == pytest.approx([750] * 12, rel=0.02)
+    assert_gapless(placed)
+
+
 def test_the_job_describes_every_document(spark, sample_data):
     data_dir = str(sample_data / "sf0.1")
     texts = [text.encode() for _, text in rows_of(jobs.read_table(spark, data_dir, "documents"), "doc_id", "text")]
