@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from calima.llm.vectors import Arrays, ShardedIndex, best_matches, finite_vectors, squared_length, with_width
+from calima.llm.vectors import Arrays, ShardedIndex, finite_vectors, squared_length, with_width
 from calima.runtime import stored
 
 # Below this squared length, every inner product fits a 64-bit integer.
@@ -49,7 +49,7 @@ def exact_top_k(
 
     index = ShardedIndex.build(_quantized(candidates, scale), plant, shard_rows)
     schema = "query_id bigint, vec_id bigint, score bigint"
-    return best_matches(index.search(_quantized(queries, scale), search, schema, block_rows), k)
+    return index.search(_quantized(queries, scale), search, schema, k, block_rows)
 
 
 def _quantized(rows: DataFrame, scale: int) -> DataFrame:

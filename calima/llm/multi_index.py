@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from calima.llm.vectors import Arrays, ShardedIndex, as_matrix, best_matches, finite_vectors, squared_length, with_width
+from calima.llm.vectors import Arrays, ShardedIndex, as_matrix, finite_vectors, squared_length, with_width
 from calima.operators.frames import stack
 from calima.runtime import stored
 
@@ -57,7 +57,7 @@ def approximate_top_k(
             return CodeTables(**arrays).nearest(ids, matrix, coder.query_codes(matrix), radius, k)
 
         schema = "query_id bigint, vec_id bigint, score double, distance bigint"
-        return best_matches(index.search(asked, probe, schema, block_rows), k)
+        return index.search(asked, probe, schema, k, block_rows)
 
     truth = search(stored(_some(waiting, calibration_queries)), CODE_BITS)
     radius = truth.agg(F.ceil(F.percentile("distance", recall))).first()[0]

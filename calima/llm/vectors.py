@@ -9,12 +9,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from calima.functions.columns import row_count
 from calima.llm.rows import hash_bucket, parts_needed
 from calima.operators.ranking import first_rows
 from calima.runtime import checkpoint
 
 Arrays = Mapping[str, np.ndarray]
 
+# A task holds about this many bytes of shards, and as many of queries with their matches.
+_TILE_BYTES = 32 * 2**20
+_COMPONENT_BYTES, _MATCH_BYTES = 8, 32
+_TILES_PER_CORE = 4
+
 
 def finite_vectors(rows: DataFrame) -> DataFrame:
     """``(vec_id, vector)`` for the rows with an id and an ``embedding`` of finite numbers; a repeated id's greatest."""
@@ -41,12 +47,6 @@ def with_width(matrix: np.ndarray, width: int) -> np.ndarray:
     return np.pad(matrix[:, :width], [(0, 0), (0, max(0, width - matrix.shape[1]))])
 
 
-def best_matches(matches: DataFrame, k: int) -> DataFrame:
-    """Each query's ``k`` highest scores with their ``rank``, ties to the smaller id."""
-    ranked = first_rows(matches, [F.col("score").desc(), F.col("vec_id")], k, ["query_id"])
-    return ranked.select("query_id", F.col("position").alias("rank"), *matches.columns[1:])
-
-
 @dataclass(frozen=True)
 class ShardedIndex:
     """A stored table with one index, a set of arrays, for each shard of the vectors.
@@ -56,6 +56,7 @@ class ShardedIndex:
 
     table: DataFrame
     shards: int
+    size: int
 
     @classmethod
     def build(
@@ -70,30 +71,56 @@ class ShardedIndex:
 
         shards = parts_needed(vectors.count(), shard_rows)
         dealt = vectors.withColumn("shard", hash_bucket(["vec_id"], shards)).groupBy("shard")
-        return cls(checkpoint(dealt.applyInArrow(build_shard, "shard bigint, arrays binary")), shards)
+        table = checkpoint(dealt.applyInArrow(build_shard, "shard bigint, arrays binary"))
+        return cls(table, shards, table.agg(F.sum(F.length("arrays"))).first()[0] or 0)
 
     def search(
         self,
         queries: DataFrame,
         search: Callable[[Arrays, np.ndarray, np.ndarray], Arrays],
         schema: str,
+        k: int,
         block_rows: int,
     ) -> DataFrame:
-        """Apply ``search`` to every shard's arrays with the ids and the matrix of every block of stored ``queries``.
+        """The ``k`` highest scores of each of the stored ``queries`` with their ``rank``, ties to the smaller id.
 
-        A task holds one shard and one block at a time, and neither side is broadcast.
+        ``search`` gets every shard's arrays with the ids and the matrix of every block of queries. A task holds a
+        tile of several shards and blocks, so each side is copied once per tile of the other, not once per block or
+        shard, and only a tile's best matches leave it. Neither side is broadcast.
         """
 
-        def search_shard(shard: pa.Table, block: pa.Table) -> pa.Table:
-            if not shard.num_rows or not block.num_rows:
+        def search_tile(shards: pa.Table, asked: pa.Table) -> pa.Table:
+            if not shards.num_rows or not asked.num_rows:
                 return pa.table({})
-            with np.load(io.BytesIO(shard["arrays"][0].as_py())) as arrays:
-                return pa.table(dict(search(dict(arrays), block["vec_id"].to_numpy(), as_matrix(block["vector"]))))
+            indexes, best = [dict(np.load(io.BytesIO(arrays.as_py()))) for arrays in shards["arrays"]], []
+            for start in range(0, asked.num_rows, block_rows):
+                block = asked.slice(start, block_rows)
+                ids, matrix = block["vec_id"].to_numpy(), as_matrix(block["vector"])
+                best.append(_best_of(pa.concat_tables([pa.table(search(each, ids, matrix)) for each in indexes]), k))
+            return pa.concat_tables(best)
 
         def each_of(count: int) -> Column:
             return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(count - 1)))
 
-        blocks = parts_needed(queries.count(), block_rows)
-        shards = self.table.withColumn("block", each_of(blocks)).groupBy("shard", "block")
-        asked = queries.withColumn("block", hash_bucket(["vec_id"], blocks)).withColumn("shard", each_of(self.shards))
-        return shards.cogroup(asked.groupBy("shard", "block")).applyInArrow(search_shard, schema)
+        across, down = self._tiles(queries, k, block_rows)
+        shards = self.table.withColumn("across", F.col("shard") % across).withColumn("down", each_of(down))
+        asked = queries.withColumn("down", hash_bucket(["vec_id"], down)).withColumn("across", each_of(across))
+        tiles = shards.groupBy("across", "down").cogroup(asked.groupBy("across", "down"))
+        matches = tiles.applyInArrow(search_tile, schema)
+        ranked = first_rows(matches, [F.col("score").desc(), F.col("vec_id")], k, ["query_id"])
+        return ranked.select("query_id", F.col("position").alias("rank"), *matches.columns[1:])
+
+    def _tiles(self, queries: DataFrame, k: int, block_rows: int) -> tuple[int, int]:
+        """Into how many parts the shards and the queries go: the fewest that fit a task and keep all cores busy."""
+        weight = F.size("vector") * _COMPONENT_BYTES + k * _MATCH_BYTES
+        count, size = queries.agg(row_count(), F.sum(weight)).first()
+        wanted = _TILES_PER_CORE * queries.sparkSession.sparkContext.defaultParallelism
+        across = min(self.shards, max(parts_needed(self.size, _TILE_BYTES), wanted))
+        for_cores = min(parts_needed(count, block_rows), parts_needed(wanted, across))
+        return across, max(parts_needed(size or 0, _TILE_BYTES), for_cores)
+
+
+def _best_of(matches: pa.Table, k: int) -> pa.Table:
+    ordered = matches.sort_by([("query_id", "ascending"), ("score", "descending"), ("vec_id", "ascending")])
+    query = ordered["query_id"].to_numpy()
+    return ordered.filter(np.arange(len(query)) - np.searchsorted(query, query) < k)

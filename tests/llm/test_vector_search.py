@@ -37,7 +37,10 @@ def test_the_exact_job_matches_its_sql(spark, corpus_dir):
     assert_matches_sql(job(spark, corpus_dir), cross_check_sql(job), corpus_dir, ["embeddings"])
 
 
-def test_exact_search_over_many_shards_keeps_ties_and_copies_in_order(spark, many_partitions):
+@pytest.mark.parametrize("tile_bytes", [4000, 40_000, 2**20])
+def test_exact_search_over_many_shards_keeps_ties_and_copies_in_order(spark, many_partitions, monkeypatch, tile_bytes):
+    monkeypatch.setattr("calima.llm.vectors._TILE_BYTES", tile_bytes)
+    monkeypatch.setattr("calima.llm.vectors._TILES_PER_CORE", 0)
     vectors = np.random.default_rng(0).integers(-3, 4, (600, 4)) / 2
     vectors[::3], vectors[20] = vectors[0], 0
     rows = embeddings(spark, enumerate(vectors.tolist()))
