@@ -45,7 +45,7 @@ def rounded_quotient(dividend: Column, divisor: Column, places: int = 1) -> Colu
 
 def total_millionths(value: ColumnLike) -> Column:
     """The aggregate sum of a column in whole millionths."""
-    return F.sum(_blocks(value)) * (_BLOCK * MILLION) + F.sum(millionths(as_column(value) - _blocks(value) * _BLOCK))
+    return _totals(as_column(value))[0]
 
 
 def exact(statistic: str, value: ColumnLike) -> Column:
@@ -60,18 +60,24 @@ def rounded(statistic: str, value: ColumnLike) -> Column:
 
 def _figure(statistic: str, value: ColumnLike, divide: Callable[[Column, Column], Column]) -> Column:
     """The statistic as a quotient of whole numbers, unless it is so large that scaling it could overflow."""
+    value = as_column(value)
     match statistic:
         case "mean":
-            dividend, divisor = total_millionths(value), F.count(value) * MILLION
-            rough = F.try_divide(F.sum(_blocks(value)), F.count(value)) * _BLOCK
+            (dividend, blocks), count = _totals(value), F.count(value)
+            divisor, rough = count * MILLION, F.try_divide(blocks, count) * _BLOCK
         case "sum":
-            dividend, divisor, rough = total_millionths(value), F.lit(MILLION), F.sum(_blocks(value)) * _BLOCK
+            dividend, blocks = _totals(value)
+            divisor, rough = F.lit(MILLION), blocks * _BLOCK
         case "max":
-            dividend, divisor, rough = millionths(F.max(value)), F.lit(MILLION), F.max(value)
+            rough = F.max(value)
+            dividend, divisor = millionths(rough), F.lit(MILLION)
         case _:
             raise ValueError(f"unknown statistic {statistic!r}; use 'mean', 'sum' or 'max'")
     return F.when(F.abs(rough) < _HUGE, divide(dividend, divisor)).otherwise(rough)
 
 
-def _blocks(value: ColumnLike) -> Column:
-    return F.rint(as_column(value) * (1 / _BLOCK))
+def _totals(value: Column) -> tuple[Column, Column]:
+    """The aggregate sum in whole millionths, and the part of it that is whole blocks, as their number."""
+    blocks = F.rint(value * (1 / _BLOCK))
+    all_blocks = F.sum(blocks)
+    return all_blocks * (_BLOCK * MILLION) + F.sum(millionths(value - blocks * _BLOCK)), all_blocks
