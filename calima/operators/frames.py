@@ -1,14 +1,16 @@
 """Small building blocks for combining DataFrames."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 Keys = Sequence[str]
+Layout = Callable[[DataFrame], DataFrame]
 
 MAX_BROADCAST_BYTES = 32 * 2**20
+MAX_UNSHUFFLED_BYTES = 2**20
 
 # A large group is joined back in up to this many pieces.
 _SALTS = 1024
@@ -83,3 +85,12 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
+
+
+def layout_for(stored_bytes: int) -> Layout:
+    """How to lay out rows for joins and aggregates, given the size of all stored tables that they come from.
+
+    Adaptive execution merges every shuffle of tiny tables into one partition, but only after running it as a job.
+    Starting from one partition needs neither those shuffles nor broadcasts. Larger tables are left as they are.
+    """
+    return lambda rows: rows.coalesce(1).hint("merge") if stored_bytes <= MAX_UNSHUFFLED_BYTES else rows

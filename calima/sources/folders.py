@@ -32,6 +32,11 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(path))
 
+    def size(self) -> int:
+        """The bytes of all files at or below this path."""
+        system, path = self._resolve()
+        return system.getContentSummary(path).getLength()
+
     def make_folder(self) -> None:
         system, path = self._resolve()
         system.mkdirs(path)

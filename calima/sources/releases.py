@@ -5,6 +5,7 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from calima.operators.frames import layout_for
 from calima.sources.warehouse import Warehouse
 
 
@@ -49,7 +50,8 @@ class Releases:
             raise FileNotFoundError("nothing has been committed yet")
         entries = self.tables(name).read(index)
         if (name, index) not in self._named:
-            self._named[name, index] = {name, *(each for (each,) in entries.select("release").distinct().collect())}
+            named = entries.transform(layout_for(self.tables(name).size(index))).select("release").distinct()
+            self._named[name, index] = {name, *(each for (each,) in named.collect())}
         others = [self._releases.location(each) for each in sorted(self._named[name, index] - {name})]
         others = [folder for folder in others if (folder / table).exists()]
         release = F.regexp_extract("_metadata.file_path", rf"/([^/]+)/{table}/[^/]+\z", 1)

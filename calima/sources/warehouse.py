@@ -51,6 +51,10 @@ class Warehouse:
         schema = self._schemas[name]
         return self.spark.read.schema(schema).parquet(*paths).select(schema.names)
 
+    def size(self, *names: str) -> int:
+        """The bytes that these tables take on storage."""
+        return sum(self.location(name).size() for name in names)
+
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store ``rows`` in place of any earlier version, typed even if empty, and read them back."""
         table = self.location(name)

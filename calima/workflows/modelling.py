@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from calima.measures import MEASURES, Measure
 from calima.operators.episodes import episode_days
-from calima.operators.frames import Keys, stack_sources
+from calima.operators.frames import Keys, layout_for, stack_sources
 from calima.operators.rollups import daily_figures
 from calima.operators.staging import stage_hourly, unreadable_rows
 from calima.operators.summaries import city_summary, weekend_contrast
@@ -61,13 +61,14 @@ def store_daily_models(
     Models that need nothing later than ``daily`` can be built ``alongside`` the three that follow it.
     """
     tables, cities = dict(inputs), inputs["cities"]
-    tables["daily"] = daily = warehouse.replace("daily", daily_figures(tables["stg_hourly"], measures, by))
+    tables["daily"] = warehouse.replace("daily", daily_figures(tables["stg_hourly"], measures, by))
+    daily = tables["daily"].transform(layout_for(warehouse.size("daily")))
     tables |= warehouse.replace_all(
         {
             "city_summary": partial(city_summary, daily, cities, by),
             "no2_weekday_weekend": partial(weekend_contrast, daily, by),
             "dust_episodes": partial(episode_days, daily, by),
-            **{name: partial(model, tables) for name, model in (alongside or {}).items()},
+            **{name: partial(model, tables | {"daily": daily}) for name, model in (alongside or {}).items()},
         }
     )
     for name, model in (further_models or {}).items():

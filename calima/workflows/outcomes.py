@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from calima.functions.columns import row_count
 from calima.measures import SOURCES
-from calima.operators.frames import side_by_side, stack
+from calima.operators.frames import layout_for, side_by_side, stack
 from calima.operators.gate import ERROR, verdicts
 from calima.operators.reports import episode_totals
 from calima.operators.summaries import worst_cities
@@ -23,13 +23,15 @@ _COUNTS = ["raw_rows", "hourly_rows", "daily_rows", "episode_days", "all_over_da
 
 def run_outcomes(runs: DataFrame, models: Warehouse) -> DataFrame:
     """A run is ``rejected`` if it didn't load, ``blocked`` if the gate stopped it, and else ``published``."""
-    episodes = episode_totals(models.read("dust_episodes"), models.read("cities"), BY_RUN)
+    names = ("admitted_runs", "cities", "daily", "city_summary", "dust_episodes", "rule_results")
+    layout = layout_for(models.size(*names))
+    admitted, cities, daily, summary, episodes, rule_results = (layout(models.read(name)) for name in names)
     per_run = [
-        models.read("admitted_runs").select("run_id", "raw_rows"),
-        models.read("stg_hourly").groupBy("run_id").agg(row_count().alias("hourly_rows")),
-        episodes.toDF("run_id", "episode_days", "all_over_days"),
-        verdicts(models.read("rule_results"), models.read("daily"), BY_RUN),
-        worst_cities(models.read("city_summary"), 1, BY_RUN).select("run_id", "city"),
+        admitted.select("run_id", "raw_rows"),
+        layout(models.read("stg_hourly").groupBy("run_id").agg(row_count().alias("hourly_rows"))),
+        episode_totals(episodes, cities, BY_RUN).toDF("run_id", "episode_days", "all_over_days"),
+        verdicts(rule_results, daily, BY_RUN),
+        worst_cities(summary, 1, BY_RUN).select("run_id", "city"),
     ]
     clear = F.col("may_publish")
     return runs.join(side_by_side(per_run, BY_RUN).fillna(0, _COUNTS), "run_id", "left").select(

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from calima.operators import reports
 from calima.operators.episodes import episode_ranges
-from calima.operators.frames import Keys, stack
+from calima.operators.frames import Keys, layout_for, stack
 from calima.operators.gate import verdicts
 from calima.runtime import concurrently
 from calima.sources.releases import Releases
 from calima.sources.warehouse import Warehouse
+from calima.workflows.outcomes import PUBLISHED
 
 REPORT_INPUTS = ("daily", "city_summary", "no2_weekday_weekend", "dust_episodes", "cities", "rule_results")
 
@@ -66,11 +67,12 @@ class NetworkReports:
     def __init__(self, warehouse: Warehouse):
         self.releases = Releases(warehouse)
 
-    def prepare(self, name: str, good_runs: DataFrame, tables: Mapping[str, DataFrame], focus_city: str | None) -> None:
-        """Write, still unseen by readers, a release with the reports of ``good_runs`` only."""
-        release = self.releases.tables(name)
-        inputs = {table: tables[table].join(good_runs, "run_id", "left_semi") for table in REPORT_INPUTS}
-        write_index = partial(release.replace, "networks", self._next_index(name, good_runs))
+    def prepare(self, name: str, models: Warehouse, focus_city: str | None) -> None:
+        """Write, still unseen by readers, a release with the reports of the runs that cleared the gate."""
+        release, layout = self.releases.tables(name), layout_for(models.size("run_outcomes", *REPORT_INPUTS))
+        good_runs = models.read("run_outcomes").where(F.col("status") == PUBLISHED)
+        inputs = {table: layout(models.read(table).join(good_runs, "run_id", "left_semi")) for table in REPORT_INPUTS}
+        write_index = partial(release.replace, "networks", self._next_index(name, layout(good_runs)))
         concurrently(release.spark, [partial(write_report, release, inputs, focus_city, ["run_id"]), write_index])
 
     def read(self, dataset: str) -> DataFrame:

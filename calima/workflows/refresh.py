@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from calima.measures import MEASURES, SOURCES, Measure
 from calima.operators.city_lists import item_numbers
-from calima.operators.frames import broadcast_if_small, stack
+from calima.operators.frames import broadcast_if_small, layout_for, stack
 from calima.operators.gate import RULES, Evidence, Rule, rule_results
 from calima.operators.staging import stage_hourly
 from calima.runtime import checkpoint, concurrently
@@ -25,7 +25,7 @@ from calima.workflows.journal import Journal
 from calima.workflows.loading import store_raw_tables
 from calima.workflows.modelling import Model, store_daily_models
 from calima.workflows.outcomes import BY_RUN, PUBLISHED, failure_reasons, run_outcomes
-from calima.workflows.publishing import REPORT_INPUTS, NetworkReports, NotPublishedError
+from calima.workflows.publishing import NetworkReports, NotPublishedError
 
 logger = logging.getLogger(__name__)
 
@@ -126,7 +126,7 @@ class Refresh:
             "load": partial(concurrently, tables.spark, loading),
             "model": partial(self._model, tables),
             "judge": lambda: tables.replace("run_outcomes", run_outcomes(archive.runs, tables)),
-            "write_reports": partial(self._write_reports, release, tables),
+            "write_reports": partial(self.reports.prepare, release, tables, self.focus_city),
             "commit": partial(self._commit, release),
         }
         if stop_after is not None and stop_after not in steps:
@@ -163,10 +163,9 @@ class Refresh:
         """A run is admitted if its list has a sound key and both its responses load."""
         saved = archive.responses.where(F.col("source").isin(*SOURCES))
         parsed = tables.replace("parsed_responses", responses.parse(saved))
-        log = responses.judge(parsed.drop("items"), archive.run_cities)
-        admitted = archive.runs.join(responses.complete_runs(log), "run_id")
-        admitted = tables.replace_all({"admitted_runs": admitted, "response_log": log})["admitted_runs"]
-        cities = item_numbers(archive.run_cities, admitted)
+        log = tables.replace("response_log", responses.judge(parsed.drop("items"), archive.run_cities))
+        admitted = tables.replace("admitted_runs", archive.runs.join(responses.complete_runs(log), "run_id"))
+        cities = tables.replace("numbered_cities", item_numbers(archive.run_cities, admitted))
         rows = responses.flatten_items(parsed, cities.select("run_id", "item", "city"))
         store_cities = partial(tables.replace, "cities", cities.drop("item"))
         concurrently(tables.spark, [partial(store_raw_tables, tables, rows), store_cities])
@@ -176,7 +175,9 @@ class Refresh:
         inputs = {name: tables.read(name) for name in ("cities", "raw_air", "raw_weather")}
         raw = {source: inputs[f"raw_{source}"].drop("source") for source in SOURCES}
         inputs["stg_hourly"] = hourly = tables.replace("stg_hourly", stage_hourly(raw, self.measures, BY_RUN))
-        scopes = tables.read("admitted_runs").select("run_id", F.col("started_at").cast("date").alias("today"))
+        layout = layout_for(tables.size("cities", "admitted_runs"))
+        inputs["cities"] = layout(inputs["cities"])
+        scopes = layout(tables.read("admitted_runs")).select("run_id", F.col("started_at").cast("date").alias("today"))
 
         def judged(built: Mapping[str, DataFrame]) -> DataFrame:
             evidence = Evidence(scopes, built["cities"], raw, hourly, built["daily"], BY_RUN, self.measures)
@@ -184,10 +185,6 @@ class Refresh:
 
         store_daily_models(tables, inputs, self.measures, self.further_models, BY_RUN, {"rule_results": judged})
 
-    def _write_reports(self, release: str, tables: Warehouse) -> None:
-        good_runs = tables.read("run_outcomes").where(F.col("status") == PUBLISHED)
-        self.reports.prepare(release, good_runs, {name: tables.read(name) for name in REPORT_INPUTS}, self.focus_city)
-
     def _commit(self, release: str) -> None:
         """Reports go first: a run counts as done only when its models are committed."""
         self.reports.releases.commit(release)

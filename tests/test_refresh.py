@@ -89,6 +89,24 @@ def test_each_network_stays_at_its_last_good_run_from_one_refresh_to_the_next(sp
     assert rows_of(tuesday.models.read("daily").select("run_id").distinct()) == [(run,) for run in range(1, 7)]
 
 
+def test_tiny_tables_skip_shuffles_and_give_the_same_reports_as_with_them(spark, warehouse, monkeypatch):
+    downloads = [download(1, 10, {"A": 60, "B": 70, "C": 80}), download(2, 20, {"A": 9}), download(3, 30, {"A": -5})]
+    datasets = ["pm10_timeline", "city_day_grid", "exceedance_league", "no2_contrast_table", "map_points", "summary"]
+    scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+
+    def refreshed(folder):
+        refresh, before = refresh_of(spark, warehouse.folder(folder), *downloads), scheduler.numTotalJobs()
+        refresh.run()
+        jobs = scheduler.numTotalJobs() - before
+        return jobs, [rows_of(rows) for rows in (refresh.outcomes(), *map(refresh.reports.read, datasets))]
+
+    few_jobs, unshuffled = refreshed("unshuffled")
+    monkeypatch.setattr("calima.operators.frames.MAX_UNSHUFFLED_BYTES", -1)
+    many_jobs, shuffled = refreshed("shuffled")
+    assert unshuffled == shuffled
+    assert few_jobs < many_jobs
+
+
 def test_only_new_and_changed_runs_are_processed_and_a_callers_bounds_can_block_them(spark, warehouse):
     measures = [replace(m, max_valid=40.0) if m.variable == "dust" else m for m in MEASURES]
     kept = download(1, 10, {"A": 60})
