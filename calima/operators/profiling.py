@@ -8,6 +8,7 @@ from calima.functions.decimals import finite, without_negative_zero
 from calima.functions.times import day_of, second_number
 from calima.operators.checks import repeated_keys
 from calima.operators.frames import allow_skew_split, with_group_values
+from calima.operators.gathering import gather
 from calima.operators.staging import READING_KEY, aggregate_variables, readable_rows, with_parsed_ts
 from calima.runtime import checkpoint
 
@@ -50,15 +51,20 @@ def variable_profile(raw: DataFrame, catalog: DataFrame) -> DataFrame:
     return both.select(*keys, status.alias("status"), *figures).fillna(0, list(counts))
 
 
-def series_totals(raw: DataFrame, source: str) -> DataFrame:
-    """Control totals per city and variable, for showing that a copy of a source's raw rows is whole."""
+def series_totals(raw: DataFrame, source: str, total: int | None = None) -> DataFrame:
+    """Control totals per city and variable, for showing that a copy of a source's raw rows is whole.
+
+    ``total`` is about the number of rows, if known. It sizes the tasks, and spares a pass to count them.
+    """
 
     def figures(value: Column) -> list[Column]:
         return [F.count(value).alias("values"), F.sum(F.abs(finite(value))).alias("abs_sum")]
 
     copies = F.col("copies")
+    dated = raw.select(*READING_KEY, "value", F.substring("ts", 1, 10).alias("date_text"))
+    gathered = gather(dated, ["city", "date_text"], raw.count() if total is None else total, ["variable"])
     return (
-        aggregate_variables(raw, ["city", "ts"], figures, source)
+        aggregate_variables(gathered, ["city", "date_text", "ts"], figures, source)
         .groupBy("city", "variable")
         .agg(
             F.sum(copies).alias("row_count"),

@@ -78,7 +78,7 @@ def csv_export_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None
     raw, export = Tables(spark, data_dir).raw_by_source(), Warehouse(spark, out_dir).folder("csv")
     paths = concurrently(spark, [partial(write_long_csv, export, source, rows) for source, rows in raw.items()])
     copies = {source: read_long_csv(spark, path) for source, path in zip(raw, paths, strict=True)}
-    return stack_sources({source: series_totals(rows, source) for source, rows in copies.items()})
+    return stack_sources({source: series_totals(rows, source, raw[source].count()) for source, rows in copies.items()})
 
 
 def normalize_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

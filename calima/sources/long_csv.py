@@ -18,10 +18,14 @@ _FOUR_FIELDS = rf"\A(?:{_FIELD},){{3}}{_FIELD}\z"
 _ENDS_IN_A_VALUE = rf'\A(?:{_FIELD},){{3}}("?)(?:{DECIMAL_NUMBER})?\1\z'
 
 
-def write_long_csv(warehouse: Warehouse, name: str, raw: DataFrame) -> str:
-    """Replace a CSV folder of the warehouse, and return its path."""
+def write_long_csv(warehouse: Warehouse, name: str, raw: DataFrame, compression: str = "gzip") -> str:
+    """Replace a CSV folder of the warehouse, and return its path.
+
+    Every line repeats its city, date and variable, so the files are compressed. ``"none"`` gives plain text.
+    """
     path = warehouse.location(name).path
-    raw.select(*LONG_COLUMNS).write.mode("overwrite").options(**_DIALECT).csv(path, emptyValue="", lineSep="\n")
+    writer = raw.select(*LONG_COLUMNS).write.mode("overwrite").options(**_DIALECT)
+    writer.csv(path, compression=compression, emptyValue="", lineSep="\n")
     return path
 
 

@@ -1,11 +1,13 @@
 """CSV in both directions. The garbled names and lines are made up for the tests."""
 
 import csv
+import gzip
 import random
+from pathlib import Path
 
 from calima.sources.long_csv import read_long_csv, write_long_csv
 from calima.workflows.loading import load_csv_lines
-from tests.building import rows_of, table
+from tests.building import rows_of, series, table
 
 
 def awkward_text(chance: random.Random) -> str:
@@ -21,6 +23,14 @@ def test_export_and_import_lose_nothing(spark, warehouse):
     assert sorted(map(repr, rows_of(read_long_csv(spark, path)))) == sorted(map(repr, rows))
 
 
+def test_an_export_is_a_fraction_of_its_text_and_unpacks_to_the_plain_export(spark, warehouse):
+    raw = table(spark, "raw_air", series("Northport", "pm10", [hour % 70 / 2 for hour in range(2000)])).coalesce(1)
+    (packed,) = Path(write_long_csv(warehouse, "packed", raw)).glob("part-*")
+    (plain,) = Path(write_long_csv(warehouse, "plain", raw, compression="none")).glob("part-*")
+    assert packed.stat().st_size < plain.stat().st_size / 5
+    assert gzip.decompress(packed.read_bytes()) == plain.read_bytes()
+
+
 def test_bulk_load_reads_quoted_fields_as_the_standard_library_does(spark, warehouse):
     chance = random.Random(4)
 
