@@ -5,16 +5,34 @@ them than an aggregate or a sort can keep in memory. Tasks are therefore sized b
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from calima.operators.frames import Keys
+from calima.operators.frames import Keys, stack
 
 ROWS_PER_TASK = 1_500_000
 
+# The columns by which :func:`gather_days` partitions.
+DAY_SLICE = ("day", "slice")
+
+
+@dataclass(frozen=True)
+class DaySizes:
+    """The number of rows in a table, and in its largest day."""
+
+    total: int
+    largest: int
+
+    @classmethod
+    def of(cls, *tables: DataFrame) -> "DaySizes":
+        days = stack(rows.select("day") for rows in tables).groupBy("day").count()
+        total, largest = days.agg(F.sum("count"), F.max("count")).first()
+        return cls(total or 0, largest or 0)
+
 
 def gather(rows: DataFrame, by: Keys, total: int, shared: Keys = ()) -> DataFrame:
     """The same rows, partitioned so that aggregates and windows whose keys include ``by`` need no further shuffle.
@@ -38,3 +56,14 @@ def gather(rows: DataFrame, by: Keys, total: int, shared: Keys = ()) -> DataFram
     tasks = max(ceil(total / ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
     packed = rows.mapInArrow(pack, schema).repartition(tasks, *by)
     return packed.select(*keys, F.inline(F.arrays_zip(*listed))).select(rows.columns)
+
+
+def gather_days(rows: DataFrame, sizes: DaySizes, within: Keys = ("city",), shared: Keys = ()) -> DataFrame:
+    """:func:`gather` by ``day`` and an added ``slice``, a hash of ``within``, so that a task meets only a few days.
+
+    A slice is a third of a task at most, which evens the tasks out. A day has a power of two of them, so that
+    they nest with as many buckets of cities in a stored table.
+    """
+    slices = 1 << (3 * sizes.largest // ROWS_PER_TASK).bit_length()
+    sliced = rows.withColumn("slice", F.pmod(F.xxhash64(*within), F.lit(slices)))
+    return gather(sliced, DAY_SLICE, sizes.total, [*within, *shared])

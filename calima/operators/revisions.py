@@ -28,7 +28,7 @@ def newest(versions: DataFrame) -> DataFrame:
 
 
 def starting_readings(raw: DataFrame) -> DataFrame:
-    """Raw history in the form that :func:`merge_readings` maintains."""
+    """Raw history in the form that :func:`merge_readings` maintains, gathered by day."""
     never_fetched = F.lit(None).cast("timestamp_ntz").alias("fetched_at")
     return collapse_readings(raw).select(*READING_KEY, "value", never_fetched, F.lit("kept").alias("origin"), "day")
 

@@ -1,8 +1,9 @@
 """From raw long rows to one value per reading, and to one row per city and hour.
 
 Raw rows are ``(city, ts, variable, value)`` with ``ts`` as delivered text. A reading may arrive any
-number of times, and its greatest finite value counts. Copies collapse in the map-side half of the
-first aggregate, so a city that floods the feed is no larger than any other after the first shuffle.
+number of times, and its greatest finite value counts. In a pivot, copies collapse in the map-side half of the
+first aggregate, so a city that floods the feed is no larger than any other after the first shuffle. Long readings
+are gathered first, which spreads such a city over its days, and collapse within tasks of bounded size.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -15,6 +16,7 @@ from calima.functions.decimals import finite
 from calima.functions.times import day_of, parse_ts
 from calima.measures import AIR, AIR_MEASURES, MEASURES, Measure
 from calima.operators.frames import Keys, join_days, stack, stack_sources
+from calima.operators.gathering import DAY_SLICE, DaySizes, gather_days
 
 READING_KEY = ("city", "ts", "variable")
 
@@ -65,7 +67,7 @@ def aggregate_variables(
 ) -> DataFrame:
     """Group long rows by ``keys`` and ``variable``, giving their ``copies`` and ``figures`` of their values.
 
-    The source's usual variables share one wide row per key until after the shuffle, which leaves several
+    The source's usual variables share one wide row per key until after the aggregate, which leaves several
     times fewer groups to hash and to move. Any other variable gets a row of its own.
     """
     usual, slot = [measure.variable for measure in MEASURES if measure.source == source], F.col("slot")
@@ -88,9 +90,16 @@ def typed_rows(raw: DataFrame) -> DataFrame:
     return readable_rows(raw).withColumns({"value": finite("value"), "day": day_of("ts")})
 
 
+def gathered_rows(raw: DataFrame) -> DataFrame:
+    """:func:`typed_rows` in slices of days. The days are measured by their text, which needs no parsing."""
+    sizes = DaySizes.of(raw.select(F.substring("ts", 1, 10).alias("day")))
+    return gather_days(typed_rows(raw.select(*READING_KEY, "value")), sizes, shared=["variable"])
+
+
 def collapse_readings(raw: DataFrame, source: str = AIR) -> DataFrame:
-    """One row per reading with its ``value``, its number of raw ``copies`` and its ``day``."""
-    readings = aggregate_variables(typed_rows(raw), ["city", "ts"], lambda value: [F.max(value).alias("value")], source)
+    """One row per reading with its ``value``, its number of raw ``copies`` and its ``day``, gathered by day."""
+    keys = [*DAY_SLICE, "city", "ts"]
+    readings = aggregate_variables(gathered_rows(raw), keys, lambda value: [F.max(value).alias("value")], source)
     return readings.select(*READING_KEY, "value", "copies", day_of("ts").alias("day"))
 
 

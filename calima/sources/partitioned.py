@@ -62,23 +62,23 @@ class PartitionedTable:
         reader = self._spark.read.schema(self.schema).option("basePath", self._table.path)
         return reader.parquet(*folders).select(self.schema.names)
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, *, gathered: bool = False) -> None:
         """Make ``rows`` the whole table."""
-        self.commit(self._write(rows, self._buckets), self._buckets)
+        self.commit(self._write(rows, self._buckets, gathered), self._buckets)
 
-    def append(self, rows: DataFrame) -> None:
-        self.rewrite([], rows)
+    def append(self, rows: DataFrame, *, gathered: bool = False) -> None:
+        self.rewrite([], rows, gathered=gathered)
 
-    def rewrite(self, parts: Collection[Part], rows: DataFrame, unchanged: DataFrame | None = None) -> None:
+    def rewrite(self, parts: Collection[Part], rows: DataFrame, *, gathered: bool = False) -> None:
         """Drop what ``parts`` hold and add ``rows``, which may be computed from the table itself.
 
-        A bulk of stored rows that just stays is best passed as ``unchanged``, which is copied without a shuffle.
+        Rows that are ``gathered`` already, so that each task holds few parts, are written without another shuffle.
         """
         manifest = self._manifest()
         held = manifest["parts"]
         for part in self._among(held, parts):
             del held[part]
-        for part, versions in self._write(rows, manifest["buckets"], unchanged).items():
+        for part, versions in self._write(rows, manifest["buckets"], gathered).items():
             held[part] = held.get(part, []) + versions
         self.commit(held, manifest["buckets"])
 
@@ -112,13 +112,13 @@ class PartitionedTable:
         """Make the table consist of the given versions of each part."""
         self._commits.add_file(f"{self._newest_commit() + 1:010}", json.dumps({"buckets": buckets, "parts": parts}))
 
-    def _write(self, rows: DataFrame, buckets: int, unchanged: DataFrame | None = None) -> dict[str, list[str]]:
+    def _write(self, rows: DataFrame, buckets: int, gathered: bool) -> dict[str, list[str]]:
         """Store a new version. Rebalancing puts a part into few files, and still splits a large one over tasks."""
         version = f"version=v{uuid.uuid4().hex}"
-        gathered = _bucketed(rows.select(self.schema.names), buckets).hint("rebalance", *self._levels)
-        if unchanged is not None:
-            gathered = gathered.unionByName(_bucketed(unchanged, buckets))
-        gathered.write.parquet((self._table / version).path, partitionBy=self._levels)
+        placed = _bucketed(rows.select(self.schema.names), buckets)
+        if not gathered:
+            placed = placed.hint("rebalance", *self._levels)
+        placed.write.parquet((self._table / version).path, partitionBy=self._levels)
         parts = [""]
         for level in self._levels:
             below = ((part, name) for part in parts for name in (self._table / version / part).names())

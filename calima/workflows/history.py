@@ -11,10 +11,11 @@ from calima.functions.times import day_literal
 from calima.operators import revisions
 from calima.operators.city_lists import merge_cities, require_city_key
 from calima.operators.frames import stack
+from calima.operators.gathering import DaySizes, gather_days
 from calima.operators.rollups import daily_figures
 from calima.operators.staging import reported_days, stage_air, typed_rows
 from calima.operators.touched import TouchedGroups
-from calima.runtime import checkpoint
+from calima.runtime import checkpoint, stored
 from calima.sources.partitioned import PartitionedTable
 from calima.sources.warehouse import Warehouse
 
@@ -43,7 +44,7 @@ class ReadingHistory:
         return self._table.read()
 
     def start_from(self, raw: DataFrame) -> None:
-        self._table.replace(revisions.starting_readings(raw))
+        self._table.replace(revisions.starting_readings(raw), gathered=True)
 
     def merge(self, updates: DataFrame, keep_past_days: int | None = None) -> None:
         """Merge raw update rows in, the latest fetch winning.
@@ -51,14 +52,15 @@ class ReadingHistory:
         With ``keep_past_days``, days further than that before the latest one leave the table, and
         updates for them are ignored.
         """
-        winners, first_kept = checkpoint(revisions.newest(typed_rows(updates))), None
+        winners, first_kept = stored(revisions.newest(typed_rows(updates))), None
         if keep_past_days is not None and (days := [*self._table.partitions_of(winners), *self._table.partitions()]):
             first_kept = max(days) - timedelta(days=keep_past_days)
             winners = winners.where(F.col("day") >= day_literal(first_kept))
         if parts := self._table.parts_of(winners):
-            touched, stored = _touched_city_days(winners), self._table.read(parts)
-            merged = revisions.merge_readings(touched.inside(stored), winners)
-            self._table.rewrite(parts, merged, unchanged=touched.outside(stored))
+            touched, held = _touched_city_days(winners), self._table.read(parts)
+            merged = revisions.merge_readings(touched.inside(held), winners).unionByName(touched.outside(held))
+            rows = gather_days(merged, DaySizes.of(held, winners), shared=["variable", "fetched_at", "origin"])
+            self._table.rewrite(parts, rows, gathered=True)
         if first_kept:
             self._table.expire(first_kept)
 

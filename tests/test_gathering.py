@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from calima.jobs import all_jobs, cross_check_sql
 from calima.operators import gathering
-from tests.building import rows_of, series, table, write_tables
+from calima.workflows import history
+from tests.building import at, rows_of, series, table, write_tables
 from tests.comparing import assert_matches_sql
 from tests.hostile import hostile_tables
 
@@ -51,3 +52,20 @@ def test_gathering_keeps_every_row_and_adds_tasks_as_the_table_grows(spark, smal
 
 def test_control_totals_count_times_within_sized_tasks(checked_as_large):
     assert unsized_shuffle_keys(checked_as_large("csv_export_roundtrip")) == {"city", "variable"}
+
+
+def test_a_large_day_is_stored_and_merged_in_slices(spark, warehouse, small_tasks):
+    def largest_file() -> int:
+        return max(count for _, count in rows_of(readings.read().groupBy(F.input_file_name()).count()))
+
+    rows = [row for city in range(400) for row in series(str(city), "pm10", [1.0, 2.0])]
+    readings = history.ReadingHistory(warehouse, buckets=1)
+    readings.start_from(table(spark, "raw_air", rows))
+    assert largest_file() <= gathering.ROWS_PER_TASK
+    readings.merge(table(spark, "air_updates", [(*row[:3], 3.0, at(9)) for row in rows[:600:2]]))
+    assert largest_file() <= gathering.ROWS_PER_TASK
+    assert rows_of(readings.read().groupBy("value").count()) == [(1.0, 100), (2.0, 400), (3.0, 300)]
+
+
+def test_a_merge_in_slices_gives_the_same_readings(checked_as_large):
+    checked_as_large("upsert_readings")
