@@ -57,7 +57,9 @@ class ReadingHistory:
             first_kept = max(days) - timedelta(days=keep_past_days)
             winners = winners.where(F.col("day") >= day_literal(first_kept))
         if parts := self._table.parts_of(winners):
-            touched, held = _touched_city_days(winners), self._table.read(parts)
+            # New days match nothing. Listed, they could outgrow a broadcast and have every stored row joined.
+            revising = winners.where(F.col("day").isin([day_literal(day) for day in self._table.partitions()]))
+            touched, held = _touched_city_days(revising), self._table.read(parts)
             merged = revisions.merge_readings(touched.inside(held), winners).unionByName(touched.outside(held))
             rows = gather_days(merged, DaySizes.of(held, winners), shared=["variable", "fetched_at", "origin"])
             self._table.rewrite(parts, rows, gathered=True)

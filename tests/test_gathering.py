@@ -1,6 +1,7 @@
 """Long tables in tasks of bounded size. The cities and the odd values are made up for the tests."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from calima.jobs import all_jobs, cross_check_sql
 from calima.operators import gathering
 from calima.workflows import history
-from tests.building import at, rows_of, series, table, write_tables
+from tests.building import at, daily_series, day, rows_of, series, table, write_tables
 from tests.comparing import assert_matches_sql
 from tests.hostile import hostile_tables
 
@@ -69,3 +70,16 @@ def test_a_large_day_is_stored_and_merged_in_slices(spark, warehouse, small_task
 
 def test_a_merge_in_slices_gives_the_same_readings(checked_as_large):
     checked_as_large("upsert_readings")
+
+
+def test_a_moving_window_looks_up_only_the_days_that_it_holds(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(history, "TouchedGroups", lookup := Mock(wraps=history.TouchedGroups))
+    rows, readings = daily_series("A", "pm10", [1.0] * 4), history.ReadingHistory(warehouse)
+    readings.start_from(table(spark, "raw_air", rows[:2]))
+    readings.merge(table(spark, "air_updates", [(*row, at(99)) for row in rows[1:]]), keep_past_days=2)
+    assert rows_of(lookup.call_args.args[0]) == [("A", day(1))]
+    assert rows_of(readings.read(), "day", "origin") == [(day(1), "updated"), *[(day(n), "inserted") for n in (2, 3)]]
+
+
+def test_a_window_in_slices_expires_the_same_days(checked_as_large):
+    checked_as_large("rolling_window_expiry")
