@@ -83,3 +83,9 @@ def test_a_moving_window_looks_up_only_the_days_that_it_holds(spark, warehouse,
 
 def test_a_window_in_slices_expires_the_same_days(checked_as_large):
     checked_as_large("rolling_window_expiry")
+
+
+def test_catalog_figures_shuffle_only_whole_days_after_gathering(checked_as_large):
+    plan = checked_as_large("catalog_daily_rollup")
+    assert len(re.findall(r"hashpartitioning\(day#\d+, slice#\d+L, \d+\), REPARTITION_BY_NUM", plan)) == 2
+    assert not re.search(r"hashpartitioning\(.*city#\d+, ts#", plan)
