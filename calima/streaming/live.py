@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from calima.operators.frames import Keys
+from calima.operators.gathering import DaySizes, gather, gather_days
 from calima.operators.touched import TouchedGroups
 from calima.runtime import cached, concurrently, small_frame
 from calima.sources.partitioned import PartitionedTable
@@ -74,19 +75,26 @@ def recomputed(
 
     ``collapse`` keeps one fact per key and must give the same however often a fact is repeated, which makes
     a replayed batch harmless. Each batch is collapsed and appended to a log split by ``day``, of which later
-    batches read only their own days. ``derive`` must treat each group separately.
+    batches read only their own days. ``derive`` must treat each group separately. Rows are gathered by group, so
+    that picking, collapsing and deriving them share one shuffle, however many groups a batch touches.
     """
     spark = warehouse.spark
     no_facts = collapse(small_frame(spark, [], facts.schema))
     log = PartitionedTable(warehouse, f"{name}_log", no_facts.schema)
     table = PartitionedTable(warehouse, name, derive(no_facts).schema)
+    within_day = [name for name in group if name != "day"]
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        with cached(collapse(batch)) as arrived, cached(arrived.select(*group).distinct()) as groups:
+        new = collapse(gather(batch, ["city", "day"], batch.count()))
+        with cached(new) as arrived, cached(arrived.select(*group).distinct()) as groups:
             touched = TouchedGroups(groups)
-            known = collapse(touched.inside(log.read(touched.days)).unionByName(arrived))
-            rows = touched.outside(table.read(touched.days)).unionByName(derive(known))
-            concurrently(spark, [partial(log.append, arrived), partial(table.rewrite, touched.days, rows)])
+            logged = log.read(touched.days).unionByName(arrived)
+            sizes = DaySizes.of(logged)
+            known = collapse(touched.inside(gather(logged, group, sizes.total)))
+            rows = touched.outside(gather(table.read(touched.days), group, sizes.total)).unionByName(derive(known))
+            extend_log = partial(log.append, gather_days(arrived, sizes, within_day), gathered=True)
+            update_table = partial(table.rewrite, touched.days, gather_days(rows, sizes, within_day), gathered=True)
+            concurrently(spark, [extend_log, update_table])
         if (batch_id + 1) % COMPACT_EVERY == 0:
             log.rewrite(touched.days, collapse(log.read(touched.days)))
 

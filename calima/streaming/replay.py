@@ -1,12 +1,14 @@
 """Feeding stored tables to a stream, as a backfill does, in several deliveries."""
 
 import json
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from calima.functions.columns import long_array
-from calima.runtime import concurrently
+from calima.runtime import concurrently, stored
+from calima.sources.folders import Location
 from calima.sources.warehouse import Warehouse
 from calima.streaming.live import LiveTable
 
@@ -46,13 +48,13 @@ class Feed:
         if not dealt <= files:
             for number in range(DELIVERIES):
                 self.deliver(number)
-            new = new.exceptAll(self.spark.read.schema(new.schema).parquet(self._inbox.path, recursiveFileLookup=True))
+            delivered = self.spark.read.schema(new.schema).parquet(self._inbox.path, recursiveFileLookup=True)
+            new = stored(new.exceptAll(delivered))
         elif dealt:
             added = self.spark.tvf.explode(long_array(files - dealt))
             new = new.join(F.broadcast(added), file == added["col"], "left_semi")
         lot = self._waiting / f"lot_{len(lots):010}"
-        turns = new.withColumn("delivery", F.pmod(self._turn, F.lit(DELIVERIES)))
-        turns.write.option("partitionOverwriteMode", "static").parquet(lot.path, "overwrite", partitionBy="delivery")
+        concurrently(self.spark, [partial(self._write_delivery, new, lot, number) for number in range(DELIVERIES)])
         lot.add_file(_READY, json.dumps(sorted(files)))
 
     def deliver(self, number: int) -> None:
@@ -61,6 +63,12 @@ class Feed:
             if delivery.exists():
                 delivery.move_to(self._inbox / f"{lot}_delivery_{number}")
 
+    def _write_delivery(self, rows: DataFrame, lot: Location, number: int) -> None:
+        """Each delivery is filtered out on its own, because one partitioned write would sort the whole input."""
+        due, folder = rows.where(F.pmod(self._turn, F.lit(DELIVERIES)) == number), lot / f"delivery={number}"
+        if folder.exists() or not due.isEmpty():
+            due.write.parquet(folder.path, "overwrite")
+
     def _ready_lots(self) -> list[str]:
         return [lot for lot in self._waiting.names() if (self._waiting / lot / _READY).exists()]
 

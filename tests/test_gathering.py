@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from calima.jobs import all_jobs, cross_check_sql
 from calima.operators import gathering
+from calima.streaming.jobs import stream_air_weather_join
 from calima.workflows import history
 from tests.building import at, daily_series, day, rows_of, series, table, write_tables
 from tests.comparing import assert_matches_sql
@@ -89,3 +90,18 @@ def test_catalog_figures_shuffle_only_whole_days_after_gathering(checked_as_larg
     plan = checked_as_large("catalog_daily_rollup")
     assert len(re.findall(r"hashpartitioning\(day#\d+, slice#\d+L, \d+\), REPARTITION_BY_NUM", plan)) == 2
     assert not re.search(r"hashpartitioning\(.*city#\d+, ts#", plan)
+
+
+def test_a_stream_aligns_a_large_day_in_slices(spark, tmp_path, small_tasks):
+    def readings(variable: str) -> list[tuple]:
+        return [row for city in range(400) for row in series(str(city), variable, [1.0, 2.0])]
+
+    data = write_tables(spark, tmp_path, {"raw_air": readings("pm10"), "raw_weather": readings("precipitation")})
+    hours = stream_air_weather_join(spark, data)
+    assert rows_of(hours.groupBy("pm10", "rain_mm").count()) == [(1.0, 1.0, 400), (2.0, 2.0, 400)]
+    assert max(count for _, count in rows_of(hours.groupBy(F.input_file_name()).count())) <= gathering.ROWS_PER_TASK
+
+
+@pytest.mark.parametrize("name", ["stream_air_weather_join", "stream_daily_rollup"])
+def test_a_stream_of_large_batches_gives_the_same_table(checked_as_large, name):
+    checked_as_large(name)
