@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from calima.functions.aggregates import correlation, varies
 from calima.functions.columns import row_count
 from calima.functions.times import is_weekend
+from calima.operators.gathering import gather
 from calima.operators.histograms import percentile, with_positions
 
 # The bands of the European Air Quality Index with their upper bounds, which belong to the band.
@@ -31,10 +32,14 @@ def diurnal_profile(hourly: DataFrame, column: str = "no2") -> DataFrame:
     )
 
 
-def percentiles(values: DataFrame, percents: tuple[int, ...] = (50, 90, 98)) -> DataFrame:
-    """Exact, linearly interpolated percentiles per city and variable, read off a histogram of the values."""
+def percentiles(values: DataFrame, percents: tuple[int, ...] = (50, 90, 98), total: int | None = None) -> DataFrame:
+    """Exact, linearly interpolated percentiles per city and variable, read off a histogram of the values.
+
+    ``total`` is a bound on the number of values, if known. It sizes the tasks, and spares a pass to count them.
+    """
     keys = ["city", "variable"]
-    histogram = with_positions(values.groupBy(*keys, "value").agg(row_count().alias("weight")), keys)
+    series = gather(values.select(*keys, "value"), keys, values.count() if total is None else total)
+    histogram = with_positions(series.groupBy(*keys, "value").agg(row_count().alias("weight")), keys)
     figures = [percentile(percent).alias(f"p{percent}") for percent in percents]
     return histogram.groupBy(*keys).agg(F.max("total").alias("n"), *figures)
 

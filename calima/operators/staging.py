@@ -157,9 +157,11 @@ def stage_measured(raw: Mapping[str, DataFrame], measures: Sequence[Measure]) ->
 def past_values(raw_air: DataFrame, measures: Sequence[Measure]) -> DataFrame:
     """The non-null past values of ``measures`` as long rows ``(city, ts, variable, value)``.
 
-    They cross the shuffle as one wide row per hour and are only then unpivoted.
+    They collapse as one wide row per hour and are only then unpivoted.
     """
-    hours = stage_measured({AIR: raw_air}, measures)
+    sparse = gathered_rows(only_variables(raw_air, measures)).select("*", *measure_columns(measures))
+    greatest = [F.max(measure.column).alias(measure.column) for measure in measures]
+    hours = drop_latest_day(sparse.groupBy(*DAY_SLICE, "city", "ts").agg(*greatest), raw_air)
     named = [F.col(measure.column).alias(measure.variable) for measure in measures]
     return hours.unpivot(["city", "ts"], named, "variable", "value").dropna(subset="value")
 

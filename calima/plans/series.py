@@ -45,7 +45,8 @@ def diurnal_no2_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def city_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact median, 90th and 98th percentile of each city's hourly pollutant values."""
-    return exposure.percentiles(past_values(Tables(spark, data_dir)["raw_air"], POLLUTANTS))
+    raw_air = Tables(spark, data_dir)["raw_air"]
+    return exposure.percentiles(past_values(raw_air, POLLUTANTS), total=raw_air.count())
 
 
 def aqi_band_hours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -105,3 +105,9 @@ def test_a_stream_aligns_a_large_day_in_slices(spark, tmp_path, small_tasks):
 @pytest.mark.parametrize("name", ["stream_air_weather_join", "stream_daily_rollup"])
 def test_a_stream_of_large_batches_gives_the_same_table(checked_as_large, name):
     checked_as_large(name)
+
+
+def test_percentiles_hold_their_hours_and_histograms_in_sized_tasks(checked_as_large):
+    plan = checked_as_large("city_percentiles")
+    assert plan.count("REPARTITION_BY_NUM") == 2
+    assert "city" not in unsized_shuffle_keys(plan)
