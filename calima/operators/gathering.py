@@ -40,7 +40,7 @@ def gather(rows: DataFrame, by: Keys, total: int, shared: Keys = ()) -> DataFram
     ``total`` is about their number, and only sizes the tasks. The rows of an Arrow batch that agree in ``by`` and
     ``shared`` travel as one row of arrays. A small table isn't worth that, and is shuffled as it is.
     """
-    if total <= ROWS_PER_TASK // 10:
+    if _is_small(total):
         return rows.repartition(*by)
     keys = [*by, *shared]
     listed = [name for name in rows.columns if name not in keys]
@@ -53,8 +53,7 @@ def gather(rows: DataFrame, by: Keys, total: int, shared: Keys = ()) -> DataFram
             yield from ordered.rename_columns([*keys, *listed]).to_batches()
 
     schema = rows.select(*keys, *(F.array(name).alias(name) for name in listed)).schema.toNullable()
-    tasks = max(ceil(total / ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
-    packed = rows.mapInArrow(pack, schema).repartition(tasks, *by)
+    packed = rows.mapInArrow(pack, schema).repartition(_tasks(rows, total), *by)
     return packed.select(*keys, F.inline(F.arrays_zip(*listed))).select(rows.columns)
 
 
@@ -64,6 +63,15 @@ def gather_days(rows: DataFrame, sizes: DaySizes, within: Keys = ("city",), shar
     A slice is a third of a task at most, which evens the tasks out. A day has a power of two of them, so that
     they nest with as many buckets of cities in a stored table.
     """
-    slices = 1 << (3 * sizes.largest // ROWS_PER_TASK).bit_length()
+    thirds = 0 if _is_small(sizes.total) else 3 * _tasks(rows, sizes.total) * sizes.largest // sizes.total
+    slices = 1 << thirds.bit_length()
     sliced = rows.withColumn("slice", F.pmod(F.xxhash64(*within), F.lit(slices)))
     return gather(sliced, DAY_SLICE, sizes.total, [*within, *shared])
+
+
+def _is_small(total: int) -> bool:
+    return total <= ROWS_PER_TASK // 10
+
+
+def _tasks(rows: DataFrame, total: int) -> int:
+    return max(ceil(total / ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
