@@ -50,16 +50,17 @@ def measured_days(raw_air: DataFrame, measures: Sequence[Measure]) -> DataFrame:
     return daily_figures(stage_measured({AIR: raw_air}, measures), measures)
 
 
-def catalog_figures(readings: DataFrame, catalog: DataFrame) -> DataFrame:
+def catalog_figures(readings: DataFrame, catalog: DataFrame, within: Keys = ()) -> DataFrame:
     """Daily figures in long form, for the variables and statistics that a catalog table names.
 
-    The catalog is joined after the aggregate, when a day's hours have become one row.
+    The catalog is joined after the aggregate, when a day's hours have become one row. Readings that are partitioned
+    by ``day`` and the ``within`` columns are aggregated where they lie. Those columns must not split a city's day.
     """
 
     def per_statistic(figure: Callable[[str, str], Column]) -> Column:
         return F.create_map(*[part for name in DAILY_STATISTICS for part in (F.lit(name), figure(name, "value"))])
 
-    days = readings.groupBy("source", "variable", "city", "day").agg(
+    days = readings.groupBy("source", "variable", "city", "day", *within).agg(
         F.count("value").alias("value_count"),
         per_statistic(rounded).alias("rounded"),
         per_statistic(exact).alias("exact"),

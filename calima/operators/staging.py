@@ -96,16 +96,21 @@ def gathered_rows(raw: DataFrame) -> DataFrame:
     return gather_days(typed_rows(raw.select(*READING_KEY, "value")), sizes, shared=["variable"])
 
 
-def collapse_readings(raw: DataFrame, source: str = AIR) -> DataFrame:
-    """One row per reading with its ``value``, its number of raw ``copies`` and its ``day``, gathered by day."""
+def collapse_readings(raw: DataFrame, source: str = AIR, *, keep_slice: bool = False) -> DataFrame:
+    """One row per reading with its ``value``, its number of raw ``copies`` and its ``day``, gathered by day.
+
+    ``keep_slice`` adds the ``slice`` that holds the city's day. Grouping by it and ``day`` needs no further shuffle.
+    """
     keys = [*DAY_SLICE, "city", "ts"]
     readings = aggregate_variables(gathered_rows(raw), keys, lambda value: [F.max(value).alias("value")], source)
-    return readings.select(*READING_KEY, "value", "copies", day_of("ts").alias("day"))
+    place = DAY_SLICE if keep_slice else [day_of("ts").alias("day")]
+    return readings.select(*READING_KEY, "value", "copies", *place)
 
 
-def collapse_sources(raw: Mapping[str, DataFrame]) -> DataFrame:
+def collapse_sources(raw: Mapping[str, DataFrame], *, keep_slice: bool = False) -> DataFrame:
     """:func:`collapse_readings` of every source, in one table."""
-    return stack_sources({source: collapse_readings(rows, source) for source, rows in raw.items()})
+    collapsed = {source: collapse_readings(rows, source, keep_slice=keep_slice) for source, rows in raw.items()}
+    return stack_sources(collapsed)
 
 
 def measure_columns(measures: Sequence[Measure]) -> list[Column]:

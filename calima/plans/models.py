@@ -27,9 +27,11 @@ def daily_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def catalog_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily figures in long form for whatever the variable catalog lists."""
     tables = Tables(spark, data_dir)
-    readings = staging.collapse_sources(tables.raw_by_source())
-    past = readings.where(F.col("day") < staging.latest_day(tables["raw_air"]).scalar())
-    return rollups.catalog_figures(past, tables["variable_catalog"])
+    raw, catalog = tables.raw_by_source(), tables["variable_catalog"]
+    is_past = F.col("day") < staging.latest_day(tables["raw_air"]).scalar()
+    # Each source has its own number of tasks, so stacking them before the rollup would cost another shuffle.
+    sources = [staging.collapse_sources({source: rows}, keep_slice=True) for source, rows in raw.items()]
+    return stack(rollups.catalog_figures(readings.where(is_past), catalog, within=["slice"]) for readings in sources)
 
 
 def city_summary(spark: SparkSession, data_dir: str) -> DataFrame:

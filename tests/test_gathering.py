@@ -92,6 +92,10 @@ def test_catalog_figures_shuffle_only_whole_days_after_gathering(checked_as_larg
     assert not re.search(r"hashpartitioning\(.*city#\d+, ts#", plan)
 
 
+def test_catalog_figures_are_finished_within_sized_tasks(checked_as_large):
+    assert "city" not in unsized_shuffle_keys(checked_as_large("catalog_daily_rollup"))
+
+
 def test_a_stream_aligns_a_large_day_in_slices(spark, tmp_path, small_tasks):
     def readings(variable: str) -> list[tuple]:
         return [row for city in range(400) for row in series(str(city), variable, [1.0, 2.0])]
